@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy arrays, a whole batch at a time."""
+"""Conversions between Arrow columns and NumPy arrays, a whole batch at a time."""
 
 from __future__ import annotations
 
@@ -25,3 +25,19 @@ def to_lists(values: np.ndarray) -> pa.Array:
         offsets = np.arange(math.prod(values.shape[:axis]) + 1) * values.shape[axis]
         column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), column)
     return column
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a float matrix as bytes, which Spark shuffles, caches and hands over far faster than arrays."""
+    matrix = np.ascontiguousarray(matrix, np.float32 if matrix.dtype == np.float32 else np.float64)
+    fixed = pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, pa.py_buffer(matrix)])
+    return fixed.cast(pa.binary())
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The reverse of ``pack_rows`` for at least one row; the precision follows from the length of a row."""
+    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    row_bytes = rows[0].as_buffer().size
+    fixed = rows.cast(pa.binary(row_bytes))
+    values = np.frombuffer(fixed.buffers()[1], f"f{row_bytes // width}", len(rows) * width, fixed.offset * row_bytes)
+    return values.reshape(len(rows), width)

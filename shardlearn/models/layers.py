@@ -32,6 +32,11 @@ class Layer(ABC):
     def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
         """The gradient of the loss with respect to the layer's input."""
 
+    def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
+        """Fill in the gradients of the layer's weights; those of a layer that does not learn are zero."""
+        for gradient in gradients:
+            gradient.fill(0)
+
 
 @dataclass(frozen=True)
 class Dense(Layer):
@@ -61,7 +66,9 @@ class Dense(Layer):
         return slope @ tensors[0].T
 
     def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
-        """Fill in the gradients of the layer's weights."""
+        if not self.trainable:
+            super().write_gradients(gradients, inputs, slope)
+            return
         width = self.kernel_shape[-1]
         slope = slope.reshape(-1, width)
         np.matmul(self._operands(inputs).T, slope, out=gradients[0].reshape(-1, width))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -34,6 +34,11 @@ class Network(Learner):
         """The length of the weight vector."""
         return sum(math.prod(shape) for layer in self.layers for shape in layer.tensor_shapes.values())
 
+    @cached_property
+    def first_learning_layer(self) -> int:
+        """How many layers at the front training leaves alone; 0 if no layer learns at all."""
+        return next((depth for depth, layer in enumerate(self.layers) if layer.learns), 0)
+
     def tensors(self, weights: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the weight vector by tensor name, in layer order."""
         layers = zip(self.layers, self._by_layer(weights))
@@ -41,7 +46,7 @@ class Network(Learner):
 
     def outputs(self, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
         """What the last layer gives for flat features."""
-        values = features.reshape(-1, *self.input_shape)
+        values = features.reshape(len(features), *self.input_shape)
         for layer, tensors in zip(self.layers, self._by_layer(weights)):
             values = layer.forward(tensors, values)
         return values
@@ -57,7 +62,7 @@ class Network(Learner):
 
     def gradient(self, weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tensors = self._by_layer(weights)
-        values = [features.reshape(-1, *self.input_shape)]
+        values = [features.reshape(len(features), *self.input_shape)]
         for layer, own in zip(self.layers, tensors):
             values.append(layer.forward(own, values[-1]))
         scores = _log_softmax(values[-1])
@@ -65,23 +70,26 @@ class Network(Learner):
         slope = np.exp(scores)
         slope[np.arange(len(labels)), labels] -= 1
         slope /= len(labels)
-        gradient = np.zeros_like(weights)
+        gradient = np.empty_like(weights)
         gradients = self._by_layer(gradient)
         for depth, layer in reversed(list(enumerate(self.layers))):
-            if layer.learns:
-                layer.write_gradients(gradients[depth], values[depth], slope)
-            if depth > 0:
+            layer.write_gradients(gradients[depth], values[depth], slope)
+            if depth > self.first_learning_layer:
                 slope = layer.backward(tensors[depth], values[depth], slope)
         return gradient, scores
 
     def _by_layer(self, vector: np.ndarray) -> list[Tensors]:
-        views, end = [], 0
+        return [[vector[span].reshape(shape) for span, shape in tensors] for tensors in self._spans]
+
+    @cached_property
+    def _spans(self) -> list[list[tuple[slice, tuple[int, ...]]]]:
+        spans, end = [], 0
         for layer in self.layers:
-            views.append([])
+            spans.append([])
             for shape in layer.tensor_shapes.values():
                 start, end = end, end + math.prod(shape)
-                views[-1].append(vector[start:end].reshape(shape))
-        return views
+                spans[-1].append((slice(start, end), shape))
+        return spans
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -122,11 +130,11 @@ def stack(front: Model, back: Model) -> Model:
 
 def split_frozen(model: Model) -> tuple[Model | None, Model]:
     """The frozen layers that a model begins with, if it has any, and the part that learns."""
-    layers = model.learner.layers if isinstance(model.learner, Network) else ()
-    depth = next((depth for depth, layer in enumerate(layers) if layer.learns), 0)
-    if not any(layer.tensor_shapes for layer in layers[:depth]):
-        return None, model
-    return cut(model, depth)
+    if isinstance(model.learner, Network):
+        frozen, learning = cut(model, model.learner.first_learning_layer)
+        if len(frozen.weights):
+            return frozen, learning
+    return None, model
 
 
 def convolutional_base(model: Model) -> Model:

@@ -8,6 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# The momentum of an idle weight decays into subnormal numbers, on which processors are many times slower.
+_NEGLIGIBLE = 1e-30
+_FLUSH_INTERVAL = 100
+
 
 class Optimizer(ABC):
     """Keeps whatever it remembers in one flat array, so that Spark can carry that from job to job."""
@@ -50,6 +54,8 @@ class Adam(Optimizer):
         first += gradient
         second *= self.beta2
         second += np.square(gradient, out=gradient)
+        if step_no % _FLUSH_INTERVAL == 0:
+            first[np.abs(first) < _NEGLIGIBLE] = 0
 
         second_scale = math.sqrt(1 - self.beta2)
         correction = math.sqrt(1 - self.beta2**step_no) / (1 - self.beta1**step_no)

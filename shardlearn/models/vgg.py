@@ -1,0 +1,49 @@
+"""The full-size classifier: the convolutions of VGG16 (Simonyan and Zisserman, 2015) under a new dense head."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from shardlearn.functions.hashing import DEFAULT_SEED
+from shardlearn.models.layers import Conv, Flatten, Layer, MaxPool, Relu
+from shardlearn.models.learner import Model
+from shardlearn.models.network import Network, set_trainable, with_new_head
+
+# The number of 3x3 convolutions in each of the five blocks, and their channels.
+_BLOCKS = ((2, 64), (2, 128), (3, 256), (3, 512), (3, 512))
+
+
+def vgg16_classifier(
+    pretrained: Sequence[np.ndarray],
+    n_classes: int,
+    side: int = 224,
+    tuned_convolutions: int = 2,
+    hidden: Sequence[int] = (256, 256),
+    seed: int = DEFAULT_SEED,
+) -> Model:
+    """A classifier for square RGB pictures whose side is a multiple of 32.
+
+    ``pretrained`` holds the kernel, of shape (3, 3, inputs, outputs), and the bias of each of the thirteen
+    convolutions in order. The last ``tuned_convolutions`` of them learn along with the head.
+    """
+    base = Network((side, side, 3), (*_frozen_blocks(), Flatten()))
+    shapes = [shape for layer in base.layers for shape in layer.tensor_shapes.values()]
+    if [tensor.shape for tensor in pretrained] != shapes:
+        raise ValueError(f"The pretrained tensors must have the shapes {shapes}")
+    weights = np.concatenate([tensor.reshape(-1) for tensor in pretrained], dtype=np.float64)
+    from_the_top = [layer.name for layer in reversed(base.layers) if isinstance(layer, Conv)]
+    thawed = set_trainable(Model(base, weights), from_the_top[:tuned_convolutions])
+    return with_new_head(thawed, hidden, n_classes, seed)
+
+
+def _frozen_blocks() -> list[Layer]:
+    layers: list[Layer] = []
+    inputs = 3
+    for block, (count, channels) in enumerate(_BLOCKS, start=1):
+        for number in range(1, count + 1):
+            layers += [Conv(f"conv{block}_{number}", (3, 3, inputs, channels), trainable=False), Relu()]
+            inputs = channels
+        layers.append(MaxPool())
+    return layers

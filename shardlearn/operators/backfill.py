@@ -75,7 +75,7 @@ def fill_quotas(queue: DataFrame, fetcher: Fetcher, log_folder: str, settled: Da
     The log is filed under a checksum of the queue. A restart on the same queue carries on after the last
     committed pass, and a changed index or quota starts a log of its own.
     """
-    queue = materialize(queue.select(*PHOTO, "url", "quota", "attempt_order"))
+    queue = queue.select(*PHOTO, "url", "quota", "attempt_order")
     classes = materialize(
         queue.groupBy("landmark_id", "quota").agg(
             F.count("*").alias("n_queued"), F.bit_xor(F.xxhash64(*queue.columns)).alias("checksum")

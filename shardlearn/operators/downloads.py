@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.images import with_image
 from shardlearn.functions.paths import url_host
-from shardlearn.runtime import parallelism
+from shardlearn.runtime import materialize, parallelism
 from shardlearn.sources.fetchers import Fetcher
 
 NO_URL = "no_url"
@@ -45,9 +45,9 @@ def verify(answers: DataFrame) -> DataFrame:
 
 def download(rows: DataFrame, fetcher: Fetcher) -> DataFrame:
     """Request each distinct ``url`` of the rows once, and return it with its verified answer."""
-    urls = rows.where(F.col("url").isNotNull()).select("url").distinct()
+    urls = materialize(rows.where(F.col("url").isNotNull()).select("url").distinct())
     # URLs are few bytes for much work, so Spark would pack them into too few tasks by itself.
-    return verify(fetcher.fetch(urls.repartition(parallelism(rows.sparkSession), "url")))
+    return verify(fetcher.fetch(urls.repartition(parallelism(rows.sparkSession), F.xxhash64("url"))))
 
 
 def outcomes_by_host(downloads: DataFrame) -> DataFrame:

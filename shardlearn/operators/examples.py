@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from shardlearn.functions.arrow import to_lists
+from shardlearn.functions.arrow import to_lists, to_matrix
 from shardlearn.functions.tensors import flatten_picture, onehot_label
 from shardlearn.runtime import ship_package
 
@@ -60,16 +63,26 @@ def tensor_shape(tensor: DataFrame, column: str, partner: DataFrame) -> DataFram
     )
 
 
-def with_pixel_tensor(images: DataFrame, width: int, height: int) -> DataFrame:
-    """Turn ``pixels`` from 8-bit RGB bytes into rows, columns and channels of floats from 0 to 1."""
-    ship_package(images.sparkSession)
+def with_nested_pixels(pictures: DataFrame, shape: Sequence[int]) -> DataFrame:
+    """Nest flat ``pixels`` by row, column and channel. Bytes are read as 8-bit values and scaled to 0 to 1.
 
-    @F.arrow_udf("array<array<array<float>>>")
-    def as_tensor(pixels: pa.Array) -> pa.Array:
-        values = np.frombuffer(b"".join(pixels.to_pylist()), np.uint8)
-        return to_lists(values.reshape(len(pixels), height, width, 3) / np.float32(255))
+    Axes that the shape lacks at its end have length 1.
+    """
+    if len(shape) > 3:
+        raise ValueError(f"A picture has at most three axes, not the shape {tuple(shape)}")
+    ship_package(pictures.sparkSession)
+    full_shape = (*shape, 1, 1, 1)[:3]
+    holds_bytes = pictures.schema["pixels"].dataType == BinaryType()
 
-    return images.withColumn("pixels", as_tensor("pixels"))
+    @F.arrow_udf("array<array<array<float>>>")
+    def nest(pixels: pa.Array) -> pa.Array:
+        if holds_bytes:
+            values = np.frombuffer(b"".join(pixels.to_pylist()), np.uint8) / np.float32(255)
+        else:
+            values = to_matrix(pixels)
+        return to_lists(values.reshape(len(pixels), *full_shape))
+
+    return pictures.withColumn("pixels", nest("pixels"))
 
 
 def unit_values() -> Column:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.functions.arrow import to_lists, to_matrix
+from shardlearn.functions.arrow import pack_rows, to_lists, to_matrix
 from shardlearn.functions.tensors import argmax
 from shardlearn.models.learner import Model, row_chunks
 from shardlearn.models.network import PROBABILITY_MARGIN, Backbone
@@ -24,6 +24,20 @@ def extract_features(rows: DataFrame, backbone: Backbone) -> DataFrame:
     return rows.withColumn("features", _applied(rows.sparkSession, backbone, "features"))
 
 
+def pack_features(rows: DataFrame, n_features: int, backbone: Backbone | None = None) -> DataFrame:
+    """Replace ``features``, which must have ``n_features`` values, by their bytes or those of a backbone's output."""
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf("binary")
+    def pack(features: pa.Array) -> pa.Array:
+        matrix = to_matrix(features)
+        if matrix.shape[1] != n_features:
+            raise ValueError(f"The model takes {n_features} features, but the examples have {matrix.shape[1]}")
+        return pack_rows(matrix if backbone is None else _outputs(backbone, matrix))
+
+    return rows.withColumn("features", pack("features"))
+
+
 def extract_image_features(images: DataFrame, backbone: Backbone) -> DataFrame:
     """Replace ``pixels``, the RGB bytes of equally sized images, by a backbone's ``features`` of them.
 
@@ -31,21 +45,22 @@ def extract_image_features(images: DataFrame, backbone: Backbone) -> DataFrame:
     """
     ship_package(images.sparkSession)
 
-    def features_of(pixels: pa.Scalar) -> np.ndarray:
-        picture = np.frombuffer(pixels.as_buffer(), np.uint8) / np.float32(255)
-        return backbone(picture[None]).reshape(-1)
-
     @F.arrow_udf("array<float>")
-    def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield to_lists(np.array([features_of(pixels) for pixels in batch], np.float32))
+    def extract(batch: pa.Array) -> pa.Array:
+        pictures = (np.frombuffer(pixels.as_buffer(), np.uint8) / np.float32(255) for pixels in batch)
+        return to_lists(np.array([backbone(picture[None]).reshape(-1) for picture in pictures], np.float32))
 
     return images.withColumn("features", extract("pixels")).drop("pixels")
 
 
-def with_probabilities(rows: DataFrame, model: Model, features: str = "features") -> DataFrame:
-    """Add ``probabilities``: one per label."""
-    return rows.withColumn("probabilities", _applied(rows.sparkSession, model.probabilities, features))
+def probabilities(spark: SparkSession, model: Model, features: Column | str = "features") -> Column:
+    """An array of the model's probability for each label."""
+    return _applied(spark, model.probabilities, features)
+
+
+def with_probabilities(rows: DataFrame, model: Model) -> DataFrame:
+    """Add the model's ``probabilities``."""
+    return rows.withColumn("probabilities", probabilities(rows.sparkSession, model))
 
 
 def with_predictions(rows: DataFrame, model: Model) -> DataFrame:
@@ -72,10 +87,7 @@ def quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def quality_of_models(examples: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """The ``quality`` of each named ``model``, from one pass over the examples."""
-    scored = [
-        F.struct(F.lit(name), _applied(examples.sparkSession, model.probabilities, "features"))
-        for name, model in models.items()
-    ]
+    scored = [F.struct(F.lit(name), probabilities(examples.sparkSession, model)) for name, model in models.items()]
     return quality(examples.select("label", F.inline(F.array(*scored)).alias("model", "probabilities")), ["model"])
 
 
@@ -99,14 +111,16 @@ def quality_by_label(scored: DataFrame) -> DataFrame:
     return joined.select("label", "n", "n_correct", "n_predicted", "loss", "confused_with")
 
 
-def _applied(spark: SparkSession, function: Backbone, features: str) -> Column:
+def _applied(spark: SparkSession, function: Backbone, features: Column | str) -> Column:
     ship_package(spark)
 
     @F.arrow_udf("array<double>")
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            matrix = to_matrix(batch)
-            outputs = np.concatenate([function(matrix[chunk].astype(np.float64)) for chunk in row_chunks(matrix)])
-            yield to_lists(outputs.reshape(len(matrix), -1).astype(np.float64, copy=False))
+    def apply(batch: pa.Array) -> pa.Array:
+        return to_lists(_outputs(function, to_matrix(batch)))
 
     return apply(features)
+
+
+def _outputs(function: Backbone, matrix: np.ndarray) -> np.ndarray:
+    chunks = [function(matrix[chunk].astype(np.float64)) for chunk in row_chunks(matrix)]
+    return np.concatenate(chunks, dtype=np.float64).reshape(len(matrix), -1)

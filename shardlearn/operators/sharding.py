@@ -18,7 +18,7 @@ from shardlearn.operators.skew import number_rows
 from shardlearn.runtime import materialize
 
 LAYOUTS = ("label", "contiguous", "shuffled", "unequal", "given")
-_RANKED_LAYOUTS = ("contiguous", "shuffled", "unequal")
+RANKED_LAYOUTS = ("contiguous", "shuffled", "unequal")
 
 
 def example_order(shuffled: bool, seed: int = DEFAULT_SEED) -> list[Column]:
@@ -55,7 +55,7 @@ def assign_shards(examples: DataFrame, layout: str, n_shards: int, seed: int = D
 def _ranked_for(examples: DataFrame, layout: str, seed: int) -> DataFrame:
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
-    return number_rows(examples, example_order(layout == "shuffled", seed)) if layout in _RANKED_LAYOUTS else examples
+    return number_rows(examples, example_order(layout == "shuffled", seed)) if layout in RANKED_LAYOUTS else examples
 
 
 def _layout_key(layout: str, n_shards: int) -> Column:
@@ -63,7 +63,7 @@ def _layout_key(layout: str, n_shards: int) -> Column:
         # The squares outgrow 64 bits at about a billion examples.
         position, size = "CAST(position AS DECIMAL(19))", "CAST(group_size AS DECIMAL(19))"
         return F.expr(f"({position} * position * {n_shards}) DIV ({size} * group_size)")
-    if layout in _RANKED_LAYOUTS:
+    if layout in RANKED_LAYOUTS:
         return F.expr(f"(position * {n_shards}) DIV group_size")
     return F.col("label" if layout == "label" else "shard")
 
@@ -77,12 +77,18 @@ def _training_share(validation_split: float) -> Fraction:
     return 1 - Fraction(validation_split).limit_denominator(1_000_000)
 
 
-def hold_out_tails(sharded: DataFrame, validation_split: float, order: Sequence[Column | str] = ("row_id",)) -> DataFrame:
-    """Add each example's ``position`` in its shard, and whether it is ``held_out`` in the validation tail."""
+def in_tail(validation_split: float) -> Column:
+    """Whether ``position`` lies in the validation tail of a shard of ``group_size`` examples."""
     share = _training_share(validation_split)
-    first_held_out = F.expr(f"(group_size * {share.numerator}) DIV {share.denominator}")
+    return F.expr(f"position >= (group_size * {share.numerator}) DIV {share.denominator}")
+
+
+def hold_out_tails(
+    sharded: DataFrame, validation_split: float, order: Sequence[Column | str] = ("row_id",)
+) -> DataFrame:
+    """Add each example's ``position`` in its shard, and whether it is ``held_out`` in the validation tail."""
     numbered = number_rows(sharded.drop("position", "group_size"), order, within=["shard"])
-    return numbered.withColumn("held_out", F.col("position") >= first_held_out).drop("group_size")
+    return numbered.withColumn("held_out", in_tail(validation_split)).drop("group_size")
 
 
 def tail_role() -> Column:

@@ -50,7 +50,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence
         )
     )
     position = (F.col("_serial") + F.col("_offset")).alias("position")
-    return pieces.join(offsets, ["_group", "_piece"]).select(*rows.columns, position, "group_size")
+    offsets = materialize(offsets)
+    numbered = pieces.join(F.broadcast(offsets) if _is_small(offsets) else offsets, ["_group", "_piece"])
+    return numbered.select(*rows.columns, position, "group_size")
 
 
 def top_per_group(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -78,14 +80,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str, h
     ``SALTED_KEYS`` rows. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     table = materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    if _is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, list(on), salt_by, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def prefilter(large: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out a large table ahead of its join with ``wanted``, so that rows without a match are not shuffled.
+
+    Every matching row stays. If the hashes of the wanted keys are too many to broadcast, all rows do.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(*on).alias("_wanted")))
+    if not _is_small(hashes):
+        return large
+    return large.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
+def _is_small(table: DataFrame) -> bool:
     row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(8))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

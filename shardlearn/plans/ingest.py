@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.functions.paths import SPLITS
 from shardlearn.operators import examples
 from shardlearn.operators.downloads import NO_URL, download, has_url
 from shardlearn.runtime import run_together
@@ -13,7 +14,7 @@ from shardlearn.sources import index_csv, npy
 from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
 from shardlearn.sources.tables import SCHEMAS
-from shardlearn.sources.tensors import TensorFolder
+from shardlearn.sources.tensors import TensorFolder, of_both_splits
 from shardlearn.sources.versioned import publish
 
 
@@ -50,10 +51,9 @@ def fetch_index(index: DataFrame, fetcher: Fetcher, output: str) -> DataFrame:
 
 def import_examples(tensors: TensorFolder, output: str) -> DataFrame:
     """Write both splits' examples to ``examples`` and the unusable rows to ``rejected_rows``; return the former."""
-    train, test = (tensors.examples(split).withColumn("split", F.lit(split)) for split in SPLITS)
     jobs = [
-        lambda: publish(train.union(test), subpath(output, "examples")),
-        lambda: publish(tensors.unusable_rows(), subpath(output, "rejected_rows")),
+        partial(publish, of_both_splits(tensors.examples), subpath(output, "examples")),
+        partial(publish, of_both_splits(tensors.unusable_rows), subpath(output, "rejected_rows")),
     ]
     return run_together(tensors.spark, jobs)[0]
 

@@ -29,7 +29,7 @@ from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
 from shardlearn.sources.image_store import ImageStore
 from shardlearn.sources.model_store import SavedModel, load_model, save_model
-from shardlearn.sources.tensors import TensorFolder
+from shardlearn.sources.tensors import TensorFolder, of_both_splits
 from shardlearn.sources.versioned import publish
 from shardlearn.training.experiment import Experiment, Observer, Run, history_row
 from shardlearn.training.pooled import pooled_settings
@@ -64,7 +64,7 @@ def train(
 ) -> Run:
     """Train across shards, testing after every round, and deliver the model and the reports."""
     experiment = Experiment(model, tensors.examples(TRAIN), tensors.examples(TEST))
-    set_aside = partial(publish, tensors.unusable_rows(), subpath(output, "rejected_rows"))
+    set_aside = partial(publish, of_both_splits(tensors.unusable_rows), subpath(output, "rejected_rows"))
     run, _ = run_together(tensors.spark, [partial(experiment.fit, settings, observe), set_aside])
     deliver(tensors.spark, run, output, tensors.classes())
     return run

@@ -10,7 +10,7 @@ from shardlearn.functions.tensors import onehot_label, place_weighted_total, tot
 from shardlearn.plans.ingest import import_examples, import_exports, import_tensor_files
 from shardlearn.runtime import new_folder, spread
 from shardlearn.sources.tables import read_table
-from shardlearn.sources.tensors import TensorFolder
+from shardlearn.sources.tensors import TensorFolder, of_both_splits
 
 
 def read_tensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +36,8 @@ def zip_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both splits as flat, labelled examples. Returns every pair, with or without a label, and a checksum."""
     tensors = TensorFolder(spark, data_dir)
     import_examples(tensors, new_folder(spark, "examples"))
-    train, test = (
-        tensors.pictures(split).join(tensors.onehots(split), "row_id").withColumn("split", F.lit(split))
-        for split in SPLITS
-    )
-    return train.union(test).select(
+    pairs = of_both_splits(lambda split: tensors.pictures(split).join(tensors.onehots(split), "row_id"))
+    return pairs.select(
         "split",
         "row_id",
         onehot_label("onehot").alias("label"),

@@ -29,7 +29,6 @@ from shardlearn.queries.shards import N_SHARDS
 from shardlearn.runtime import local_table, new_folder, spread
 from shardlearn.sources.tables import N_LABELS, PICTURE_SHAPE, read_table
 from shardlearn.sources.tensors import TensorFolder
-from shardlearn.training.curves import evaluate_versions
 from shardlearn.training.experiment import Experiment, Observer, Run
 from shardlearn.training.large_batches import shard_gradients
 from shardlearn.training.settings import ASYNCHRONOUS, HOGWILD, TrainingSettings
@@ -93,11 +92,11 @@ def pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_gradient_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten steps of model ``linear`` on the gradient of the whole training set, which no layout can affect."""
     settings = replace(WHOLE_SHARD_STEPS, epochs=10, n_shards=1)
-    run = experiment(spark, data_dir, "linear").fit(settings, lambda model: {"weight_l2": np.linalg.norm(model.weights)})
+    pooled = experiment(spark, data_dir, "linear")
+    run = pooled.fit(settings, lambda model: {"weight_l2": np.linalg.norm(model.weights)})
     # A step measures the loss of the weights that it starts from, so only the last weights need another pass.
-    learner, examples = run.model.learner, TensorFolder(spark, data_dir).examples(TRAIN)
-    (last,) = evaluate_versions(examples, learner, [run.model.weights], learner.losses)
-    losses = {report["round_no"] - 1: report["loss"] for report in run.shard_rounds} | {settings.epochs: last.mean_loss}
+    losses = {report["round_no"] - 1: report["loss"] for report in run.shard_rounds}
+    losses[settings.epochs] = pooled.training_loss(run.model)
     rows = [row | {"step": row["round_no"], "train_loss": losses.get(row["round_no"])} for row in run.history]
     return local_table(spark, rows, f"step int, train_loss double, weight_l2 double, {TEST_METRICS}")
 

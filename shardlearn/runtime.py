@@ -26,11 +26,25 @@ from shardlearn.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Lets Spark remove the checkpoints of finished rounds while a long run goes on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every expression slows down the planning of many short jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _setup_lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
+def get_session(name: str = "shardlearn") -> SparkSession:
+    """The running session, or a new one. Master, memory and the shared folder come from ``spark-submit``."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shardlearn.operators.skew import prefilter
 from shardlearn.runtime import ship_package
 
 _ANSWERS = pa.schema({"url": pa.string(), "status": pa.int32(), "body": pa.binary()})
@@ -116,7 +117,7 @@ class RecordedFetcher(Fetcher):
         return _recorded_answers
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self.responses, "url", "left")
+        return requests.join(prefilter(self.responses, requests, ["url"]), "url", "left")
 
 
 def _recorded_answers(requests: list[dict]) -> list[Answer]:

@@ -2,84 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.paths import SPLITS
+from shardlearn.models.network import Backbone
 from shardlearn.operators import examples
-from shardlearn.runtime import spread
+from shardlearn.operators.scoring import extract_features
+from shardlearn.runtime import new_folder, spread
 from shardlearn.sources import files, npy
 from shardlearn.sources.tables import read_table, table_path
-from shardlearn.sources.versioned import latest_commit
+from shardlearn.sources.versioned import latest_commit, publish
+
+
+def of_both_splits(rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows that a function gives for each split, with the ``split`` as their first column."""
+    train, test = (rows_of(split).select(F.lit(split).alias("split"), "*") for split in SPLITS)
+    return train.union(test)
 
 
 class TensorFolder:
     """Reads the tensors from ``<name>.parquet`` tables or ``<name>.npy`` files.
 
-    In a folder that is written in commits, they are taken from the last one. The ``row_id`` of an NPY row is
-    its place in the file.
+    In a folder that is written in commits, they are taken from the last one. An NPY file is converted to Parquet
+    on first use, so that counting and ranking do not read its values again; a row's place in the file becomes its
+    ``row_id``. With a ``backbone``, a picture's features are what that makes of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, backbone: Backbone | None = None) -> None:
         self.spark = spark
         self.folder = latest_commit(spark, folder) or str(folder)
+        self._backbone = backbone
+        self._tables: dict[str, DataFrame] = {}
 
     def pictures(self, split: str) -> DataFrame:
         """``row_id`` and flat ``features``, labelled or not, spread over all cores."""
-        tensor = self._read(f"x_{split}")
-        if "pixels" in tensor.columns:
-            return spread(examples.flat_pictures(tensor))
-        return tensor.select("row_id", examples.unit_values().cast("array<float>").alias("features"))
+        flat = spread(examples.flat_pictures(self._table(f"x_{split}")))
+        return flat if self._backbone is None else extract_features(flat, self._backbone)
 
     def onehots(self, split: str) -> DataFrame:
         """``row_id`` and ``onehot``."""
-        tensor = self._read(f"y_{split}")
-        return tensor.select("row_id", F.col(tensor.columns[-1]).cast("array<float>").alias("onehot"))
+        return self._table(f"y_{split}")
 
     def examples(self, split: str) -> DataFrame:
         """``row_id``, ``label`` and ``features`` of the labelled pictures."""
         return examples.pair(self.pictures(split), self.onehots(split))
 
     def labels(self, split: str) -> DataFrame:
-        """``row_id`` and ``label`` of the same examples, without reading their pixels from Parquet."""
-        pictures = self._read(f"x_{split}").select("row_id")
-        return examples.decoded_labels(self.onehots(split)).join(pictures, "row_id", "left_semi")
+        """``row_id`` and ``label`` of the same examples."""
+        return examples.decoded_labels(self.onehots(split)).join(self._table(f"x_{split}"), "row_id", "left_semi")
+
+    def unusable_rows(self, split: str) -> DataFrame:
+        """``row_id`` and ``reason`` of the rows that make no example."""
+        return examples.unusable_rows(self._table(f"x_{split}"), self.onehots(split))
+
+    def shapes(self, split: str) -> DataFrame:
+        """A row for each of a split's two tensors: its name, measured shape and rows without a partner."""
+        x, y = self._table(f"x_{split}"), self.onehots(split)
+        of_pictures = examples.tensor_shape(x, "pixels", y).select(F.lit(f"x_{split}").alias("tensor"), "*")
+        return of_pictures.union(examples.tensor_shape(y, "onehot", x).select(F.lit(f"y_{split}"), "*"))
 
     def classes(self) -> DataFrame | None:
         """The table that maps labels to class ids, if the folder has one."""
         path = table_path(self.folder, "classes")
         return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
 
-    def all_pictures(self) -> DataFrame:
-        """The pictures of both splits, each with its ``split``."""
-        train, test = (self.pictures(split).withColumn("split", F.lit(split)) for split in SPLITS)
-        return train.union(test)
-
-    def unusable_rows(self) -> DataFrame:
-        """``split``, ``row_id`` and ``reason`` of the rows that make no example."""
-        train, test = (
-            examples.unusable_rows(self._read(f"x_{split}"), self.onehots(split)).withColumn("split", F.lit(split))
-            for split in SPLITS
-        )
-        return train.union(test)
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            npy_path = files.subpath(self.folder, f"{name}.npy")
+            is_npy = files.exists(self.spark, npy_path)
+            self._tables[name] = self._converted(name, npy_path) if is_npy else read_table(self.spark, self.folder, name)
+        return self._tables[name]
 
-    def shapes(self, split: str) -> DataFrame:
-        """A row for each of a split's two tensors: its name, measured shape and rows without a partner."""
-        names = (f"x_{split}", f"y_{split}")
-        x, y = (self._read(name) for name in names)
-        first, second = (
-            examples.tensor_shape(tensor, tensor.columns[-1], partner).select(F.lit(name).alias("tensor"), "*")
-            for name, tensor, partner in zip(names, (x, y), (y, x))
-        )
-        return first.union(second)
-
-    def _read(self, name: str) -> DataFrame:
-        """``row_id`` first and the tensor's values last."""
-        npy_path = files.subpath(self.folder, f"{name}.npy")
-        if not files.exists(self.spark, npy_path):
-            return read_table(self.spark, self.folder, name)
+    def _converted(self, name: str, npy_path: str) -> DataFrame:
         file = npy.list_files(self.spark, npy_path)
         header = npy.read_headers(file).first()
         if header is None or header["problem"]:
             raise ValueError(f"{npy_path} is unusable: {header['problem'] if header else 'empty'}")
-        return npy.read_slices(file).select(F.col("position").alias("row_id"), "dtype", "values")
+        slices = npy.read_slices(file).withColumnRenamed("position", "row_id")
+        if name.startswith("y_"):
+            rows = slices.select("row_id", F.col("values").cast("array<float>").alias("onehot"))
+        else:
+            rows = slices.select("row_id", examples.unit_values().cast("array<float>").alias("pixels"))
+            rows = examples.with_nested_pixels(rows, header["shape"][1:])
+        return publish(rows, new_folder(self.spark, name))

@@ -12,6 +12,7 @@ from shardlearn.functions.paths import TRAIN, at_image_paths, image_path
 from shardlearn.operators.downloads import OK, download, has_url
 from shardlearn.operators.resizing import TRAIN_TARGET, ImageTarget, resize_files
 from shardlearn.operators.sampling import PHOTO, TRAIN_QUOTAS
+from shardlearn.operators.skew import prefilter
 from shardlearn.operators.store_checks import INTACT
 from shardlearn.plans.curation import store_folder
 from shardlearn.runtime import materialize, run_together
@@ -57,7 +58,7 @@ def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int)
     manifest, store = fetch_manifest(spark, output), ImageStore(spark, store_folder(output))
     if manifest.has_batch(batch_id):
         return
-    earlier = manifest.read().select(*PHOTO, F.col("n_lines").alias("earlier_lines"), "stored")
+    earlier = prefilter(manifest.read(), lines, PHOTO).select(*PHOTO, F.col("n_lines").alias("earlier_lines"), "stored")
     photos = lines.groupBy(*PHOTO).count().join(earlier, PHOTO, "left").fillna({"earlier_lines": 0, "stored": False})
     photos = materialize(photos)
 

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shardlearn.functions.arrow import to_matrix
+from shardlearn.functions.arrow import unpack_rows
 from shardlearn.models.learner import Learner, row_chunks
-from shardlearn.runtime import broadcast_weights
+from shardlearn.runtime import broadcast_weights, materialize
 from shardlearn.training.exchange import TALLY_SIZE, Tally
 
 # Versions of the weights wait to be tested together until they take up this much.
@@ -22,13 +22,14 @@ Losses = Callable[[np.ndarray, np.ndarray], np.ndarray]
 def evaluate_versions(
     examples: DataFrame, learner: Learner, versions: Sequence[np.ndarray], losses: Losses | None = None
 ) -> list[Tally]:
-    """The tally of each version of the weights over all examples, from one pass over them."""
+    """The tally of each version of the weights over examples with packed features, from one pass over them."""
     losses = losses or learner.test_losses
 
     def partial_tallies(batches: Iterator[pa.RecordBatch], stacked: np.ndarray) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(stacked), TALLY_SIZE))
         for batch in batches:
-            features, labels = to_matrix(batch["features"]).astype(np.float64), batch["label"].to_numpy()
+            features = unpack_rows(batch["features"], learner.n_features).astype(np.float64, copy=False)
+            labels = batch["label"].to_numpy()
             for chunk in row_chunks(features):
                 for tally, weights in zip(sums, stacked):
                     scores, truth = learner.scores(weights, features[chunk]), labels[chunk]
@@ -68,6 +69,9 @@ class LearningCurve:
         rows, versions = zip(*self._pending)
         tallies = [Tally()] * len(rows)
         if self._test_examples is not None:
+            if self._rows:
+                # A second pass is rarely the last, so from here on the examples are not prepared again.
+                self._test_examples = materialize(self._test_examples)
             tallies = evaluate_versions(self._test_examples, self._learner, versions)
         for row, tally in zip(rows, tallies):
             metrics = {"n_test": int(tally.n), "test_loss": tally.mean_loss, "test_accuracy": tally.accuracy}

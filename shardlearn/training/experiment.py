@@ -10,13 +10,14 @@ from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardlearn.models.learner import Model
 from shardlearn.models.network import as_backbone, split_frozen, stack
-from shardlearn.operators.scoring import extract_features
+from shardlearn.operators.scoring import pack_features
 from shardlearn.runtime import materialize, run_together
-from shardlearn.training.curves import LearningCurve
-from shardlearn.training.placement import Placement
+from shardlearn.training.curves import LearningCurve, evaluate_versions
+from shardlearn.training.placement import Placement, ShardedExamples
 from shardlearn.training.schedules import Round, rounds_in_step, rounds_without_waiting
 from shardlearn.training.settings import HOGWILD, TrainingSettings
 
@@ -54,13 +55,16 @@ class Experiment:
     def __init__(self, model: Model, train: DataFrame, test: DataFrame | None = None) -> None:
         self.spark = train.sparkSession
         self._frozen, self._head = split_frozen(model)
-        self._train = self._after_frozen_layers(train)
-        self._test = None if test is None else materialize(self._after_frozen_layers(test))
+        backbone = None if self._frozen is None else as_backbone(self._frozen)
+        self._train, self._test = (
+            None if examples is None else pack_features(_with_checked_label(examples), model.learner.n_features, backbone)
+            for examples in (train, test)
+        )
 
     def fit(self, settings: TrainingSettings, observe: Observer | None = None) -> Run:
         """Train and test. ``observe`` may turn each round's model into further fields of its history row."""
         if settings.mode == HOGWILD:
-            self._share_examples()
+            self._train = materialize(self._train)
         with self.place(settings) as placement:
             return self._fit(placement, settings, observe)
 
@@ -68,7 +72,7 @@ class Experiment:
         """Train all variants side by side. Those that shard alike read the same copy of the examples."""
         layouts = {settings.placement_key: settings for settings in variants.values()}
         if len(layouts) > 1:
-            self._share_examples()
+            self._train = materialize(self._train)
         with ExitStack() as resources:
             placed = run_together(self.spark, [partial(self.place, settings) for settings in layouts.values()])
             placements = dict(zip(layouts, map(resources.enter_context, placed)))
@@ -77,7 +81,7 @@ class Experiment:
 
     def place(self, settings: TrainingSettings) -> Placement:
         """The training examples dealt to shards, for callers that step through ``rounds`` themselves."""
-        return Placement.of(self._train, settings, self._head.learner.n_features)
+        return Placement(ShardedExamples(self._train, settings, self._head.learner.n_features))
 
     def rounds(self, placement: Placement, settings: TrainingSettings, done: int = 0) -> Iterator[Round]:
         """Train round by round, taking the starting model for the result of the first ``done`` rounds."""
@@ -100,6 +104,11 @@ class Experiment:
         """An empty learning curve on the test examples."""
         return LearningCurve(self._head.learner, self._test)
 
+    def training_loss(self, model: Model) -> float | None:
+        """The mean loss of a trained model over all training examples, as the optimizer sees it."""
+        head = split_frozen(model)[1]
+        return evaluate_versions(self._train, head.learner, [head.weights], head.learner.losses)[0].mean_loss
+
     def _fit(self, placement: Placement, settings: TrainingSettings, observe: Observer | None) -> Run:
         curve, shard_rounds = self.new_curve(), []
         with closing(self.rounds(placement, settings)) as rounds:
@@ -112,13 +121,13 @@ class Experiment:
         shards = [{"shard": shard, "n": n, "trains": shard in training} for shard, n in placement.sizes.items()]
         return Run(model, settings, curve.rows(), shards, shard_rounds)
 
-    def _after_frozen_layers(self, examples: DataFrame) -> DataFrame:
-        return examples if self._frozen is None else extract_features(examples, as_backbone(self._frozen))
-
-    def _share_examples(self) -> None:
-        self._train = materialize(self._train)
-
 
 def history_row(finished: Round) -> dict:
     """A round's number, and how many examples were trained on in its last epoch."""
     return {"round_no": finished.round_no, "n_trained": sum(report.n_trained for report in finished.reports)}
+
+
+def _with_checked_label(examples: DataFrame) -> DataFrame:
+    """NumPy would take a negative label for one counted from the end."""
+    refusal = F.raise_error("Every example needs a label of 0 or more")
+    return examples.withColumn("label", F.when(F.col("label") >= 0, F.col("label").cast("int")).otherwise(refusal))

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.functions.arrow import to_lists, to_matrix
+from shardlearn.functions.arrow import to_lists, unpack_rows
 from shardlearn.models.learner import Learner, Model, check_weight_bytes, row_chunks
-from shardlearn.runtime import broadcast_weights, ship_package
+from shardlearn.operators.scoring import pack_features
+from shardlearn.runtime import broadcast_weights
 from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally, sum_vectors, weigh
 from shardlearn.training.placement import Placement
 from shardlearn.training.settings import TrainingSettings
@@ -49,7 +50,7 @@ class LargeBatchTrainer:
             with self._placement.batches(epoch) as rows:
                 trained = sum(self._step(rows, batch, local) for batch in batches)
                 if settings.held_out_share and epoch == epochs[-1]:
-                    for slot, tally in self._sums(rows, F.col("held_out"), local, with_gradient=False).items():
+                    for slot, tally in self._sums(rows, "held_out", local, with_gradient=False).items():
                         validated[slot] = tally
         deltas = weights - local
         results = [
@@ -70,20 +71,18 @@ class LargeBatchTrainer:
     def _step(self, rows: DataFrame, batch: int, local: np.ndarray) -> np.ndarray:
         """Let every shard that has this batch take one step, and return the tallies of all shards."""
         tallies = np.zeros((len(local), TALLY_SIZE))
-        in_batch = (F.col("batch") == batch) & ~F.col("held_out")
+        in_batch = f"batch = {batch} AND NOT held_out"
         for slot, sums in self._sums(rows, in_batch, local, with_gradient=True).items():
             tallies[slot], gradient = sums[:TALLY_SIZE], sums[TALLY_SIZE:] / sums[0]
             self._steps[slot] += 1
             self._settings.optimizer.step(local[slot], gradient, self._optimizers[slot], self._steps[slot])
         return tallies
 
-    def _sums(self, rows: DataFrame, chosen, local: np.ndarray, with_gradient: bool) -> dict[int, np.ndarray]:
+    def _sums(self, rows: DataFrame, condition: str, local: np.ndarray, with_gradient: bool) -> dict[int, np.ndarray]:
         learner = self._learner
         with broadcast_weights(rows.sparkSession, local.astype(self._settings.precision)) as shared:
-            partial = (
-                rows.where(chosen)
-                .select(F.col("slot").alias("key"), "label", "features")
-                .mapInArrow(lambda batches: _partial_sums(batches, learner, shared.value, with_gradient), _PARTIAL_SUMS)
+            partial = rows.where(condition).mapInArrow(
+                lambda batches: _partial_sums(batches, learner, shared.value, with_gradient), _PARTIAL_SUMS
             )
             length = TALLY_SIZE + (local.shape[1] if with_gradient else 0)
             return sum_vectors(partial, rows.rdd.getNumPartitions() * len(local), length)
@@ -91,8 +90,8 @@ class LargeBatchTrainer:
 
 def shard_gradients(sharded: DataFrame, model: Model) -> DataFrame:
     """Each shard's size ``n``, accuracy ``acc`` and the ``gradient`` of its mean loss, by weight ``index``."""
-    ship_package(sharded.sparkSession)
-    partial = sharded.select(F.col("shard").alias("key"), "label", "features").mapInArrow(
+    packed = pack_features(sharded, model.learner.n_features)
+    partial = packed.select(F.col("shard").alias("slot"), "label", "features").mapInArrow(
         lambda batches: _partial_sums(batches, model.learner, model.weights[None], True), _PARTIAL_SUMS
     )
     values = partial.select(
@@ -110,24 +109,25 @@ def shard_gradients(sharded: DataFrame, model: Model) -> DataFrame:
 def _partial_sums(
     batches: Iterator[pa.RecordBatch], learner: Learner, weights: np.ndarray, with_gradient: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Per key, a task's tally followed by its summed gradient. ``weights`` has a row per key, or one for all."""
+    """Per slot, a task's tally followed by its summed gradient. ``weights`` has a row per slot, or one for all."""
     sums = defaultdict(lambda: np.zeros(TALLY_SIZE + (weights.shape[1] if with_gradient else 0)))
-    for key, features, labels in _chunks_by_key(batches, weights.dtype):
-        own = weights[key if len(weights) > 1 else 0]
+    for slot, features, labels in _chunks_by_slot(batches, learner.n_features):
+        own, features = weights[slot if len(weights) > 1 else 0], features.astype(weights.dtype, copy=False)
         if with_gradient:
             gradient, scores = learner.gradient(own, features, labels)
-            sums[key][TALLY_SIZE:] += gradient * len(labels)
+            sums[slot][TALLY_SIZE:] += gradient * len(labels)
         else:
             scores = learner.scores(own, features)
-        sums[key][:TALLY_SIZE] += Tally.of(learner, scores, labels)
-    for key, vector in sums.items():
-        yield pa.record_batch({"key": pa.array([key], pa.int32()), "vector": to_lists(vector[None])})
+        sums[slot][:TALLY_SIZE] += Tally.of(learner, scores, labels)
+    for slot, vector in sums.items():
+        yield pa.record_batch({"key": pa.array([slot], pa.int32()), "vector": to_lists(vector[None])})
 
 
-def _chunks_by_key(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _chunks_by_slot(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        keys, labels, features = batch["key"].to_numpy(), batch["label"].to_numpy(), to_matrix(batch["features"])
-        for key in np.unique(keys).tolist():
-            own_features, own_labels = features[keys == key], labels[keys == key]
+        slots, labels = batch["slot"].to_numpy(), batch["label"].to_numpy()
+        features = unpack_rows(batch["features"], width)
+        for slot in np.unique(slots).tolist():
+            own_features, own_labels = features[slots == slot], labels[slots == slot]
             for chunk in row_chunks(own_features):
-                yield key, own_features[chunk].astype(dtype, copy=False), own_labels[chunk]
+                yield slot, own_features[chunk], own_labels[chunk]

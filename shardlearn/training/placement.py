@@ -1,6 +1,7 @@
-"""Decide each example's shard and place in it, and lay the examples out for the trainers to read many times.
+"""Decide each example's shard and its place in it, and lay the examples out for a trainer to read many times.
 
-Places are worked out on keys alone; features are joined to them once.
+Shard sizes are counted first. Shards that fit a task are ordered there; larger ones are ranked by a distributed
+sort of their keys, to which the features are joined afterwards.
 """
 
 from __future__ import annotations
@@ -9,16 +10,17 @@ import logging
 import math
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardlearn.functions.hashing import seeded_digest
 from shardlearn.operators import sharding
 from shardlearn.operators.skew import number_rows
-from shardlearn.runtime import cached, materialize, parallelism, scratch_folder
+from shardlearn.runtime import cached, parallelism, scratch_folder
 from shardlearn.training.settings import TrainingSettings
 
 log = logging.getLogger(__name__)
@@ -26,52 +28,67 @@ log = logging.getLogger(__name__)
 # The most feature values that one task trains on: 128 MiB in double precision.
 LEG_VALUES = 1 << 24
 
+_COLUMNS = ["slot", "row_id", "held_out", "position", "label", "features"]
 
-class Placement:
-    """Sharded examples. Use it as a context manager, which releases what it has cached or staged.
+
+class ShardedExamples:
+    """Rows of ``row_id``, ``label`` and ``features``, dealt to shards as the settings say.
 
     Attributes:
+        rows: The examples with their ``shard``.
         sizes: The number of examples of every non-empty shard.
+    """
+
+    def __init__(self, examples: DataFrame, settings: TrainingSettings, n_features: int) -> None:
+        self.settings = settings
+        self.n_features = n_features
+        self._examples = examples.select("row_id", "label", "features")
+        is_ranked = settings.layout in sharding.RANKED_LAYOUTS and not settings.num_workers
+        dealt = self._deal(examples.select("row_id") if is_ranked else examples)
+        self._keys = dealt.select("row_id", "shard")
+        self.rows = self._examples.join(self._keys, "row_id") if is_ranked else dealt
+        self.sizes = dict(self._keys.groupBy("shard").count().collect())
+        if None in self.sizes:
+            raise ValueError(f"{self.sizes[None]} examples have no shard, because their key is null")
+
+    def ranked(self, reshuffled_for: int | None = None) -> DataFrame:
+        """The rows with ``position`` and ``held_out``, in their first order or in that of an epoch."""
+        places = self._places
+        if reshuffled_for is not None:
+            order = ["held_out", seeded_digest(reshuffled_for, "row_id", self.settings.seed)]
+            places = number_rows(places.drop("position"), order, within=["shard"])
+        return self._examples.join(places, "row_id")
+
+    @cached_property
+    def _places(self) -> DataFrame:
+        order = sharding.example_order(self.settings.shuffle, self.settings.seed)
+        return sharding.hold_out_tails(self._keys, self.settings.held_out_share, order)
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        settings = self.settings
+        if settings.num_workers:
+            return sharding.rebalance(rows, settings.num_workers, settings.seed)
+        return sharding.assign_shards(rows, settings.layout, settings.n_shards, settings.seed)
+
+
+class Placement:
+    """Sharded examples as tasks read them. Use it as a context manager, which releases caches and staged files.
+
+    Attributes:
+        sizes: The number of examples of each of its shards.
         shards: The shards that train. A shard's index in this list is its ``slot``.
     """
 
-    def __init__(
-        self,
-        examples: DataFrame,
-        places: DataFrame | None,
-        sizes: Mapping[int, int],
-        settings: TrainingSettings,
-        n_features: int,
-    ) -> None:
-        self.spark = examples.sparkSession
-        self.sizes = dict(sorted(sizes.items()))
-        self.shards = [shard for shard, size in self.sizes.items() if _trains(size, settings)]
+    def __init__(self, examples: ShardedExamples, only: Sequence[int] | None = None) -> None:
+        self.spark = examples.rows.sparkSession
+        self.sizes: Mapping[int, int] = {shard: examples.sizes[shard] for shard in sorted(only or examples.sizes)}
+        self.shards = [shard for shard, size in self.sizes.items() if _trains(size, examples.settings)]
         self._examples = examples
-        self._places = places
-        self._settings = settings
-        self._n_features = n_features
+        self._settings = examples.settings
         self._lock = threading.Lock()
         self._resources = ExitStack()
         self._kept = None
 
-    @classmethod
-    def of(cls, examples: DataFrame, settings: TrainingSettings, n_features: int) -> Placement:
-        """Deal rows of ``row_id``, ``label`` and ``features`` to shards."""
-        if settings.batch_size is None and not settings.held_out_share:
-            # A sum over a whole shard needs no order, so the examples can stay where they are.
-            examples, places = _sharded(examples, settings), None
-        else:
-            keys = _sharded(materialize(examples.drop("features")), settings).select("row_id", "shard")
-            order = sharding.example_order(settings.shuffle, settings.seed)
-            places = materialize(sharding.hold_out_tails(keys, settings.held_out_share, order))
-        sizes = dict((examples if places is None else places).groupBy("shard").count().collect())
-        if None in sizes:
-            raise ValueError(f"{sizes[None]} examples have no shard, because their key is null")
-        placement = cls(examples, places, sizes, settings, n_features)
-        if idle := sorted(set(sizes) - set(placement.shards)):
-            log.warning("Shards %s are too small to train and sit out", idle)
-        return placement
-
     def __enter__(self) -> Placement:
         return self
 
@@ -80,8 +97,7 @@ class Placement:
 
     def only(self, shards: Sequence[int]) -> Placement:
         """A placement of some of the shards, with caches of its own."""
-        sizes = {shard: self.sizes[shard] for shard in shards}
-        return Placement(self._examples, self._places, sizes, self._settings, self._n_features)
+        return Placement(self._examples, shards)
 
     @property
     def n_batches(self) -> int:
@@ -98,10 +114,10 @@ class Placement:
     def batches(self, epoch: int) -> Iterator[DataFrame]:
         """The examples with their ``slot``, ``held_out`` and ``batch``, every batch spread over all tasks."""
         if self._settings.reshuffle and self.n_batches > 1:
-            with self._spread(self._rows(epoch)) as rows:
+            with self._in_batches(epoch) as rows:
                 yield rows
         else:
-            yield self._keep(lambda: self._spread(self._rows()))
+            yield self._keep(self._in_batches)
 
     @contextmanager
     def legs(self, epoch: int) -> Iterator[list[DataFrame]]:
@@ -110,15 +126,16 @@ class Placement:
         Sorting a stretch by ``held_out`` and ``position`` gives the order in which to use its examples.
         """
         if self.n_legs == 1:
-            leg = self._keep(lambda: cached(self._by_slot(self._rows())))
-            # With one leg a new order moves no example to another task, so it is just a new sort key.
-            order = seeded_digest(epoch, "row_id", self._settings.seed) if self._settings.reshuffle else leg.position
-            yield [leg.withColumn("position", order)]
+            leg = self._keep(self._in_one_leg)
+            if self._settings.reshuffle:
+                # With one leg a new order moves no example to another task, so it is just a new sort key.
+                leg = leg.withColumn("position", seeded_digest(epoch, "row_id", self._settings.seed))
+            yield [leg]
         elif self._settings.reshuffle:
-            with self._staged(self._rows(epoch)) as legs:
+            with self._in_legs(epoch) as legs:
                 yield legs
         else:
-            yield self._keep(lambda: self._staged(self._rows()))
+            yield self._keep(self._in_legs)
 
     @property
     def _largest(self) -> int:
@@ -127,56 +144,49 @@ class Placement:
     @property
     def _leg_rows(self) -> int:
         batch_size = self._settings.batch_size
-        return max(1, LEG_VALUES // (self._n_features * batch_size)) * batch_size
+        return max(1, LEG_VALUES // (self._examples.n_features * batch_size)) * batch_size
 
-    def _keep(self, lay_out: Callable):
+    def _keep[T](self, lay_out: Callable[[], AbstractContextManager[T]]) -> T:
         with self._lock:
             if self._kept is None:
                 self._kept = self._resources.enter_context(lay_out())
             return self._kept
 
-    def _rows(self, reshuffled_for: int | None = None) -> DataFrame:
-        if self._places is None:
-            rows = self._examples.withColumns({"position": F.lit(0), "held_out": F.lit(False)})
+    def _in_batches(self, reshuffled_for: int | None = None) -> AbstractContextManager[DataFrame]:
+        if self.n_batches == 1 and not self._settings.held_out_share:
+            # A sum over a whole shard needs no order, so the examples stay where they are.
+            rows = self._slotted(self._examples.rows).withColumns({"batch": F.lit(0), "held_out": F.lit(False)})
         else:
-            places = self._places if reshuffled_for is None else self._reshuffled(reshuffled_for)
-            rows = self._examples.select("row_id", "label", "features").join(places, "row_id")
-        slots = np.full(max(self.shards) + 1, -1, np.int32)
-        slots[self.shards] = range(len(self.shards))
-        features = F.col("features")
-        if self._settings.precision == "float32":
-            features = features.cast("array<float>")
-        slotted = rows.select(F.get(F.lit(slots), "shard").alias("slot"), "row_id", "held_out", "position", "label", features)
-        return slotted.where(F.col("slot") >= 0)
-
-    def _reshuffled(self, epoch: int) -> DataFrame:
-        order = ["held_out", seeded_digest(epoch, "row_id", self._settings.seed)]
-        return number_rows(self._places.drop("position"), order, within=["shard"])
-
-    def _spread(self, rows: DataFrame):
-        rows = rows.withColumn("batch", sharding.batch_number(self._settings.batch_size or self._largest))
-        if self.n_batches > 1:
+            rows = self._slotted(self._examples.ranked(reshuffled_for))
+            rows = rows.withColumn("batch", sharding.batch_number(self._settings.batch_size or self._largest))
             # In sorted partitions, the cache skips the blocks of other batches by their statistics.
             rows = rows.repartition(parallelism(self.spark), "row_id").sortWithinPartitions("batch", "slot")
-        return cached(rows.drop("row_id", "position"))
+        return cached(rows.select("slot", "batch", "held_out", "label", "features"))
 
-    def _by_slot(self, rows: DataFrame) -> DataFrame:
-        # Hashing the slots would put several of them into one partition and leave others empty.
-        return rows.repartitionById(len(self.shards), "slot").sortWithinPartitions("slot")
+    def _in_one_leg(self) -> AbstractContextManager[DataFrame]:
+        order = Window.partitionBy("slot").orderBy(*sharding.example_order(self._settings.shuffle, self._settings.seed))
+        sizes = F.lit(np.array([self.sizes[shard] for shard in self.shards]))
+        places = {"position": F.row_number().over(order) - 1, "group_size": F.get(sizes, "slot")}
+        rows = self._by_slot(self._slotted(self._examples.rows)).withColumns(places)
+        return cached(rows.withColumn("held_out", sharding.in_tail(self._settings.held_out_share)).select(*_COLUMNS))
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[list[DataFrame]]:
+    def _in_legs(self, reshuffled_for: int | None = None) -> Iterator[list[DataFrame]]:
+        rows = self._slotted(self._examples.ranked(reshuffled_for))
+        rows = rows.select(*_COLUMNS, sharding.batch_number(self._leg_rows).alias("leg"))
         with scratch_folder(self.spark, "legs") as folder:
-            rows = rows.withColumn("leg", sharding.batch_number(self._leg_rows))
             rows.repartition("leg", "slot").write.partitionBy("leg").parquet(folder)
             stored = self.spark.read.schema(rows.schema).parquet(folder)
-            yield [self._by_slot(stored.where(F.col("leg") == leg).drop("leg")) for leg in range(self.n_legs)]
+            yield [self._by_slot(stored.where(f"leg = {leg}").drop("leg")) for leg in range(self.n_legs)]
 
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        slots = np.full(max(self.shards) + 1, -1, np.int32)
+        slots[self.shards] = range(len(self.shards))
+        return rows.withColumn("slot", F.get(F.lit(slots), "shard")).where(F.col("slot") >= 0)
 
-def _sharded(examples: DataFrame, settings: TrainingSettings) -> DataFrame:
-    if settings.num_workers:
-        return sharding.rebalance(examples, settings.num_workers, settings.seed)
-    return sharding.assign_shards(examples, settings.layout, settings.n_shards, settings.seed)
+    def _by_slot(self, rows: DataFrame) -> DataFrame:
+        # Hashing the slots would put several of them into one partition and leave others empty.
+        return rows.repartitionById(len(self.shards), "slot")
 
 
 def _trains(size: int, settings: TrainingSettings) -> bool:

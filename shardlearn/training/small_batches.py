@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shardlearn.functions.arrow import to_lists, to_matrix
+from shardlearn.functions.arrow import to_lists, to_matrix, unpack_rows
 from shardlearn.models.learner import Learner, row_chunks
 from shardlearn.runtime import broadcast_weights, materialize
 from shardlearn.training import exchange
@@ -73,9 +74,8 @@ class SmallBatchTrainer:
             self._state = state
             return self._merge(state, len(weights))
 
-    def _run(self, task: _LegTask, shared, leg: DataFrame, state: DataFrame | None) -> DataFrame:
-        shards = leg.select("slot", "held_out", "position", "label", "features").groupBy("slot")
-        schema = from_arrow_schema(_STATE)
+    def _run(self, task: _LegTask, shared: Broadcast, leg: DataFrame, state: DataFrame | None) -> DataFrame:
+        shards, schema = leg.groupBy("slot"), from_arrow_schema(_STATE)
         if state is None:
             result = shards.applyInArrow(lambda rows: task.run(shared.value, rows, None), schema)
         else:
@@ -133,7 +133,7 @@ class _LegTask:
         start = shared.astype(self.settings.precision)
         progress = self._take_over(start, handed)
         order = pc.sort_indices(rows, [("held_out", "ascending"), ("position", "ascending")]).to_numpy()
-        features = to_matrix(rows["features"])[order].astype(start.dtype, copy=False)
+        features = unpack_rows(rows["features"], self.learner.n_features)[order].astype(start.dtype, copy=False)
         labels = rows["label"].to_numpy()[order]
         tail = rows.num_rows - pc.sum(rows["held_out"]).as_py()
         for _ in range(self.passes):
