@@ -6,15 +6,15 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from shardlearn.cli import datasets, learning
+from shardlearn.cli import datasets, learning, reports
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="shardlearn", description=__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    datasets.register(commands)
-    learning.register(commands)
+    for group in (datasets, learning, reports):
+        group.register(commands)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shardlearn").setLevel(logging.INFO)

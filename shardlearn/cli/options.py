@@ -14,6 +14,8 @@ _PLACES = {
     "data": "a folder with x_train, y_train, x_test and y_test as .parquet tables or .npy files",
     "exports": "a folder whose subfolders hold x.npy and y.npy",
     "model": "the folder of a saved model",
+    "name": "one of the names that list-queries prints",
+    "tables": "a folder with the input tables as NAME.parquet",
     "output": "the folder to write to",
 }
 

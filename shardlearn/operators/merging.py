@@ -132,7 +132,8 @@ def replayed_models(weighted: DataFrame, runs: DataFrame, model_weights: DataFra
 def runs_without_model(updates: DataFrame, runs: DataFrame, model_weights: DataFrame) -> DataFrame:
     """The runs that sent updates but whose starting ``model`` is unnamed or unknown."""
     logged = updates.select("run_id").distinct().join(runs.select("run_id", "model"), "run_id", "left")
-    return lookup(logged, model_weights.select("model").distinct(), ["model"], salt_by="run_id", how="left_anti")
+    known = model_weights.select("model").distinct()
+    return lookup(logged, known, ["model"], salt_by="run_id", how="left_anti").select("run_id", "model")
 
 
 def weight_differences(before: DataFrame, after: DataFrame) -> DataFrame:

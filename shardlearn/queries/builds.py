@@ -9,17 +9,12 @@ from shardlearn.operators.downloads import download, outcomes_by_host
 from shardlearn.operators.sampling import PHOTO, TRAIN_QUOTAS, eligible_classes
 from shardlearn.plans import curation
 from shardlearn.plans.ingest import fetch_index
+from shardlearn.queries.inputs import index_and_fetcher
 from shardlearn.runtime import materialize, new_folder
-from shardlearn.sources.fetchers import RecordedFetcher
 from shardlearn.sources.image_store import ImageStore
 from shardlearn.sources.tables import read_table
 
 
-def index_and_fetcher(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedFetcher]:
-    """The photo index of a data folder, and a fetcher that answers from its recorded responses."""
-    return read_table(spark, data_dir, "image_index"), RecordedFetcher(read_table(spark, data_dir, "url_responses"))
-
-
 def fetch_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download the whole index, and return each line's outcome with the size and SHA-256 of a good image."""
     return fetch_index(*index_and_fetcher(spark, data_dir), new_folder(spark, "downloads"))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.tensors import squared_norm, total
 from shardlearn.operators.merging import ROUND
-from shardlearn.queries.scoring import stored_model
+from shardlearn.queries.inputs import recorded_web, stored_model
 from shardlearn.runtime import new_folder
-from shardlearn.sources.fetchers import RecordedFetcher
 from shardlearn.sources.tables import read_table
 from shardlearn.streaming import curation, merging, scoring
 from shardlearn.streaming.runner import drain, replay
@@ -25,8 +24,7 @@ def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store photos as their index lines arrive, and return each photo's line count and whether it is stored."""
     output = new_folder(spark, "fetched-store")
-    fetcher = RecordedFetcher(read_table(spark, data_dir, "url_responses"))
-    drain(spark, curation.fetch_to_store(replay(spark, data_dir, "image_index"), fetcher, output))
+    drain(spark, curation.fetch_to_store(replay(spark, data_dir, "image_index"), recorded_web(spark, data_dir), output))
     return curation.fetch_manifest(spark, output).read()
 
 

@@ -23,13 +23,12 @@ from shardlearn.models.optimizers import Adam, GradientDescent
 from shardlearn.operators.scoring import with_predictions
 from shardlearn.operators.sharding import assign_shards
 from shardlearn.plans import training
-from shardlearn.queries.builds import index_and_fetcher
-from shardlearn.queries.scoring import stored_model
+from shardlearn.queries.inputs import experiment, index_and_fetcher, stored_model
 from shardlearn.queries.shards import N_SHARDS
 from shardlearn.runtime import local_table, new_folder, spread
 from shardlearn.sources.tables import N_LABELS, PICTURE_SHAPE, read_table
 from shardlearn.sources.tensors import TensorFolder
-from shardlearn.training.experiment import Experiment, Observer, Run
+from shardlearn.training.experiment import Observer, Run
 from shardlearn.training.large_batches import shard_gradients
 from shardlearn.training.settings import ASYNCHRONOUS, HOGWILD, TrainingSettings
 
@@ -42,13 +41,6 @@ WHOLE_SHARD_STEPS = TrainingSettings(batch_size=None, validation_split=0.0, opti
 TEST_METRICS = "test_loss double, test_accuracy double"
 
 
-def experiment(spark: SparkSession, data_dir: str, model: Model | str) -> Experiment:
-    """A model, or the stored one of that name, with the examples of a data folder."""
-    tensors = TensorFolder(spark, data_dir)
-    model = stored_model(spark, data_dir, model) if isinstance(model, str) else model
-    return Experiment(model, tensors.examples(TRAIN), tensors.examples(TEST))
-
-
 def federated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main experiment: train model ``start`` on shuffled label shards, merging by training accuracy."""
     return _curve(spark, _train(spark, data_dir, stored_model(spark, data_dir, "start"), LABEL_SHARDS).history)

@@ -50,6 +50,8 @@ class ShardedExamples:
         self.sizes = dict(self._keys.groupBy("shard").count().collect())
         if None in self.sizes:
             raise ValueError(f"{self.sizes[None]} examples have no shard, because their key is null")
+        if idle := sorted(shard for shard, size in self.sizes.items() if not _trains(size, settings)):
+            log.warning("Shards %s are too small to train and sit out", idle)
 
     def ranked(self, reshuffled_for: int | None = None) -> DataFrame:
         """The rows with ``position`` and ``held_out``, in their first order or in that of an epoch."""
