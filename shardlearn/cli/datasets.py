@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shardlearn.cli.options import add_command, add_target, target
-from shardlearn.functions.paths import SPLITS
+from shardlearn.functions.paths import SPLITS, TRAIN
 from shardlearn.operators import store_checks
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
@@ -32,7 +32,8 @@ def register(commands) -> None:
         add_target(parser, size)
         _add_fetcher(parser)
     _add_fetcher(add_command(commands, fetch, "index", "output"))
-    add_command(commands, import_store, "store", "output")
+    importing = add_command(commands, import_store, "store", "output")
+    importing.add_argument("--split", choices=SPLITS, default=TRAIN, help="of class folders at the top of the tree")
     add_command(commands, export_store, "store", "output")
     add_command(commands, verify, "store", "output")
     add_command(commands, audit, "index", "store", "output")
@@ -64,7 +65,7 @@ def fetch(arguments: Namespace) -> None:
 def import_store(arguments: Namespace) -> None:
     """Add existing image files to OUTPUT/store, where a build can carry on with them."""
     store = image_store.ImageStore(get_session(), curation.store_folder(arguments.output))
-    store.append(_store(arguments))
+    store.append(image_store.read_store(store.spark, arguments.store, arguments.split))
     _show_counts(store.read(), "split")
 
 

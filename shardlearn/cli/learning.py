@@ -43,6 +43,7 @@ _SETTING_OPTIONS = {
     "n_shards": {"type": int, "help": "how many shards the layout has"},
     "num_workers": {"type": int, "help": "discard the layout for a random spread over this many shards"},
     "precision": {"choices": PRECISIONS, "help": "of the local steps"},
+    "values_per_task": {"type": int, "help": "the most feature values that one task holds"},
 }
 
 
@@ -139,7 +140,7 @@ def _add_starting_model(parser: ArgumentParser) -> None:
 
 def _add_backbone(parser: ArgumentParser) -> None:
     parser.add_argument("--backbone", metavar="ONNX", help="a frozen network that the pictures pass through first")
-    parser.add_argument("--side", type=int, default=TRAIN_TARGET.width, help="of the pictures, for a pretrained network")
+    parser.add_argument("--side", type=int, default=TRAIN_TARGET.width, help="of a pretrained network's input")
 
 
 def _tensors(arguments: Namespace) -> TensorFolder:

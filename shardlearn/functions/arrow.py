@@ -30,8 +30,8 @@ def to_lists(values: np.ndarray) -> pa.Array:
 def pack_rows(matrix: np.ndarray) -> pa.Array:
     """Each row of a float matrix as bytes, which Spark shuffles, caches and hands over far faster than arrays."""
     matrix = np.ascontiguousarray(matrix, np.float32 if matrix.dtype == np.float32 else np.float64)
-    fixed = pa.Array.from_buffers(pa.binary(matrix.shape[1] * matrix.itemsize), len(matrix), [None, pa.py_buffer(matrix)])
-    return fixed.cast(pa.binary())
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix)]).cast(pa.binary())
 
 
 def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -32,6 +32,11 @@ def total(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def mean(values: Column | str) -> Column:
+    """The mean of the values, in double precision; null if there are none."""
+    return F.try_divide(total(values), F.array_size(values))
+
+
 def place_weighted_total(values: Column | str) -> Column:
     """The sum of each value times its one-based place: a checksum that notices a changed order."""
     return total(F.transform(values, lambda value, index: value.cast("double") * (index + 1)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 Tensors = list[np.ndarray]
 
+_STRIP_PIXELS = 768
+
 
 class Layer(ABC):
     """One step of a network. ``slope`` is the gradient of the loss with respect to the step's output."""
@@ -32,15 +35,10 @@ class Layer(ABC):
     def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
         """The gradient of the loss with respect to the layer's input."""
 
-    def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
-        """Fill in the gradients of the layer's weights; those of a layer that does not learn are zero."""
-        for gradient in gradients:
-            gradient.fill(0)
-
 
 @dataclass(frozen=True)
-class Dense(Layer):
-    """An affine map with a kernel of shape (inputs, outputs)."""
+class WeightedLayer(Layer):
+    """A layer with a kernel, and usually a bias for each of the kernel's outputs."""
 
     name: str
     kernel_shape: tuple[int, ...]
@@ -56,46 +54,72 @@ class Dense(Layer):
     def learns(self) -> bool:
         return self.trainable
 
+    @abstractmethod
+    def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
+        """Fill in the gradients of the layer's weights."""
+
+
+class Dense(WeightedLayer):
+    """An affine map with a kernel of shape (inputs, outputs)."""
+
     def forward(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
-        outputs = self._operands(inputs) @ tensors[0].reshape(-1, self.kernel_shape[-1])
+        outputs = inputs @ tensors[0]
         if self.use_bias:
             outputs += tensors[1]
-        return outputs.reshape(*inputs.shape[:-1], -1)
+        return outputs
 
     def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
         return slope @ tensors[0].T
 
     def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
-        if not self.trainable:
-            super().write_gradients(gradients, inputs, slope)
-            return
-        width = self.kernel_shape[-1]
-        slope = slope.reshape(-1, width)
-        np.matmul(self._operands(inputs).T, slope, out=gradients[0].reshape(-1, width))
+        np.matmul(inputs.T, slope, out=gradients[0])
         if self.use_bias:
             slope.sum(axis=0, out=gradients[1])
 
-    def _operands(self, inputs: np.ndarray) -> np.ndarray:
-        return inputs
-
 
-@dataclass(frozen=True)
-class Conv(Dense):
-    """A dense layer on the zero-padded patch around each pixel.
+class Conv(WeightedLayer):
+    """An affine map of the zero-padded patch around each pixel.
 
-    The kernel has the shape (rows, columns, inputs, outputs), with an odd number of rows and of columns.
+    The kernel has the shape (rows, columns, inputs, outputs), with an odd number of rows and of columns. The
+    arithmetic is done with channels first and examples last, where NumPy copies long runs instead of single pixels.
     """
 
+    def forward(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
+        outputs = self._convolve(tensors[0], inputs)
+        if self.use_bias:
+            outputs += tensors[1]
+        return outputs
+
     def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        mirrored = tensors[0][::-1, ::-1].swapaxes(2, 3)
-        return (self._operands(slope) @ mirrored.reshape(-1, inputs.shape[-1])).reshape(inputs.shape)
+        return self._convolve(tensors[0][::-1, ::-1].swapaxes(2, 3), slope)
 
-    def _operands(self, inputs: np.ndarray) -> np.ndarray:
+    def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
+        planes = slope.swapaxes(0, 3).reshape(slope.shape[3], -1)
+        kernel = sum(patches @ planes[:, pixels].T for pixels, patches in self._patches(inputs))
+        gradients[0][:] = kernel.reshape(self.kernel_shape)
+        if self.use_bias:
+            planes.sum(axis=1, out=gradients[1])
+
+    def _convolve(self, kernel: np.ndarray, pictures: np.ndarray) -> np.ndarray:
+        count, height, width, _ = pictures.shape
+        filters = kernel.reshape(-1, kernel.shape[3]).T.copy()
+        planes = np.empty((len(filters), height * width * count), np.result_type(kernel, pictures))
+        for pixels, patches in self._patches(pictures):
+            np.matmul(filters, patches, out=planes[:, pixels])
+        return planes.reshape(-1, height, width, count).swapaxes(0, 3)
+
+    def _patches(self, pictures: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Strips of pixels that fit the processor's cache, with a column for the patch around each pixel."""
+        count, height, width, channels = pictures.shape
         rows, columns = self.kernel_shape[:2]
-        channels = inputs.shape[-1]
-        padded = np.pad(inputs, ((0, 0), (rows // 2,) * 2, (columns // 2,) * 2, (0, 0)))
-        patches = sliding_window_view(padded, (rows, columns, channels), axis=(1, 2, 3))
-        return patches.reshape(-1, rows * columns * channels)
+        padded = np.zeros((channels, height + rows - 1, width + columns - 1, count), pictures.dtype)
+        padded[:, rows // 2 : rows // 2 + height, columns // 2 : columns // 2 + width] = pictures.swapaxes(0, 3)
+        windows = sliding_window_view(padded, (rows, columns), axis=(1, 2)).transpose(4, 5, 0, 1, 2, 3)
+        line = width * count
+        step = max(1, _STRIP_PIXELS // line)
+        for top in range(0, height, step):
+            patches = windows[:, :, :, top : top + step].reshape(rows * columns * channels, -1)
+            yield slice(top * line, (top + step) * line), patches
 
 
 @dataclass(frozen=True)
@@ -103,7 +127,7 @@ class Relu(Layer):
     """Negative values become 0."""
 
     def forward(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
-        return np.maximum(inputs, 0)
+        return inputs.clip(0, np.inf)
 
     def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
         return slope * (inputs > 0)
@@ -116,16 +140,18 @@ class MaxPool(Layer):
     size: int = 2
 
     def forward(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
-        return self._squares(inputs).max(axis=2).max(axis=3)
+        return self._squares(inputs).max(axis=2).max(axis=3).swapaxes(0, 3)
 
     def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        is_maximum = self._squares(inputs) == self.forward(tensors, inputs)[:, :, None, :, None]
-        share = slope / is_maximum.sum(axis=2, dtype=slope.dtype).sum(axis=3)
-        return (is_maximum * share[:, :, None, :, None]).reshape(inputs.shape)
+        squares = self._squares(inputs)
+        is_maximum = squares == squares.max(axis=(2, 4), keepdims=True)
+        share = slope.swapaxes(0, 3) / is_maximum.sum(axis=(2, 4), dtype=slope.dtype)
+        return (is_maximum * share[:, :, None, :, None]).reshape(inputs.swapaxes(0, 3).shape).swapaxes(0, 3)
 
     def _squares(self, inputs: np.ndarray) -> np.ndarray:
-        count, rows, columns, channels = inputs.shape
-        return inputs.reshape(count, rows // self.size, self.size, columns // self.size, self.size, channels)
+        count, height, width, channels = inputs.shape
+        shape = (channels, height // self.size, self.size, width // self.size, self.size, count)
+        return inputs.swapaxes(0, 3).reshape(shape)
 
 
 @dataclass(frozen=True)

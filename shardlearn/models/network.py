@@ -9,7 +9,7 @@ from functools import cached_property, partial
 
 import numpy as np
 
-from shardlearn.models.layers import Dense, Flatten, Layer, Relu, Tensors
+from shardlearn.models.layers import Dense, Flatten, Layer, Relu, Tensors, WeightedLayer
 from shardlearn.models.learner import Learner, Model
 
 # Reported losses keep probabilities this far from 0 and 1.
@@ -70,10 +70,11 @@ class Network(Learner):
         slope = np.exp(scores)
         slope[np.arange(len(labels)), labels] -= 1
         slope /= len(labels)
-        gradient = np.empty_like(weights)
+        gradient = np.zeros_like(weights)
         gradients = self._by_layer(gradient)
         for depth, layer in reversed(list(enumerate(self.layers))):
-            layer.write_gradients(gradients[depth], values[depth], slope)
+            if layer.learns:
+                layer.write_gradients(gradients[depth], values[depth], slope)
             if depth > self.first_learning_layer:
                 slope = layer.backward(tensors[depth], values[depth], slope)
         return gradient, scores
@@ -162,7 +163,7 @@ def with_new_output(model: Model, n_classes: int, seed: int) -> Model:
 def set_trainable(model: Model, names: Collection[str], trainable: bool = True) -> Model:
     """Thaw or freeze the named layers."""
     network = model.learner
-    named = {layer.name: layer for layer in network.layers if isinstance(layer, Dense)}
+    named = {layer.name: layer for layer in network.layers if isinstance(layer, WeightedLayer)}
     if unknown := set(names) - set(named):
         raise ValueError(f"The model has no layers named {sorted(unknown)}")
     changed = {named[name]: replace(named[name], trainable=trainable) for name in names}

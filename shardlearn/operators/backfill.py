@@ -89,7 +89,7 @@ def fill_quotas(queue: DataFrame, fetcher: Fetcher, log_folder: str, settled: Da
         stretch = lookup(queue, unfinished, ["landmark_id"], salt_by="id").where(
             (F.col("attempt_order") - F.col("n_tried")).between(1, F.col("lacking") + spares)
         )
-        attempts.append(_run_pass(_with_settled(stretch, settled), fetcher))
+        attempts.append(_run_pass(materialize(_with_settled(stretch, settled)), fetcher))
         spares = min(32 * spares, MAX_SPARES)
     return attempts.read()
 
@@ -144,8 +144,10 @@ def _run_pass(stretch: DataFrame, fetcher: Fetcher) -> DataFrame:
     spark = stretch.sparkSession
     ship_package(spark)
     client = fetcher.client()
+    is_open = F.col("settled").isNull()
     answers = (
-        fetcher.prepare(stretch)
+        fetcher.prepare(stretch.where(is_open))
+        .unionByName(stretch.where(~is_open), allowMissingColumns=True)
         .repartition(parallelism(spark), "landmark_id")
         .sortWithinPartitions("landmark_id", "attempt_order")
         .mapInArrow(lambda batches: _answer_classes(batches, client), from_arrow_schema(_ANSWERED))

@@ -23,7 +23,7 @@ def has_url() -> Column:
 
 
 def verify(answers: DataFrame) -> DataFrame:
-    """Judge rows of ``url``, ``status`` and ``body``.
+    """Check answers, which are rows of ``url``, ``status`` and ``body``.
 
     Adds the ``outcome`` and the image's ``width`` and ``height``, and keeps only bodies that are intact images.
     """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardlearn.functions.tensors import squared_norm, total
 from shardlearn.operators.run_settings import has_sound_weightages
 from shardlearn.operators.skew import lookup
+from shardlearn.runtime import materialize
 
 ROUND = ["run_id", "round_no"]
 SHARD = [*ROUND, "shard"]
@@ -87,6 +88,7 @@ def contributions(weighted: DataFrame) -> DataFrame:
 
 def drift(current: DataFrame) -> DataFrame:
     """Each update's norm, and its ``distance`` from and ``cosine`` with the mean of its round."""
+    current = materialize(current.select(*SHARD, "deltas"))
     # Every bundle of shards gets its own copy of the mean, so a round with many shards is no hot key.
     bundled = _bundled(current, "shard")
     bundles = bundled.select(*ROUND, "bundle").distinct()

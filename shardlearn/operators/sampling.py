@@ -44,11 +44,14 @@ TRAIN_QUOTAS = Quotas(30, 50)
 TEST_QUOTAS = Quotas(3, 5, "test_quota")
 
 
-def candidates(index: DataFrame) -> DataFrame:
-    """One row per photo, the pair of class and id, with the ``line_no`` and ``url`` of its first line."""
+def candidates(index: DataFrame, per_class: Sequence[str] = ()) -> DataFrame:
+    """One row per photo, the pair of class and id, with the ``line_no`` and ``url`` of its first line.
+
+    ``per_class`` names further columns to keep, which are the same on all lines of a class.
+    """
     return (
         index.dropna(subset=PHOTO)
-        .groupBy(*PHOTO)
+        .groupBy(*PHOTO, *per_class)
         .agg(F.min("line_no").alias("line_no"), F.min_by("url", "line_no").alias("url"))
     )
 
@@ -119,9 +122,10 @@ def choose_classes(index: DataFrame, quotas: Quotas, n_classes: int = DEFAULT_CL
     return chosen
 
 
-def photos_of(photos: DataFrame, classes: DataFrame) -> DataFrame:
-    """The photos of the given classes, each with its class's ``quota``."""
-    return lookup(photos, classes.select("landmark_id", "quota"), ["landmark_id"], salt_by="id")
+def photos_of(index: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``candidates`` of the given classes, with their class's ``quota``. Other classes are not shuffled."""
+    lines = lookup(index, classes.select("landmark_id", "quota"), ["landmark_id"], salt_by="line_no")
+    return candidates(lines, ["quota"])
 
 
 def draw_photos(photos: DataFrame, quotas: Quotas) -> DataFrame:

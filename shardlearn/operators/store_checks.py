@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.images import starts_like_image, with_image
 from shardlearn.functions.paths import TEST, TRAIN, at_image_paths, image_path, with_path_parts
-from shardlearn.operators.sampling import PHOTO
+from shardlearn.operators.sampling import PHOTO, candidates
 from shardlearn.operators.skew import lookup
 
 INTACT = "ok"
@@ -50,19 +50,19 @@ def files_per_class(stored: DataFrame) -> DataFrame:
     return at_image_paths(stored).groupBy("landmark_id").agg(*counts).where(F.col("n_train_files") > 0)
 
 
-def pending_photos(photos: DataFrame, stored: DataFrame) -> DataFrame:
+def pending_photos(index: DataFrame, stored: DataFrame) -> DataFrame:
     """The photos without an intact training image, with their ``path`` and a ``reason``: missing or damaged."""
     checked = with_image(stored.where(F.col("path").startswith(f"{TRAIN}/")))
     checked = checked.select("path", F.col("image").isNotNull().alias("intact"))
     reason = F.when(F.col("intact").isNull(), "missing").when(~F.col("intact"), "damaged")
-    located = photos.withColumn("path", image_path(TRAIN)).join(checked, "path", "left")
+    located = candidates(index).withColumn("path", image_path(TRAIN)).join(checked, "path", "left")
     return located.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("intact")
 
 
-def unused_photos(photos: DataFrame, stored: DataFrame) -> DataFrame:
+def unused_photos(index: DataFrame, stored: DataFrame) -> DataFrame:
     """The photos of the training classes that are not in the training split, so may be tested on."""
-    of_known_classes = lookup(photos, training_classes(stored), ["landmark_id"], salt_by="id", how="left_semi")
-    return of_known_classes.join(training_photos(stored), PHOTO, "left_anti")
+    lines = lookup(index, training_classes(stored), ["landmark_id"], salt_by="line_no", how="left_semi")
+    return candidates(lines).join(training_photos(stored), PHOTO, "left_anti")
 
 
 def audit(stored: DataFrame, index: DataFrame) -> DataFrame:

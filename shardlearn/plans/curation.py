@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.functions.paths import TEST, TRAIN, at_image_paths, image_path
+from shardlearn.functions.paths import TEST, TRAIN, image_path
 from shardlearn.operators import sampling, store_checks
 from shardlearn.operators.backfill import EXCLUDED, STORED, fill_quotas, is_kept, shortfalls
 from shardlearn.operators.downloads import OK
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET, ImageTarget, resize_files
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, PHOTO, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
+from shardlearn.operators.skew import lookup
 from shardlearn.runtime import materialize, spread
 from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
@@ -47,11 +48,8 @@ def build_train_set(
     ``stored`` or ``fetched``, and for a download its ``source_width`` and ``source_height``.
     """
     store = ImageStore(index.sparkSession, store_folder(output))
-    stored = None
-    if store.exists():
-        intact = store_checks.intact_images(at_image_paths(store.read(), TRAIN))
-        stored = materialize(intact.select(*PHOTO, F.lit(STORED).alias("outcome")))
     classes = sampling.choose_classes(index, quotas, n_classes)
+    stored = _stored_intact(store, classes) if store.exists() else None
     attempts = fetch_classes(index, classes, quotas, fetcher, output, TRAIN, stored)
     downloads = spread(attempts.where(F.col("outcome") == OK))
     if stored is not None:
@@ -92,7 +90,7 @@ def fetch_classes(
     settled: DataFrame | None = None,
 ) -> DataFrame:
     """Fill the ``quota`` of the given classes, report what each of them lacks and return all attempts."""
-    queue = sampling.attempt_queue(sampling.photos_of(sampling.candidates(index), classes), quotas)
+    queue = sampling.attempt_queue(sampling.photos_of(index, classes), quotas)
     attempts = fill_quotas(queue, fetcher, subpath(output, f"{split}_attempts"), settled)
     publish(shortfalls(classes, attempts), subpath(output, f"{split}_classes"))
     return attempts
@@ -112,7 +110,7 @@ def forecast_builds(
     quotas together gives both counts.
     """
     classes = sampling.choose_classes(index, quotas, n_classes)
-    queue = sampling.attempt_queue(sampling.photos_of(sampling.candidates(index), classes), quotas)
+    queue = sampling.attempt_queue(sampling.photos_of(index, classes), quotas)
     for_both_sets = queue.withColumn("quota", F.col("quota") + test_quotas.per_class())
     attempts = fill_quotas(for_both_sets, fetcher, subpath(output, "forecast_attempts"))
     was_drawn = F.col("attempt_order") <= quotas.per_class()
@@ -132,6 +130,12 @@ def forecast_builds(
     )
 
 
+def _stored_intact(store: ImageStore, classes: DataFrame) -> DataFrame:
+    training_files = spread(store.read().where(F.col("split") == TRAIN))
+    wanted = lookup(training_files, classes, ["landmark_id"], salt_by="id", how="left_semi")
+    return materialize(store_checks.intact_images(wanted).select(*PHOTO, F.lit(STORED).alias("outcome")))
+
+
 def _store_downloads(downloads: DataFrame, store: ImageStore, split: str, target: ImageTarget) -> None:
     if not downloads.isEmpty():
         images = downloads.select(image_path(split).alias("path"), F.col("body").alias("content"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.operators import examples
 from shardlearn.operators.downloads import NO_URL, download, has_url
+from shardlearn.operators.skew import lookup
 from shardlearn.runtime import run_together
 from shardlearn.sources import index_csv, npy
 from shardlearn.sources.fetchers import Fetcher
@@ -43,8 +44,8 @@ def fetch_index(index: DataFrame, fetcher: Fetcher, output: str) -> DataFrame:
     digests = {"n_bytes": F.length("body").cast("bigint"), "sha256": F.sha2("body", 256)}
     downloads = download(index.where(has_url()), fetcher).withColumns(digests)
     downloads = publish(downloads, subpath(output, "downloads"))
-    # Both sides are plain scans, which lets adaptive execution split a URL that many lines share.
-    answered = index.join(downloads, "url").select("line_no", "outcome", "status", *digests)
+    outcomes = downloads.select("url", "outcome", "status", *digests)
+    answered = lookup(index.select("line_no", "url"), outcomes, ["url"], salt_by="line_no").drop("url")
     unasked = index.where(~has_url()).select("line_no", F.lit(NO_URL).alias("outcome"))
     return publish(answered.unionByName(unasked, allowMissingColumns=True), subpath(output, "outcomes"))
 

@@ -73,4 +73,4 @@ def backup_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _eligible_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     index = read_table(spark, data_dir, "image_index")
-    return sampling.photos_of(sampling.candidates(index), sampling.eligible_classes(index, TRAIN_QUOTAS))
+    return sampling.photos_of(index, sampling.eligible_classes(index, TRAIN_QUOTAS))

@@ -32,9 +32,10 @@ WITH records AS (
     SELECT line_no, '("(?:[^"]|"")*"|[^",]*)' AS field, '^' || concat_ws(',', field, field, field) || '$' AS pattern,
            regexp_matches(record, pattern) AS well_formed, regexp_extract(record, pattern, ['a', 'b', 'c']) AS raw
     FROM records
-), judged AS (
+), checked AS (
     SELECT line_no,
-           [nullif(replace(if(text[1] = '"', text[2:-2], text), '""', '"'), '') FOR text IN [raw.a, raw.b, raw.c]] AS fields,
+           [if(text[1] = '"', text[2:-2], text) FOR text IN [raw.a, raw.b, raw.c]] AS unquoted,
+           [nullif(replace(text, '""', '"'), '') FOR text IN unquoted] AS fields,
            CASE WHEN NOT well_formed THEN 'malformed'
                 WHEN fields[3] IS NULL THEN 'ok'
                 WHEN regexp_full_match(fields[3], '[+-]?[0-9]+') AND TRY_CAST(fields[3] AS BIGINT) IS NOT NULL THEN 'ok'
@@ -43,7 +44,7 @@ WITH records AS (
 )
 SELECT line_no, if(status = 'ok', fields[1], NULL) AS id, if(status = 'ok', fields[2], NULL) AS url,
        if(status = 'ok', fields[3], NULL)::BIGINT AS landmark_id, status
-FROM judged
+FROM checked
 """
 
 CLASS_ROWS = """

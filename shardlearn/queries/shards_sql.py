@@ -41,7 +41,8 @@ GROUP BY shard, label, shard_n
 """
 
 VALIDATION_SPLIT = f"""
-SELECT row_id, shard, position, if(position < shard_n * 9 // 10, 'train', 'validation') AS role FROM ({_PLACED_EXAMPLES})
+SELECT row_id, shard, position, if(position < shard_n * 9 // 10, 'train', 'validation') AS role
+FROM ({_PLACED_EXAMPLES})
 """
 
 ASSIGN_BATCHES = f"""
@@ -58,7 +59,8 @@ WITH ranked AS (
            unnest([label % n_shards, stored_at * n_shards // total, shuffled_at * n_shards // total])::INT AS shard
     FROM (SELECT *, unnest([2, 4, 8, 16]) AS n_shards FROM ranked)
 ), overall AS (
-    SELECT list({{'label': label, 'share': share}}) FROM (SELECT label, count(*) / max(total) AS share FROM ranked GROUP BY 1)
+    SELECT list({{'label': label, 'share': share}})
+    FROM (SELECT label, count(*) / max(total) AS share FROM ranked GROUP BY 1)
 ), shards AS (
     SELECT layout, n_shards, shard, count(*) AS n, count(DISTINCT label)::INT AS n_labels, histogram(label) AS counts,
            (FROM overall) AS mix

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.images import channel_means, pixel_value
 from shardlearn.functions.paths import SPLITS, TEST, TRAIN, at_image_paths
-from shardlearn.functions.tensors import flatten_picture, total
+from shardlearn.functions.tensors import flatten_picture, mean
 from shardlearn.operators import store_checks
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET, ImageTarget
-from shardlearn.operators.sampling import PHOTO, candidates
+from shardlearn.operators.sampling import PHOTO
 from shardlearn.plans.stores import resize_store, verify_store, write_tensors
 from shardlearn.runtime import new_folder, spread
 from shardlearn.sources.image_store import ImageStore
@@ -27,13 +27,13 @@ def list_store_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photos of the whole index whose training image is missing or damaged."""
-    photos = candidates(read_table(spark, data_dir, "image_index"))
-    return store_checks.pending_photos(photos, spread(_files(spark, data_dir))).select(*PHOTO, "url", "path", "reason")
+    index = read_table(spark, data_dir, "image_index")
+    return store_checks.pending_photos(index, spread(_files(spark, data_dir))).select(*PHOTO, "url", "path", "reason")
 
 
 def exclude_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photos that may enter a test set: those of the training classes that were not stored for training."""
-    return store_checks.unused_photos(candidates(read_table(spark, data_dir, "image_index")), _files(spark, data_dir))
+    return store_checks.unused_photos(read_table(spark, data_dir, "image_index"), _files(spark, data_dir))
 
 
 def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +106,13 @@ def write_store_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def images_to_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the store into 4x4 pixel tensors and one-hot labels, and return each example's label and mean value."""
     made = write_tensors(spread(_files(spark, data_dir)), MODEL_INPUT, new_folder(spark, "tensors"))
-    values = flatten_picture("pixels")
     return made.examples.select(
         "split",
         "row_id",
         *PHOTO,
         "label",
         F.lit(made.n_classes).alias("n_classes"),
-        (total(values) / F.array_size(values)).alias("pixel_mean"),
+        mean(flatten_picture("pixels")).alias("pixel_mean"),
     )
 
 

@@ -56,4 +56,6 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "run_settings")
     drain(spark, merging.merge_updates(replay(spark, data_dir, "shard_updates"), runs, output))
     tensors = merging.read_merged(spark, output).groupBy(*ROUND, "tensor", "n_shards")
-    return tensors.agg(F.sum(total("values")).alias("delta_sum"), F.sqrt(F.sum(squared_norm("values"))).alias("delta_l2"))
+    return tensors.agg(
+        F.sum(total("values")).alias("delta_sum"), F.sqrt(F.sum(squared_norm("values"))).alias("delta_l2")
+    )

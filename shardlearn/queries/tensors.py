@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.functions.paths import SPLITS, TEST, TRAIN
-from shardlearn.functions.tensors import onehot_label, place_weighted_total, total
+from shardlearn.functions.paths import TEST, TRAIN
+from shardlearn.functions.tensors import mean, onehot_label, place_weighted_total, total
 from shardlearn.plans.ingest import import_examples, import_exports, import_tensor_files
 from shardlearn.runtime import new_folder, spread
 from shardlearn.sources.tables import read_table
@@ -29,7 +29,7 @@ def read_tensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_tensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each export's picture and label files into a table of examples, and return label and mean pixel value."""
     examples = import_exports(spread(read_table(spark, data_dir, "tensor_files")), new_folder(spark, "export-import"))
-    return examples.select("folder", "position", "label", (total("features") / F.array_size("features")).alias("pixel_mean"))
+    return examples.select("folder", "position", "label", mean("features").alias("pixel_mean"))
 
 
 def zip_examples(spark: SparkSession, data_dir: str) -> DataFrame:

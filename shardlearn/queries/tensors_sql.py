@@ -4,7 +4,8 @@ ZIP_EXAMPLES = """
 SELECT split, row_id, (list_position(onehot, 1) - 1)::INT AS label, len([v FOR v IN onehot IF v = 1])::INT AS n_ones,
        len(features)::INT AS n_features, list_sum(list_transform(features, lambda v, i: v::DOUBLE * i)) AS weighted_sum
 FROM (
-    SELECT 'train' AS split, row_id, flatten(flatten(pixels)) AS features, onehot FROM x_train JOIN y_train USING (row_id)
+    SELECT 'train' AS split, row_id, flatten(flatten(pixels)) AS features, onehot
+    FROM x_train JOIN y_train USING (row_id)
     UNION ALL
     SELECT 'test', row_id, flatten(flatten(pixels)), onehot FROM x_test JOIN y_test USING (row_id)
 )

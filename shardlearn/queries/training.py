@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
+from numpy.linalg import norm
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from shardlearn.queries.shards import N_SHARDS
 from shardlearn.runtime import local_table, new_folder, spread
 from shardlearn.sources.tables import N_LABELS, PICTURE_SHAPE, read_table
 from shardlearn.sources.tensors import TensorFolder
-from shardlearn.training.experiment import Observer, Run
+from shardlearn.training.experiment import Experiment, Observer, Run
 from shardlearn.training.large_batches import shard_gradients
 from shardlearn.training.settings import ASYNCHRONOUS, HOGWILD, TrainingSettings
 
@@ -85,7 +86,7 @@ def pooled_gradient_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten steps of model ``linear`` on the gradient of the whole training set, which no layout can affect."""
     settings = replace(WHOLE_SHARD_STEPS, epochs=10, n_shards=1)
     pooled = experiment(spark, data_dir, "linear")
-    run = pooled.fit(settings, lambda model: {"weight_l2": np.linalg.norm(model.weights)})
+    run = pooled.fit(settings, lambda model: {"weight_l2": norm(model.weights)})
     # A step measures the loss of the weights that it starts from, so only the last weights need another pass.
     losses = {report["round_no"] - 1: report["loss"] for report in run.shard_rounds}
     losses[settings.epochs] = pooled.training_loss(run.model)
@@ -134,6 +135,15 @@ def federated_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return _only_round(spark, run, "shard int, n bigint, acc double, val_accuracy double, delta_l2 double")
 
 
+def shard_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label shard's training and validation metrics and merge weight, in every round of model ``linear``.
+
+    Shards are merged by accuracy, so the curves show whether an easy shard comes to dominate the model.
+    """
+    run = experiment(spark, data_dir, "linear").fit(BY_ACCURACY)
+    return local_table(spark, run.shard_rounds, training.SHARD_ROUNDS)
+
+
 def federated_round_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One step of a softmax on ready-made vectors, merged by accuracy and size alike and reported per shard.
 
@@ -164,7 +174,9 @@ def fit_dense_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_learner_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rounds of a user-defined least-squares model, with two whole-shard steps each and merged by size."""
     model = LeastSquares(math.prod(PICTURE_SHAPE), N_LABELS, centre=0.5).untrained()
-    settings = replace(WHOLE_SHARD_STEPS, epochs=10, epochs_per_round=2, weightages=(0, 1), optimizer=GradientDescent(0.5))
+    settings = replace(
+        WHOLE_SHARD_STEPS, epochs=10, epochs_per_round=2, weightages=(0, 1), optimizer=GradientDescent(0.5)
+    )
     return local_table(spark, experiment(spark, data_dir, model).fit(settings).history, f"round_no int, {TEST_METRICS}")
 
 
@@ -174,7 +186,7 @@ def warm_start_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = _train(spark, data_dir, saved, replace(BY_SIZE, epochs=5)).model.weights
     changes = saved.learner.tensors(weights - saved.weights)
     rows = [
-        {"tensor": number, "name": name, "weight_l2": np.linalg.norm(values), "change_l2": np.linalg.norm(changes[name])}
+        {"tensor": number, "name": name, "weight_l2": norm(values), "change_l2": norm(changes[name])}
         for number, (name, values) in enumerate(saved.learner.tensors(weights).items())
     ]
     return local_table(spark, rows, "tensor int, name string, weight_l2 double, change_l2 double")

@@ -19,7 +19,8 @@ WHERE acc IS NOT NULL
 
 _WEIGHTED_UPDATES = f"""
 SELECT run_id, round_no, shard, update_id, deltas,
-       if({_SOUND_WEIGHTAGES}, (weightages[1] * acc_share + weightages[2] * n_share) / list_sum(weightages), 1 / k) AS weight
+       if({_SOUND_WEIGHTAGES},
+          (weightages[1] * acc_share + weightages[2] * n_share) / list_sum(weightages), 1 / k) AS weight
 FROM (
     SELECT *, count(*) OVER one_round AS k,
            coalesce(acc / nullif(sum(acc) OVER one_round, 0), 1 / k) AS acc_share,
@@ -102,7 +103,8 @@ UPDATE_DRIFT = f"""
 SELECT run_id, round_no, shard, sqrt(sum(value ^ 2)) AS delta_l2, sqrt(sum((value - mean) ^ 2)) AS distance,
        sum(value * mean) / nullif(sqrt(sum(value ^ 2)) * sqrt(sum(mean ^ 2)), 0) AS cosine
 FROM (
-    SELECT *, avg(value) OVER (PARTITION BY run_id, round_no, tensor, position) AS mean FROM ({_values(_CURRENT_UPDATES)})
+    SELECT *, avg(value) OVER (PARTITION BY run_id, round_no, tensor, position) AS mean
+    FROM ({_values(_CURRENT_UPDATES)})
 )
 GROUP BY run_id, round_no, shard
 """

@@ -12,19 +12,19 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext, inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shardlearn.models.learner import check_weight_bytes
 from shardlearn.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,7 +42,8 @@ _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 def get_session(name: str = "shardlearn") -> SparkSession:
     """The running session, or a new one. Master, memory and the shared folder come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(context):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="shardlearn-")
         if context.getCheckpointDir() is None:
@@ -69,14 +70,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new, uniquely named folder for intermediate data, which is removed again at the end of the block."""
-    folder = new_folder(spark, purpose)
-    system, location = files.locate(spark, folder)
+def staged(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+    """Keep rows in a new folder during the block, with a subfolder per value so that each can be read alone."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, f"staged-by-{partition_by}")
+    rows.write.partitionBy(partition_by).parquet(folder)
     try:
-        yield folder
+        yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        system.delete(location, True)
+        system, own_folder = files.locate(spark, folder)
+        system.delete(own_folder, True)
 
 
 @contextmanager
@@ -100,7 +103,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to give a stage whose cost is out of proportion to its bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = spark.sparkContext
+    if _is_local(context) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -109,21 +115,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-@contextmanager
-def broadcast_weights(spark: SparkSession, weights: np.ndarray) -> Iterator[Broadcast]:
-    """Lend model weights to the executors for the jobs inside the block.
-
-    Their size follows from the architecture and the settings, never from the data.
-    """
-    check_weight_bytes(weights.nbytes)
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(weights)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
-
-
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, such as a learning curve. Keys outside the schema are left out."""
     struct = StructType.fromDDL(schema)
@@ -158,7 +149,11 @@ def publish_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]
     return files.uri(spark, path)
 
 
-def _python_sources(folder, prefix: str) -> Iterable[tuple[str, bytes]]:
+def _is_local(context: SparkContext) -> bool:
+    return context.master.startswith("local")
+
+
+def _python_sources(folder: Traversable, prefix: str) -> Iterable[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _python_sources(entry, f"{prefix}/{entry.name}")

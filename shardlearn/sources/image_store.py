@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.functions.paths import at_image_paths, with_path_parts
+from shardlearn.functions.paths import TRAIN, at_image_paths, with_path_parts
 from shardlearn.runtime import ship_package
 from shardlearn.sources import files
 from shardlearn.sources.versioned import VersionedTable, new_commit
@@ -62,16 +62,18 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_store(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path`` and ``content`` of an ``ImageStore``, a ``.parquet`` table or a tree of loose files."""
+def read_store(spark: SparkSession, location: str, split: str = TRAIN) -> DataFrame:
+    """The ``path`` and ``content`` of an ``ImageStore``, a ``.parquet`` table or a tree of loose files.
+
+    Class folders at the very top of a tree are taken for those of ``split``.
+    """
     store = ImageStore(spark, location)
     if store.exists():
-        stored = store.read()
-    elif str(location).endswith(".parquet"):
-        stored = spark.read.parquet(str(location))
-    else:
-        stored = read_loose_files(spark, location)
-    return stored.select("path", "content")
+        return store.read().select("path", "content")
+    if str(location).rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(str(location)).select("path", "content")
+    path = F.regexp_replace("path", r"\A(?=[0-9]+/)", f"{split}/")
+    return read_loose_files(spark, location).select(path.alias("path"), "content")
 
 
 def write_loose_files(stored: DataFrame, folder: str) -> str:

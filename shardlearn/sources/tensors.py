@@ -72,8 +72,10 @@ class TensorFolder:
     def _table(self, name: str) -> DataFrame:
         if name not in self._tables:
             npy_path = files.subpath(self.folder, f"{name}.npy")
-            is_npy = files.exists(self.spark, npy_path)
-            self._tables[name] = self._converted(name, npy_path) if is_npy else read_table(self.spark, self.folder, name)
+            if files.exists(self.spark, npy_path):
+                self._tables[name] = self._converted(name, npy_path)
+            else:
+                self._tables[name] = read_table(self.spark, self.folder, name)
         return self._tables[name]
 
     def _converted(self, name: str, npy_path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shardlearn.functions.paths import TRAIN, at_image_paths, image_path
 from shardlearn.operators.downloads import OK, download, has_url
 from shardlearn.operators.resizing import TRAIN_TARGET, ImageTarget, resize_files
 from shardlearn.operators.sampling import PHOTO, TRAIN_QUOTAS
-from shardlearn.operators.skew import prefilter
+from shardlearn.operators.skew import lookup, prefilter
 from shardlearn.operators.store_checks import INTACT
 from shardlearn.plans.curation import store_folder
 from shardlearn.runtime import materialize, run_together
@@ -64,9 +64,9 @@ def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int)
 
     if not store.has_batch(batch_id):
         links = lines.where(has_url()).groupBy(*PHOTO, "url").agg(F.min("line_no").alias("line_no"))
-        links = links.join(photos.where("stored"), PHOTO, "left_anti")
-        working = materialize(download(links, fetcher).where(F.col("outcome") == OK).select("url", "body"))
-        by_photo = links.join(working, "url").groupBy(image_path(TRAIN).alias("path"))
+        links = materialize(links.join(photos.where("stored"), PHOTO, "left_anti"))
+        working = download(links, fetcher).where(F.col("outcome") == OK).select("url", "body")
+        by_photo = lookup(links, working, ["url"], salt_by="line_no").groupBy(image_path(TRAIN).alias("path"))
         store.append(by_photo.agg(F.min_by("body", "line_no").alias("content")), batch_id)
 
     # The manifest follows what the store has committed, so a stop between the two writes cannot set them apart.

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shardlearn.runtime import new_folder
+from shardlearn.runtime import PARTITIONS_SETTING, new_folder, parallelism
 from shardlearn.sources.files import subpath
 from shardlearn.sources.tables import SCHEMAS, read_table
 
@@ -54,8 +54,9 @@ def for_each_batch(stream: DataFrame, output: str, handle: Callable[[DataFrame,
 
 
 def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job, with its state in RocksDB unless the session has chosen otherwise."""
-    added = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    """Start a job, with its state in RocksDB and spread over all cores, unless the session has chosen otherwise."""
+    wanted = _STATE_SETTINGS | {PARTITIONS_SETTING: str(parallelism(spark))}
+    added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in added.items():
         spark.conf.set(key, value)
     try:

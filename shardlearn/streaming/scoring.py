@@ -17,7 +17,8 @@ from shardlearn.streaming.runner import checkpointed, for_each_batch
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     """The predictions of all finished batches."""
-    return spark.read.schema("row_id bigint, prediction int, probability double").parquet(subpath(output, "predictions"))
+    schema = "row_id bigint, prediction int, probability double"
+    return spark.read.schema(schema).parquet(subpath(output, "predictions"))
 
 
 def predict(pictures: DataFrame, model: Model, output: str) -> DataStreamWriter:

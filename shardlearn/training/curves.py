@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from shardlearn.functions.arrow import unpack_rows
 from shardlearn.models.learner import Learner, row_chunks
-from shardlearn.runtime import broadcast_weights, materialize
-from shardlearn.training.exchange import TALLY_SIZE, Tally
+from shardlearn.runtime import materialize
+from shardlearn.training.exchange import TALLY_SIZE, Tally, broadcast_weights
 
 # Versions of the weights wait to be tested together until they take up this much.
 PENDING_BYTES = 64 << 20
@@ -38,7 +38,8 @@ def evaluate_versions(
 
     with broadcast_weights(examples.sparkSession, np.stack(versions)) as shared:
         partial = examples.select("label", "features").mapInArrow(
-            lambda batches: partial_tallies(batches, shared.value), "version bigint, n double, metric double, loss double"
+            lambda batches: partial_tallies(batches, shared.value),
+            "version bigint, n double, metric double, loss double",
         )
         totals = {row[0]: Tally(*row[1:]) for row in partial.groupBy("version").sum(*Tally._fields).collect()}
     return [totals.get(version, Tally()) for version in range(len(versions))]

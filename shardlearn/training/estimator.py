@@ -71,8 +71,8 @@ class ShardedClassifierModel(FittedStage, _ColumnParams, MLWritable, MLReadable)
         self.trained = trained
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        name = self.getProbabilityCol()
-        scored = dataset.withColumn(name, probabilities(dataset.sparkSession, self.trained.model, self._features(dataset)))
+        name, features = self.getProbabilityCol(), self._features(dataset)
+        scored = dataset.withColumn(name, probabilities(dataset.sparkSession, self.trained.model, features))
         return scored.withColumns({self.getPredictionCol(): argmax(name).cast("double"), name: array_to_vector(name)})
 
     def write(self) -> MLWriter:

@@ -1,18 +1,21 @@
-"""What shards send back from a round, how much each of them counts, and how vectors are added up."""
+"""What goes out to the shards in a round and what comes back, how much each counts, and how it is added up."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.models.learner import Learner
+from shardlearn.models.learner import Learner, check_weight_bytes
+from shardlearn.runtime import ship_package
 from shardlearn.training.placement import Placement
 from shardlearn.training.settings import TrainingSettings
 
@@ -80,6 +83,21 @@ class Trainer(Protocol):
         """The merged delta to subtract from the shared weights, and a report per shard that trained."""
 
 
+@contextmanager
+def broadcast_weights(spark: SparkSession, weights: np.ndarray) -> Iterator[Broadcast]:
+    """Lend model weights to the executors for the jobs inside the block.
+
+    Their size is checked. It follows from the architecture and the settings, never from the data.
+    """
+    check_weight_bytes(weights.nbytes)
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(weights)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def merge_weights(accuracies: Sequence[float], sizes: Sequence[int], settings: TrainingSettings) -> np.ndarray:
     """The factor of each shard's delta in the merge."""
     if not settings.averages:

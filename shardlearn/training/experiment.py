@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.models.learner import Model
-from shardlearn.models.network import as_backbone, split_frozen, stack
+from shardlearn.models.network import Backbone, as_backbone, split_frozen, stack
 from shardlearn.operators.scoring import pack_features
 from shardlearn.runtime import materialize, run_together
+from shardlearn.training.batches import BatchPlacement
 from shardlearn.training.curves import LearningCurve, evaluate_versions
+from shardlearn.training.legs import LegPlacement
 from shardlearn.training.placement import Placement, ShardedExamples
 from shardlearn.training.schedules import Round, rounds_in_step, rounds_without_waiting
 from shardlearn.training.settings import HOGWILD, TrainingSettings
@@ -56,10 +58,8 @@ class Experiment:
         self.spark = train.sparkSession
         self._frozen, self._head = split_frozen(model)
         backbone = None if self._frozen is None else as_backbone(self._frozen)
-        self._train, self._test = (
-            None if examples is None else pack_features(_with_checked_label(examples), model.learner.n_features, backbone)
-            for examples in (train, test)
-        )
+        self._train = _packed(train, model.learner.n_features, backbone)
+        self._test = None if test is None else _packed(test, model.learner.n_features, backbone)
 
     def fit(self, settings: TrainingSettings, observe: Observer | None = None) -> Run:
         """Train and test. ``observe`` may turn each round's model into further fields of its history row."""
@@ -81,7 +81,8 @@ class Experiment:
 
     def place(self, settings: TrainingSettings) -> Placement:
         """The training examples dealt to shards, for callers that step through ``rounds`` themselves."""
-        return Placement(ShardedExamples(self._train, settings, self._head.learner.n_features))
+        kind = BatchPlacement if settings.steps_are_jobs else LegPlacement
+        return kind(ShardedExamples(self._train, settings, self._head.learner.n_features))
 
     def rounds(self, placement: Placement, settings: TrainingSettings, done: int = 0) -> Iterator[Round]:
         """Train round by round, taking the starting model for the result of the first ``done`` rounds."""
@@ -127,7 +128,8 @@ def history_row(finished: Round) -> dict:
     return {"round_no": finished.round_no, "n_trained": sum(report.n_trained for report in finished.reports)}
 
 
-def _with_checked_label(examples: DataFrame) -> DataFrame:
-    """NumPy would take a negative label for one counted from the end."""
+def _packed(examples: DataFrame, n_features: int, backbone: Backbone | None) -> DataFrame:
+    # NumPy would take a negative label for one counted from the end.
     refusal = F.raise_error("Every example needs a label of 0 or more")
-    return examples.withColumn("label", F.when(F.col("label") >= 0, F.col("label").cast("int")).otherwise(refusal))
+    label = F.when(F.col("label") >= 0, F.col("label").cast("int")).otherwise(refusal)
+    return pack_features(examples.withColumn("label", label), n_features, backbone)

@@ -2,6 +2,7 @@
 
 A batch's gradient is a sum over its examples, so each task adds up the examples that it happens to hold,
 whichever shards they belong to. A shard of any size, or one that holds most of the data, slows no task down.
+Each task sends a model-sized sum per shard, so input splits are gathered into no more tasks than can run at once.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from shardlearn.functions.arrow import to_lists, unpack_rows
 from shardlearn.models.learner import Learner, Model, check_weight_bytes, row_chunks
 from shardlearn.operators.scoring import pack_features
-from shardlearn.runtime import broadcast_weights
-from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally, sum_vectors, weigh
-from shardlearn.training.placement import Placement
+from shardlearn.runtime import parallelism
+from shardlearn.training import exchange
+from shardlearn.training.batches import TAIL, BatchPlacement
+from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally, broadcast_weights
 from shardlearn.training.settings import TrainingSettings
 
 _PARTIAL_SUMS = "key int, vector array<double>"
@@ -28,9 +30,9 @@ _PARTIAL_SUMS = "key int, vector array<double>"
 class LargeBatchTrainer:
     """A ``Trainer`` that keeps every shard's weights and optimizer itself, so it suits a moderate shard count."""
 
-    def __init__(self, learner: Learner, placement: Placement, settings: TrainingSettings) -> None:
+    def __init__(self, learner: Learner, placement: BatchPlacement, settings: TrainingSettings) -> None:
         by_batch = settings.exchanges_every_batch
-        self.n_rounds = settings.epochs * placement.n_batches if by_batch else settings.epochs // settings.epochs_per_round
+        self.n_rounds = settings.epochs * placement.n_batches if by_batch else settings.n_rounds
         self._learner = learner
         self._placement = placement
         self._settings = settings
@@ -47,17 +49,17 @@ class LargeBatchTrainer:
         trained, validated = np.zeros((2, n_shards, TALLY_SIZE))
         epochs, batches = self._schedule(round_no)
         for epoch in epochs:
-            with self._placement.batches(epoch) as rows:
-                trained = sum(self._step(rows, batch, local) for batch in batches)
+            with self._placement.batches(epoch) as rows_of:
+                trained = sum(self._step(rows_of(batch), local) for batch in batches)
                 if settings.held_out_share and epoch == epochs[-1]:
-                    for slot, tally in self._sums(rows, "held_out", local, with_gradient=False).items():
+                    for slot, tally in self._sums(rows_of(TAIL), local, with_gradient=False).items():
                         validated[slot] = tally
         deltas = weights - local
         results = [
             LocalResult(slot, Tally(*trained[slot]), Tally(*validated[slot]), float(np.linalg.norm(deltas[slot])))
             for slot in np.flatnonzero(trained[:, 0]).tolist()
         ]
-        reports = weigh(results, self._placement, settings)
+        reports = exchange.weigh(results, self._placement, settings)
         return sum(report.weight * deltas[result.slot] for report, result in zip(reports, results)), reports
 
     def _schedule(self, round_no: int) -> tuple[range, range]:
@@ -68,29 +70,28 @@ class LargeBatchTrainer:
         epochs_done, batch = divmod(round_no - 1, n_batches)
         return range(epochs_done + 1, epochs_done + 2), range(batch, batch + 1)
 
-    def _step(self, rows: DataFrame, batch: int, local: np.ndarray) -> np.ndarray:
-        """Let every shard that has this batch take one step, and return the tallies of all shards."""
+    def _step(self, rows: DataFrame, local: np.ndarray) -> np.ndarray:
+        """Let every shard that has rows in a batch take one step, and return the tallies of all shards."""
         tallies = np.zeros((len(local), TALLY_SIZE))
-        in_batch = f"batch = {batch} AND NOT held_out"
-        for slot, sums in self._sums(rows, in_batch, local, with_gradient=True).items():
+        for slot, sums in self._sums(rows, local, with_gradient=True).items():
             tallies[slot], gradient = sums[:TALLY_SIZE], sums[TALLY_SIZE:] / sums[0]
             self._steps[slot] += 1
             self._settings.optimizer.step(local[slot], gradient, self._optimizers[slot], self._steps[slot])
         return tallies
 
-    def _sums(self, rows: DataFrame, condition: str, local: np.ndarray, with_gradient: bool) -> dict[int, np.ndarray]:
-        learner = self._learner
+    def _sums(self, rows: DataFrame, local: np.ndarray, with_gradient: bool) -> dict[int, np.ndarray]:
+        learner, tasks = self._learner, parallelism(rows.sparkSession)
         with broadcast_weights(rows.sparkSession, local.astype(self._settings.precision)) as shared:
-            partial = rows.where(condition).mapInArrow(
+            partial = rows.coalesce(tasks).mapInArrow(
                 lambda batches: _partial_sums(batches, learner, shared.value, with_gradient), _PARTIAL_SUMS
             )
             length = TALLY_SIZE + (local.shape[1] if with_gradient else 0)
-            return sum_vectors(partial, rows.rdd.getNumPartitions() * len(local), length)
+            return exchange.sum_vectors(partial, tasks * len(local), length)
 
 
 def shard_gradients(sharded: DataFrame, model: Model) -> DataFrame:
     """Each shard's size ``n``, accuracy ``acc`` and the ``gradient`` of its mean loss, by weight ``index``."""
-    packed = pack_features(sharded, model.learner.n_features)
+    packed = pack_features(sharded, model.learner.n_features).coalesce(parallelism(sharded.sparkSession))
     partial = packed.select(F.col("shard").alias("slot"), "label", "features").mapInArrow(
         lambda batches: _partial_sums(batches, model.learner, model.weights[None], True), _PARTIAL_SUMS
     )

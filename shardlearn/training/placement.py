@@ -1,35 +1,25 @@
-"""Decide each example's shard and its place in it, and lay the examples out for a trainer to read many times.
-
-Shard sizes are counted first. Shards that fit a task are ordered there; larger ones are ranked by a distributed
-sort of their keys, to which the features are joined afterwards.
-"""
+"""Decide each example's shard and its place in it, and keep the examples ready for a trainer to read many times."""
 
 from __future__ import annotations
 
 import logging
-import math
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from functools import cached_property
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.hashing import seeded_digest
 from shardlearn.operators import sharding
 from shardlearn.operators.skew import number_rows
-from shardlearn.runtime import cached, parallelism, scratch_folder
 from shardlearn.training.settings import TrainingSettings
 
 log = logging.getLogger(__name__)
 
-# The most feature values that one task trains on: 128 MiB in double precision.
-LEG_VALUES = 1 << 24
-
-_COLUMNS = ["slot", "row_id", "held_out", "position", "label", "features"]
-
 
 class ShardedExamples:
     """Rows of ``row_id``, ``label`` and ``features``, dealt to shards as the settings say.
@@ -54,7 +44,10 @@ class ShardedExamples:
             log.warning("Shards %s are too small to train and sit out", idle)
 
     def ranked(self, reshuffled_for: int | None = None) -> DataFrame:
-        """The rows with ``position`` and ``held_out``, in their first order or in that of an epoch."""
+        """The rows with ``position`` and ``held_out``, in their first order or in that of an epoch.
+
+        Only keys go through the distributed sort; the features are joined to them afterwards.
+        """
         places = self._places
         if reshuffled_for is not None:
             order = ["held_out", seeded_digest(reshuffled_for, "row_id", self.settings.seed)]
@@ -74,122 +67,50 @@ class ShardedExamples:
 
 
 class Placement:
-    """Sharded examples as tasks read them. Use it as a context manager, which releases caches and staged files.
+    """Sharded examples as tasks read them; each kind of trainer has its own subclass.
+
+    Use it as a context manager, which releases caches and staged files.
 
     Attributes:
         sizes: The number of examples of each of its shards.
         shards: The shards that train. A shard's index in this list is its ``slot``.
+        largest: The size of the largest of them.
     """
 
     def __init__(self, examples: ShardedExamples, only: Sequence[int] | None = None) -> None:
         self.spark = examples.rows.sparkSession
-        self.sizes: Mapping[int, int] = {shard: examples.sizes[shard] for shard in sorted(only or examples.sizes)}
+        self.sizes = {shard: examples.sizes[shard] for shard in sorted(only or examples.sizes)}
         self.shards = [shard for shard, size in self.sizes.items() if _trains(size, examples.settings)]
+        self.largest = max((self.sizes[shard] for shard in self.shards), default=0)
         self._examples = examples
         self._settings = examples.settings
         self._lock = threading.Lock()
         self._resources = ExitStack()
         self._kept = None
 
-    def __enter__(self) -> Placement:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
         self._resources.close()
 
-    def only(self, shards: Sequence[int]) -> Placement:
+    def only(self, shards: Sequence[int]) -> Self:
         """A placement of some of the shards, with caches of its own."""
-        return Placement(self._examples, shards)
-
-    @property
-    def n_batches(self) -> int:
-        """The steps that the largest shard takes in an epoch."""
-        longest = sharding.training_size(self._largest, self._settings.held_out_share)
-        return math.ceil(longest / (self._settings.batch_size or max(1, longest)))
-
-    @property
-    def n_legs(self) -> int:
-        """Into how many stretches the largest shard has to be cut, for each to fit a task."""
-        return math.ceil(self._largest / self._leg_rows)
-
-    @contextmanager
-    def batches(self, epoch: int) -> Iterator[DataFrame]:
-        """The examples with their ``slot``, ``held_out`` and ``batch``, every batch spread over all tasks."""
-        if self._settings.reshuffle and self.n_batches > 1:
-            with self._in_batches(epoch) as rows:
-                yield rows
-        else:
-            yield self._keep(self._in_batches)
-
-    @contextmanager
-    def legs(self, epoch: int) -> Iterator[list[DataFrame]]:
-        """The consecutive stretches of an epoch, each a whole number of batches with a partition per ``slot``.
-
-        Sorting a stretch by ``held_out`` and ``position`` gives the order in which to use its examples.
-        """
-        if self.n_legs == 1:
-            leg = self._keep(self._in_one_leg)
-            if self._settings.reshuffle:
-                # With one leg a new order moves no example to another task, so it is just a new sort key.
-                leg = leg.withColumn("position", seeded_digest(epoch, "row_id", self._settings.seed))
-            yield [leg]
-        elif self._settings.reshuffle:
-            with self._in_legs(epoch) as legs:
-                yield legs
-        else:
-            yield self._keep(self._in_legs)
-
-    @property
-    def _largest(self) -> int:
-        return max((self.sizes[shard] for shard in self.shards), default=0)
-
-    @property
-    def _leg_rows(self) -> int:
-        batch_size = self._settings.batch_size
-        return max(1, LEG_VALUES // (self._examples.n_features * batch_size)) * batch_size
+        return type(self)(self._examples, shards)
 
     def _keep[T](self, lay_out: Callable[[], AbstractContextManager[T]]) -> T:
+        """Lay the examples out on first use, and keep that layout for all epochs and for all runs that share it."""
         with self._lock:
             if self._kept is None:
                 self._kept = self._resources.enter_context(lay_out())
             return self._kept
 
-    def _in_batches(self, reshuffled_for: int | None = None) -> AbstractContextManager[DataFrame]:
-        if self.n_batches == 1 and not self._settings.held_out_share:
-            # A sum over a whole shard needs no order, so the examples stay where they are.
-            rows = self._slotted(self._examples.rows).withColumns({"batch": F.lit(0), "held_out": F.lit(False)})
-        else:
-            rows = self._slotted(self._examples.ranked(reshuffled_for))
-            rows = rows.withColumn("batch", sharding.batch_number(self._settings.batch_size or self._largest))
-            # In sorted partitions, the cache skips the blocks of other batches by their statistics.
-            rows = rows.repartition(parallelism(self.spark), "row_id").sortWithinPartitions("batch", "slot")
-        return cached(rows.select("slot", "batch", "held_out", "label", "features"))
-
-    def _in_one_leg(self) -> AbstractContextManager[DataFrame]:
-        order = Window.partitionBy("slot").orderBy(*sharding.example_order(self._settings.shuffle, self._settings.seed))
-        sizes = F.lit(np.array([self.sizes[shard] for shard in self.shards]))
-        places = {"position": F.row_number().over(order) - 1, "group_size": F.get(sizes, "slot")}
-        rows = self._by_slot(self._slotted(self._examples.rows)).withColumns(places)
-        return cached(rows.withColumn("held_out", sharding.in_tail(self._settings.held_out_share)).select(*_COLUMNS))
-
-    @contextmanager
-    def _in_legs(self, reshuffled_for: int | None = None) -> Iterator[list[DataFrame]]:
-        rows = self._slotted(self._examples.ranked(reshuffled_for))
-        rows = rows.select(*_COLUMNS, sharding.batch_number(self._leg_rows).alias("leg"))
-        with scratch_folder(self.spark, "legs") as folder:
-            rows.repartition("leg", "slot").write.partitionBy("leg").parquet(folder)
-            stored = self.spark.read.schema(rows.schema).parquet(folder)
-            yield [self._by_slot(stored.where(f"leg = {leg}").drop("leg")) for leg in range(self.n_legs)]
-
     def _slotted(self, rows: DataFrame) -> DataFrame:
+        """The rows of the shards that train, with their ``slot``."""
         slots = np.full(max(self.shards) + 1, -1, np.int32)
         slots[self.shards] = range(len(self.shards))
         return rows.withColumn("slot", F.get(F.lit(slots), "shard")).where(F.col("slot") >= 0)
 
-    def _by_slot(self, rows: DataFrame) -> DataFrame:
-        # Hashing the slots would put several of them into one partition and leave others empty.
-        return rows.repartitionById(len(self.shards), "slot")
-
 
 def _trains(size: int, settings: TrainingSettings) -> bool:
     too_small = settings.skip_small_shards and size <= (settings.batch_size or 0)

@@ -73,8 +73,7 @@ def rounds_without_waiting(model: Model, placement: Placement, settings: Trainin
             pool.submit(inheritable_thread_target(placement.spark)(run_lane), trainer).add_done_callback(arrivals.put)
 
         updates = _updates(arrivals)
-        n_rounds = settings.epochs // settings.epochs_per_round
-        shares = np.array_split(range(sum(trainer.n_rounds for trainer in trainers)), n_rounds)
+        shares = np.array_split(range(sum(trainer.n_rounds for trainer in trainers)), settings.n_rounds)
         for round_no, share in enumerate(shares, start=1):
             reports = [report for _ in share for report in next(updates)]
             yield Round(round_no, shared.copy(), reports)

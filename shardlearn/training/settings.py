@@ -47,6 +47,8 @@ class TrainingSettings:
         skip_small_shards: Let shards of at most one batch sit out.
         optimizer: The rule that every shard applies to its gradients.
         precision: The arithmetic of the local steps. Merging and testing are always in double precision.
+        values_per_task: The most feature values that one task trains on; 128 MiB of them by default. It trades
+            memory against the number of Spark jobs and does not affect the result.
         seed: Decides every random order.
         extras: Free-form JSON values that are saved with the model.
     """
@@ -66,6 +68,7 @@ class TrainingSettings:
     skip_small_shards: bool = True
     optimizer: Optimizer = field(default_factory=Adam)
     precision: str = "float64"
+    values_per_task: int = 1 << 24
     seed: int = DEFAULT_SEED
     extras: Mapping[str, Any] = field(default_factory=dict)
 
@@ -74,7 +77,7 @@ class TrainingSettings:
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
-        for name in ("epochs", "epochs_per_round", "batch_size", "n_shards", "num_workers"):
+        for name in ("epochs", "epochs_per_round", "batch_size", "n_shards", "num_workers", "values_per_task"):
             if (count := getattr(self, name)) is not None and count < 1:
                 raise ValueError(f"{name} must be at least 1, not {count}")
         if self.epochs_per_round > self.epochs:
@@ -91,6 +94,11 @@ class TrainingSettings:
         """Whether changes are averaged and optimizers start afresh in every round."""
         return self.mode == SYNCHRONOUS
 
+    @property
+    def n_rounds(self) -> int:
+        """How many whole rounds the epochs make up."""
+        return self.epochs // self.epochs_per_round
+
     @property
     def exchanges_every_batch(self) -> bool:
         """Whether a round is a single step."""
@@ -111,7 +119,7 @@ class TrainingSettings:
         """Equal for two settings whose runs can share one copy of the sharded examples."""
         dealing = (self.layout, self.n_shards, self.num_workers, self.shuffle, self.reshuffle, self.seed)
         cutting = (self.batch_size, self.held_out_share, self.skip_small_shards, self.steps_are_jobs)
-        return (*dealing, *cutting)
+        return (*dealing, *cutting, self.values_per_task)
 
     def epochs_of(self, round_no: int) -> range:
         """The epochs of a round; both count from 1."""

@@ -20,10 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shardlearn.functions.arrow import to_lists, to_matrix, unpack_rows
 from shardlearn.models.learner import Learner, row_chunks
-from shardlearn.runtime import broadcast_weights, materialize
+from shardlearn.runtime import materialize
 from shardlearn.training import exchange
-from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally
-from shardlearn.training.placement import Placement
+from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally, broadcast_weights
+from shardlearn.training.legs import LegPlacement
 from shardlearn.training.settings import TrainingSettings
 
 _VECTOR = pa.list_(pa.float64())
@@ -44,8 +44,8 @@ _RESULT_COLUMNS = ["slot", "trained", "validated", "delta_l2"]
 class SmallBatchTrainer:
     """A ``Trainer`` that needs one Spark job per round, as long as the shards fit a task each."""
 
-    def __init__(self, learner: Learner, placement: Placement, settings: TrainingSettings) -> None:
-        self.n_rounds = settings.epochs // settings.epochs_per_round
+    def __init__(self, learner: Learner, placement: LegPlacement, settings: TrainingSettings) -> None:
+        self.n_rounds = settings.n_rounds
         self._learner = learner
         self._placement = placement
         self._settings = settings

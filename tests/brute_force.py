@@ -27,14 +27,15 @@ def load_pictures(data_dir, split):
 
 def load_examples(data_dir, split):
     ids, pixels = load_pictures(data_dir, split)
-    labels = {row["row_id"]: row["onehot"].index(1) for row in stored_rows(data_dir, f"y_{split}") if 1 in row["onehot"]}
+    rows = stored_rows(data_dir, f"y_{split}")
+    labels = {row["row_id"]: row["onehot"].index(1) for row in rows if 1 in row["onehot"]}
     keep = np.array([row_id in labels for row_id in ids])
     return Examples(ids[keep], pixels[keep], np.array([labels[row_id] for row_id in ids[keep]]))
 
 
 def load_weights(data_dir, model):
-    rows = sorted((row for row in stored_rows(data_dir, "model_weights") if row["model"] == model), key=lambda r: r["tensor"])
-    return {row["name"]: np.reshape(row["weights"], row["shape"]) for row in rows}
+    rows = sorted(stored_rows(data_dir, "model_weights"), key=lambda row: row["tensor"])
+    return {row["name"]: np.reshape(row["weights"], row["shape"]) for row in rows if row["model"] == model}
 
 
 def digest_order(examples, purpose):

@@ -23,8 +23,10 @@ def jpeg_file(spark, samples):
 
 
 def nearest(pixels, width, height):
-    rows, columns = (((np.arange(size) + 0.5) * source / size).astype(int) for size, source in zip((height, width), pixels.shape))
-    return pixels[rows][:, columns]
+    def indexes(size, source):
+        return ((np.arange(size) + 0.5) * source / size).astype(int)
+
+    return pixels[indexes(height, pixels.shape[0])][:, indexes(width, pixels.shape[1])]
 
 
 def bicubic(pixels, width, height):

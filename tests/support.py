@@ -54,7 +54,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         if name in exact:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
         else:
-            np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance / 1000, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance / 1000, err_msg=name)
 
 
 def physical_plan(table):

@@ -94,7 +94,7 @@ class Reply(io.BytesIO):
 
 def test_http_requests_escape_what_a_server_would_refuse(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda address, timeout: Reply(address.encode()))
-    assert http_get("https://photos.example/brücke %28x%29.jpg") == (200, b"https://photos.example/br%C3%BCcke%20%28x%29.jpg")
+    assert http_get("https://photos.example/ü %28x%29.jpg") == (200, b"https://photos.example/%C3%BC%20%28x%29.jpg")
     with pytest.raises(TimeoutError):
         http_get("https://photos.example/endless", max_bytes=5)
 

@@ -54,8 +54,8 @@ def test_verdicts(spark):
         ("ok", png),
         ("ok", jpeg),
     ]
-    judged = with_verdict(frame(spark, cases, "expected string, content binary")).collect()
-    assert [row.verdict for row in judged] == [row.expected for row in judged]
+    checked = with_verdict(frame(spark, cases, "expected string, content binary")).collect()
+    assert [row.verdict for row in checked] == [row.expected for row in checked]
 
 
 @pytest.mark.parametrize(("method", "allowed_error"), [("nearest", 0), ("bicubic", 1)])
@@ -73,7 +73,8 @@ def test_smooth_resizing_keeps_a_single_colour(spark):
 
 
 def test_resized_files_keep_their_format_and_rejects_keep_their_bytes(spark):
-    files = frame(spark, enumerate([plain_png((9, 8, 7)), jpeg_file(spark, noise(8, 8, 3)), b"notes"]), "n int, content binary")
+    contents = [plain_png((9, 8, 7)), jpeg_file(spark, noise(8, 8, 3)), b"notes"]
+    files = frame(spark, enumerate(contents), "n int, content binary")
     png, jpeg, rejected = (content for _, content in rows_of(resize_files(files, ImageTarget(6, 5)), "n", "content"))
     assert png.startswith(b"\x89PNG") and jpeg.startswith(b"\xff\xd8") and rejected == b"notes"
     assert [image.shape for image in decode_all(spark, [png, jpeg])] == [(5, 6, 3)] * 2

@@ -22,7 +22,7 @@ LINES = {
     "00e1,http://a.example/x,7": ("00e1", "http://a.example/x", 7, "ok"),
     '"1e5","u,""v""","-3"\r': ("1e5", 'u,"v"', -3, "ok"),
     ',"",': (None, None, None, "ok"),
-    'None, padded ,9223372036854775807': ("None", " padded ", 2**63 - 1, "ok"),
+    "None, padded ,9223372036854775807": ("None", " padded ", 2**63 - 1, "ok"),
     'a,"' + '""' * 30_000 + '",1': ("a", '"' * 30_000, 1, "ok"),
     "a,u,9223372036854775808": (*REJECTED, "bad_class"),
     "a,u, 7": (*REJECTED, "bad_class"),

@@ -53,7 +53,8 @@ def test_weights_and_weighted_deltas(spark):
 
 @pytest.mark.parametrize(("blend", "expected"), WEIGHTS[:5])
 def test_live_training_weighs_shards_the_same_way(blend, expected):
-    assert merge_weights([0.5, 0.3, 0.2], [100, 300, 600], TrainingSettings(weightages=blend)) == pytest.approx(expected)
+    accuracies, sizes, _ = zip(*SHARDS)
+    assert merge_weights(accuracies, sizes, TrainingSettings(weightages=blend)) == pytest.approx(expected)
 
 
 @settings(database=None)
@@ -104,7 +105,8 @@ def test_replaying_again_applies_no_round_twice(spark, output):
 @pytest.mark.parametrize("shapes", [[[2, 1]], [[1, 2], [2]]])
 def test_models_of_different_shapes_cannot_be_subtracted(spark, shapes):
     def model(tensor_shapes):
-        return frame(spark, [("m", n, "t", shape, True, [0.0, 0.0]) for n, shape in enumerate(tensor_shapes)], "model_weights")
+        rows = [("m", number, "t", shape, True, [0.0, 0.0]) for number, shape in enumerate(tensor_shapes)]
+        return frame(spark, rows, "model_weights")
 
     with pytest.raises(ValueError, match="shape"):
         merging.weight_differences(model([[1, 2]]), model(shapes))
@@ -112,8 +114,11 @@ def test_models_of_different_shapes_cannot_be_subtracted(spark, shapes):
 
 def test_saved_configs(spark):
     # These configurations, the broken ones included, are made up.
-    unreadable = ['{"config": {"mode": "x"}', '{"config": {}} and more', '{"config": "{}"}', '{"config": null}', "[]", ""]
-    sound = ['{"config": {"mode": null}}', '{"class_name": "C", "config": {"b": [1], "Z": null, "mode": " Odd", "num_workers": -2}}']
+    unreadable = ['{"config": {"mode": "x"}', '{"config": {}} etc', '{"config": "{}"}', '{"config": null}', "[]", ""]
+    sound = [
+        '{"config": {"mode": null}}',
+        '{"class_name": "C", "config": {"b": [1], "Z": null, "mode": " Odd", "num_workers": -2}}',
+    ]
     runs = [(run, None, text, None, 999, None, None) for run, text in enumerate([None, *unreadable, *sound])]
     assert [row[1:] for row in rows_of(run_settings.saved_configs(frame(spark, runs, "run_settings")))] == [
         ("missing", *[None] * 6),
@@ -129,7 +134,8 @@ def test_every_problem_of_a_request_is_named(spark):
         (1, None, '{"config": {"mode": "Hogwild", "frequency": "round"}}', 0, -1, float("nan"), [0.0, 0.0]),
         (2, "M", '{"config": {"mode": "synchronous"}}', 1, 1, 0.0, [1.0]),
     ]
-    checked = run_settings.check_requests(frame(spark, runs, "run_settings"), frame(spark, [("m",), ("m",)], "model string"))
+    models = frame(spark, [("m",), ("m",)], "model string")
+    checked = run_settings.check_requests(frame(spark, runs, "run_settings"), models)
     assert rows_of(checked, "run_id", "problems", "merge_rule") == [
         (0, "", "sum"),
         (1, "model,mode,frequency,epochs,batch_size,validation_split,weightages", None),

@@ -28,13 +28,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         runtime.shared_folder(cluster_session({}))
 
 
-def test_a_scratch_folder_is_removed_and_nothing_beside_it(spark):
-    neighbour = runtime.new_folder(spark, "scratch")
-    spark.range(3).write.parquet(neighbour)
-    with runtime.scratch_folder(spark, "scratch") as folder:
-        spark.range(3).write.parquet(folder)
-    assert not Path(urlparse(folder).path).exists()
-    assert spark.read.parquet(neighbour).count() == 3
+def test_staged_files_are_removed_and_nothing_beside_them(spark):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS half")
+    with runtime.staged(rows, "half") as neighbour:
+        with runtime.staged(rows, "half") as own:
+            own_files = [Path(urlparse(file).path) for file in own.inputFiles()]
+        assert own_files and not any(file.exists() for file in own_files)
+        assert neighbour.count() == 4
 
 
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):

@@ -83,7 +83,8 @@ def test_evaluate_by_class(check, saved, held_out):
 
 
 def test_stream_evaluate(check, saved, held_out):
-    check(streams.stream_evaluate, [(label, n, hits, loss) for label, n, hits, _, loss, _ in quality_by_label(saved, held_out)])
+    expected = [(label, n, hits, loss) for label, n, hits, _, loss, _ in quality_by_label(saved, held_out)]
+    check(streams.stream_evaluate, expected)
 
 
 def test_evaluate_by_shard(check, medium_tables, saved):

@@ -9,7 +9,7 @@ from tests.support import frame, rows_of
 
 
 def examples(spark, count):
-    return spark.range(count).select((F.col("id") * 7 - 20).alias("row_id"), (F.col("id") % 10).cast("int").alias("label"))
+    return spark.range(count).selectExpr("id * 7 - 20 AS row_id", "CAST(id % 10 AS INT) AS label")
 
 
 def shards_of_sizes(spark, sizes):

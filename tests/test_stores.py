@@ -68,8 +68,8 @@ def test_only_exact_image_paths_have_parts(spark):
     assert sum(parts(path) is not None for path in paths) == 3
 
 
-def test_audit_reports_the_first_finding(spark, small_store):
-    index = frame(spark, [(1, "b", None, 5000), (2, "b", None, 5000), (3, "cut", None, 8), (4, "007", None, 8)], "image_index")
+def test_audit_reports_the_first_finding(spark):
+    index = frame(spark, [("b", 5000), ("b", 5000), ("cut", 8), ("007", 8)], "id string, landmark_id bigint")
     paths = [*(path for path, _ in SMALL_STORE), "test/9/d.jpg"]
     findings = dict(rows_of(audit(frame(spark, zip(paths), "path string"), index), "path", "finding"))
     expected = ["ok", "not_indexed", "not_indexed", "ok", "in_train", "not_indexed", "stray", "unknown_class"]
@@ -90,6 +90,7 @@ def test_loose_files_survive_a_round_trip(spark, small_store, tmp_path):
     root = write_loose_files(small_store, str(tmp_path / "loose files"))
     assert (Path(urlparse(root).path) / "train" / "5000" / "007.jpg").read_bytes() == GREEN
     assert rows_of(read_store(spark, root)) == sorted(file for file in SMALL_STORE if parts(file[0]))
+    assert rows_of(read_store(spark, f"{root}/test", "test"), "path") == [("test/5000/b.jpg",), ("test/8/c.jpg",)]
 
 
 def test_verifying_quarantines_rejects_with_their_bytes(spark, small_store, output):
@@ -148,8 +149,9 @@ def test_images_to_examples(spark, small_tables, images):
     photos = sorted((parts(path), path) for path in images if parts(path))
     classes = sorted({landmark_id for (split, landmark_id, _), _ in photos if split == "train"})
     known = [photo for photo in photos if photo[0][1] in classes]
+    means = {path: pixels.nearest(image, 4, 4).mean() / 255 for path, image in images.items()}
     expected = [
-        (split, row_id, landmark_id, name, classes.index(landmark_id), len(classes), pixels.nearest(images[path], 4, 4).mean() / 255)
+        (split, row_id, landmark_id, name, classes.index(landmark_id), len(classes), means[path])
         for split, of_split in groupby(known, lambda photo: photo[0][0])
         for row_id, ((_, landmark_id, name), path) in enumerate(of_split)
     ]

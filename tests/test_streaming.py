@@ -40,14 +40,14 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
-def run_and_repeat_last_batch(spark, output, make_job):
+def run_twice(spark, output, job):
     """Drain a job, forget that its last batch was finished, and drain it again."""
-    drain(spark, make_job())
+    drain(spark, job)
     finished = Path(output) / "checkpoint" / "commits"
     last = max(int(path.name) for path in finished.iterdir() if path.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (finished / name).unlink(missing_ok=True)
-    drain(spark, make_job())
+    drain(spark, job)
 
 
 def picture(row_id, channel):
@@ -74,33 +74,33 @@ def test_class_counts(spark, landing, output):
     ]
     for lines in deliveries:
         landing.deliver("image_index", lines)
-        run_and_repeat_last_batch(spark, output, lambda: curation.count_classes(landing.stream("image_index"), output, 2))
+        run_twice(spark, output, curation.count_classes(landing.stream("image_index"), output, 2))
     assert rows_of(curation.class_counts_table(spark, output).read()) == [(1, 2, True), (2, 0, False), (3, 1, False)]
 
 
 def test_a_stored_photo_is_never_fetched_again(spark, landing, tmp_path, output):
     web = Web(tmp_path)
     deliveries = [
-        [(1, "a", "a1/good", 1), (2, "b", "b1/cut", 1), (3, "c", None, 1), (4, None, "d/good", 1), (5, "a", "a1/good", 1)],
-        [(6, "a", "a2/page", 1), (7, "b", "b2/good", 1)],
+        [(1, "a", "a1/good", 1), (2, "b", "b1/cut", 1), (3, "c", None, 1), (4, "a", "a1/good", 1)],
+        [(5, None, "d/good", 1), (6, "a", "a2/page", 1), (7, "b", "b2/good", 1)],
         [(8, "b", "b2/good", 1)],
     ]
     for lines in deliveries:
         landing.deliver("image_index", lines)
         stream = landing.stream("image_index")
-        run_and_repeat_last_batch(spark, output, lambda: curation.fetch_to_store(stream, web.fetcher, output))
+        run_twice(spark, output, curation.fetch_to_store(stream, web.fetcher, output))
     manifest = curation.fetch_manifest(spark, output).read()
     assert rows_of(manifest, "id", "n_lines", "stored") == [("a", 3, True), ("b", 3, True), ("c", 1, False)]
     assert web.requests() == ["a1/good", "b1/cut", "b2/good"]
     every_written_row = spark.read.parquet(store_folder(output))
-    assert rows_of(every_written_row, "path", "content") == [("train/1/a.jpg", PHOTO_BYTES), ("train/1/b.jpg", PHOTO_BYTES)]
+    assert rows_of(every_written_row, "id", "content") == [("a", PHOTO_BYTES), ("b", PHOTO_BYTES)]
 
 
 def test_resizing(spark, landing, output):
     for files in ({"train/1/a.jpg": PHOTO_BYTES, "test/1/b.jpg": PHOTO_BYTES}, {"train/1/c.jpg": None}):
         landing.deliver("image_store", [(path, NOON, content) for path, content in files.items()])
         stream = landing.stream("image_store")
-        run_and_repeat_last_batch(spark, output, lambda: curation.resize_to_store(stream, output, ImageTarget(8, 9)))
+        run_twice(spark, output, curation.resize_to_store(stream, output, ImageTarget(8, 9)))
     log = rows_of(curation.resize_log(spark, output).read())
     assert log == [("train/1/a.jpg", True, 3, 2, 8, 9), ("train/1/c.jpg", False, None, None, None, None)]
     stored = [content for _, content in rows_of(read_store(spark, store_folder(output)))]
@@ -111,7 +111,7 @@ def test_resizing(spark, landing, output):
 def test_predictions(spark, landing, output):
     for pictures in ([picture(1, 2), picture(2, 0)], [picture(3, 2)]):
         landing.deliver("x_test", pictures)
-        run_and_repeat_last_batch(spark, output, lambda: scoring.predict(landing.stream("x_test"), BRIGHTEST_CHANNEL, output))
+        run_twice(spark, output, scoring.predict(landing.stream("x_test"), BRIGHTEST_CHANNEL, output))
     assert_same_rows(scoring.read_predictions(spark, output), [(1, 2, 0.5), (2, 0, 0.5), (3, 2, 0.5)])
 
 
@@ -125,7 +125,7 @@ def test_either_half_of_an_example_may_come_first(spark, landing, output):
         landing.deliver("x_test", pictures)
         landing.deliver("y_test", onehots)
         streams = landing.stream("x_test"), landing.stream("y_test")
-        run_and_repeat_last_batch(spark, output, lambda: scoring.evaluate(*streams, BRIGHTEST_CHANNEL, output))
+        run_twice(spark, output, scoring.evaluate(*streams, BRIGHTEST_CHANNEL, output))
     assert_same_rows(scoring.quality_table(spark, output).read(), [(0, 2, 1, 1.5 * np.log(2)), (2, 1, 1, np.log(2))])
 
 
@@ -133,9 +133,10 @@ def test_late_repeated_and_replacing_updates_correct_their_round(spark, landing,
     runs = frame(spark, [(1, "m", None, None, None, None, [0.0, 1.0])], "run_settings")
 
     def merged_after(*updates):
-        rows = [(number, 1, round_no, shard, NOON, acc, n, [[value]]) for number, round_no, shard, acc, n, value in updates]
+        """Deliver updates, given as id, round, shard, accuracy, size and their one value."""
+        rows = [(number, 1, *place, NOON, acc, n, [[value]]) for number, *place, acc, n, value in updates]
         landing.deliver("shard_updates", rows)
-        run_and_repeat_last_batch(spark, output, lambda: merging.merge_updates(landing.stream("shard_updates"), runs, output))
+        run_twice(spark, output, merging.merge_updates(landing.stream("shard_updates"), runs, output))
         return rows_of(merging.read_merged(spark, output), "round_no", "n_shards", "values")
 
     rerun, second_round, third_round = (5, 1, 0, 0.5, 10, 4.0), (6, 2, 0, 0.5, 10, 1.0), (8, 3, 0, 0.5, 10, 2.0)

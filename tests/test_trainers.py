@@ -18,7 +18,7 @@ from shardlearn.plans import training
 from shardlearn.sources.model_store import load_model
 from shardlearn.sources.tensors import TensorFolder
 from shardlearn.sources.versioned import commits, read_published
-from shardlearn.training import curves, exchange, placement, pooled
+from shardlearn.training import curves, exchange, pooled
 from shardlearn.training import settings as settings_module
 from shardlearn.training.estimator import ShardedClassifier
 from shardlearn.training.experiment import Experiment
@@ -55,34 +55,34 @@ def assert_weights(model, expected):
     np.testing.assert_allclose(model.weights, flat, atol=1e-10)
 
 
-SCHEDULES = [
-    pytest.param({"weightages": (1, 1), "epochs_per_round": 2}, {"rounds": 1, "epochs": 2, "blend": (1, 1)}, id="weighted"),
-    pytest.param({"mode": "asynchronous"}, {"rounds": 2, "summed": True}, id="summed"),
-    pytest.param(
-        {"shuffle": True, "reshuffle": True, "epochs_per_round": 2}, {"rounds": 1, "epochs": 2, "shuffle": True}, id="shuffled"
+SCHEDULES = {
+    "weighted": ({"weightages": (1, 1), "epochs_per_round": 2}, {"rounds": 1, "epochs": 2, "blend": (1, 1)}),
+    "summed": ({"mode": "asynchronous"}, {"rounds": 2, "summed": True}),
+    "shuffled": (
+        {"shuffle": True, "reshuffle": True, "epochs_per_round": 2},
+        {"rounds": 1, "epochs": 2, "shuffle": True},
     ),
-]
+}
 
 
-@pytest.mark.parametrize(("changes", "plainly"), SCHEDULES)
+@pytest.mark.parametrize(("changes", "plainly"), SCHEDULES.values(), ids=SCHEDULES)
 def test_one_task_a_relay_and_a_job_per_step_agree(monkeypatch, examples, changes, plainly):
     settings = replace(BASE, batch_size=16, **changes)
     expected = brute.federated(START, SHARDS, batch_size=16, rate=0.01, **plainly)[-1]
     in_one_task = Experiment(MODEL, examples).fit(settings)
-    monkeypatch.setattr(placement, "LEG_VALUES", 3 * 32)
     monkeypatch.setattr(exchange, "COLLECT_VALUES", 0)
     monkeypatch.setattr(exchange, "BLOCK_VALUES", 10)
-    in_legs = Experiment(MODEL, examples).fit(settings)
+    in_legs = Experiment(MODEL, examples).fit(replace(settings, values_per_task=3 * 32))
     monkeypatch.setattr(settings_module, "LARGE_BATCH", 16)
-    step_by_step = Experiment(MODEL, examples).fit(settings)
+    step_by_step = Experiment(MODEL, examples).fit(replace(settings, values_per_task=1))
     for run in (in_one_task, in_legs, step_by_step):
         assert_weights(run.model, expected)
         assert run.shard_rounds == [pytest.approx(report) for report in in_one_task.shard_rounds]
 
 
-def test_no_task_gets_more_than_a_leg(monkeypatch, examples):
-    monkeypatch.setattr(placement, "LEG_VALUES", 3 * 30)
-    with Experiment(MODEL, examples).place(BASE) as placed, placed.legs(epoch=1) as legs:
+def test_no_task_gets_more_than_a_leg(examples):
+    settings = replace(BASE, values_per_task=3 * 30)
+    with Experiment(MODEL, examples).place(settings) as placed, placed.legs(epoch=1) as legs:
         per_task = [[count for _, count in rows_of(leg.groupBy(F.spark_partition_id()).count())] for leg in legs]
     assert per_task == [[24, 24, 20], [24, 9], [22]]
 
@@ -95,7 +95,9 @@ def test_exchanging_after_every_batch_over_two_epochs(examples):
 
 
 def test_a_round_of_whole_shard_steps_merged_by_size_is_a_pooled_step(examples):
-    settings = TrainingSettings(epochs=1, batch_size=None, validation_split=0, weightages=(0, 1), optimizer=GradientDescent(1))
+    settings = TrainingSettings(
+        epochs=1, batch_size=None, validation_split=0, weightages=(0, 1), optimizer=GradientDescent(1)
+    )
     found, _ = brute.gradients(START, DATA)
     own_layout = shard_by(examples, F.floor(F.get("features", 0) * 5), 3)
     variants = {
@@ -139,6 +141,13 @@ def test_a_failing_lane_ends_a_hogwild_run(examples):
         Experiment(MODEL, examples).fit(replace(BASE, mode="hogwild", optimizer=Broken()))
 
 
+@pytest.mark.parametrize("values_per_task", [BASE.values_per_task, 3 * 40])
+def test_losing_every_cache_between_rounds_changes_nothing(spark, examples, values_per_task):
+    settings = replace(BASE, mode="asynchronous", values_per_task=values_per_task)
+    run = Experiment(MODEL, examples).fit(settings, observe=lambda _: spark.catalog.clearCache() or {})
+    assert_weights(run.model, brute.federated(START, SHARDS, rounds=2, batch_size=8, summed=True, rate=0.01)[-1])
+
+
 def test_training_leaves_nothing_cached(spark, examples):
     spark.catalog.clearCache()
     Experiment(MODEL, examples).fit(BASE)
@@ -178,7 +187,8 @@ def test_a_job_delivers_its_model_and_reports(spark, tensors, output):
     saved = load_model(spark, training.model_folder(output))
     np.testing.assert_array_equal(saved.model.weights, run.model.weights)
     assert (saved.settings, saved.history) == (BASE, run.history)
-    assert rows_of(read_published(spark, f"{output}/shards")) == [(0, 70, True), (1, 33, True), (2, 20, True), (3, 8, False)]
+    shards = rows_of(read_published(spark, f"{output}/shards"))
+    assert shards == [(0, 70, True), (1, 33, True), (2, 20, True), (3, 8, False)]
     assert read_published(spark, f"{output}/shard_rounds").dropna().count() == 2 * 3
 
 
@@ -193,7 +203,8 @@ def test_resuming_ignores_a_half_written_save_and_repeats_no_round(spark, tensor
     history = training.resume(tensors, output)
     assert [(row["round_no"], row["attempt"]) for row in history] == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 2)]
     uninterrupted = Experiment(MODEL, tensors.examples("train")).fit(settings)
-    np.testing.assert_array_equal(load_model(spark, training.model_folder(output)).model.weights, uninterrupted.model.weights)
+    resumed = load_model(spark, training.model_folder(output))
+    np.testing.assert_array_equal(resumed.model.weights, uninterrupted.model.weights)
     saves = commits(spark, training.model_folder(output))
     assert training.resume(tensors, output) == history
     assert commits(spark, training.model_folder(output)) == saves
@@ -202,7 +213,8 @@ def test_resuming_ignores_a_half_written_save_and_repeats_no_round(spark, tensor
 def test_the_estimator_works_in_a_saved_pipeline(examples, output):
     dataset = examples.select("row_id", F.col("label").cast("double"), array_to_vector("features").alias("vector"))
     settings = replace(BASE, layout="shuffled", epochs=30, epochs_per_round=15, optimizer=Adam(0.03))
-    fitted = Pipeline(stages=[ShardedClassifier(initialModel=MODEL, settings=settings, featuresCol="vector")]).fit(dataset)
+    classifier = ShardedClassifier(initialModel=MODEL, settings=settings, featuresCol="vector")
+    fitted = Pipeline(stages=[classifier]).fit(dataset)
     fitted.save(output)
     loaded = PipelineModel.load(output)
     assert loaded.stages[0].trained.settings == settings

@@ -167,10 +167,9 @@ def test_compare_shard_counts(check, models, train, held_out):
 
 
 def test_compare_shard_sizes(check, models, train, held_out):
-    runs = {
-        sizing: brute.federated(models["linear"], brute.ranked_shards(train, np.arange(len(train)), power), blend=(1, 0))
-        for sizing, power in (("equal", 1), ("unequal", 2))
-    }
+    order = np.arange(len(train))
+    sizings = {"equal": brute.ranked_shards(train, order), "unequal": brute.ranked_shards(train, order, power=2)}
+    runs = {sizing: brute.federated(models["linear"], shards, blend=(1, 0)) for sizing, shards in sizings.items()}
     check(comparisons.compare_shard_sizes, side_by_side(runs, held_out))
 
 
@@ -187,6 +186,28 @@ def test_compare_update_intervals(check, models, train, held_out):
     check(comparisons.compare_update_intervals, side_by_side(runs, held_out))
 
 
+def test_compare_modes(check, models, train, held_out):
+    modes = {"synchronous": False, "asynchronous": True}
+    shards = brute.label_shards(train)
+    runs = {mode: brute.federated(models["linear"], shards, summed=summed) for mode, summed in modes.items()}
+    check(comparisons.compare_modes, side_by_side(runs, held_out))
+
+
+def test_shard_learning_curves(spark, small_tables, models, train):
+    shards = {number: shard for number, shard in enumerate(brute.label_shards(train)) if len(shard) > 128}
+    expected = []
+    for round_no, start in enumerate(brute.federated(models["linear"], shards.values(), blend=(1, 0))[:-1], start=1):
+        reports = []
+        for number, shard in shards.items():
+            head, tail = brute.head_and_tail(shard)
+            weights, accuracy = brute.train_epoch(start, brute.Adam(), head, 128)
+            val_loss, val_accuracy = brute.evaluate(weights, tail, margin=0)
+            change = brute.norm(start[name] - weights[name] for name in start)
+            reports.append((round_no, number, len(shard), len(head), accuracy, val_accuracy, val_loss, change))
+        expected += [(*report, share) for report, share in zip(reports, brute.shares([each[4] for each in reports]))]
+    assert_same_rows(training.shard_learning_curves(spark, small_tables).drop("loss"), expected, TOLERANCE)
+
+
 def test_even_shards_learn(spark, medium_tables):
     curve = training.federated_fit_even_shards(spark, medium_tables).collect()
     sizes = map(len, np.array_split(brute.load_examples(medium_tables, "train").ids, 8))
