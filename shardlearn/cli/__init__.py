@@ -6,6 +6,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from shardlearn.cli import datasets, learning, reports
 
 
@@ -20,5 +22,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shardlearn").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         parser.exit(2, f"{parser.prog}: error: {problem}\n")

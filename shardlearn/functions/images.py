@@ -36,6 +36,7 @@ _RETURN_TYPES = {
 
 _install_lock = threading.Lock()
 _compiled: weakref.WeakKeyDictionary[SparkContext, dict] = weakref.WeakKeyDictionary()
+_sessions_with_functions: set[str] = set()
 
 
 def with_image(rows: DataFrame, content: Column | str = "content") -> DataFrame:
@@ -93,14 +94,16 @@ def _sql_name(name: str) -> str:
 
 
 def _install(spark: SparkSession) -> None:
+    session_id = spark._jsparkSession.sessionUUID()
     with _install_lock:
-        if spark.catalog.functionExists(_sql_name("Decode")):
+        if session_id in _sessions_with_functions:
             return
         if spark.sparkContext not in _compiled:
             _compiled[spark.sparkContext] = _compile_and_ship(spark)
         for name, function in _compiled[spark.sparkContext].items():
             return_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_RETURN_TYPES[name])
             spark._jsparkSession.udf().register(_sql_name(name), function, return_type)
+        _sessions_with_functions.add(session_id)
 
 
 def _compile_and_ship(spark: SparkSession) -> dict:

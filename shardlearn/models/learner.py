@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,7 +11,8 @@ import numpy as np
 
 MAX_WEIGHT_BYTES = 2 << 30
 
-_VALUES_PER_CHUNK = 1 << 15
+_ROWS_PER_CHUNK = 512
+_VALUES_PER_CHUNK = 1 << 20
 
 
 class Learner(ABC):
@@ -72,7 +74,7 @@ def check_weight_bytes(n_bytes: int) -> None:
         raise ValueError(f"{n_bytes} bytes of weights exceed the {MAX_WEIGHT_BYTES} that a task may hold")
 
 
-def row_chunks(features: np.ndarray, at_least: int = 32) -> Iterator[slice]:
+def row_chunks(features: np.ndarray) -> Iterator[slice]:
     """Cut a batch into runs of rows that keep a network's activations small."""
-    step = max(at_least, _VALUES_PER_CHUNK // max(1, features.shape[1]))
+    step = min(_ROWS_PER_CHUNK, math.ceil(_VALUES_PER_CHUNK / max(1, features.shape[1])))
     return (slice(start, start + step) for start in range(0, len(features), step))

@@ -44,8 +44,9 @@ def save_model(spark: SparkSession, folder: str, saved: SavedModel) -> None:
     with new_commit(spark, folder) as commit:
         text = json.dumps(description, default=_describe, indent=1)
         files.write_bytes(spark, files.subpath(commit, "model.json"), text.encode())
-        table = pa.table({"block": range(len(blocks)), "values": blocks})
-        spark.createDataFrame(table).write.parquet(files.subpath(commit, "weights"))
+        # A batch per block keeps every task's description small, however large the model is.
+        rows = [pa.table({"block": [number], "values": [block]}) for number, block in enumerate(blocks)]
+        spark.createDataFrame(pa.concat_tables(rows)).write.parquet(files.subpath(commit, "weights"))
         if saved.classes is not None:
             saved.classes.write.parquet(files.subpath(commit, "classes"))
 

@@ -11,6 +11,8 @@ PICTURE_SHAPE = (4, 4, 3)
 # The length of the one-hot rows in y_train and y_test.
 N_LABELS = 42
 
+_VALUES_PER_ROW_GROUP = 1 << 22
+
 _PICTURES = "row_id bigint, pixels array<array<array<float>>>"
 _LABELS = "row_id bigint, onehot array<float>"
 
@@ -44,6 +46,15 @@ def table_path(data_dir: str, name: str) -> str:
     return subpath(data_dir, f"{name}.parquet")
 
 
+def wide_row_options(n_values: int) -> dict[str, str]:
+    """Parquet write options for rows of ``n_values`` numbers each.
+
+    A reader unpacks thousands of rows of a row group at once, and pixels compress so well that a row group of the
+    usual size would not fit a task.
+    """
+    return {"parquet.block.row.count.limit": str(max(1, _VALUES_PER_ROW_GROUP // max(1, n_values)))}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the tables in ``SCHEMAS``; it may be one Parquet file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

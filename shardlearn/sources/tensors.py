@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from shardlearn.operators import examples
 from shardlearn.operators.scoring import extract_features
 from shardlearn.runtime import new_folder, spread
 from shardlearn.sources import files, npy
-from shardlearn.sources.tables import read_table, table_path
-from shardlearn.sources.versioned import latest_commit, publish
+from shardlearn.sources.tables import read_table, table_path, wide_row_options
+from shardlearn.sources.versioned import latest_commit
 
 
 def of_both_splits(rows_of: Callable[[str], DataFrame]) -> DataFrame:
@@ -89,4 +90,6 @@ class TensorFolder:
         else:
             rows = slices.select("row_id", examples.unit_values().cast("array<float>").alias("pixels"))
             rows = examples.with_nested_pixels(rows, header["shape"][1:])
-        return publish(rows, new_folder(self.spark, name))
+        folder = new_folder(self.spark, "converted")
+        rows.write.options(**wide_row_options(math.prod(header["shape"][1:]))).parquet(table_path(folder, name))
+        return read_table(self.spark, folder, name)
