@@ -39,6 +39,7 @@ _SETTING_OPTIONS = {
     "epochs_per_round": {"type": int, "help": "passes between two merges"},
     "batch_size": {"type": int, "help": "examples per step"},
     "validation_split": {"type": float, "help": "the share of each shard that is held out"},
+    "merge_rate": {"type": float, "help": "the share of a merged change that is applied"},
     "layout": {"choices": ("label", *RANKED_LAYOUTS), "help": "how examples are dealt to shards"},
     "n_shards": {"type": int, "help": "how many shards the layout has"},
     "num_workers": {"type": int, "help": "discard the layout for a random spread over this many shards"},

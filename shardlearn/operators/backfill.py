@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shardlearn.functions.images import may_be_intact
 from shardlearn.operators.downloads import NO_URL, OK, has_url, verify
-from shardlearn.operators.sampling import PHOTO
+from shardlearn.operators.sampling import PHOTO, Quotas, attempt_queue
 from shardlearn.operators.skew import lookup
 from shardlearn.runtime import materialize, parallelism, ship_package
 from shardlearn.sources.fetchers import Answer, Client, Fetcher
@@ -65,31 +65,32 @@ def is_kept() -> Column:
     return F.col("outcome").isin(OK, STORED)
 
 
-def fill_quotas(queue: DataFrame, fetcher: Fetcher, log_folder: str, settled: DataFrame | None = None) -> DataFrame:
+def plan_attempts(photos: DataFrame, quotas: Quotas, settled: DataFrame | None = None) -> DataFrame:
+    """The queue for ``fill_quotas``. ``settled`` names photos that are ``STORED`` already or ``EXCLUDED``."""
+    if settled is None:
+        return attempt_queue(photos, quotas).withColumn("settled", F.lit(None).cast("string"))
+    return attempt_queue(photos.join(settled.select(*PHOTO, "settled"), PHOTO, "left"), quotas, _is_excluded())
+
+
+def fill_quotas(queue: DataFrame, fetcher: Fetcher, log_folder: str) -> DataFrame:
     """Go down each class's queue until ``quota`` photos work or none is left, and return every attempt.
 
     An attempt has the photo's queue columns, its ``outcome`` and ``status``, and for a good download its
-    ``body``, ``width`` and ``height``. ``settled`` gives the ``outcome`` of photos that are ``STORED`` already
-    or ``EXCLUDED``.
+    ``body``, ``width`` and ``height``.
 
     The log is filed under a checksum of the queue. A restart on the same queue carries on after the last
-    committed pass, and a changed index or quota starts a log of its own.
+    committed pass, whereas another index, quota or set of excluded photos starts a log of its own.
     """
-    queue = queue.select(*PHOTO, "url", "quota", "attempt_order")
+    identity = F.xxhash64(*PHOTO, "url", "quota", "attempt_order", _is_excluded())
     classes = materialize(
-        queue.groupBy("landmark_id", "quota").agg(
-            F.count("*").alias("n_queued"), F.bit_xor(F.xxhash64(*queue.columns)).alias("checksum")
-        )
+        queue.groupBy("landmark_id", "quota").agg(F.count("*").alias("n_queued"), F.bit_xor(identity).alias("checksum"))
     )
     checksum = classes.agg(F.hex(F.bit_xor("checksum"))).first()[0]
     attempts = VersionedTable(queue.sparkSession, subpath(log_folder, f"queue-{checksum}"), _LOG_SCHEMA)
     spares = FIRST_SPARES
     while not (unfinished := materialize(_unfinished(classes, attempts.read()))).isEmpty():
         log.info("Fetching with up to %d spare photos per class", spares)
-        stretch = lookup(queue, unfinished, ["landmark_id"], salt_by="id").where(
-            (F.col("attempt_order") - F.col("n_tried")).between(1, F.col("lacking") + spares)
-        )
-        attempts.append(_run_pass(materialize(_with_settled(stretch, settled)), fetcher))
+        attempts.append(_run_pass(_next_stretch(queue, unfinished, spares), fetcher))
         spares = min(32 * spares, MAX_SPARES)
     return attempts.read()
 
@@ -132,12 +133,14 @@ def _unfinished(classes: DataFrame, attempts: DataFrame) -> DataFrame:
     return shortfalls(classes, attempts).where(can_go_on).select("landmark_id", "n_tried", "lacking")
 
 
-def _with_settled(stretch: DataFrame, settled: DataFrame | None) -> DataFrame:
-    without_url = F.when(~has_url(), NO_URL)
-    if settled is None:
-        return stretch.withColumn("settled", without_url)
-    known = stretch.join(settled.select(*PHOTO, "outcome"), PHOTO, "left")
-    return known.withColumn("settled", F.coalesce("outcome", without_url)).drop("outcome")
+def _is_excluded() -> Column:
+    return F.col("settled").eqNullSafe(EXCLUDED)
+
+
+def _next_stretch(queue: DataFrame, unfinished: DataFrame, spares: int) -> DataFrame:
+    is_due = (F.col("attempt_order") - F.col("n_tried")).between(1, F.col("lacking") + spares)
+    stretch = lookup(queue, unfinished, ["landmark_id"], salt_by="id").where(is_due)
+    return materialize(stretch.withColumn("settled", F.coalesce("settled", F.when(~has_url(), NO_URL))))
 
 
 def _run_pass(stretch: DataFrame, fetcher: Fetcher) -> DataFrame:

@@ -100,7 +100,8 @@ def pair_exports(picture_slices: DataFrame, label_slices: DataFrame) -> DataFram
     """Pair the slices of each folder's two files by ``position``, up to the length of the shorter one."""
     pictures = picture_slices.select(_export_folder(), "position", unit_values().alias("features"))
     labels = label_slices.select(_export_folder(), "position", onehot_label("values").alias("label"))
-    return pictures.join(labels, ["folder", "position"])
+    # Spark sizes the slices by the few bytes that name their files, and would broadcast them without the hint.
+    return pictures.join(labels.hint("merge"), ["folder", "position"])
 
 
 def export_problems(headers: DataFrame) -> DataFrame:

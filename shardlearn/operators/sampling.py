@@ -135,12 +135,16 @@ def draw_photos(photos: DataFrame, quotas: Quotas) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("quota")).withColumnRenamed("rank", "draw_rank")
 
 
-def attempt_queue(photos: DataFrame, quotas: Quotas) -> DataFrame:
-    """All photos with their ``attempt_order`` from 1: a class's drawn photos, then its others in file order."""
+def attempt_queue(photos: DataFrame, quotas: Quotas, no_backup: Column | None = None) -> DataFrame:
+    """The photos with their ``attempt_order`` from 1: a class's drawn photos, then its others in file order.
+
+    Photos for which ``no_backup`` is true take part in the draw, but are left out unless they are drawn.
+    """
     photos = materialize(photos)
-    drawn = draw_photos(photos, quotas).select(*PHOTO, "draw_rank")
-    order = [F.coalesce("draw_rank", F.lit(quotas.high + 1)), "line_no"]
-    queue = number_rows(photos.join(drawn, PHOTO, "left"), order, within=["landmark_id"])
+    ranked = photos.join(draw_photos(photos, quotas).select(*PHOTO, "draw_rank"), PHOTO, "left")
+    if no_backup is not None:
+        ranked = ranked.where(F.col("draw_rank").isNotNull() | ~no_backup)
+    queue = number_rows(ranked, [F.coalesce("draw_rank", F.lit(quotas.high + 1)), "line_no"], within=["landmark_id"])
     return queue.select(*photos.columns, (F.col("position") + 1).alias("attempt_order"))
 
 

@@ -51,7 +51,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence
     )
     position = (F.col("_serial") + F.col("_offset")).alias("position")
     offsets = materialize(offsets)
-    numbered = pieces.join(F.broadcast(offsets) if _is_small(offsets) else offsets, ["_group", "_piece"])
+    numbered = pieces.join(offsets.hint("broadcast" if _is_small(offsets) else "merge"), ["_group", "_piece"])
     return numbered.select(*rows.columns, position, "group_size")
 
 
@@ -127,4 +127,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], salt_by: str,
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     left = flagged(rows).withColumn("_salt", one_salt).drop("_hot")
     right = flagged(table).withColumn("_salt", every_salt).drop("_hot")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    # Without the hint, Spark could still broadcast a table whose size it underestimates.
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.paths import TEST, TRAIN, image_path
 from shardlearn.operators import sampling, store_checks
-from shardlearn.operators.backfill import EXCLUDED, STORED, fill_quotas, is_kept, shortfalls
+from shardlearn.operators.backfill import EXCLUDED, STORED, fill_quotas, is_kept, plan_attempts, shortfalls
 from shardlearn.operators.downloads import OK
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET, ImageTarget, resize_files
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, PHOTO, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
@@ -73,7 +73,7 @@ def build_test_set(
     """
     trained_on = materialize(store_checks.training_photos(training_store))
     classes = materialize(trained_on.select("landmark_id").distinct().withColumn("quota", quotas.per_class()))
-    excluded = trained_on.withColumn("outcome", F.lit(EXCLUDED))
+    excluded = trained_on.withColumn("settled", F.lit(EXCLUDED))
     attempts = fetch_classes(index, classes, quotas, fetcher, output, TEST, excluded)
     downloads = spread(attempts.where(F.col("outcome") == OK))
     _store_downloads(downloads, ImageStore(index.sparkSession, store_folder(output)), TEST, target)
@@ -90,8 +90,8 @@ def fetch_classes(
     settled: DataFrame | None = None,
 ) -> DataFrame:
     """Fill the ``quota`` of the given classes, report what each of them lacks and return all attempts."""
-    queue = sampling.attempt_queue(sampling.photos_of(index, classes), quotas)
-    attempts = fill_quotas(queue, fetcher, subpath(output, f"{split}_attempts"), settled)
+    queue = plan_attempts(sampling.photos_of(index, classes), quotas, settled)
+    attempts = fill_quotas(queue, fetcher, subpath(output, f"{split}_attempts"))
     publish(shortfalls(classes, attempts), subpath(output, f"{split}_classes"))
     return attempts
 
@@ -110,7 +110,7 @@ def forecast_builds(
     quotas together gives both counts.
     """
     classes = sampling.choose_classes(index, quotas, n_classes)
-    queue = sampling.attempt_queue(sampling.photos_of(index, classes), quotas)
+    queue = plan_attempts(sampling.photos_of(index, classes), quotas)
     for_both_sets = queue.withColumn("quota", F.col("quota") + test_quotas.per_class())
     attempts = fill_quotas(for_both_sets, fetcher, subpath(output, "forecast_attempts"))
     was_drawn = F.col("attempt_order") <= quotas.per_class()
@@ -133,7 +133,7 @@ def forecast_builds(
 def _stored_intact(store: ImageStore, classes: DataFrame) -> DataFrame:
     training_files = spread(store.read().where(F.col("split") == TRAIN))
     wanted = lookup(training_files, classes, ["landmark_id"], salt_by="id", how="left_semi")
-    return materialize(store_checks.intact_images(wanted).select(*PHOTO, F.lit(STORED).alias("outcome")))
+    return materialize(store_checks.intact_images(wanted).select(*PHOTO, F.lit(STORED).alias("settled")))
 
 
 def _store_downloads(downloads: DataFrame, store: ImageStore, split: str, target: ImageTarget) -> None:

@@ -7,6 +7,8 @@ Each writes below one output folder:
 * ``shards``: each shard's size, and whether it trains or sits out;
 * ``shard_rounds``: each shard's training and validation metrics and merge weight per round;
 * ``rejected_rows``: the tensor rows without a partner or a label.
+
+A resumable run writes only ``model``, but does so after every round.
 """
 
 from __future__ import annotations

@@ -68,9 +68,12 @@ def async_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hogwild_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train model ``start`` for ten epochs on even shards that neither lock the weights nor wait for each other.
 
-    The curve depends on timing, so it differs a little from run to run.
+    An eighth of each change is applied, at eight times the usual rate. Short epochs then move the weights as far
+    as changes applied in full would, and long ones cannot overshoot. The curve depends on timing, so it differs a
+    little from run to run.
     """
-    settings = replace(EVEN_SHARDS, mode=HOGWILD, weightages=None, epochs=10)
+    damped = {"merge_rate": 1 / N_SHARDS, "optimizer": Adam(N_SHARDS * Adam.rate)}
+    settings = replace(EVEN_SHARDS, mode=HOGWILD, weightages=None, epochs=10, **damped)
     return _curve(spark, _train(spark, data_dir, stored_model(spark, data_dir, "start"), settings).history, "epoch")
 
 

@@ -58,26 +58,21 @@ def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int)
     manifest, store = fetch_manifest(spark, output), ImageStore(spark, store_folder(output))
     if manifest.has_batch(batch_id):
         return
-    earlier = prefilter(manifest.read(), lines, PHOTO).select(*PHOTO, F.col("n_lines").alias("earlier_lines"), "stored")
-    photos = lines.groupBy(*PHOTO).count().join(earlier, PHOTO, "left").fillna({"earlier_lines": 0, "stored": False})
-    photos = materialize(photos)
+    links = lines.groupBy(*PHOTO, "url").agg(F.count("*").alias("new_lines"), F.min("line_no").alias("line_no"))
+    earlier = prefilter(manifest.read(), lines, PHOTO).select(*PHOTO, "n_lines", "stored")
+    links = materialize(links.join(earlier, PHOTO, "left").fillna({"n_lines": 0, "stored": False}))
 
     if not store.has_batch(batch_id):
-        links = lines.where(has_url()).groupBy(*PHOTO, "url").agg(F.min("line_no").alias("line_no"))
-        links = materialize(links.join(photos.where("stored"), PHOTO, "left_anti"))
-        working = download(links, fetcher).where(F.col("outcome") == OK).select("url", "body")
-        by_photo = lookup(links, working, ["url"], salt_by="line_no").groupBy(image_path(TRAIN).alias("path"))
+        to_try = links.where(has_url() & ~F.col("stored"))
+        working = download(to_try, fetcher).where(F.col("outcome") == OK).select("url", "body")
+        by_photo = lookup(to_try, working, ["url"], salt_by="line_no").groupBy(image_path(TRAIN).alias("path"))
         store.append(by_photo.agg(F.min_by("body", "line_no").alias("content")), batch_id)
 
     # The manifest follows what the store has committed, so a stop between the two writes cannot set them apart.
     added = store.read_batch(batch_id).select(*PHOTO, F.lit(True).alias("added"))
-    current = photos.join(added, PHOTO, "left").select(
-        *PHOTO,
-        image_path(TRAIN).alias("path"),
-        (F.col("earlier_lines") + F.col("count")).alias("n_lines"),
-        F.coalesce("added", "stored").alias("stored"),
-    )
-    manifest.append(current, batch_id)
+    photos = links.groupBy(*PHOTO, "stored").agg((F.max("n_lines") + F.sum("new_lines")).alias("n_lines"))
+    current = {"path": image_path(TRAIN), "stored": F.coalesce("added", "stored")}
+    manifest.append(photos.join(added, PHOTO, "left").withColumns(current), batch_id)
 
 
 def resize_log(spark: SparkSession, output: str) -> VersionedTable:

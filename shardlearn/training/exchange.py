@@ -101,10 +101,12 @@ def broadcast_weights(spark: SparkSession, weights: np.ndarray) -> Iterator[Broa
 def merge_weights(accuracies: Sequence[float], sizes: Sequence[int], settings: TrainingSettings) -> np.ndarray:
     """The factor of each shard's delta in the merge."""
     if not settings.averages:
-        return np.ones(len(sizes))
-    if settings.weightages is None:
-        return _shares(np.ones(len(sizes)))
-    return np.average([_shares(accuracies), _shares(sizes)], axis=0, weights=settings.weightages)
+        weights = np.ones(len(sizes))
+    elif settings.weightages is None:
+        weights = _shares(np.ones(len(sizes)))
+    else:
+        weights = np.average([_shares(accuracies), _shares(sizes)], axis=0, weights=settings.weightages)
+    return settings.merge_rate * weights
 
 
 def _shares(amounts: Sequence[float]) -> np.ndarray:

@@ -39,6 +39,8 @@ class TrainingSettings:
         validation_split: The share at the end of each shard that is scored but not trained on.
         weightages: How much a shard's training accuracy and its size count in a synchronous merge. None gives
             the plain mean, and (0, 1) is federated averaging (McMahan et al., 2017).
+        merge_rate: The share of a merged change that is applied. Shards with like data make like changes, whose
+            sum overshoots once epochs are long; a rate of one over the number of shards prevents that.
         layout: One of the layouts of ``assign_shards``.
         n_shards: How many shards the layout has.
         num_workers: If set, the layout is discarded for a random spread over this many shards.
@@ -60,6 +62,7 @@ class TrainingSettings:
     batch_size: int | None = 128
     validation_split: float = 0.1
     weightages: tuple[float, float] | None = None
+    merge_rate: float = 1.0
     layout: str = "label"
     n_shards: int = 8
     num_workers: int | None = None
@@ -86,6 +89,8 @@ class TrainingSettings:
             raise ValueError(f"validation_split must be at least 0 and below 1, not {self.validation_split}")
         if self.weightages is not None and not _are_sound(self.weightages):
             raise ValueError(f"weightages must be two non-negative numbers with a positive sum, not {self.weightages}")
+        if not 0 < self.merge_rate <= 1:
+            raise ValueError(f"merge_rate must be above 0 and at most 1, not {self.merge_rate}")
         if not isinstance(self.optimizer, Optimizer):
             raise TypeError(f"optimizer must be an Optimizer, not {self.optimizer!r}")
 

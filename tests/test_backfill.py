@@ -1,6 +1,7 @@
 """Quotas are filled with exactly the requests that trying one photo after another would make."""
 
 import random
+from itertools import zip_longest
 
 import pytest
 
@@ -9,7 +10,7 @@ from shardlearn.sources.fetchers import RecordedFetcher
 from tests.support import frame, rows_of
 from tests.web import ANSWERS, Web
 
-QUEUE = "landmark_id bigint, id string, url string, quota int, attempt_order bigint"
+QUEUE = "landmark_id bigint, id string, url string, quota int, attempt_order bigint, settled string"
 FAILURES = ["placeholder", "page", "cut", "timeout", None]
 
 
@@ -18,10 +19,10 @@ def web(tmp_path):
     return Web(tmp_path)
 
 
-def queue_rows(landmark_id, quota, kinds):
+def queue_rows(landmark_id, quota, kinds, settled=()):
     return [
-        (landmark_id, f"p{place}", kind and f"https://photos.example/{landmark_id}/{place}/{kind}", quota, place)
-        for place, kind in enumerate(kinds, start=1)
+        (landmark_id, f"p{place}", kind and f"https://photos.example/{landmark_id}/{place}/{kind}", quota, place, known)
+        for place, (kind, known) in enumerate(zip_longest(kinds, settled), start=1)
     ]
 
 
@@ -38,7 +39,7 @@ def wave_by_wave(rows):
     lacking, wave = rows[0][3], 0
     while lacking and rows:
         tried, rows = rows[:lacking], rows[lacking:]
-        for landmark_id, photo, url, _, _ in tried:
+        for landmark_id, photo, url, *_ in tried:
             worked = url is not None and url.endswith("good")
             lacking -= worked
             yield landmark_id, photo, url, wave, worked
@@ -60,7 +61,7 @@ def test_no_photo_is_requested_twice_or_in_vain(spark, monkeypatch, web, output)
 
 def test_recorded_responses_give_the_same_attempts(spark, output):
     rows = [row for rows in rotten_classes() for row in rows]
-    urls = [url for _, _, url, _, _ in rows if url and not url.endswith("timeout")]
+    urls = [url for _, _, url, *_ in rows if url and not url.endswith("timeout")]
     recording = [(url, *ANSWERS[url.rpartition("/")[2]]) for url in urls]
     fetcher = RecordedFetcher(frame(spark, recording, "url string, status int, body binary"))
     expected = sorted(attempt for rows in rotten_classes() for attempt in wave_by_wave(rows))
@@ -86,10 +87,9 @@ def test_a_restart_repeats_no_committed_request(spark, monkeypatch, web, output)
 
 
 def test_settled_photos_are_not_requested_and_shortfalls_are_counted(spark, web, output):
-    rows = queue_rows(1, 2, ["page", "good", "good", "good"]) + queue_rows(2, 3, ["good", "cut"])
-    settled = [(1, "p1", backfill.STORED), (1, "p2", backfill.EXCLUDED)]
-    settled = frame(spark, settled, "landmark_id bigint, id string, outcome string")
-    attempts = backfill.fill_quotas(frame(spark, rows, QUEUE), web.fetcher, output, settled)
+    rows = queue_rows(1, 2, ["page", "good", "good", "good"], [backfill.STORED, backfill.EXCLUDED])
+    rows += queue_rows(2, 3, ["good", "cut"])
+    attempts = backfill.fill_quotas(frame(spark, rows, QUEUE), web.fetcher, output)
     outcomes = [outcome for _, _, outcome in rows_of(attempts, "landmark_id", "id", "outcome")]
     assert outcomes == ["stored", "excluded", "ok", "ok", "bad_image"]
     assert web.requests() == [rows[2][2], rows[4][2], rows[5][2]]

@@ -83,6 +83,14 @@ def test_the_two_sets_are_disjoint_and_no_training_photo_is_fetched_again(spark,
     assert rows_of(read_store(spark, curation.store_folder(output)), "path") == rows_of(train.union(test), "path")
 
 
+def test_a_test_set_built_again_respects_a_training_set_that_has_changed(spark, web, output):
+    index = index_of(spark, [(photo, url(photo), 1) for photo in "ab"])
+    for trained_on, other in ("ab", "ba"):
+        stored = frame(spark, [(f"train/1/{trained_on}.jpg",)], "path string")
+        kept = curation.build_test_set(index, stored, web.fetcher, output, Quotas(2, 2), SMALL)
+        assert rows_of(kept, "id") == [(other,)]
+
+
 def test_an_index_without_eligible_classes_builds_nothing(spark, web, output):
     assert curation.build_train_set(index_of(spark, [("a", url("a"), 1)]), web.fetcher, output).collect() == []
     assert web.requests() == []

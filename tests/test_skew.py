@@ -16,13 +16,10 @@ def lopsided(spark):
 
 
 @pytest.fixture
-def no_automatic_broadcast(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def no_coalescing(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
-    for name in settings:
-        spark.conf.unset(name)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def largest_task_share(rows):
@@ -68,7 +65,7 @@ def test_lookup_equals_a_plain_join(spark, monkeypatch, lopsided, how, broadcast
     assert rows_of(skew.lookup(lopsided, table, ["key"], "id", how)) == rows_of(lopsided.join(table, "key", how))
 
 
-@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.usefixtures("no_coalescing")
 def test_a_table_is_broadcast_only_while_its_bytes_allow(spark, monkeypatch, lopsided):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
     short, long = (frame(spark, [(7, [text])], "key bigint, names array<string>") for text in ("x", "x" * 2000))

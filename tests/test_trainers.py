@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from shardlearn.models.least_squares import LeastSquares
 from shardlearn.models.network import dense_head
 from shardlearn.models.optimizers import Adam, GradientDescent, Optimizer
 from shardlearn.operators.sharding import shard_by
@@ -128,8 +129,19 @@ def test_a_curve_tested_in_several_passes_is_the_same(monkeypatch, examples):
 
 
 def test_hogwild_with_one_shard_is_asynchronous_training(examples):
-    run = Experiment(MODEL, examples).fit(replace(BASE, mode="hogwild", n_shards=1))
-    assert_weights(run.model, brute.federated(START, [DATA], rounds=2, batch_size=8, summed=True, rate=0.01)[-1])
+    by_epoch = replace(BASE, mode="hogwild", n_shards=1, batch_size=50)
+    runs = Experiment(MODEL, examples).compare({"epoch": by_epoch, "batch": replace(by_epoch, frequency="batch")})
+    assert_weights(runs["epoch"].model, brute.federated(START, [DATA], 2, batch_size=50, summed=True, rate=0.01)[-1])
+    assert_weights(runs["batch"].model, brute.stepwise(START, [DATA], 50, epochs=2, rate=0.01)[-1][0])
+
+
+@pytest.mark.parametrize("mode", ["asynchronous", "hogwild"])
+def test_a_merge_rate_keeps_like_shards_from_overshooting(examples, mode):
+    # So many local steps that every shard all but reaches the same optimum in each round.
+    converging = replace(BASE, mode=mode, layout="shuffled", epochs=600, epochs_per_round=100)
+    settings = replace(converging, optimizer=GradientDescent(0.2), merge_rate=1 / BASE.n_shards)
+    history = Experiment(LeastSquares(3, 4).untrained(), examples, examples).fit(settings).history
+    assert history[-1]["test_loss"] < history[0]["test_loss"] / 2
 
 
 def test_a_failing_lane_ends_a_hogwild_run(examples):
@@ -167,7 +179,7 @@ def test_unfit_examples_stop_the_run(examples, column, value, message):
     "changes",
     [
         *({"mode": "Synchronous"}, {"frequency": "round"}, {"layout": "even"}, {"epochs": 0}, {"batch_size": 0}),
-        *({"validation_split": 1}, {"epochs_per_round": 21}, {"num_workers": 0}),
+        *({"validation_split": 1}, {"epochs_per_round": 21}, {"num_workers": 0}, {"merge_rate": 0}),
         *({"weightages": blend} for blend in ((0, 0), (-1, 2), (1,), (1, None), (1, float("nan")))),
     ],
 )
