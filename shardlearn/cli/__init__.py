@@ -8,14 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from shardlearn.cli import datasets, learning, reports
+from shardlearn.cli import datasets, learning, reports, streams
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = argparse.ArgumentParser(prog="shardlearn", description=__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for group in (datasets, learning, reports):
+    for group in (datasets, learning, streams, reports):
         group.register(commands)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from shardlearn.cli.options import add_command, add_target, target
+from shardlearn.cli.options import add_command, add_fetcher, add_target, fetcher, target
 from shardlearn.functions.paths import SPLITS, TRAIN
 from shardlearn.operators import store_checks
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET
@@ -15,7 +15,6 @@ from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, TEST_QUOTAS, TRAI
 from shardlearn.plans import curation, ingest, stores
 from shardlearn.runtime import get_session, spread
 from shardlearn.sources import image_store, npy
-from shardlearn.sources.fetchers import Fetcher, RecordedFetcher, UrlFetcher
 from shardlearn.sources.files import subpath
 from shardlearn.sources.versioned import publish
 
@@ -30,8 +29,8 @@ def register(commands) -> None:
         parser.add_argument("--max-quota", type=int, default=quotas.high, help="most images per class")
         parser.add_argument("--seed", type=int, default=quotas.seed, help="decides every draw")
         add_target(parser, size)
-        _add_fetcher(parser)
-    _add_fetcher(add_command(commands, fetch, "index", "output"))
+        add_fetcher(parser)
+    add_fetcher(add_command(commands, fetch, "index", "output"))
     importing = add_command(commands, import_store, "store", "output")
     importing.add_argument("--split", choices=SPLITS, default=TRAIN, help="of class folders at the top of the tree")
     add_command(commands, export_store, "store", "output")
@@ -45,21 +44,21 @@ def register(commands) -> None:
 def build_train_set(arguments: Namespace) -> None:
     """Build a class-balanced training set in OUTPUT/store, or finish the one that is there."""
     quotas, size = _quotas(arguments, TRAIN_QUOTAS), target(arguments)
-    index, fetcher = _index(arguments), _fetcher(arguments)
-    kept = curation.build_train_set(index, fetcher, arguments.output, quotas, arguments.classes, size)
+    index, web = _index(arguments), fetcher(arguments)
+    kept = curation.build_train_set(index, web, arguments.output, quotas, arguments.classes, size)
     _show_counts(kept, "role", "origin")
 
 
 def build_test_set(arguments: Namespace) -> None:
     """Build a test set in OUTPUT/store, on the classes of a training store and without its photos."""
     quotas, size = _quotas(arguments, TEST_QUOTAS), target(arguments)
-    index, fetcher = _index(arguments), _fetcher(arguments)
-    _show_counts(curation.build_test_set(index, _store(arguments), fetcher, arguments.output, quotas, size), "role")
+    index, web = _index(arguments), fetcher(arguments)
+    _show_counts(curation.build_test_set(index, _store(arguments), web, arguments.output, quotas, size), "role")
 
 
 def fetch(arguments: Namespace) -> None:
     """Download every URL of the index and record the outcome of each line."""
-    _show_counts(ingest.fetch_index(_index(arguments), _fetcher(arguments), arguments.output), "outcome")
+    _show_counts(ingest.fetch_index(_index(arguments), fetcher(arguments), arguments.output), "outcome")
 
 
 def import_store(arguments: Namespace) -> None:
@@ -103,17 +102,6 @@ def import_exports(arguments: Namespace) -> None:
     print(examples.count(), "examples imported")
 
 
-def _add_fetcher(parser: ArgumentParser) -> None:
-    parser.add_argument("--responses", help="a Parquet table of url, status and body to use instead of the network")
-    parser.add_argument("--threads", type=int, default=UrlFetcher.threads, help="simultaneous requests per task")
-
-
-def _fetcher(arguments: Namespace) -> Fetcher:
-    if arguments.responses is None:
-        return UrlFetcher(threads=arguments.threads)
-    return RecordedFetcher(get_session().read.parquet(arguments.responses))
-
-
 def _quotas(arguments: Namespace, kind: Quotas) -> Quotas:
     return replace(kind, low=arguments.min_quota, high=arguments.max_quota, seed=arguments.seed)
 

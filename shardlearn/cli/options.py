@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from shardlearn.functions.images import IMAGE_FORMATS, RESIZE_METHODS
 from shardlearn.operators.resizing import ImageTarget
+from shardlearn.runtime import get_session
+from shardlearn.sources.fetchers import Fetcher, RecordedFetcher, UrlFetcher
 
 _PLACES = {
     "index": "a CSV file of id,url,landmark_id, a folder of them, or a .parquet table",
@@ -16,6 +18,9 @@ _PLACES = {
     "model": "the folder of a saved model",
     "name": "one of the names that list-queries prints",
     "tables": "a folder with the input tables as NAME.parquet",
+    "landing": "the folder in which the input lands as Parquet files",
+    "label_landing": "the folder in which the one-hot labels land",
+    "runs": "a Parquet table of run settings",
     "output": "the folder to write to",
 }
 
@@ -43,3 +48,16 @@ def add_target(parser: ArgumentParser, default: ImageTarget) -> None:
 def target(arguments: Namespace) -> ImageTarget:
     """What images are to be resized to."""
     return ImageTarget(*arguments.size, arguments.filter, arguments.format)
+
+
+def add_fetcher(parser: ArgumentParser) -> None:
+    """The options that ``fetcher`` reads."""
+    parser.add_argument("--responses", help="a Parquet table of url, status and body to use instead of the network")
+    parser.add_argument("--threads", type=int, default=UrlFetcher.threads, help="simultaneous requests per task")
+
+
+def fetcher(arguments: Namespace) -> Fetcher:
+    """Where downloads come from."""
+    if arguments.responses is None:
+        return UrlFetcher(threads=arguments.threads)
+    return RecordedFetcher(get_session().read.parquet(arguments.responses))

@@ -59,7 +59,7 @@ class VersionedTable:
     """A Parquet table in such a folder.
 
     With ``keys``, a row supersedes those with the same key in earlier commits, which makes ``append`` an
-    upsert. ``table.replace(table.read())`` compacts a table that has gathered many commits.
+    upsert.
     """
 
     def __init__(
@@ -99,6 +99,11 @@ class VersionedTable:
         elif not self.has_batch(batch_id):
             self._write(rows, _batch_tag(batch_id))
 
+    def compact(self, max_commits: int = 1) -> None:
+        """Rewrite the table as one commit if reading it takes more than ``max_commits``."""
+        if len(self._live_paths()) > max_commits:
+            self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         paths = self._live_paths()

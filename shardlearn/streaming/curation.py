@@ -20,7 +20,7 @@ from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
 from shardlearn.sources.image_store import ImageStore
 from shardlearn.sources.versioned import VersionedTable
-from shardlearn.streaming.runner import for_each_batch
+from shardlearn.streaming.runner import MAX_COMMITS, for_each_batch
 
 
 def class_counts_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -73,6 +73,7 @@ def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int)
     photos = links.groupBy(*PHOTO, "stored").agg((F.max("n_lines") + F.sum("new_lines")).alias("n_lines"))
     current = {"path": image_path(TRAIN), "stored": F.coalesce("added", "stored")}
     manifest.append(photos.join(added, PHOTO, "left").withColumns(current), batch_id)
+    manifest.compact(MAX_COMMITS)
 
 
 def resize_log(spark: SparkSession, output: str) -> VersionedTable:

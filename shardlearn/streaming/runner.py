@@ -18,6 +18,9 @@ from shardlearn.runtime import PARTITIONS_SETTING, new_folder, parallelism
 from shardlearn.sources.files import subpath
 from shardlearn.sources.tables import SCHEMAS, read_table
 
+# A table that every batch reads is compacted when it has gathered more commits than this.
+MAX_COMMITS = 32
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

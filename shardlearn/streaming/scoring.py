@@ -12,7 +12,7 @@ from shardlearn.operators.scoring import quality, with_predictions, with_probabi
 from shardlearn.runtime import materialize
 from shardlearn.sources.files import subpath
 from shardlearn.sources.versioned import VersionedTable
-from shardlearn.streaming.runner import checkpointed, for_each_batch
+from shardlearn.streaming.runner import MAX_COMMITS, checkpointed, for_each_batch
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -50,5 +50,6 @@ def evaluate(pictures: DataFrame, onehots: DataFrame, model: Model, output: str)
             (F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"),
         )
         table.append(current, batch_id)
+        table.compact(MAX_COMMITS)
 
     return for_each_batch(scored.join(decoded_labels(onehots), "row_id"), output, upsert)

@@ -31,6 +31,14 @@ def test_a_jpeg_keeps_its_channels_in_order(spark):
     np.testing.assert_allclose(decoded, original, atol=3)
 
 
+def test_a_colour_profile_is_not_applied(spark):
+    colours = spark._jvm.java.awt.color
+    profile = b"ICC_PROFILE\0\1\1" + colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData()
+    plain = jpeg_file(spark, noise(16, 16, 3))
+    profiled = plain[:20] + b"\xff\xe2" + struct.pack(">H", len(profile) + 2) + profile + plain[20:]
+    np.testing.assert_array_equal(*decode_all(spark, [plain, profiled]))
+
+
 def test_a_file_that_is_cut_off_anywhere_is_not_intact(spark):
     for whole in (png_file(noise(9, 9, 3)), jpeg_file(spark, noise(17, 17, 3))):
         *cut_off, complete, padded = decode_all(spark, [*(whole[:n] for n in range(len(whole) + 1)), whole + bytes(9)])

@@ -118,6 +118,15 @@ def test_written_tensors_are_aligned_and_share_their_labels(spark, small_store,
     assert rejected == [("test/8/c.jpg", "unknown_class"), ("train/30/a.JPG", "stray"), ("train/8/cut.jpg", "damaged")]
 
 
+def test_pixels_equal_those_of_the_image_source_of_spark(spark, tmp_path, contents, images):
+    for number, path in enumerate(images):
+        (tmp_path / f"{number:05}").write_bytes(contents[path])
+    loaded = spark.read.format("image").load(str(tmp_path)).select("image.*").orderBy("origin").collect()
+    for other, image in zip(loaded, images.values(), strict=True):
+        samples = np.frombuffer(other.data, np.uint8).reshape(other.height, other.width, other.nChannels)
+        np.testing.assert_array_equal(image, samples[..., [2, 1, 0] if other.nChannels > 1 else [0, 0, 0]])
+
+
 def test_read_images(spark, small_tables, contents, images):
     expected = [
         (path, "png" if contents[path][1:4] == b"PNG" else "jpeg", *image.shape[1::-1], *image.mean(axis=(0, 1)))

@@ -115,7 +115,8 @@ def test_predictions(spark, landing, output):
     assert_same_rows(scoring.read_predictions(spark, output), [(1, 2, 0.5), (2, 0, 0.5), (3, 2, 0.5)])
 
 
-def test_either_half_of_an_example_may_come_first(spark, landing, output):
+def test_either_half_of_an_example_may_come_first(spark, monkeypatch, landing, output):
+    monkeypatch.setattr(scoring, "MAX_COMMITS", 1)
     without_label = 3
     deliveries = [
         ([picture(1, 0), picture(2, 1), picture(5, 1)], [onehot(1, 0), onehot(3, 2)]),

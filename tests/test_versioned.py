@@ -28,7 +28,7 @@ def test_the_newest_row_of_a_key_wins_even_if_its_value_is_null(spark, table):
     table.append(frame(spark, [(3, None), (4, "third")], SCHEMA))
     expected = [(1, "first"), (2, "second"), (3, None), (4, "third")]
     assert rows_of(table.read()) == expected
-    table.replace(table.read())
+    table.compact()
     assert rows_of(spark.read.parquet(latest_commit(spark, table.folder))) == expected
 
 
