@@ -61,18 +61,18 @@ def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int)
     links = lines.groupBy(*PHOTO, "url").agg(F.count("*").alias("new_lines"), F.min("line_no").alias("line_no"))
     earlier = prefilter(manifest.read(), lines, PHOTO).select(*PHOTO, "n_lines", "stored")
     links = materialize(links.join(earlier, PHOTO, "left").fillna({"n_lines": 0, "stored": False}))
+    links = links.withColumn("path", image_path(TRAIN))
 
     if not store.has_batch(batch_id):
         to_try = links.where(has_url() & ~F.col("stored"))
         working = download(to_try, fetcher).where(F.col("outcome") == OK).select("url", "body")
-        by_photo = lookup(to_try, working, ["url"], salt_by="line_no").groupBy(image_path(TRAIN).alias("path"))
+        by_photo = lookup(to_try, working, ["url"], salt_by="line_no").groupBy("path")
         store.append(by_photo.agg(F.min_by("body", "line_no").alias("content")), batch_id)
 
     # The manifest follows what the store has committed, so a stop between the two writes cannot set them apart.
-    added = store.read_batch(batch_id).select(*PHOTO, F.lit(True).alias("added"))
-    photos = links.groupBy(*PHOTO, "stored").agg((F.max("n_lines") + F.sum("new_lines")).alias("n_lines"))
-    current = {"path": image_path(TRAIN), "stored": F.coalesce("added", "stored")}
-    manifest.append(photos.join(added, PHOTO, "left").withColumns(current), batch_id)
+    added = store.read_batch(batch_id).select("path", F.lit(True).alias("added"))
+    photos = links.groupBy(*PHOTO, "path", "stored").agg((F.max("n_lines") + F.sum("new_lines")).alias("n_lines"))
+    manifest.append(photos.join(added, "path", "left").withColumn("stored", F.coalesce("added", "stored")), batch_id)
     manifest.compact(MAX_COMMITS)
 
 

@@ -32,6 +32,7 @@ class ShardedExamples:
     def __init__(self, examples: DataFrame, settings: TrainingSettings, n_features: int) -> None:
         self.settings = settings
         self.n_features = n_features
+        self._lock = threading.Lock()
         self._examples = examples.select("row_id", "label", "features")
         is_ranked = settings.layout in sharding.RANKED_LAYOUTS and not settings.num_workers
         dealt = self._deal(examples.select("row_id") if is_ranked else examples)
@@ -48,7 +49,8 @@ class ShardedExamples:
 
         Only keys go through the distributed sort; the features are joined to them afterwards.
         """
-        places = self._places
+        with self._lock:
+            places = self._places
         if reshuffled_for is not None:
             order = ["held_out", seeded_digest(reshuffled_for, "row_id", self.settings.seed)]
             places = number_rows(places.drop("position"), order, within=["shard"])
