@@ -13,7 +13,7 @@ from shardlearn.operators import store_checks
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
 from shardlearn.plans import curation, ingest, stores
-from shardlearn.runtime import get_session, spread
+from shardlearn.runtime import get_session
 from shardlearn.sources import image_store, npy
 from shardlearn.sources.files import subpath
 from shardlearn.sources.versioned import publish
@@ -111,7 +111,7 @@ def _index(arguments: Namespace) -> DataFrame:
 
 
 def _store(arguments: Namespace) -> DataFrame:
-    return spread(image_store.read_store(get_session(), arguments.store))
+    return image_store.read_store(get_session(), arguments.store)
 
 
 def _show_counts(rows: DataFrame, *columns: str) -> None:

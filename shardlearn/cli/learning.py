@@ -23,7 +23,7 @@ from shardlearn.operators.sharding import RANKED_LAYOUTS
 from shardlearn.operators.skew import lookup
 from shardlearn.plans import training
 from shardlearn.plans.features import write_image_features
-from shardlearn.runtime import get_session, local_table, spread
+from shardlearn.runtime import get_session, local_table
 from shardlearn.sources import files
 from shardlearn.sources.image_store import read_store
 from shardlearn.sources.model_store import load_model, read_network
@@ -125,7 +125,7 @@ def extract_features(arguments: Namespace) -> None:
     """Pass every stored image through a pretrained network and keep the features."""
     size, spark = target(arguments), get_session()
     backbone = OnnxBackbone(files.read_bytes(spark, arguments.backbone), (size.height, size.width, 3))
-    features = write_image_features(spread(read_store(spark, arguments.store)), backbone, size, arguments.output)
+    features = write_image_features(read_store(spark, arguments.store), backbone, size, arguments.output)
     print(features.count(), "images passed through the network")
 
 

@@ -44,13 +44,18 @@ TRAIN_QUOTAS = Quotas(30, 50)
 TEST_QUOTAS = Quotas(3, 5, "test_quota")
 
 
+def names_photo() -> Column:
+    """Whether an index line has both a class and an id."""
+    return F.col("landmark_id").isNotNull() & F.col("id").isNotNull()
+
+
 def candidates(index: DataFrame, per_class: Sequence[str] = ()) -> DataFrame:
     """One row per photo, the pair of class and id, with the ``line_no`` and ``url`` of its first line.
 
     ``per_class`` names further columns to keep, which are the same on all lines of a class.
     """
     return (
-        index.dropna(subset=PHOTO)
+        index.where(names_photo())
         .groupBy(*PHOTO, *per_class)
         .agg(F.min("line_no").alias("line_no"), F.min_by("url", "line_no").alias("url"))
     )

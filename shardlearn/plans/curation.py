@@ -131,13 +131,13 @@ def forecast_builds(
 
 
 def _stored_intact(store: ImageStore, classes: DataFrame) -> DataFrame:
-    training_files = spread(store.read().where(F.col("split") == TRAIN))
+    training_files = store.read().where(F.col("split") == TRAIN)
     wanted = lookup(training_files, classes, ["landmark_id"], salt_by="id", how="left_semi")
     return materialize(store_checks.intact_images(wanted).select(*PHOTO, F.lit(STORED).alias("settled")))
 
 
 def _store_downloads(downloads: DataFrame, store: ImageStore, split: str, target: ImageTarget) -> None:
-    if not downloads.isEmpty():
+    if not (store.exists() and downloads.isEmpty()):
         images = downloads.select(image_path(split).alias("path"), F.col("body").alias("content"))
         store.append(resize_files(images, target))
 

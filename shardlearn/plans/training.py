@@ -26,10 +26,10 @@ from shardlearn.operators.resizing import ImageTarget
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
 from shardlearn.plans import curation
 from shardlearn.plans.stores import write_tensors
-from shardlearn.runtime import local_table, run_together, spread
+from shardlearn.runtime import local_table, run_together
 from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
-from shardlearn.sources.image_store import ImageStore
+from shardlearn.sources.image_store import read_store
 from shardlearn.sources.model_store import SavedModel, load_model, save_model
 from shardlearn.sources.tensors import TensorFolder, of_both_splits
 from shardlearn.sources.versioned import publish
@@ -140,7 +140,6 @@ def train_from_index(
     target = ImageTarget(width, height, image_format="png")
     training_set = curation.build_train_set(index, fetcher, output, quotas, n_classes, target)
     curation.build_test_set(index, training_set.select("path"), fetcher, output, test_quotas, target)
-    stored = ImageStore(spark, curation.store_folder(output)).read().select("path", "content")
-    made = write_tensors(spread(stored), target, subpath(output, "tensors"))
+    made = write_tensors(read_store(spark, curation.store_folder(output)), target, subpath(output, "tensors"))
     model = with_new_output(base, max(1, made.n_classes), settings.seed)
     return CuratedRun(train(TensorFolder(spark, subpath(output, "tensors")), model, settings, output), made.n_classes)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.paths import TRAIN, at_image_paths, with_path_parts
-from shardlearn.runtime import ship_package
+from shardlearn.runtime import ship_package, spread
 from shardlearn.sources import files
 from shardlearn.sources.versioned import VersionedTable, new_commit
 
@@ -36,6 +36,9 @@ class ImageStore(VersionedTable):
         in_folder = (F.col("split") == split) & (F.col("class_range") == landmark_id >> _CLASS_RANGE_BITS)
         return self.read().where(in_folder & (F.col("landmark_id") == landmark_id))
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return spread(super()._scan(paths))
+
     def _write(self, rows: DataFrame, tag: str) -> None:
         super()._write(_grouped_by_class(rows), tag)
 
@@ -71,9 +74,9 @@ def read_store(spark: SparkSession, location: str, split: str = TRAIN) -> DataFr
     if store.exists():
         return store.read().select("path", "content")
     if str(location).rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(str(location)).select("path", "content")
+        return spread(spark.read.parquet(str(location)).select("path", "content"))
     path = F.regexp_replace("path", r"\A(?=[0-9]+/)", f"{split}/")
-    return read_loose_files(spark, location).select(path.alias("path"), "content")
+    return spread(read_loose_files(spark, location).select(path.alias("path"), "content"))
 
 
 def write_loose_files(stored: DataFrame, folder: str) -> str:

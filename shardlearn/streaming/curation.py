@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shardlearn.functions.paths import TRAIN, at_image_paths, image_path
 from shardlearn.operators.downloads import OK, download, has_url
 from shardlearn.operators.resizing import TRAIN_TARGET, ImageTarget, resize_files
-from shardlearn.operators.sampling import PHOTO, TRAIN_QUOTAS
+from shardlearn.operators.sampling import PHOTO, TRAIN_QUOTAS, names_photo
 from shardlearn.operators.skew import lookup, prefilter
 from shardlearn.operators.store_checks import INTACT
 from shardlearn.plans.curation import store_folder
@@ -50,7 +50,7 @@ def fetch_manifest(spark: SparkSession, output: str) -> VersionedTable:
 
 def fetch_to_store(lines: DataFrame, fetcher: Fetcher, output: str) -> DataStreamWriter:
     """Download the photos of arriving index lines into the training split, unless they are stored already."""
-    return for_each_batch(lines.dropna(subset=PHOTO), output, partial(_fetch_batch, fetcher, output))
+    return for_each_batch(lines.where(names_photo()), output, partial(_fetch_batch, fetcher, output))
 
 
 def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int) -> None:

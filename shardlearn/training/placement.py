@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shardlearn.functions.hashing import seeded_digest
 from shardlearn.operators import sharding
 from shardlearn.operators.skew import number_rows
+from shardlearn.runtime import materialize
 from shardlearn.training.settings import TrainingSettings
 
 log = logging.getLogger(__name__)
@@ -51,10 +52,12 @@ class ShardedExamples:
         """
         with self._lock:
             places = self._places
-        if reshuffled_for is not None:
-            order = ["held_out", seeded_digest(reshuffled_for, "row_id", self.settings.seed)]
-            places = number_rows(places.drop("position"), order, within=["shard"])
-        return self._examples.join(places, "row_id")
+            if reshuffled_for is None:
+                return self._examples.join(places, "row_id")
+            # Every epoch joins the features again, and must not compute them again.
+            self._examples = materialize(self._examples)
+        order = ["held_out", seeded_digest(reshuffled_for, "row_id", self.settings.seed)]
+        return self._examples.join(number_rows(places.drop("position"), order, within=["shard"]), "row_id")
 
     @cached_property
     def _places(self) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardlearn.models.least_squares import LeastSquares
 from shardlearn.models.network import dense_head
 from shardlearn.models.optimizers import Adam, GradientDescent, Optimizer
+from shardlearn.operators.scoring import extract_features
 from shardlearn.operators.sharding import shard_by
 from shardlearn.plans import training
 from shardlearn.sources.model_store import load_model
@@ -81,6 +82,19 @@ def test_one_task_a_relay_and_a_job_per_step_agree(monkeypatch, examples, change
         assert run.shard_rounds == [pytest.approx(report) for report in in_one_task.shard_rounds]
 
 
+@pytest.mark.parametrize("values_per_task", [BASE.values_per_task, 3 * 40])
+def test_features_are_computed_once_for_all_epochs(spark, examples, values_per_task):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting_backbone(features):
+        computed.add(len(features))
+        return features
+
+    settings = replace(BASE, shuffle=True, reshuffle=True, skip_small_shards=False, values_per_task=values_per_task)
+    Experiment(MODEL, extract_features(examples, counting_backbone)).fit(settings)
+    assert computed.value == len(DATA)
+
+
 def test_no_task_gets_more_than_a_leg(examples):
     settings = replace(BASE, values_per_task=3 * 30)
     with Experiment(MODEL, examples).place(settings) as placed, placed.legs(epoch=1) as legs:
