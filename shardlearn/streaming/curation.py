@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from shardlearn.operators.sampling import PHOTO, TRAIN_QUOTAS, names_photo
 from shardlearn.operators.skew import lookup, prefilter
 from shardlearn.operators.store_checks import INTACT
 from shardlearn.plans.curation import store_folder
-from shardlearn.runtime import materialize, run_together
+from shardlearn.runtime import materialize, run_together, ship_package
 from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
 from shardlearn.sources.image_store import ImageStore
@@ -31,7 +33,9 @@ def class_counts_table(spark: SparkSession, output: str) -> VersionedTable:
 
 def count_classes(lines: DataFrame, output: str, min_images: int = TRAIN_QUOTAS.high) -> DataStreamWriter:
     """Count each class's distinct photos exactly, and upsert the classes whose count a batch has changed."""
-    photos = lines.where(F.col("landmark_id").isNotNull()).select(*PHOTO).dropDuplicates()
+    ship_package(lines.sparkSession)
+    pairs = lines.where(F.col("landmark_id").isNotNull()).select(*PHOTO)
+    photos = pairs.mapInArrow(_without_nearby_repeats, pairs.schema).dropDuplicates()
     counts = photos.groupBy("landmark_id").agg(F.count("id").alias("n_images"))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -42,6 +46,12 @@ def count_classes(lines: DataFrame, output: str, min_images: int = TRAIN_QUOTAS.
     return for_each_batch(counts, output, upsert).outputMode("update")
 
 
+def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming de-duplication has no partial step, so every copy of a photo would be shuffled to one task."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(PHOTO, use_threads=False).aggregate([]).to_batches()
+
+
 def fetch_manifest(spark: SparkSession, output: str) -> VersionedTable:
     """The current row of each photo: how many lines have named it, and whether it is stored."""
     schema = "landmark_id bigint, id string, path string, n_lines bigint, stored boolean"

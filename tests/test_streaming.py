@@ -78,6 +78,15 @@ def test_class_counts(spark, landing, output):
     assert rows_of(curation.class_counts_table(spark, output).read()) == [(1, 2, True), (2, 0, False), (3, 1, False)]
 
 
+def test_copies_of_a_photo_are_thinned_out_before_the_shuffle(spark, landing, output):
+    landing.deliver("image_index", [(line_no, "a", "u", 1) for line_no in range(5000)])
+    query = start(spark, curation.count_classes(landing.stream("image_index"), output).trigger(availableNow=True))
+    query.awaitTermination()
+    (state,) = (state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe")
+    assert state.customMetrics["numDroppedDuplicateRows"] < 500
+    assert rows_of(curation.class_counts_table(spark, output).read()) == [(1, 1, False)]
+
+
 def test_a_stored_photo_is_never_fetched_again(spark, landing, tmp_path, output):
     web = Web(tmp_path)
     deliveries = [
