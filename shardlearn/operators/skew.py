@@ -50,9 +50,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence
         )
     )
     position = (F.col("_serial") + F.col("_offset")).alias("position")
-    offsets = materialize(offsets)
-    numbered = pieces.join(offsets.hint("broadcast" if _is_small(offsets) else "merge"), ["_group", "_piece"])
-    return numbered.select(*rows.columns, position, "group_size")
+    return pieces.join(measured(offsets), ["_group", "_piece"]).select(*rows.columns, position, "group_size")
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """One side of a join on evenly spread keys: broadcast if it measures small, and otherwise shuffled."""
+    table = materialize(table)
+    return table.hint("broadcast" if _is_small(table) else "merge")
 
 
 def top_per_group(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -25,6 +25,7 @@ from shardlearn.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -101,6 +102,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and Spark frees the shuffles behind the rows at once instead of at some later time.
+
+    The setting that does so holds for the whole session meanwhile, so this is not for jobs that run side by side.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame reads the setting when it is made.
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to give a stage whose cost is out of proportion to its bytes."""
     context = spark.sparkContext
