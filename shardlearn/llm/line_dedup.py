@@ -103,8 +103,9 @@ class LineIndex:
         kept = F.transform(_other_numbers(F.size("lines"), F.col("lost")), lambda number: F.get("lines", number))
         dropped = F.transform(F.sort_array("lost"), lambda number: _numbered(number, F.get("lines", number)))
         made = {text_col: F.array_join(kept, "\n"), "n_lines": F.size("lines").cast("bigint"), "dropped": dropped}
-        columns = {name: F.col("row")[name] for name in documents.columns} | made
-        return split.select(*[value.alias(name) for name, value in columns.items()])
+        both = split.select("row", F.struct(*[value.alias(name) for name, value in made.items()]).alias("made"))
+        origins = dict.fromkeys(documents.columns, "row") | dict.fromkeys(made, "made")
+        return both.select(*[both[origin][name].alias(name) for name, origin in origins.items()])
 
     def save(self, folder: str) -> None:
         """Write the index as the newest version in a folder."""
