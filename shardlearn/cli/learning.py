@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-import io
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.cli.options import add_command, add_target, target
 from shardlearn.functions.paths import TEST, TRAIN
 from shardlearn.models.learner import Model
+from shardlearn.models.metrics import BUILT_IN_METRICS
 from shardlearn.models.network import dense_head, set_trainable
 from shardlearn.models.onnx import OnnxBackbone
 from shardlearn.models.optimizers import Adam
-from shardlearn.models.vgg import vgg16_classifier
 from shardlearn.operators import scoring
 from shardlearn.operators.resizing import TRAIN_TARGET
 from shardlearn.operators.sharding import RANKED_LAYOUTS
 from shardlearn.operators.skew import lookup
 from shardlearn.plans import training
 from shardlearn.plans.features import write_image_features
+from shardlearn.plans.recognition import recognize_photos
 from shardlearn.runtime import get_session, local_table
-from shardlearn.sources import files
+from shardlearn.sources import files, npy
 from shardlearn.sources.image_store import read_store
-from shardlearn.sources.model_store import load_model, read_network
+from shardlearn.sources.model_store import load_model, read_backbone, read_network
 from shardlearn.sources.tensors import TensorFolder
 from shardlearn.sources.versioned import publish
+from shardlearn.training.pooled import STEPS_PER_EPOCH
 from shardlearn.training.settings import FREQUENCIES, MODES, PRECISIONS, TrainingSettings
 
 _DEFAULTS = TrainingSettings()
@@ -51,20 +52,24 @@ _SETTING_OPTIONS = {
 def register(commands) -> None:
     """Add this module's commands to a parser's subcommands."""
     sharded = add_command(commands, train, "data", "output")
-    for name, option in _SETTING_OPTIONS.items():
-        sharded.add_argument(f"--{name.replace('_', '-')}", default=getattr(_DEFAULTS, name), **option)
-    sharded.add_argument("--weightages", type=float, nargs=2, metavar=("ACCURACY", "SIZE"), help="None takes the mean")
-    sharded.add_argument("--shuffle", action=BooleanOptionalAction, default=True, help="at first and in every epoch")
-    sharded.add_argument("--rate", type=float, default=Adam.rate, help="of the Adam optimizer")
-    sharded.add_argument("--resumable", action="store_true", help="save after every round, for the command resume")
+    from_exports = add_command(commands, train_exports, "exports", "data", "output")
+    recognizing = add_command(commands, recognize, "store", "backbone", "output")
+    for parser in (sharded, from_exports, recognizing):
+        _add_settings(parser)
 
     pooled = add_command(commands, train_pooled, "data", "output")
     pooled.add_argument("--epochs", type=int, default=50, help="passes over the data")
-    pooled.add_argument("--batch-size", type=int, default=256, help="examples per step; raised for large inputs")
+    pooled.add_argument("--batch-size", type=int, help="examples per step; None follows from --steps-per-epoch")
+    pooled.add_argument("--steps-per-epoch", type=int, default=STEPS_PER_EPOCH, help="at most; each is a Spark job")
+    pooled.add_argument("--rate", type=float, help="of the Adam optimizer; None grows with the batch")
 
-    for parser in (sharded, pooled):
+    for parser in (sharded, pooled, from_exports, recognizing):
+        parser.add_argument("--seed", type=int, default=_DEFAULTS.seed, help="decides new weights and random orders")
+    for parser in (sharded, pooled, from_exports):
         _add_starting_model(parser)
+    for parser in (sharded, pooled):
         _add_backbone(parser)
+        parser.add_argument("--resumable", action="store_true", help="save after every round, for the command resume")
     _add_backbone(add_command(commands, resume, "data", "output"))
     _add_backbone(add_command(commands, predict, "model", "data", "output"))
     _add_backbone(add_command(commands, evaluate, "model", "data"))
@@ -76,32 +81,34 @@ def register(commands) -> None:
 
 def train(arguments: Namespace) -> None:
     """Train across shards, test after every round and save the model to OUTPUT/model."""
-    settings = TrainingSettings(
-        **{name: getattr(arguments, name) for name in _SETTING_OPTIONS},
-        weightages=arguments.weightages and tuple(arguments.weightages),
-        shuffle=arguments.shuffle,
-        reshuffle=arguments.shuffle,
-        optimizer=Adam(arguments.rate),
-        seed=arguments.seed,
-    )
-    tensors = _tensors(arguments)
-    model = _starting_model(arguments, tensors)
-    if arguments.resumable:
-        training.start_resumable(tensors.spark, model, settings, arguments.output)
-        _show_curve(training.resume(tensors, arguments.output))
-    else:
-        _show_curve(training.train(tensors, model, settings, arguments.output).history)
+    settings = _settings(arguments)
+    _train(arguments, _tensors(arguments), settings)
 
 
 def train_pooled(arguments: Namespace) -> None:
     """Train the baseline, one optimizer over all examples, and save it to OUTPUT/model."""
     tensors = _tensors(arguments)
-    model = _starting_model(arguments, tensors)
-    _show_curve(training.train_pooled(tensors, model, arguments.output, arguments.epochs, arguments.batch_size).history)
+    choices = {name: getattr(arguments, name) for name in ("epochs", "batch_size", "rate", "steps_per_epoch")}
+    _train(arguments, tensors, replace(training.prepare_pooled(tensors, arguments.output, **choices), seed=arguments.seed))
+
+
+def train_exports(arguments: Namespace) -> None:
+    """Train across shards on exported picture and label files, and test on the test tensors of DATA."""
+    settings, tensors = _settings(arguments), TensorFolder(get_session(), arguments.data)
+    exports, model = npy.list_files(tensors.spark, arguments.exports), _starting_model(arguments, tensors, TEST)
+    _show_curve(training.train_from_exports(exports, tensors.examples(TEST), model, settings, arguments.output).history)
+
+
+def recognize(arguments: Namespace) -> None:
+    """Train a full-size classifier on a store's training photos, and name the class of every test photo."""
+    settings, spark = _settings(arguments), get_session()
+    backbone = read_backbone(spark.read.parquet(arguments.backbone))
+    named = recognize_photos(read_store(spark, arguments.store), backbone, settings, arguments.output)
+    print(publish(named, files.subpath(arguments.output, "predictions")).count(), "photos named")
 
 
 def resume(arguments: Namespace) -> None:
-    """Finish a run that was started with train --resumable."""
+    """Finish a run that was started with --resumable."""
     _show_curve(training.resume(_tensors(arguments), arguments.output))
 
 
@@ -129,14 +136,42 @@ def extract_features(arguments: Namespace) -> None:
     print(features.count(), "images passed through the network")
 
 
+def _add_settings(parser: ArgumentParser) -> None:
+    for name, option in _SETTING_OPTIONS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", default=getattr(_DEFAULTS, name), **option)
+    parser.add_argument("--weightages", type=float, nargs=2, metavar=("ACCURACY", "SIZE"), help="None takes the mean")
+    parser.add_argument("--shuffle", action=BooleanOptionalAction, default=True, help="at first and in every epoch")
+    parser.add_argument("--rate", type=float, default=Adam.rate, help="of the Adam optimizer")
+    parser.add_argument("--metrics", nargs="+", choices=BUILT_IN_METRICS, default=["accuracy"], help="to report")
+
+
+def _settings(arguments: Namespace) -> TrainingSettings:
+    return TrainingSettings(
+        **{name: getattr(arguments, name) for name in _SETTING_OPTIONS},
+        weightages=arguments.weightages and tuple(arguments.weightages),
+        shuffle=arguments.shuffle,
+        reshuffle=arguments.shuffle,
+        optimizer=Adam(arguments.rate),
+        metrics=tuple(BUILT_IN_METRICS[name] for name in arguments.metrics),
+        seed=arguments.seed,
+    )
+
+
+def _train(arguments: Namespace, tensors: TensorFolder, settings: TrainingSettings) -> None:
+    model = _starting_model(arguments, tensors)
+    if arguments.resumable:
+        training.start_resumable(tensors.spark, model, settings, arguments.output)
+        _show_curve(training.resume(tensors, arguments.output))
+    else:
+        _show_curve(training.train(tensors, model, settings, arguments.output).history)
+
+
 def _add_starting_model(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--start-from", metavar="MODEL", help="a saved model; without any, a new dense head trains")
     source.add_argument("--weights", nargs=2, metavar=("TABLE", "NAME"), help="a model in a Parquet table of tensors")
-    source.add_argument("--vgg16", metavar="NPZ", help="pretrained convolutions to put a new dense head on")
     parser.add_argument("--hidden", type=int, nargs="*", default=(256, 256), help="the widths of a new head")
     parser.add_argument("--thaw", nargs="+", metavar="LAYER", help="frozen layers to train too")
-    parser.add_argument("--seed", type=int, default=_DEFAULTS.seed, help="decides new weights and random orders")
 
 
 def _add_backbone(parser: ArgumentParser) -> None:
@@ -151,29 +186,22 @@ def _tensors(arguments: Namespace) -> TensorFolder:
     return TensorFolder(spark, arguments.data, backbone)
 
 
-def _starting_model(arguments: Namespace, tensors: TensorFolder) -> Model:
+def _starting_model(arguments: Namespace, tensors: TensorFolder, sized_by: str = TRAIN) -> Model:
     spark = tensors.spark
     if arguments.start_from:
         model = load_model(spark, arguments.start_from).model
     elif arguments.weights:
         model = read_network(spark.read.parquet(arguments.weights[0]), arguments.weights[1])
     else:
-        model = _new_model(arguments, tensors)
+        n_features = _width(tensors.pictures(sized_by), "features")
+        model = dense_head(n_features, arguments.hidden, _width(tensors.onehots(sized_by), "onehot"), arguments.seed)
     return set_trainable(model, arguments.thaw) if arguments.thaw else model
 
 
-def _new_model(arguments: Namespace, tensors: TensorFolder) -> Model:
-    n_classes = _width(tensors.onehots(TRAIN), "onehot")
-    if arguments.vgg16 is None:
-        return dense_head(_width(tensors.pictures(TRAIN), "features"), arguments.hidden, n_classes, arguments.seed)
-    pretrained = list(np.load(io.BytesIO(files.read_bytes(tensors.spark, arguments.vgg16))).values())
-    return vgg16_classifier(pretrained, n_classes, arguments.side, hidden=arguments.hidden, seed=arguments.seed)
-
-
 def _width(tensor: DataFrame, column: str) -> int:
     row = tensor.select(F.array_size(column)).first()
     if row is None:
-        raise ValueError("There are no training examples to size a new model by")
+        raise ValueError("There are no examples to size a new model by")
     return row[0]
 
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable
+from functools import partial
 
 from shardlearn.functions.images import IMAGE_FORMATS, RESIZE_METHODS
 from shardlearn.operators.resizing import ImageTarget
 from shardlearn.runtime import get_session
-from shardlearn.sources.fetchers import Fetcher, RecordedFetcher, UrlFetcher
+from shardlearn.sources.fetchers import TIMEOUT, Fetcher, RecordedFetcher, UrlFetcher, http_get
 
 _PLACES = {
     "index": "a CSV file of id,url,landmark_id, a folder of them, or a .parquet table",
     "store": "the store of a build, a .parquet table of path and content, or a tree of image files",
     "data": "a folder with x_train, y_train, x_test and y_test as .parquet tables or .npy files",
     "exports": "a folder whose subfolders hold x.npy and y.npy",
+    "backbone": "a Parquet table with the tensors of thirteen pretrained convolutions",
     "model": "the folder of a saved model",
     "name": "one of the names that list-queries prints",
     "tables": "a folder with the input tables as NAME.parquet",
@@ -54,10 +56,11 @@ def add_fetcher(parser: ArgumentParser) -> None:
     """The options that ``fetcher`` reads."""
     parser.add_argument("--responses", help="a Parquet table of url, status and body to use instead of the network")
     parser.add_argument("--threads", type=int, default=UrlFetcher.threads, help="simultaneous requests per task")
+    parser.add_argument("--timeout", type=float, default=TIMEOUT, help="seconds for which a server may be silent")
 
 
 def fetcher(arguments: Namespace) -> Fetcher:
     """Where downloads come from."""
     if arguments.responses is None:
-        return UrlFetcher(threads=arguments.threads)
+        return UrlFetcher(partial(http_get, timeout=arguments.timeout), arguments.threads)
     return RecordedFetcher(get_session().read.parquet(arguments.responses))

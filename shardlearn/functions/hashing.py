@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 1234
 
 
-def seeded_digest(purpose: str | int, key: str, seed: int = DEFAULT_SEED) -> Column:
+def seeded_digest(purpose: Column | str | int, key: str, seed: int = DEFAULT_SEED) -> Column:
     """The hex MD5 of ``<seed>:<purpose>:<key>``. Sorting by it gives a repeatable random order."""
-    return F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), F.col(key).cast("string")))
+    prefix = F.concat(F.lit(f"{seed}:"), F.lit(purpose).cast("string"), F.lit(":"))
+    return F.md5(F.concat(prefix, F.col(key).cast("string")))
 
 
 def seeded_hash(purpose: str | int, key: str, seed: int = DEFAULT_SEED) -> Column:

@@ -5,7 +5,8 @@ Spark's image source reads files only, so the four functions in ``java/`` bring
 by the compiler that ships with Spark; there is nothing to build or install.
 
 An image is a struct of its source ``format``, ``width``, ``height`` and ``pixels``: 8-bit RGB by row, column
-and channel. Grey is repeated, palettes are looked up, alpha is dropped and no colour profile is applied.
+and channel. Grey is repeated, palettes are looked up, alpha is dropped and no colour profile is applied. An
+image of more than 33 million pixels carries its ``file`` instead, which is decoded a strip at a time when needed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ IMAGE_FORMATS = ("jpeg", "png")
 # The bytes that open and close a JPEG file and a PNG file.
 _DELIMITERS = ((b"\xff\xd8", b"\xff\xd9"), (b"\x89PNG", b"IEND"))
 
-_IMAGE = "struct<format:string,width:int,height:int,pixels:binary>"
+_IMAGE = "struct<format:string,width:int,height:int,pixels:binary,file:binary>"
 _RETURN_TYPES = {
     "Decode": _IMAGE,
     "Resize": _IMAGE,
@@ -85,6 +86,12 @@ def may_be_intact(content: bytes | None) -> bool:
     return content is not None and any(content.startswith(start) and end in content for start, end in _DELIMITERS)
 
 
+def looks_intact(content: Column) -> Column:
+    """The test of ``may_be_intact`` on a column."""
+    jpeg, png = (F.startswith(content, F.lit(start)) & F.contains(content, F.lit(end)) for start, end in _DELIMITERS)
+    return jpeg | png
+
+
 def _call(name: str, *arguments: Column | str) -> Column:
     return F.call_udf(_sql_name(name), *arguments)
 
@@ -108,12 +115,13 @@ def _install(spark: SparkSession) -> None:
 
 def _compile_and_ship(spark: SparkSession) -> dict:
     """Send the compiled classes to the executors, and return an instance of each function by name."""
-    functions, classes = {}, {}
-    for name in _RETURN_TYPES:
+    classes, loader = {}, None
+    for name in ("Strips", *_RETURN_TYPES):
         compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+        compiler.setParentClassLoader(loader)
         compiler.cook((resources.files(__package__) / "java" / f"{name}.java").read_text())
-        functions[name] = compiler.getClassLoader().loadClass(f"shardlearn.images.{name}").newInstance()
+        loader = compiler.getClassLoader()
         for class_name, code in compiler.getBytecodes().items():
             classes[class_name.replace(".", "/") + ".class"] = bytes(code)
     spark._jsc.addJar(publish_archive(spark, "shardlearn-images.jar", classes))
-    return functions
+    return {name: loader.loadClass(f"shardlearn.images.{name}").newInstance() for name in _RETURN_TYPES}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shardlearn.operators.skew import lookup
+from shardlearn.operators.skew import lookup, top_per_group
 from shardlearn.runtime import materialize
 
 # Common English insults, and words that are insults only in some uses.
@@ -22,10 +23,13 @@ AMBIGUOUS_INSULTS = (
 # A lexicon gives each term the chance that it is meant as an insult. A term that ends in a hyphen is a stem.
 STARTING_LEXICON = dict.fromkeys(INSULTS.split(), 0.6) | dict.fromkeys(AMBIGUOUS_INSULTS.split(), 0.12)
 
-STEM_LENGTHS = (5, 4)
+STEM_LENGTHS = (4, 5)
 
-# How many labelled texts a term's starting value counts for.
-_PRIOR_TEXTS = 2
+# How many labelled texts a term's starting value counts for. A new term starts from 0.
+_PRIOR_TEXTS = 4
+# The chance that a text is labelled toxic though it holds no insult.
+_UNEXPLAINED = 0.01
+_FITTING_STEPS = 2
 
 
 def learn_lexicon(
@@ -33,18 +37,18 @@ def learn_lexicon(
     labels: DataFrame,
     start: Mapping[str, float] = STARTING_LEXICON,
     max_examples: int = 30_000,
-    max_terms: int = 20_000,
-    min_texts: int = 2,
-    min_precision: float = 0.8,
+    terms_per_text: int = 16,
+    min_precision: float = 0.6,
+    min_chance: float = 0.1,
 ) -> dict[str, float]:
-    """Reweigh the starting terms and add up to ``max_terms`` words and stems, in any language.
+    """Reweigh the starting terms, and add the words and stems, in any language, that reach ``min_chance``.
 
     ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. At most
     ``max_examples`` labels are used, drawn by a hash of the id. Null ids, labels and texts are ignored, copies of a
     text count once, and without examples the result is the starting lexicon.
 
-    A candidate occurs in toxic texts at least ``min_precision`` of the time. Each toxic text is put down to its best
-    supported candidate, and a term has to explain ``min_texts``. That keeps out words that only accompany insults.
+    A candidate occurs in at least two toxic texts, which make up ``min_precision`` of all that hold it. The weights
+    are fitted on the ``terms_per_text`` best supported candidates of each toxic example, so on a bounded table.
     """
     known = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna().distinct()
     sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples))
@@ -52,28 +56,42 @@ def learn_lexicon(
     examples = materialize(examples.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
     n_toxic, n_texts = F.col("n_toxic"), F.col("n_texts")
-    is_candidate = (n_toxic >= min_texts) & (n_toxic >= min_precision * n_texts)
+    is_candidate = (n_toxic >= 2) & (n_toxic >= min_precision * n_texts)
     is_given = F.col("term").isin(list(start))
     counts = _terms(examples).groupBy("term").agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_texts"))
     counts = materialize(counts.where(is_candidate | is_given))
 
-    offered = lookup(_terms(examples.where("toxic")), counts.where(is_candidate), ["term"], salt_by="doc_id")
-    # With equal support, the narrower term is the safer one.
-    merit = F.struct(n_toxic * n_toxic / n_texts, ~F.col("term").endswith("-"), F.length("term"), "term")
-    credited = offered.groupBy("doc_id").agg(F.max_by(F.struct(*counts.columns), merit).alias("best"))
-    explaining = credited.groupBy("best").count().where(F.col("count") >= min_texts)
-    learned = explaining.orderBy(F.desc("count"), "best").limit(max_terms).select("best.*")
-    return dict(start) | {
-        term: (toxic + _PRIOR_TEXTS * start.get(term, 0.0)) / (texts + _PRIOR_TEXTS)
-        for term, toxic, texts in learned.union(counts.where(is_given)).collect()
-    }
+    offered = lookup(_terms(examples.where("toxic")), counts, ["term"], salt_by="doc_id")
+    merit = [~is_given, -n_toxic * n_toxic / n_texts, -F.length("term"), "term"]
+    sightings = top_per_group(offered, ["doc_id"], merit, terms_per_text).select("doc_id", "term", "n_texts").collect()
+    holders = dict.fromkeys(start, 0) | dict(counts.where(is_given).select("term", "n_texts").collect())
+    chances = _fit(sorted(sightings), holders | {term: n for _, term, n in sightings}, start)
+    return {term: chance for term, chance in chances.items() if chance >= min_chance or term in start}
 
 
 def terms_of(word: str) -> list[str]:
-    """The terms that match a lower-case word, the narrowest first."""
+    """The terms that match a lower-case word."""
     return [word, *[f"{word[:length]}-" for length in STEM_LENGTHS if len(word) >= length]]
 
 
+def _fit(sightings: Sequence[Row], holders: Mapping[str, int], start: Mapping[str, float]) -> dict[str, float]:
+    """Expectation maximisation for a model in which any one term can make a text toxic.
+
+    The terms of a toxic text share the credit for it, so a rare word that only accompanies insults fades.
+    """
+    terms = {term: number for number, term in enumerate(sorted(holders))}
+    seen = np.array([terms[sighting["term"]] for sighting in sightings], np.int64)
+    _, texts = np.unique([sighting["doc_id"] for sighting in sightings], return_inverse=True)
+    prior = _PRIOR_TEXTS * np.array([start.get(term, 0.0) for term in terms])
+    trials = _PRIOR_TEXTS + np.array([holders[term] for term in terms])
+    chances = (np.bincount(seen, minlength=len(terms)) + prior) / trials
+    for _ in range(_FITTING_STEPS):
+        harmless = np.full(len(texts), 1 - _UNEXPLAINED)
+        np.multiply.at(harmless, texts, 1 - chances[seen])
+        chances = (np.bincount(seen, chances[seen] / (1 - harmless[texts]), len(terms)) + prior) / trials
+    return dict(zip(terms, chances.tolist()))
+
+
 def _terms(examples: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
     terms = F.concat("words", *[_stems("words", length) for length in STEM_LENGTHS])

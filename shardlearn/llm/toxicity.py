@@ -88,7 +88,5 @@ class ClauseScorer:
 
     def _readings(self, token: str) -> Readings:
         harmless = self._roles.get(token, _PLAIN_WORD)
-        for term in terms_of(token):
-            if term in self._log_odds:
-                return *harmless, (Role.INSULT, self._log_odds[term])
-        return harmless
+        weights = [self._log_odds[term] for term in terms_of(token) if term in self._log_odds]
+        return (*harmless, (Role.INSULT, max(weights))) if weights else harmless

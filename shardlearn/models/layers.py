@@ -77,6 +77,20 @@ class Dense(WeightedLayer):
             slope.sum(axis=0, out=gradients[1])
 
 
+class Rescale(WeightedLayer):
+    """Multiplies each feature by a factor of its own, from a kernel of shape (features,), and shifts it."""
+
+    def forward(self, tensors: Tensors, inputs: np.ndarray) -> np.ndarray:
+        return inputs * tensors[0] + (tensors[1] if self.use_bias else 0)
+
+    def backward(self, tensors: Tensors, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        return slope * tensors[0]
+
+    def write_gradients(self, gradients: Tensors, inputs: np.ndarray, slope: np.ndarray) -> None:
+        for gradient, per_example in zip(gradients, (inputs * slope, slope)):
+            per_example.sum(axis=0, out=gradient)
+
+
 class Conv(WeightedLayer):
     """An affine map of the zero-padded patch around each pixel.
 

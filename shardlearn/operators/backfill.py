@@ -2,33 +2,27 @@
 
 A class is fetched in waves, each as wide as the number of images that it still lacks. A class with rotten
 links needs many narrow waves, and a Spark job for each would take far longer than the downloads. So a *pass*
-hands every unfinished class the next stretch of its queue, and a task runs that class's waves within the
+hands every unfinished class the next stretch of its queue, and the fetcher goes down that
 stretch, stopping as soon as enough answers may be images. Spark then decodes the answers and commits the
 attempts to a log. Classes that are still short go into the next pass, with a longer stretch.
 
-A task counts a superset of the intact images as successes, so it never requests a photo that trying them one
+A fetcher counts a superset of the intact images as successes, so it never requests a photo that trying them one
 by one would have spared.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+import uuid
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shardlearn.functions.images import may_be_intact
 from shardlearn.operators.downloads import NO_URL, OK, has_url, verify
 from shardlearn.operators.sampling import PHOTO, Quotas, attempt_queue
 from shardlearn.operators.skew import lookup
-from shardlearn.runtime import materialize, parallelism, ship_package
-from shardlearn.sources.fetchers import Answer, Client, Fetcher
-from shardlearn.sources.files import subpath
+from shardlearn.runtime import materialize
+from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -37,26 +31,14 @@ log = logging.getLogger(__name__)
 STORED = "stored"
 EXCLUDED = "excluded"
 
-# How many spare photos of one class a task is handed: in the first pass, and at most.
+# How many spare photos of one class a stretch holds: in the first pass, and at most.
 FIRST_SPARES = 128
 MAX_SPARES = 65_536
 
-_ANSWERED = pa.schema(
-    {
-        "landmark_id": pa.int64(),
-        "id": pa.string(),
-        "url": pa.string(),
-        "quota": pa.int32(),
-        "attempt_order": pa.int64(),
-        "settled": pa.string(),
-        "status": pa.int32(),
-        "body": pa.binary(),
-    }
-)
-_ANSWERS_PER_BATCH = 256
+_REQUEST = [*PHOTO, "url"]
 _LOG_SCHEMA = (
     "landmark_id bigint, id string, url string, quota int, attempt_order bigint, outcome string, status int, "
-    "width int, height int, body binary"
+    "width int, height int, body binary, run string, requested boolean"
 )
 
 
@@ -78,21 +60,20 @@ def fill_quotas(queue: DataFrame, fetcher: Fetcher, log_folder: str) -> DataFram
     An attempt has the photo's queue columns, its ``outcome`` and ``status``, and for a good download its
     ``body``, ``width`` and ``height``.
 
-    The log is filed under a checksum of the queue. A restart on the same queue carries on after the last
-    committed pass, whereas another index, quota or set of excluded photos starts a log of its own.
+    A request that any earlier run committed to the log is never made again; its answer is recalled instead.
+    Nothing else is taken from earlier runs, so the queue alone says which photos are stored or excluded now.
     """
-    identity = F.xxhash64(*PHOTO, "url", "quota", "attempt_order", _is_excluded())
-    classes = materialize(
-        queue.groupBy("landmark_id", "quota").agg(F.count("*").alias("n_queued"), F.bit_xor(identity).alias("checksum"))
-    )
-    checksum = classes.agg(F.hex(F.bit_xor("checksum"))).first()[0]
-    attempts = VersionedTable(queue.sparkSession, subpath(log_folder, f"queue-{checksum}"), _LOG_SCHEMA)
-    spares = FIRST_SPARES
-    while not (unfinished := materialize(_unfinished(classes, attempts.read()))).isEmpty():
-        log.info("Fetching with up to %d spare photos per class", spares)
-        attempts.append(_run_pass(_next_stretch(queue, unfinished, spares), fetcher))
-        spares = min(32 * spares, MAX_SPARES)
-    return attempts.read()
+    attempts = VersionedTable(queue.sparkSession, log_folder, _LOG_SCHEMA)
+    if not attempts.exists():
+        return _walk(queue, fetcher, attempts)
+    answers = attempts.read().where("requested").drop("quota", "attempt_order", "run", "requested")
+    informed = queue.join(answers.select(*_REQUEST, "outcome"), _REQUEST, "left")
+    informed = materialize(informed.withColumn("settled", F.coalesce("settled", "outcome")).drop("outcome"))
+    walked = _walk(informed, fetcher, attempts)
+    is_request = ~F.col("outcome").isin(STORED, EXCLUDED, NO_URL)
+    answers = attempts.read().where("requested").select(*answers.columns)
+    answered = walked.where(is_request).select(*_REQUEST, "quota", "attempt_order").join(answers, _REQUEST)
+    return walked.where(~is_request).unionByName(answered)
 
 
 def shortfalls(classes: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -128,50 +109,33 @@ def _wave_state(wave: Column, end: Column, width: Column) -> Column:
     return F.struct(*[value.cast("bigint").alias(name) for name, value in fields.items()])
 
 
-def _unfinished(classes: DataFrame, attempts: DataFrame) -> DataFrame:
-    can_go_on = (F.col("lacking") > 0) & (F.col("n_tried") < F.col("n_queued"))
-    return shortfalls(classes, attempts).where(can_go_on).select("landmark_id", "n_tried", "lacking")
+def _walk(queue: DataFrame, fetcher: Fetcher, attempts: VersionedTable) -> DataFrame:
+    """Commit pass after pass to the log, and return the attempts of this run."""
+    run, spares = F.lit(uuid.uuid4().hex), FIRST_SPARES
+    classes = materialize(queue.groupBy("landmark_id", "quota").agg(F.count("*").alias("n_queued")))
+    waiting = queue.withColumns({"n_tried": F.lit(0), "lacking": F.col("quota")})
+    while True:
+        log.info("Fetching with up to %d spare photos per class", spares)
+        attempts.append(_run_pass(_next_stretch(waiting, spares), fetcher).withColumn("run", run))
+        so_far = attempts.read().where(F.col("run") == run).drop("run", "requested")
+        unfinished = shortfalls(classes, so_far).where("lacking > 0 AND n_tried < n_queued")
+        unfinished = materialize(unfinished.select("landmark_id", "n_tried", "lacking"))
+        if unfinished.isEmpty():
+            return so_far
+        waiting, spares = lookup(queue, unfinished, ["landmark_id"], salt_by="id"), min(32 * spares, MAX_SPARES)
 
 
 def _is_excluded() -> Column:
     return F.col("settled").eqNullSafe(EXCLUDED)
 
 
-def _next_stretch(queue: DataFrame, unfinished: DataFrame, spares: int) -> DataFrame:
+def _next_stretch(waiting: DataFrame, spares: int) -> DataFrame:
     is_due = (F.col("attempt_order") - F.col("n_tried")).between(1, F.col("lacking") + spares)
-    stretch = lookup(queue, unfinished, ["landmark_id"], salt_by="id").where(is_due)
-    return materialize(stretch.withColumn("settled", F.coalesce("settled", F.when(~has_url(), NO_URL))))
+    settled = F.coalesce("settled", F.when(~has_url(), NO_URL)).alias("settled")
+    is_held = F.col("settled").isin(STORED, OK).eqNullSafe(True).alias("is_held")
+    return waiting.where(is_due).select(*_REQUEST, "quota", "attempt_order", "lacking", settled, is_held)
 
 
 def _run_pass(stretch: DataFrame, fetcher: Fetcher) -> DataFrame:
-    spark = stretch.sparkSession
-    ship_package(spark)
-    client = fetcher.client()
-    is_open = F.col("settled").isNull()
-    answers = (
-        fetcher.prepare(stretch.where(is_open))
-        .unionByName(stretch.where(~is_open), allowMissingColumns=True)
-        .repartition(parallelism(spark), "landmark_id")
-        .sortWithinPartitions("landmark_id", "attempt_order")
-        .mapInArrow(lambda batches: _answer_classes(batches, client), from_arrow_schema(_ANSWERED))
-    )
-    return verify(answers).withColumn("outcome", F.coalesce("settled", "outcome"))
-
-
-def _answer_classes(batches: Iterator[pa.RecordBatch], client: Client) -> Iterator[pa.RecordBatch]:
-    photos = (photo for batch in batches for photo in batch.to_pylist())
-    classes = groupby(photos, itemgetter("landmark_id", "lacking"))
-    answered = (row for (_, lacking), stretch in classes for row in _run_waves(stretch, lacking, client))
-    while rows := list(islice(answered, _ANSWERS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, _ANSWERED)
-
-
-def _run_waves(stretch: Iterator[dict], lacking: int, client: Client) -> Iterator[dict]:
-    while wave := list(islice(stretch, lacking)):
-        answers = iter(client([photo for photo in wave if photo["settled"] is None]))
-        for photo in wave:
-            status, body = Answer() if photo["settled"] else next(answers)
-            promising = status == 200 and may_be_intact(body)
-            if promising or photo["settled"] == STORED:
-                lacking -= 1
-            yield photo | {"status": status, "body": body if promising else None}
+    outcomes = {"outcome": F.coalesce("settled", "outcome"), "requested": F.col("settled").isNull()}
+    return verify(fetcher.fetch_until_enough(stretch)).withColumns(outcomes)

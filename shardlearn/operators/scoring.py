@@ -41,14 +41,17 @@ def pack_features(rows: DataFrame, n_features: int, backbone: Backbone | None =
 def extract_image_features(images: DataFrame, backbone: Backbone) -> DataFrame:
     """Replace ``pixels``, the RGB bytes of equally sized images, by a backbone's ``features`` of them.
 
-    Pixels travel as bytes, and become floats from 0 to 1 one picture at a time.
+    Pixels travel as bytes, and become floats from 0 to 1 one picture at a time. Null pixels have null features.
     """
     ship_package(images.sparkSession)
 
+    def features_of(pixels: pa.BinaryScalar) -> np.ndarray:
+        picture = np.frombuffer(pixels.as_buffer(), np.uint8) / np.float32(255)
+        return backbone(picture[None]).reshape(-1).astype(np.float32)
+
     @F.arrow_udf("array<float>")
     def extract(batch: pa.Array) -> pa.Array:
-        pictures = (np.frombuffer(pixels.as_buffer(), np.uint8) / np.float32(255) for pixels in batch)
-        return to_lists(np.array([backbone(picture[None]).reshape(-1) for picture in pictures], np.float32))
+        return pa.array([features_of(pixels) if pixels.is_valid else None for pixels in batch], pa.list_(pa.float32()))
 
     return images.withColumn("features", extract("pixels")).drop("pixels")
 

@@ -18,7 +18,7 @@ from shardlearn.operators.backfill import EXCLUDED, STORED, fill_quotas, is_kept
 from shardlearn.operators.downloads import OK
 from shardlearn.operators.resizing import TEST_TARGET, TRAIN_TARGET, ImageTarget, resize_files
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, PHOTO, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
-from shardlearn.operators.skew import lookup
+from shardlearn.operators.skew import lookup, measured
 from shardlearn.runtime import materialize, spread
 from shardlearn.sources.fetchers import Fetcher
 from shardlearn.sources.files import subpath
@@ -68,7 +68,9 @@ def build_test_set(
 ) -> DataFrame:
     """Build a test set on the classes of a training store, from photos that are not in it.
 
-    Only the ``path`` of the training files matters. Stored test images at the same paths are replaced.
+    Only the ``path`` of the training files matters. Stored test images at the same paths are replaced, and
+    those of photos that have since entered the training set leave the store.
+
     Returns the same columns as ``build_train_set``.
     """
     trained_on = materialize(store_checks.training_photos(training_store))
@@ -76,7 +78,10 @@ def build_test_set(
     excluded = trained_on.withColumn("settled", F.lit(EXCLUDED))
     attempts = fetch_classes(index, classes, quotas, fetcher, output, TEST, excluded)
     downloads = spread(attempts.where(F.col("outcome") == OK))
-    _store_downloads(downloads, ImageStore(index.sparkSession, store_folder(output)), TEST, target)
+    store = ImageStore(index.sparkSession, store_folder(output))
+    if store.exists():
+        _retire_leaked_images(store, trained_on)
+    _store_downloads(downloads, store, TEST, target)
     return _manifest(attempts, TEST)
 
 
@@ -131,11 +136,17 @@ def forecast_builds(
 
 
 def _stored_intact(store: ImageStore, classes: DataFrame) -> DataFrame:
-    training_files = store.read().where(F.col("split") == TRAIN)
+    training_files = store.read_spread(F.col("split") == TRAIN)
     wanted = lookup(training_files, classes, ["landmark_id"], salt_by="id", how="left_semi")
     return materialize(store_checks.intact_images(wanted).select(*PHOTO, F.lit(STORED).alias("settled")))
 
 
+def _retire_leaked_images(store: ImageStore, trained_on: DataFrame) -> None:
+    leaked = materialize(store.read(F.col("split") == TEST).join(trained_on, PHOTO, "left_semi").select("path"))
+    if not leaked.isEmpty():
+        store.replace(store.read().join(measured(leaked), "path", "left_anti"))
+
+
 def _store_downloads(downloads: DataFrame, store: ImageStore, split: str, target: ImageTarget) -> None:
     if not (store.exists() and downloads.isEmpty()):
         images = downloads.select(image_path(split).alias("path"), F.col("body").alias("content"))

@@ -6,6 +6,7 @@ Each writes below one output folder:
 * ``history``: the learning curve as a table;
 * ``shards``: each shard's size, and whether it trains or sits out;
 * ``shard_rounds``: each shard's training and validation metrics and merge weight per round;
+* ``metrics``: the metrics of the settings on the training, validation and test examples, per round;
 * ``rejected_rows``: the tensor rows without a partner or a label.
 
 A resumable run writes only ``model``, but does so after every round.
@@ -18,13 +19,16 @@ from itertools import chain, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardlearn.functions.paths import TEST, TRAIN
 from shardlearn.models.learner import Model
 from shardlearn.models.network import with_new_output
 from shardlearn.operators.resizing import ImageTarget
 from shardlearn.operators.sampling import DEFAULT_CLASS_COUNT, TEST_QUOTAS, TRAIN_QUOTAS, Quotas
+from shardlearn.operators.skew import measured, number_rows
 from shardlearn.plans import curation
+from shardlearn.plans.ingest import import_exports
 from shardlearn.plans.stores import write_tensors
 from shardlearn.runtime import local_table, run_together
 from shardlearn.sources.fetchers import Fetcher
@@ -35,7 +39,7 @@ from shardlearn.sources.tensors import TensorFolder, of_both_splits
 from shardlearn.sources.versioned import publish
 from shardlearn.training.experiment import Experiment, Observer, Run, history_row
 from shardlearn.training.pooled import pooled_settings
-from shardlearn.training.settings import TrainingSettings
+from shardlearn.training.settings import HOGWILD, TrainingSettings
 
 HISTORY = "round_no int, n_trained bigint, n_test bigint, test_loss double, test_accuracy double"
 SHARDS = "shard int, n bigint, trains boolean"
@@ -43,6 +47,7 @@ SHARD_ROUNDS = (
     "round_no int, shard int, n bigint, n_trained bigint, acc double, loss double, val_accuracy double, "
     "val_loss double, delta_l2 double, weight double"
 )
+METRICS = "round_no int, part string, metric string, n bigint, value double"
 
 
 class CuratedRun(NamedTuple):
@@ -72,10 +77,24 @@ def train(
     return run
 
 
-def train_pooled(tensors: TensorFolder, model: Model, output: str, epochs: int = 50, batch_size: int = 256) -> Run:
-    """Train the unsharded baseline. The shapes of the training tensors go to ``shapes``."""
+def prepare_pooled(tensors: TensorFolder, output: str, **choices: float | None) -> TrainingSettings:
+    """The ``pooled_settings`` for these tensors and ``choices``. The training tensors' shapes go to ``shapes``."""
     publish(tensors.shapes(TRAIN), subpath(output, "shapes"))
-    return train(tensors, model, pooled_settings(tensors.labels(TRAIN).count(), epochs, batch_size), output)
+    return pooled_settings(tensors.labels(TRAIN).count(), **choices)
+
+
+def train_from_exports(
+    tensor_files: DataFrame, test: DataFrame | None, model: Model, settings: TrainingSettings, output: str
+) -> Run:
+    """Train on the labelled slices of every folder's ``x.npy`` and ``y.npy``, ordered by folder and position.
+
+    The files come in a table or from ``npy.list_files``. Folders that do not pair up are listed in ``problems``.
+    """
+    labelled = import_exports(tensor_files, output).where(F.col("label").isNotNull())
+    numbered = number_rows(labelled.withColumnRenamed("position", "slice"), ["folder", "slice"])
+    run = Experiment(model, numbered.withColumnRenamed("position", "row_id"), test).fit(settings)
+    deliver(tensor_files.sparkSession, run, output)
+    return run
 
 
 def deliver(spark: SparkSession, run: Run, output: str, classes: DataFrame | None = None) -> None:
@@ -84,40 +103,46 @@ def deliver(spark: SparkSession, run: Run, output: str, classes: DataFrame | Non
         "history": local_table(spark, run.history, HISTORY),
         "shards": local_table(spark, run.shards, SHARDS),
         "shard_rounds": local_table(spark, run.shard_rounds, SHARD_ROUNDS),
+        "metrics": local_table(spark, run.metrics, METRICS),
     }
     save = partial(save_model, spark, model_folder(output), SavedModel(run.model, run.settings, run.history, classes))
-    run_together(spark, [save, *(partial(publish, rows, subpath(output, name)) for name, rows in reports.items())])
+    writes = [partial(publish, rows.coalesce(1), subpath(output, name)) for name, rows in reports.items()]
+    run_together(spark, [save, *writes])
 
 
 def start_resumable(spark: SparkSession, model: Model, settings: TrainingSettings, output: str) -> None:
-    """Save a starting model and synchronous settings, for ``resume`` to train."""
-    if not settings.averages:
-        raise ValueError("Only a synchronous run can be resumed: other modes keep state between rounds")
+    """Save a starting model and its settings, for ``resume`` to train."""
+    if settings.mode == HOGWILD:
+        raise ValueError("A hogwild run cannot be resumed: its shards never stand at the same round")
     save_model(spark, model_folder(output), SavedModel(model, settings))
 
 
 def resume(
     tensors: TensorFolder, output: str, stop_after_round: int | None = None, custom_types: tuple[type, ...] = ()
 ) -> list[dict]:
-    """Carry on from the last complete save in ``output``, saving again after every round.
+    """Carry on from the last complete save in ``output``, saving again, with any optimizers, after every round.
 
-    Returns the whole history, in which each round names the ``attempt`` that ran it.
+    Returns the whole history. Each round names the ``attempt`` that ran it, and has the ``n_steps`` that the
+    optimizers of its shards have taken together.
     """
     spark = tensors.spark
-    model, settings, earlier, _ = load_model(spark, model_folder(output), custom_types)
+    model, settings, earlier, _, saved = load_model(spark, model_folder(output), custom_types)
     attempt = earlier[-1].get("attempt", 1) + 1 if earlier else 1
     experiment = Experiment(model, tensors.examples(TRAIN), tensors.examples(TEST))
-    curve, classes = experiment.new_curve(), tensors.classes()
+    curve, classes = experiment.new_curve(settings), tensors.classes()
     with experiment.place(settings) as placement:
-        rounds = experiment.rounds(placement, settings, done=max(0, len(earlier) - 1))
+        optimizers = None if saved is None else placement.slotted(saved)
+        rounds = experiment.rounds(placement, settings, max(0, len(earlier) - 1), optimizers)
         if not earlier:
             rounds = chain([experiment.untrained()], rounds)
         if stop_after_round is not None:
             rounds = islice(rounds, max(0, stop_after_round + 1 - len(earlier)))
         for finished in rounds:
-            curve.add(history_row(finished) | {"attempt": attempt}, finished.weights)
+            n_steps = sum(report.steps for report in finished.reports)
+            curve.add(history_row(finished) | {"attempt": attempt, "n_steps": n_steps}, finished.weights)
+            optimizers = None if finished.optimizers is None else placement.unslotted(finished.optimizers)
             progress = SavedModel(experiment.model_after(finished), settings, [*earlier, *curve.rows()], classes)
-            save_model(spark, model_folder(output), progress)
+            save_model(spark, model_folder(output), progress._replace(optimizers=optimizers))
     return [*earlier, *curve.rows()]
 
 
@@ -133,13 +158,16 @@ def train_from_index(
 ) -> CuratedRun:
     """Build both image sets, turn them into ``tensors`` and train ``base`` with a new output layer on those.
 
-    Images are resized straight to the network's input and stored without loss.
+    Images are resized straight to the network's input and stored without loss. Those that earlier builds left in
+    the store are used only if they belong to the new sets.
     """
     spark = index.sparkSession
     height, width, _ = base.learner.input_shape
     target = ImageTarget(width, height, image_format="png")
     training_set = curation.build_train_set(index, fetcher, output, quotas, n_classes, target)
-    curation.build_test_set(index, training_set.select("path"), fetcher, output, test_quotas, target)
-    made = write_tensors(read_store(spark, curation.store_folder(output)), target, subpath(output, "tensors"))
+    test_set = curation.build_test_set(index, training_set.select("path"), fetcher, output, test_quotas, target)
+    built = measured(training_set.union(test_set).select("path"))
+    images = read_store(spark, curation.store_folder(output)).join(built, "path", "left_semi")
+    made = write_tensors(images, target, subpath(output, "tensors"))
     model = with_new_output(base, max(1, made.n_classes), settings.seed)
     return CuratedRun(train(TensorFolder(spark, subpath(output, "tensors")), model, settings, output), made.n_classes)

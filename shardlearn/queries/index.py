@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardlearn.functions.paths import TRAIN, image_path
 from shardlearn.operators import sampling
 from shardlearn.operators.sampling import PHOTO, TEST_QUOTAS, TRAIN_QUOTAS
-from shardlearn.operators.skew import number_rows
 from shardlearn.plans.ingest import import_index
 from shardlearn.runtime import new_folder
 from shardlearn.sources.index_csv import parse_lines
@@ -49,10 +48,12 @@ def class_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,066 classes that a build would take, in the order drawn and with both of their quotas."""
     classes = sampling.choose_classes(read_table(spark, data_dir, "image_index"), TRAIN_QUOTAS)
-    return number_rows(classes, sampling.class_draw_order(TRAIN_QUOTAS.seed)).select(
+    # The draw is limited, so one task may rank it.
+    draw = Window.orderBy(*sampling.class_draw_order(TRAIN_QUOTAS.seed))
+    return classes.select(
         "landmark_id",
         "n_images",
-        (F.col("position") + 1).cast("int").alias("draw_rank"),
+        F.row_number().over(draw).alias("draw_rank"),
         "quota",
         TEST_QUOTAS.per_class().alias("test_quota"),
     )

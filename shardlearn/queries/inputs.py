@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shardlearn.functions.paths import TEST, TRAIN
 from shardlearn.models.learner import Model
 from shardlearn.sources.fetchers import RecordedFetcher
-from shardlearn.sources.model_store import read_network
+from shardlearn.sources.model_store import read_backbone, read_network
 from shardlearn.sources.tables import read_table
 from shardlearn.sources.tensors import TensorFolder
 from shardlearn.training.experiment import Experiment
@@ -28,6 +28,11 @@ def stored_model(spark: SparkSession, data_dir: str, name: str) -> Model:
     return read_network(read_table(spark, data_dir, "model_weights"), name)
 
 
+def stored_backbone(spark: SparkSession, data_dir: str) -> Model:
+    """The full-size convolutions in ``backbone_weights``."""
+    return read_backbone(read_table(spark, data_dir, "backbone_weights"))
+
+
 def experiment(spark: SparkSession, data_dir: str, model: Model | str) -> Experiment:
     """A model, or the stored one of that name, with the folder's training and test examples."""
     tensors = TensorFolder(spark, data_dir)

@@ -19,18 +19,21 @@ from shardlearn.functions.paths import TEST, TRAIN
 from shardlearn.models.layers import Dense
 from shardlearn.models.learner import Model
 from shardlearn.models.least_squares import LeastSquares
+from shardlearn.models.metrics import BUILT_IN_METRICS
 from shardlearn.models.network import Network, set_trainable, with_new_head
 from shardlearn.models.optimizers import Adam, GradientDescent
 from shardlearn.operators.scoring import with_predictions
 from shardlearn.operators.sharding import assign_shards
 from shardlearn.plans import training
-from shardlearn.queries.inputs import experiment, index_and_fetcher, stored_model
+from shardlearn.plans.recognition import recognize_photos
+from shardlearn.queries.inputs import experiment, index_and_fetcher, stored_backbone, stored_model
 from shardlearn.queries.shards import N_SHARDS
 from shardlearn.runtime import local_table, new_folder, spread
 from shardlearn.sources.tables import N_LABELS, PICTURE_SHAPE, read_table
 from shardlearn.sources.tensors import TensorFolder
 from shardlearn.training.experiment import Experiment, Observer, Run
 from shardlearn.training.large_batches import shard_gradients
+from shardlearn.training.pooled import pooled_settings
 from shardlearn.training.settings import ASYNCHRONOUS, HOGWILD, TrainingSettings
 
 BY_ACCURACY = TrainingSettings(weightages=(1, 0))
@@ -68,19 +71,20 @@ def async_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hogwild_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train model ``start`` for ten epochs on even shards that neither lock the weights nor wait for each other.
 
-    An eighth of each change is applied, at eight times the usual rate. Short epochs then move the weights as far
-    as changes applied in full would, and long ones cannot overshoot. The curve depends on timing, so it differs a
-    little from run to run.
+    Every change is applied in full. A batch is a hundredth of all examples, and at least 128: shards with like data
+    that took many more steps between two exchanges would overshoot together. The curve depends on timing, so it
+    differs a little from run to run.
     """
-    damped = {"merge_rate": 1 / N_SHARDS, "optimizer": Adam(N_SHARDS * Adam.rate)}
-    settings = replace(EVEN_SHARDS, mode=HOGWILD, weightages=None, epochs=10, **damped)
+    batch_size = max(128, math.ceil(TensorFolder(spark, data_dir).labels(TRAIN).count() / 100))
+    settings = replace(EVEN_SHARDS, mode=HOGWILD, weightages=None, epochs=10, batch_size=batch_size)
     return _curve(spark, _train(spark, data_dir, stored_model(spark, data_dir, "start"), settings).history, "epoch")
 
 
 def pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline: train model ``start`` with one optimizer on all examples for 50 epochs."""
-    model = stored_model(spark, data_dir, "start")
-    run = training.train_pooled(TensorFolder(spark, data_dir), model, new_folder(spark, "pooled"))
+    tensors, output = TensorFolder(spark, data_dir), new_folder(spark, "pooled")
+    settings = training.prepare_pooled(tensors, output)
+    run = training.train(tensors, stored_model(spark, data_dir, "start"), settings, output)
     rows = [row | {"epoch": row["round_no"], "batch_size": run.settings.batch_size} for row in run.history]
     return local_table(spark, rows, f"epoch int, n_trained bigint, batch_size bigint, {TEST_METRICS}")
 
@@ -99,13 +103,59 @@ def pooled_gradient_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_federated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train model ``linear``, stop after round 10, and finish in a second attempt that knows only the save."""
-    output = new_folder(spark, "resumable")
-    training.start_resumable(spark, stored_model(spark, data_dir, "linear"), BY_SIZE, output)
-    training.resume(TensorFolder(spark, data_dir), output, stop_after_round=10)
-    history = training.resume(TensorFolder(spark, data_dir), output)
+    history = _stop_and_resume(spark, data_dir, "linear", BY_SIZE)
     return local_table(spark, history, f"round_no int, attempt int, {TEST_METRICS}")
 
 
+def resume_async_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for an asynchronous run in batches of 32, in which every shard gets its own optimizer back."""
+    history = _stop_and_resume(spark, data_dir, "linear", TrainingSettings(mode=ASYNCHRONOUS, batch_size=32))
+    rows = [row | {"epoch": row["round_no"]} for row in history]
+    return local_table(spark, rows, f"epoch int, attempt int, n_trained bigint, {TEST_METRICS}")
+
+
+def resume_pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the pooled baseline after 25 of its 50 epochs, and finish it from the save. Adam keeps its usual rate."""
+    settings = pooled_settings(TensorFolder(spark, data_dir).labels(TRAIN).count(), rate=Adam.rate)
+    history = _stop_and_resume(spark, data_dir, "start", settings)
+    rows = [row | {"epoch": row["round_no"], "batch_size": settings.batch_size} for row in history]
+    schema = f"epoch int, attempt int, n_trained bigint, batch_size bigint, n_steps bigint, {TEST_METRICS}"
+    return local_table(spark, rows, schema)
+
+
+def rebalanced_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train model ``start`` after spreading the label shards evenly over four workers, and give their sizes too."""
+    n_workers = 4
+    run = _train(spark, data_dir, stored_model(spark, data_dir, "start"), replace(LABEL_SHARDS, num_workers=n_workers))
+    sizes = [shard["n"] for shard in run.shards] + [0] * (n_workers - len(run.shards))
+    spread_out = {"n_examples": sum(sizes), "min_shard_size": min(sizes), "max_shard_size": max(sizes)}
+    schema = "round_no int, n_examples bigint, min_shard_size bigint, max_shard_size bigint, n_trained bigint"
+    return local_table(spark, [row | spread_out for row in run.history], f"{schema}, {TEST_METRICS}")
+
+
+def multi_metric_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main experiment, with four metrics on the training, validation and test examples of every round."""
+    settings = replace(LABEL_SHARDS, metrics=tuple(BUILT_IN_METRICS.values()))
+    run = _train(spark, data_dir, stored_model(spark, data_dir, "start"), settings)
+    return local_table(spark, [row for row in run.metrics if row["round_no"]], training.METRICS)
+
+
+def fit_from_tensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train model ``start`` in batches of 32 straight from the NPY exports, merging label shards by accuracy."""
+    exports, test = spread(read_table(spark, data_dir, "tensor_files")), TensorFolder(spark, data_dir).examples(TEST)
+    model, settings = stored_model(spark, data_dir, "start"), replace(BY_ACCURACY, batch_size=32)
+    run = training.train_from_exports(exports, test, model, settings, new_folder(spark, "export-training"))
+    return _curve(spark, run.history)
+
+
+def recognize_stored_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the full-size classifier on the stored training photos, and name the landmark in every test photo."""
+    schedule = {"epochs": 12, "epochs_per_round": 4, "batch_size": 32, "reshuffle": False, "validation_split": 0.0}
+    settings = replace(EVEN_SHARDS, weightages=(0, 1), skip_small_shards=False, **schedule)
+    stored, backbone = spread(read_table(spark, data_dir, "image_store")), stored_backbone(spark, data_dir)
+    return recognize_photos(stored, backbone, settings, new_folder(spark, "recognition"))
+
+
 def index_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the photo index to a tested classifier: build both sets, convert them and train on even shards."""
     base, output = stored_model(spark, data_dir, "start"), new_folder(spark, "index-to-model")
@@ -214,6 +264,13 @@ def _train(
     return training.train(TensorFolder(spark, data_dir), model, settings, new_folder(spark, "training"), observe)
 
 
+def _stop_and_resume(spark: SparkSession, data_dir: str, model: str, settings: TrainingSettings) -> list[dict]:
+    output = new_folder(spark, "resumable")
+    training.start_resumable(spark, stored_model(spark, data_dir, model), settings, output)
+    training.resume(TensorFolder(spark, data_dir), output, stop_after_round=settings.n_rounds // 2)
+    return training.resume(TensorFolder(spark, data_dir), output)
+
+
 def _curve(spark: SparkSession, history: Sequence[dict], counted_in: str = "round_no") -> DataFrame:
     curve = local_table(spark, history, f"round_no int, n_trained bigint, {TEST_METRICS}")
     return curve.withColumnRenamed("round_no", counted_in)

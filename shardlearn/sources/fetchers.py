@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -10,13 +9,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shardlearn.operators.skew import prefilter
-from shardlearn.runtime import ship_package
+from shardlearn.functions.images import looks_intact, may_be_intact
+from shardlearn.operators.skew import lookup, measured, prefilter
+from shardlearn.runtime import materialize, parallelism, ship_package
+
+TIMEOUT = 30.0
 
 _ANSWERS = pa.schema({"url": pa.string(), "status": pa.int32(), "body": pa.binary()})
 
@@ -28,38 +36,32 @@ class Answer(NamedTuple):
     body: bytes | None = None
 
 
-Client = Callable[[list[dict]], list[Answer]]
-
-
 class Fetcher(ABC):
     """What the jobs need in order to download."""
 
     @abstractmethod
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """Request every ``url`` once, and return ``url``, ``status`` and ``body``."""
+        """Request every ``url``, of which none may be repeated, and return ``url``, ``status`` and ``body``."""
 
     @abstractmethod
-    def client(self) -> Client:
-        """A picklable function with which a task requests just the rows that it turns out to need."""
+    def fetch_until_enough(self, stretch: DataFrame) -> DataFrame:
+        """Go down each class's photos by ``attempt_order`` until as many as it is ``lacking`` may be intact.
 
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        """Add to the rows whatever the client needs besides their ``url``."""
-        return requests
+        A photo that is ``settled`` is not requested, and counts if it ``is_held``. Returns the photos that were
+        reached, with any ``status`` and with the ``body`` if that may be an intact image.
+        """
 
 
-def http_get(url: str, timeout: float = 30.0, max_bytes: int = 256 << 20) -> Answer:
-    """One GET request. Other schemes are refused, so that an index cannot name an executor's own files."""
+def http_get(url: str, timeout: float = TIMEOUT) -> Answer:
+    """One GET request, of any size and duration as long as the server is never silent for ``timeout`` seconds.
+
+    Other schemes are refused, so that an index cannot name an executor's own files.
+    """
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
         raise ValueError(f"Not a web address: {url!r}")
-    deadline = time.monotonic() + timeout
     try:
         with urllib.request.urlopen(urllib.parse.quote(url, safe="%/:=&?~#+!$,;'@()*[]"), timeout=timeout) as reply:
-            body = bytearray()
-            while chunk := reply.read1(1 << 20):
-                body += chunk
-                if len(body) > max_bytes or time.monotonic() > deadline:
-                    raise TimeoutError(f"The answer does not end: {url!r}")
-            return Answer(reply.status, bytes(body))
+            return Answer(reply.status, reply.read())
     except urllib.error.HTTPError as refusal:
         return Answer(refusal.code)
 
@@ -78,8 +80,30 @@ class UrlFetcher(Fetcher):
         ship_package(urls.sparkSession)
         return urls.select("url").mapInArrow(self._answer_batches, "url string, status int, body binary")
 
-    def client(self) -> Client:
-        return self._answer_all
+    def fetch_until_enough(self, stretch: DataFrame) -> DataFrame:
+        """A task fetches a class in waves, each as wide as the number of images that the class still lacks."""
+        ship_package(stretch.sparkSession)
+        schema = StructType([*stretch.schema, *StructType.fromDDL("status int, body binary")])
+        by_class = stretch.repartition(parallelism(stretch.sparkSession), "landmark_id")
+        in_order = by_class.sortWithinPartitions("landmark_id", "attempt_order")
+        return in_order.mapInArrow(partial(self._answer_classes, schema=to_arrow_schema(schema)), schema)
+
+    def _answer_classes(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        photos = (photo for batch in batches for photo in batch.to_pylist())
+        classes = groupby(photos, itemgetter("landmark_id", "lacking"))
+        answered = (row for (_, lacking), stretch in classes for row in self._run_waves(stretch, lacking))
+        while rows := list(islice(answered, 8 * self.threads)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def _run_waves(self, stretch: Iterator[dict], lacking: int) -> Iterator[dict]:
+        while wave := list(islice(stretch, lacking)):
+            answers = iter(self._answer_all([photo for photo in wave if photo["settled"] is None]))
+            for photo in wave:
+                status, body = Answer() if photo["settled"] else next(answers)
+                promising = status == 200 and may_be_intact(body)
+                if promising or photo["is_held"]:
+                    lacking -= 1
+                yield photo | {"status": status, "body": body if promising else None}
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_at_once = 8 * self.threads
@@ -111,14 +135,20 @@ class RecordedFetcher(Fetcher):
         self.responses = responses.select("url", "status", "body")
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        return self.prepare(urls.select("url"))
-
-    def client(self) -> Client:
-        return _recorded_answers
-
-    def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.join(prefilter(self.responses, requests, ["url"]), "url", "left")
-
-
-def _recorded_answers(requests: list[dict]) -> list[Answer]:
-    return [Answer(request["status"], request["body"]) for request in requests]
+        return urls.select("url").join(prefilter(self.responses, urls, ["url"]), "url", "left")
+
+    def fetch_until_enough(self, stretch: DataFrame) -> DataFrame:
+        """A running count over narrow rows finds where each class stops. Only then are the bodies read."""
+        is_open = F.col("settled").isNull()
+        promising = (F.col("status") == 200) & looks_intact(F.col("body"))
+        previews = prefilter(self.responses, stretch.where(is_open), ["url"]).withColumn("promising", promising)
+        answered = lookup(stretch, previews.drop("body"), ["url"], salt_by="id", how="left").withColumns(
+            {"status": F.when(is_open, F.col("status")), "promising": (is_open & F.col("promising")).eqNullSafe(True)}
+        )
+        earlier = Window.partitionBy("landmark_id").orderBy("attempt_order").rowsBetween(Window.unboundedPreceding, -1)
+        counted = answered.withColumn("found", F.count_if(F.col("promising") | F.col("is_held")).over(earlier))
+        reached = materialize(counted.where("found < lacking").drop("found"))
+        downloads = self.responses.drop("status").join(measured(reached.where("promising")), "url")
+        # Decoding is much work for few bytes, so Spark would leave it to too few tasks by itself.
+        downloads = downloads.repartition(parallelism(stretch.sparkSession), "id")
+        return downloads.unionByName(reached.where("NOT promising"), allowMissingColumns=True).drop("promising")

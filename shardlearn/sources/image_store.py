@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardlearn.functions.paths import TRAIN, at_image_paths, with_path_parts
-from shardlearn.runtime import ship_package, spread
+from shardlearn.runtime import materialize, parallelism, ship_package, spread
 from shardlearn.sources import files
-from shardlearn.sources.versioned import VersionedTable, new_commit
+from shardlearn.sources.versioned import MARKER, VersionedTable, new_commit
 
 _SCHEMA = "path string, landmark_id bigint, id string, content binary, split string, class_range bigint"
+_LOOSE_FILES = "path string, modified_at timestamp, content binary"
 _CLASS_RANGE_BITS = 10
 
 
@@ -34,10 +37,12 @@ class ImageStore(VersionedTable):
     def read_class(self, split: str, landmark_id: int) -> DataFrame:
         """The files of one class."""
         in_folder = (F.col("split") == split) & (F.col("class_range") == landmark_id >> _CLASS_RANGE_BITS)
-        return self.read().where(in_folder & (F.col("landmark_id") == landmark_id))
+        return self.read(in_folder & (F.col("landmark_id") == landmark_id))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return spread(super()._scan(paths))
+    def read_spread(self, only: Column | None = None) -> DataFrame:
+        """Like ``read``, but a store of few files is dealt to all cores, for jobs that decode it."""
+        rows, cores = self.read(only), self.spark.sparkContext.defaultParallelism
+        return rows if len(rows.inputFiles()) >= 4 * cores else rows.repartition(cores)
 
     def _write(self, rows: DataFrame, tag: str) -> None:
         super()._write(_grouped_by_class(rows), tag)
@@ -54,15 +59,16 @@ def _grouped_by_class(images: DataFrame) -> DataFrame:
 def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder: ``path`` relative to it, ``modified_at`` and ``content``.
 
-    As everywhere in Spark, empty files and names that begin with a dot or an underscore are not listed.
+    Spark's own reader skips empty files and names that begin with a dot or an underscore. Tasks therefore list the
+    tree as well, and read whatever it left out, except the marker of a commit.
     """
-    prefix = files.subpath(files.full_path(spark, folder), "")
+    ship_package(spark)
+    root = files.full_path(spark, folder)
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return listed.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    everything = _list_tree(spark, root).where(~F.col("path").startswith(files.subpath(root, MARKER)))
+    skipped = everything.join(listed.select("path"), "path", "left_anti").mapInArrow(_read_files, _LOOSE_FILES)
+    found = listed.select("path", F.col("modificationTime").alias("modified_at"), "content").union(materialize(skipped))
+    return found.withColumn("path", F.substr("path", F.lit(len(files.subpath(root, "")) + 1)))
 
 
 def read_store(spark: SparkSession, location: str, split: str = TRAIN) -> DataFrame:
@@ -72,7 +78,7 @@ def read_store(spark: SparkSession, location: str, split: str = TRAIN) -> DataFr
     """
     store = ImageStore(spark, location)
     if store.exists():
-        return store.read().select("path", "content")
+        return store.read_spread().select("path", "content")
     if str(location).rstrip("/").endswith(".parquet"):
         return spread(spark.read.parquet(str(location)).select("path", "content"))
     path = F.regexp_replace("path", r"\A(?=[0-9]+/)", f"{split}/")
@@ -93,6 +99,36 @@ def write_loose_files(stored: DataFrame, folder: str) -> str:
     return root
 
 
+def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The full ``path`` and ``modified_at`` of all files below a folder, from a Spark job per level."""
+    levels, folders = [], spark.range(1).select(F.lit(root).alias("path"))
+    while not folders.isEmpty():
+        dealt = folders.repartition(parallelism(spark), "path")
+        levels.append(materialize(dealt.mapInArrow(_list_folders, "path string, modified_at timestamp, is_file boolean")))
+        folders = levels[-1].where("NOT is_file")
+    return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        system, own_path = files.in_task(folder)
+        if entries := system.get_file_info(FileSelector(own_path)):
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"path": files.subpath(folder, entry.base_name), "modified_at": entry.mtime, "is_file": entry.is_file}
+                    for entry in entries
+                ]
+            )
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            system, own_path = files.in_task(path)
+            with system.open_input_file(own_path) as stream:
+                yield batch.slice(row, 1).append_column("content", pa.array([stream.read()], pa.binary()))
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, base = files.in_task(root)
     for batch in batches:

@@ -15,7 +15,8 @@ HEADER = "id,url,landmark_id"
 INDEX_COLUMNS = ("line_no", "id", "url", "landmark_id")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'({_QUOTED}|(?:[^",]++|"[^",]*+")*+)'
 _RECORD = rf"\A{_FIELD},{_FIELD},{_FIELD}\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 
@@ -35,8 +36,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The typed fields of every line but headers and empty ones, with its text and a ``status``.
 
-    The status is ``malformed`` for a stray quote or a wrong number of fields, ``bad_class`` for a class that
-    is no 64-bit integer, and otherwise ``ok``. Only ``ok`` lines have fields; an empty field is null.
+    The status is ``malformed`` for an open quote or a wrong number of fields, ``bad_class`` for a class that
+    is no 64-bit integer, and otherwise ``ok``. Only ``ok`` lines have fields; an empty field is null. Paired
+    quotes inside a field that is not itself quoted are ordinary text.
     """
     records = lines.withColumn("record", F.regexp_replace("line", r"\r\z", ""))
     records = records.where(~F.col("record").isin("", HEADER)).withColumn("class_text", _field(3))
@@ -58,5 +60,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field(number: int) -> Column:
-    unquoted = F.regexp_replace(F.regexp_extract("record", _RECORD, number), r'\A"|"\z', "")
-    return F.nullif(F.replace(unquoted, F.lit('""'), F.lit('"')), F.lit(""))
+    field = F.regexp_extract("record", _RECORD, number)
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.rlike(rf"\A{_QUOTED}\z"), unquoted).otherwise(field), F.lit(""))

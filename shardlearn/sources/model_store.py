@@ -5,7 +5,8 @@ from __future__ import annotations
 import dataclasses
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -13,27 +14,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.models.layers import Conv, Dense, Flatten, Layer, MaxPool, Relu
+from shardlearn.models.layers import Conv, Dense, Flatten, Layer, MaxPool, Relu, Rescale
 from shardlearn.models.learner import Model, check_weight_bytes
 from shardlearn.models.least_squares import LeastSquares
-from shardlearn.models.network import Network
+from shardlearn.models.metrics import BUILT_IN_METRICS
+from shardlearn.models.network import Network, set_trainable
 from shardlearn.models.optimizers import Adam, GradientDescent
+from shardlearn.runtime import run_together
 from shardlearn.sources import files
-from shardlearn.sources.tables import PICTURE_SHAPE
+from shardlearn.sources.tables import BACKBONE_BLOCK_ENDS, BACKBONE_SHAPE, PICTURE_SHAPE
 from shardlearn.sources.versioned import latest_commit, new_commit
 from shardlearn.training.settings import TrainingSettings
 
 _BLOCK_VALUES = 1 << 18
-_BUILT_IN_TYPES = (Adam, Conv, Dense, Flatten, GradientDescent, LeastSquares, MaxPool, Network, Relu, TrainingSettings)
+_OPTIONAL_TABLES = ("classes", "optimizers")
+_BUILT_IN_TYPES = (
+    *(Network, LeastSquares, Conv, Dense, Flatten, MaxPool, Relu, Rescale),
+    *(TrainingSettings, Adam, GradientDescent, *map(type, BUILT_IN_METRICS.values())),
+)
 
 
 class SavedModel(NamedTuple):
-    """A model, how it was trained, its learning curve and the table that maps its labels to class ids."""
+    """A model, how it was trained, its learning curve and the table that maps its labels to class ids.
+
+    ``optimizers`` has a row for each ``shard`` whose optimizer lasts from round to round, so that a run can go on.
+    """
 
     model: Model
     settings: TrainingSettings | None = None
     history: Sequence[dict] = ()
     classes: DataFrame | None = None
+    optimizers: DataFrame | None = None
 
 
 def save_model(spark: SparkSession, folder: str, saved: SavedModel) -> None:
@@ -46,9 +57,9 @@ def save_model(spark: SparkSession, folder: str, saved: SavedModel) -> None:
         files.write_bytes(spark, files.subpath(commit, "model.json"), text.encode())
         # A batch per block keeps every task's description small, however large the model is.
         rows = [pa.table({"block": [number], "values": [block]}) for number, block in enumerate(blocks)]
-        spark.createDataFrame(pa.concat_tables(rows)).write.parquet(files.subpath(commit, "weights"))
-        if saved.classes is not None:
-            saved.classes.write.parquet(files.subpath(commit, "classes"))
+        tables = {"weights": spark.createDataFrame(pa.concat_tables(rows))}
+        tables |= {name: table for name in _OPTIONAL_TABLES if (table := getattr(saved, name)) is not None}
+        run_together(spark, [partial(rows.write.parquet, files.subpath(commit, name)) for name, rows in tables.items()])
 
 
 def load_model(spark: SparkSession, folder: str, custom_types: Sequence[type] = ()) -> SavedModel:
@@ -60,10 +71,11 @@ def load_model(spark: SparkSession, folder: str, custom_types: Sequence[type] =
     text = files.read_bytes(spark, files.subpath(commit, "model.json"))
     description = json.loads(text, object_hook=lambda value: _restore(value, types))
     blocks = spark.read.schema("block bigint, values array<double>").parquet(files.subpath(commit, "weights"))
+    check_weight_bytes(8 * _BLOCK_VALUES * (blocks.count() - 1))
     weights = blocks.toArrow().sort_by("block")["values"].combine_chunks().flatten().to_numpy()
-    classes_path = files.subpath(commit, "classes")
-    classes = spark.read.parquet(classes_path) if files.exists(spark, classes_path) else None
-    return SavedModel(Model(description["learner"], weights), description["settings"], description["history"], classes)
+    paths = [files.subpath(commit, name) for name in _OPTIONAL_TABLES]
+    tables = [spark.read.parquet(path) if files.exists(spark, path) else None for path in paths]
+    return SavedModel(Model(description["learner"], weights), description["settings"], description["history"], *tables)
 
 
 def _describe(value: Any) -> Any:
@@ -82,11 +94,14 @@ def _restore(value: dict, types: Mapping[str, type]) -> Any:
     return types[name](**{key: tuple(item) if isinstance(item, list) else item for key, item in value.items()})
 
 
-def read_networks(model_weights: DataFrame, picture_shape: tuple[int, ...] = PICTURE_SHAPE) -> dict[str, Model]:
+def read_networks(
+    model_weights: DataFrame, picture_shape: tuple[int, ...] = PICTURE_SHAPE, pooled: Collection[str] = ()
+) -> dict[str, Model]:
     """The models of a table with a row per tensor, by name. The table is measured before it is collected.
 
-    A model's tensors come in layer order, kernel before bias. Its convolutions, if any, are followed by one
-    pooling; then come the flattening and the dense layers. All layers but the last end in a ReLU.
+    A model's tensors come in layer order, kernel before bias. Its last convolution, and any other that
+    ``pooled`` names, is followed by a pooling; then come the flattening and any dense layers. All layers but the
+    last dense one end in a ReLU.
     """
     check_weight_bytes(8 * (model_weights.agg(F.sum(F.array_size("weights"))).first()[0] or 0))
     table = model_weights.toArrow().sort_by([("model", "ascending"), ("tensor", "ascending")])
@@ -94,21 +109,27 @@ def read_networks(model_weights: DataFrame, picture_shape: tuple[int, ...] = PIC
     for tensor, weights in zip(table.drop_columns("weights").to_pylist(), table["weights"]):
         tensors[tensor["model"]].append(tensor)
         values[tensor["model"]].append(weights.values.to_numpy())
-    return {
-        name: Model(Network(picture_shape, _layers(tensors[name])), np.concatenate(values[name], dtype=np.float64))
-        for name in tensors
-    }
+    networks = {name: Network(picture_shape, _layers(own, pooled)) for name, own in tensors.items()}
+    return {name: Model(network, np.concatenate(values[name], dtype=np.float64)) for name, network in networks.items()}
 
 
-def read_network(model_weights: DataFrame, name: str, picture_shape: tuple[int, ...] = PICTURE_SHAPE) -> Model:
+def read_network(
+    model_weights: DataFrame, name: str, picture_shape: tuple[int, ...] = PICTURE_SHAPE, pooled: Collection[str] = ()
+) -> Model:
     """One model of such a table."""
-    found = read_networks(model_weights.where(F.col("model") == name), picture_shape)
+    found = read_networks(model_weights.where(F.col("model") == name), picture_shape, pooled)
     if name not in found:
         raise ValueError(f"There is no model named {name!r}")
     return found[name]
 
 
-def _layers(tensors: list[dict]) -> tuple[Layer, ...]:
+def read_backbone(backbone_weights: DataFrame) -> Model:
+    """The full-size model named ``backbone`` in such a table, with all its convolutions frozen."""
+    backbone = read_network(backbone_weights, "backbone", BACKBONE_SHAPE, BACKBONE_BLOCK_ENDS)
+    return set_trainable(backbone, [layer.name for layer in backbone.learner.layers if layer.learns], trainable=False)
+
+
+def _layers(tensors: list[dict], pooled: Collection[str]) -> tuple[Layer, ...]:
     names = {tensor["name"] for tensor in tensors}
     stages: dict[type, list[Layer]] = {Conv: [], Dense: []}
     for tensor in tensors:
@@ -116,6 +137,6 @@ def _layers(tensors: list[dict]) -> tuple[Layer, ...]:
         if role == "kernel":
             kind = Conv if len(tensor["shape"]) == 4 else Dense
             layer = kind(layer_name, tuple(tensor["shape"]), tensor["trainable"], f"{layer_name}/bias" in names)
-            stages[kind] += [layer, Relu()]
-    pooling = [MaxPool()] if stages[Conv] else []
+            stages[kind] += [layer, Relu(), MaxPool()] if layer_name in pooled else [layer, Relu()]
+    pooling = [MaxPool()] if stages[Conv][-1:] == [Relu()] else []
     return (*stages[Conv], *pooling, Flatten(), *stages[Dense][:-1])

@@ -34,8 +34,15 @@ _HEADERS = pa.schema(
         "rows_per_read": pa.int64(),
     }
 )
-_SLICES = pa.schema(
-    {"path": pa.string(), "position": pa.int64(), "dtype": pa.string(), "values": pa.list_(pa.float64())}
+_TILES = pa.schema(
+    {
+        "path": pa.string(),
+        "dtype": pa.string(),
+        "shape": pa.list_(pa.int64()),
+        "start": pa.int64(),
+        "column": pa.int64(),
+        "stored": pa.binary(),
+    }
 )
 _HEADER_READERS = {(1, 0): npy_format.read_array_header_1_0, (2, 0): npy_format.read_array_header_2_0}
 
@@ -60,34 +67,82 @@ def read_headers(tensor_files: DataFrame, values_per_read: int = VALUES_PER_READ
     return tensor_files.mapInArrow(describe, from_arrow_schema(_HEADERS))
 
 
-def read_slices(tensor_files: DataFrame, values_per_read: int = VALUES_PER_READ) -> DataFrame:
+def read_slices(
+    tensor_files: DataFrame, values_per_read: int = VALUES_PER_READ, precision: type[np.floating] = np.float64
+) -> DataFrame:
     """``path``, ``position``, ``dtype`` and the row-major, unscaled ``values`` of every slice of a sound file."""
-    ship_package(tensor_files.sparkSession)
-    if "content" not in tensor_files.columns:
-        return _ranges(tensor_files, values_per_read).mapInArrow(_read_ranges, from_arrow_schema(_SLICES))
+    spark = tensor_files.sparkSession
+    ship_package(spark)
+    values = "array<float>" if precision is np.float32 else "array<double>"
+    schema = f"path string, position bigint, dtype string, values {values}"
+
+    def cut_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _each(batches):
+            file |= _header(file, values_per_read)
+            if file["problem"] is None:
+                stored = np.frombuffer(file["content"], file["dtype"], math.prod(file["shape"]), file["data_offset"])
+                tensor = stored.reshape(file["shape"], order="F" if file["fortran_order"] else "C")
+                for start in range(0, len(tensor), file["rows_per_read"]):
+                    yield _slices(file, start, tensor[start : start + file["rows_per_read"]], precision)
+
+    def read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _each(batches):
+            (n_rows, *slice_shape), start = file["shape"], file["start"]
+            count, width = min(file["rows_per_read"], n_rows - start), math.prod(slice_shape)
+            yield _slices(file, start, _read_values(file, start * width, count * width).reshape(count, width), precision)
+
+    def join_columns(tiles: pa.Table) -> pa.Table:
+        file = tiles.slice(0, 1).to_pylist()[0]
+        stored = np.frombuffer(b"".join(tiles.sort_by("column")["stored"].to_pylist()), file["dtype"])
+        return pa.table(_slices(file, file["start"], stored.reshape((-1, *file["shape"][1:]), order="F"), precision))
+
+    if "content" in tensor_files.columns:
+        return tensor_files.mapInArrow(cut_contents, schema)
+    n_rows, rows_per_read = F.get("shape", 0), F.col("rows_per_read")
+    sound = materialize(read_headers(tensor_files, values_per_read).where(F.col("problem").isNull() & (n_rows > 0)))
+    by_column = F.col("fortran_order") & (_width() > 1)
+    ranges = sound.where(~by_column).withColumn("start", _steps(n_rows, rows_per_read))
+    tiles = _column_tiles(sound.where(by_column), values_per_read)
+    in_order = ranges.repartition(parallelism(spark), "path", "start").mapInArrow(read_rows, schema)
+    return in_order.union(tiles.groupBy("path", "start").applyInArrow(join_columns, schema))
+
+
+def _column_tiles(fortran_files: DataFrame, values_per_read: int) -> DataFrame:
+    """Files in Fortran order, cut by range of rows so that a shuffle can bring each range's columns together.
+
+    Each read is one long stretch of the file: many whole columns, or else a part of one. Values keep their stored type.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _each(batches):
+            n_rows, top, step = file["shape"][0], file["top"], file["rows_per_read"]
+            count = min(file["rows"], n_rows - top)
+            columns = min(file["columns"], math.prod(file["shape"][1:]) - file["column"])
+            stored = _read_values(file, file["column"] * n_rows + top, columns * count).reshape(columns, count)
+            tiles = [{"start": top + i, "stored": stored[:, i : i + step].tobytes()} for i in range(0, count, step)]
+            yield pa.RecordBatch.from_pylist([file | tile for tile in tiles], _TILES)
+
+    n_rows, limit = F.get("shape", 0), F.lit(values_per_read)
+    rows = F.when(n_rows <= limit, n_rows).otherwise(limit - limit % F.col("rows_per_read"))
+    reads = (
+        fortran_files.withColumns({"rows": rows, "columns": F.greatest(F.lit(1), F.floor(limit / n_rows))})
+        .withColumn("column", _steps(_width(), F.col("columns")))
+        .withColumn("top", _steps(n_rows, F.col("rows")))
+    )
+    dealt = reads.repartition(parallelism(reads.sparkSession), "path", "column", "top")
+    return dealt.mapInArrow(cut, from_arrow_schema(_TILES))
 
-    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                header = _header(file, values_per_read)
-                if header["problem"] is None:
-                    for start in range(0, header["shape"][0], header["rows_per_read"]):
-                        yield _read_range(file | header, start)
 
-    return tensor_files.mapInArrow(read_whole, from_arrow_schema(_SLICES))
+def _width() -> Column:
+    return F.aggregate(F.slice("shape", 2, F.size("shape")), F.lit(1).cast("bigint"), lambda size, axis: size * axis)
 
 
-def _ranges(tensor_files: DataFrame, values_per_read: int) -> DataFrame:
-    sound = read_headers(tensor_files, values_per_read).where(F.col("problem").isNull() & (F.get("shape", 0) > 0))
-    starts = F.sequence(F.lit(0).cast("bigint"), F.get("shape", 0) - 1, "rows_per_read")
-    ranges = materialize(sound).withColumn("start", F.explode(starts))
-    return ranges.repartition(parallelism(tensor_files.sparkSession), "path", "start")
+def _steps(length: Column, step: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), length - 1, step))
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            yield _read_range(file, file["start"])
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _open(file: dict) -> pa.NativeFile:
@@ -126,22 +181,19 @@ def _header(file: dict, values_per_read: int) -> dict:
     }
 
 
-def _read_range(file: dict, start: int) -> pa.RecordBatch:
-    n_rows, *slice_shape = file["shape"]
-    count, width = min(file["rows_per_read"], n_rows - start), math.prod(slice_shape)
+def _read_values(file: dict, first: int, count: int) -> np.ndarray:
     dtype = np.dtype(file["dtype"])
-    if file["fortran_order"] and count < n_rows:
-        runs = [(place * n_rows + start, count) for place in range(width)]
-    else:
-        runs = [(start * width, count * width)]
     with _open(file) as stream:
-        parts = [stream.read_at(n * dtype.itemsize, file["data_offset"] + first * dtype.itemsize) for first, n in runs]
-    stored = np.frombuffer(b"".join(parts), dtype)
-    slices = stored.reshape((count, *slice_shape), order="F" if file["fortran_order"] else "C")
-    columns = [
-        pa.repeat(file["path"], count),
-        np.arange(start, start + count),
-        pa.repeat(file["dtype"], count),
-        to_lists(slices.reshape(count, width).astype(np.float64)),
-    ]
-    return pa.record_batch(columns, schema=_SLICES)
+        return np.frombuffer(stream.read_at(count * dtype.itemsize, file["data_offset"] + first * dtype.itemsize), dtype)
+
+
+def _slices(file: dict, start: int, tensor: np.ndarray, precision: type[np.floating]) -> pa.RecordBatch:
+    count = len(tensor)
+    return pa.record_batch(
+        {
+            "path": pa.repeat(file["path"], count),
+            "position": np.arange(start, start + count),
+            "dtype": pa.repeat(file["dtype"], count),
+            "values": to_lists(tensor.reshape(count, -1).astype(precision)),
+        }
+    )

@@ -10,11 +10,15 @@ from shardlearn.sources.files import subpath
 PICTURE_SHAPE = (4, 4, 3)
 # The length of the one-hot rows in y_train and y_test.
 N_LABELS = 42
+# The input of the network in backbone_weights, and the convolutions that end its five blocks.
+BACKBONE_SHAPE = (224, 224, 3)
+BACKBONE_BLOCK_ENDS = ("conv2", "conv4", "conv7", "conv10", "conv13")
 
 _VALUES_PER_ROW_GROUP = 1 << 22
 
 _PICTURES = "row_id bigint, pixels array<array<array<float>>>"
 _LABELS = "row_id bigint, onehot array<float>"
+_TENSORS = "model string, tensor int, name string, shape array<int>, trainable boolean, weights array<float>"
 
 SCHEMAS = {
     "image_index": "line_no bigint, id string, url string, landmark_id bigint",
@@ -26,9 +30,8 @@ SCHEMAS = {
     "y_train": _LABELS,
     "y_test": _LABELS,
     "tensor_files": "path string, content binary",
-    "model_weights": (
-        "model string, tensor int, name string, shape array<int>, trainable boolean, weights array<float>"
-    ),
+    "model_weights": _TENSORS,
+    "backbone_weights": _TENSORS,
     "run_settings": (
         "run_id bigint, model string, saved_config string, epochs int, batch_size int, "
         "validation_split double, weightages array<double>"

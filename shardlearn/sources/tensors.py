@@ -84,7 +84,7 @@ class TensorFolder:
         header = npy.read_headers(file).first()
         if header is None or header["problem"]:
             raise ValueError(f"{npy_path} is unusable: {header['problem'] if header else 'empty'}")
-        slices = npy.read_slices(file).withColumnRenamed("position", "row_id")
+        slices = npy.read_slices(file, precision=np.float32).withColumnRenamed("position", "row_id")
         if name.startswith("y_"):
             rows = slices.select("row_id", F.col("values").cast("array<float>").alias("onehot"))
         else:

@@ -8,17 +8,17 @@ to a folder at a time; removing superseded commits is left to the storage's rete
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shardlearn.sources import files
 
-_MARKER = "_COMMITTED."
+MARKER = "_COMMITTED."
 _REPLACES_ALL = "full"
 _ADDS_ROWS = "rows"
 
@@ -34,8 +34,8 @@ class Commit(NamedTuple):
 def commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The finished writes to a folder, oldest first."""
     found = []
-    for marker in files.glob(spark, files.subpath(folder, "commit=*", f"{_MARKER}*")):
-        path, _, tag = marker.rpartition(f"/{_MARKER}")
+    for marker in files.glob(spark, files.subpath(folder, "commit=*", f"{MARKER}*")):
+        path, _, tag = marker.rpartition(f"/{MARKER}")
         found.append(Commit(path, int(path.rpartition("commit=")[2].partition("-")[0]), tag))
     return found
 
@@ -52,7 +52,7 @@ def new_commit(spark: SparkSession, folder: str, tag: str = _REPLACES_ALL) -> It
     number = max((commit.number for commit in commits(spark, folder)), default=0) + 1
     path = files.subpath(folder, f"commit={number:09d}-{uuid.uuid4().hex[:8]}")
     yield path
-    files.write_bytes(spark, files.subpath(path, _MARKER + tag), b"")
+    files.write_bytes(spark, files.subpath(path, MARKER + tag), b"")
 
 
 class VersionedTable:
@@ -69,12 +69,14 @@ class VersionedTable:
         schema: str | StructType,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = str(folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.write_options = write_options or {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -104,22 +106,25 @@ class VersionedTable:
         if len(self._live_paths()) > max_commits:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first write."""
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The current rows; none before the first write.
+
+        The condition ``only`` prunes every scan, and has to be the same for all versions of a key.
+        """
         paths = self._live_paths()
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).limit(0)
+
+        def scan(chosen: list[str]) -> DataFrame:
+            return self._scan(chosen).where(F.lit(True) if only is None else only)
+
         if not self.keys or len(paths) == 1:
-            return self._scan(paths).select(*self.schema.names)
+            return scan(paths).select(*self.schema.names)
         # The first commit is usually by far the largest, and a join against few keys does not shuffle it.
-        changes = self._scan(paths[1:])
-        unchanged = self._scan(paths[:1]).join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(paths) > 2:
-            values = F.struct(*[name for name in self.schema.names if name not in self.keys])
-            changes = changes.groupBy(*self.keys).agg(F.max_by(values, "commit").alias("newest"))
-            changes = changes.select(*self.keys, "newest.*")
-        return unchanged.select(*self.schema.names).union(changes.select(*self.schema.names))
+        newest = scan(paths[1:]).groupBy(*self.keys).agg(F.max("commit").alias("_newest"))
+        current = scan(paths[:-1]).join(newest, self.keys, "left").where("_newest IS NULL OR _newest = commit")
+        return current.select(*self.schema.names).union(scan(paths[-1:]).select(*self.schema.names))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         stored = StructType(list(self.schema)).add("commit", StringType())
@@ -139,12 +144,12 @@ class VersionedTable:
     def _write(self, rows: DataFrame, tag: str) -> None:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         with new_commit(self.spark, self.folder, tag) as path:
-            typed.write.parquet(path, partitionBy=self.partition_by or None)
+            typed.write.options(**self.write_options).parquet(path, partitionBy=self.partition_by or None)
 
 
-def publish(rows: DataFrame, folder: str) -> DataFrame:
+def publish(rows: DataFrame, folder: str, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Make the rows the current content of a folder, and return them as read from there."""
-    table = VersionedTable(rows.sparkSession, folder, rows.schema)
+    table = VersionedTable(rows.sparkSession, folder, rows.schema, write_options=write_options)
     table.replace(rows)
     return table.read()
 

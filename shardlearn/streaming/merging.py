@@ -21,6 +21,7 @@ from shardlearn.sources.tables import SCHEMAS
 from shardlearn.sources.versioned import VersionedTable
 from shardlearn.streaming.runner import for_each_batch
 
+_LOG_BUCKETS = 32
 _BLOCK = [*ROUND, "tensor", "start"]
 _MERGED = "run_id bigint, round_no int, tensor int, start int, n_shards int, values array<double>"
 
@@ -39,15 +40,25 @@ def _merged_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, subpath(output, "merged"), _MERGED, _BLOCK)
 
 
+def _update_log(spark: SparkSession, output: str) -> VersionedTable:
+    schema = f"{SCHEMAS['shard_updates']}, bucket int"
+    return VersionedTable(spark, subpath(output, "update_log"), schema, partition_by=["bucket"])
+
+
+def _logged_near(log: VersionedTable, touched: DataFrame) -> DataFrame:
+    """The log without the folders of other buckets, and without the files of runs that ended long ago."""
+    buckets, lowest, highest = touched.agg(F.collect_set("bucket"), F.min("run_id"), F.max("run_id")).first()
+    return log.read(F.col("bucket").isin(buckets) & F.col("run_id").between(lowest, highest)).drop("bucket")
+
+
 def _merge_batch(runs: DataFrame, output: str, arrived: DataFrame, batch_id: int) -> None:
     spark = arrived.sparkSession
-    log = VersionedTable(spark, subpath(output, "update_log"), SCHEMAS["shard_updates"])
-    log.append(arrived.sortWithinPartitions(*ROUND), batch_id)
+    log = _update_log(spark, output)
+    bucketed = arrived.withColumn("bucket", F.pmod(F.hash("run_id"), F.lit(_LOG_BUCKETS)))
+    log.append(bucketed.hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", *ROUND), batch_id)
 
-    touched = materialize(arrived.select(*ROUND).distinct())
-    # The range reaches the scan, which skips the files of runs that ended long ago.
-    in_range = F.col("run_id").between(*touched.agg(F.min("run_id"), F.max("run_id")).first())
-    history = lookup(log.read().where(in_range), touched, ROUND, salt_by="update_id", how="left_semi")
+    touched = materialize(bucketed.select("bucket", *ROUND).distinct())
+    history = lookup(_logged_near(log, touched), touched, ROUND, salt_by="update_id", how="left_semi")
     weighted = merging.with_merge_weights(merging.current_updates(history), runs)
     merged = merging.packed(merging.weighted_deltas(weighted))
 

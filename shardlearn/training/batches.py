@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.operators import sharding
-from shardlearn.runtime import cached, parallelism, spread, staged
+from shardlearn.runtime import cached, materialize, parallelism, spread, staged
 from shardlearn.training.placement import Placement
 
 # The batch number of the examples that are held out.
@@ -18,7 +18,7 @@ TAIL = -1
 
 Batches = Callable[[int], DataFrame]
 
-_COLUMNS = ["slot", "label", "features"]
+_COLUMNS = ["slot", "row_id", "label", "features"]
 
 
 class BatchPlacement(Placement):
@@ -27,34 +27,50 @@ class BatchPlacement(Placement):
     @property
     def n_batches(self) -> int:
         """The steps that the largest shard takes in an epoch."""
-        longest = sharding.training_size(self.largest, self._settings.held_out_share)
-        return math.ceil(longest / (self._settings.batch_size or max(1, longest)))
+        return math.ceil(self.training_sizes.max(initial=0) / self._batch_size)
+
+    def pieces(self, batch: int) -> np.ndarray:
+        """Into how many pieces to cut each slot's part of a batch, so that they fill all cores and fit a task."""
+        sizes = self.tail_sizes if batch == TAIL else self.training_sizes - batch * self._batch_size
+        sizes = sizes.clip(1, None if batch == TAIL else self._batch_size)
+        per_task = min(sizes.sum() / parallelism(self.spark), self._settings.values_per_task / self._examples.n_features)
+        return np.ceil(sizes / max(1, per_task)).astype(np.int64)
 
     @contextmanager
     def batches(self, epoch: int) -> Iterator[Batches]:
-        """A function from a batch number, or ``TAIL``, to the ``slot``, ``label`` and ``features`` of its rows."""
-        if self.n_batches == 1 and not self._settings.held_out_share:
+        """A function from a batch number, or ``TAIL``, to its ``slot``, ``row_id``, ``label`` and ``features``."""
+        settings, tasks = self._settings, parallelism(self.spark)
+        order = epoch - 1 if settings.reshuffle else 0
+        if self.n_batches == 1 and not settings.held_out_share:
             # A sum over a whole shard needs no order, so the examples stay where they are.
-            everything = self._keep(lambda: cached(self._slotted(self._examples.rows).select(*_COLUMNS)))
+            everything = self._keep(lambda: cached(self.slotted(self._examples.rows).select(*_COLUMNS)))
             yield lambda _: everything
-        elif self._settings.reshuffle:
-            with self._in_batches(epoch) as rows_of:
+        elif sum(self.sizes.values()) * self._examples.n_features <= tasks * settings.values_per_task:
+            # In sorted partitions, the cache skips the blocks of other batches by their statistics.
+            rows = self._keep(lambda: cached(self._numbered().repartition(tasks, "row_id").sortWithinPartitions("b0")))
+            yield lambda batch: rows.where(f"b{order} = {batch}").select(*_COLUMNS)
+        elif settings.reshuffle:
+            with self._staged(self._keep(lambda: nullcontext(materialize(self._numbered()))), order) as rows_of:
                 yield rows_of
         else:
-            yield self._keep(self._in_batches)
+            yield self._keep(lambda: self._staged(self._numbered(), order))
 
-    @contextmanager
-    def _in_batches(self, reshuffled_for: int | None = None) -> Iterator[Batches]:
-        number = sharding.batch_number(self._settings.batch_size or self.largest)
-        rows = self._slotted(self._examples.ranked(reshuffled_for))
-        rows = rows.withColumn("batch", F.when(F.col("held_out"), TAIL).otherwise(number))
-        tasks = parallelism(self.spark)
-        if sum(self.sizes.values()) * self._examples.n_features <= tasks * self._settings.values_per_task:
-            # In sorted partitions, the cache skips the blocks of other batches by their statistics.
-            rows = rows.repartition(tasks, "row_id").sortWithinPartitions("batch", "slot")
-            with cached(rows.select(*_COLUMNS, "batch")) as kept:
-                yield lambda batch: kept.where(f"batch = {batch}")
+    @property
+    def _batch_size(self) -> int:
+        return self._settings.batch_size or max(1, self.largest)
+
+    def _numbered(self) -> DataFrame:
+        """The rows with their batch in every order that they are used in, as ``b0``, ``b1`` and so on."""
+        if self._settings.reshuffle:
+            rows, positions = self._examples.ranked_by_epoch(), [f"positions[{i}]" for i in range(self._settings.epochs)]
         else:
-            # A cache that has spilled to disk would be read whole for every step.
-            with staged(rows.select(*_COLUMNS, "batch").hint("rebalance", F.col("batch")), "batch") as stored:
-                yield lambda batch: spread(stored.where(f"batch = {batch}"))
+            rows, positions = self._examples.ranked(), ["position"]
+        numbers = [f"IF(held_out, {TAIL}, {place} DIV {self._batch_size}) AS b{i}" for i, place in enumerate(positions)]
+        return self.slotted(rows).selectExpr(*_COLUMNS, *numbers)
+
+    @contextmanager
+    def _staged(self, numbered: DataFrame, order: int) -> Iterator[Batches]:
+        # A cache that has spilled to disk would be read whole for every step.
+        rows = numbered.select(*_COLUMNS, F.col(f"b{order}").alias("batch")).hint("rebalance", F.col("batch"))
+        with staged(rows, "batch") as stored:
+            yield lambda batch: spread(stored.where(f"batch = {batch}").select(*_COLUMNS))

@@ -2,57 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shardlearn.functions.arrow import unpack_rows
-from shardlearn.models.learner import Learner, row_chunks
-from shardlearn.runtime import materialize
-from shardlearn.training.exchange import TALLY_SIZE, Tally, broadcast_weights
+from shardlearn.functions.arrow import to_lists, unpack_rows
+from shardlearn.models.learner import row_chunks
+from shardlearn.runtime import materialize, parallelism
+from shardlearn.training.exchange import assemble, broadcast_weights, summed_blocks
+from shardlearn.training.tallies import Tallier, Tally
 
 # Versions of the weights wait to be tested together until they take up this much.
 PENDING_BYTES = 64 << 20
 
-Losses = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-
-def evaluate_versions(
-    examples: DataFrame, learner: Learner, versions: Sequence[np.ndarray], losses: Losses | None = None
-) -> list[Tally]:
+def evaluate_versions(examples: DataFrame, tallier: Tallier, versions: Sequence[np.ndarray]) -> list[Tally]:
     """The tally of each version of the weights over examples with packed features, from one pass over them."""
-    losses = losses or learner.test_losses
+    learner, spark = tallier.learner, examples.sparkSession
 
     def partial_tallies(batches: Iterator[pa.RecordBatch], stacked: np.ndarray) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(stacked), TALLY_SIZE))
+        sums = np.zeros((len(stacked), tallier.size))
         for batch in batches:
             features = unpack_rows(batch["features"], learner.n_features).astype(np.float64, copy=False)
             labels = batch["label"].to_numpy()
             for chunk in row_chunks(features):
-                for tally, weights in zip(sums, stacked):
-                    scores, truth = learner.scores(weights, features[chunk]), labels[chunk]
-                    tally += Tally(len(truth), learner.metric(scores, truth).sum(), losses(scores, truth).sum())
-        yield pa.record_batch([np.arange(len(stacked)), *sums.T], names=["version", *Tally._fields])
+                for own, weights in zip(sums, stacked):
+                    own += tallier.sums(learner.scores(weights, features[chunk]), labels[chunk])
+        yield pa.record_batch({"slot": [0], "vector": to_lists(sums.reshape(1, -1))})
 
-    with broadcast_weights(examples.sparkSession, np.stack(versions)) as shared:
-        partial = examples.select("label", "features").mapInArrow(
-            lambda batches: partial_tallies(batches, shared.value),
-            "version bigint, n double, metric double, loss double",
-        )
-        totals = {row[0]: Tally(*row[1:]) for row in partial.groupBy("version").sum(*Tally._fields).collect()}
-    return [totals.get(version, Tally()) for version in range(len(versions))]
+    tasks, length = parallelism(spark), len(versions) * tallier.size
+    with broadcast_weights(spark, np.stack(versions)) as shared:
+        rows = examples.select("label", "features").coalesce(tasks)
+        partial = rows.mapInArrow(lambda batches: partial_tallies(batches, shared.value), "slot long, vector array<double>")
+        totals = assemble(summed_blocks(partial, tasks, length).toArrow(), length)
+    return [tallier.read(sums) for sums in totals.reshape(len(versions), -1)]
 
 
 class LearningCurve:
     """Gathers a row per round, and tests the rounds' weights in as few passes as memory allows."""
 
-    def __init__(self, learner: Learner, test_examples: DataFrame | None) -> None:
-        self._learner = learner
+    def __init__(self, tallier: Tallier, test_examples: DataFrame | None) -> None:
+        self._tallier = tallier
         self._test_examples = test_examples
         self._pending: list[tuple[dict, np.ndarray]] = []
-        self._rows: list[dict] = []
+        self._tested: list[tuple[dict, Tally]] = []
 
     def add(self, row: dict, weights: np.ndarray) -> None:
         """Note a round; its row will gain ``n_test``, ``test_loss`` and ``test_accuracy``."""
@@ -62,19 +57,24 @@ class LearningCurve:
 
     def rows(self) -> list[dict]:
         """The rows of all rounds so far."""
+        return [
+            row | {"n_test": tally.n, "test_loss": tally.loss, "test_accuracy": tally.accuracy}
+            for row, tally in self.tested()
+        ]
+
+    def tested(self) -> list[tuple[dict, Tally]]:
+        """Each row as it was added, with the whole tally of its test."""
         if self._pending:
             self._test_pending()
-        return list(self._rows)
+        return list(self._tested)
 
     def _test_pending(self) -> None:
         rows, versions = zip(*self._pending)
-        tallies = [Tally()] * len(rows)
+        tallies = [self._tallier.read(None)] * len(rows)
         if self._test_examples is not None:
-            if self._rows:
+            if self._tested:
                 # A second pass is rarely the last, so from here on the examples are not prepared again.
                 self._test_examples = materialize(self._test_examples)
-            tallies = evaluate_versions(self._test_examples, self._learner, versions)
-        for row, tally in zip(rows, tallies):
-            metrics = {"n_test": int(tally.n), "test_loss": tally.mean_loss, "test_accuracy": tally.accuracy}
-            self._rows.append(row | metrics)
+            tallies = evaluate_versions(self._test_examples, self._tallier, versions)
+        self._tested += zip(rows, tallies)
         self._pending.clear()

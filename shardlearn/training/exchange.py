@@ -2,86 +2,109 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardlearn.functions.arrow import to_matrix
 from shardlearn.models.learner import Learner, check_weight_bytes
-from shardlearn.runtime import ship_package
+from shardlearn.runtime import materialize, ship_package
 from shardlearn.training.placement import Placement
+from shardlearn.training.progress import OPTIMIZER_COLUMNS
 from shardlearn.training.settings import TrainingSettings
+from shardlearn.training.tallies import Tallier, Tally
 
-# Up to this many values (64 MiB) are collected as they are; more are added up on the executors first.
+# Up to this many values (64 MiB) are gathered as they are; more are added up on the executors first.
 COLLECT_VALUES = 1 << 23
 BLOCK_VALUES = 1 << 16
 
+_REPORTED = ["slot", "steps", "trained", "validated", "delta_l2"]
 
-class Tally(NamedTuple):
-    """Sums over some scored examples."""
-
-    n: float = 0.0
-    metric: float = 0.0
-    loss: float = 0.0
-
-    @classmethod
-    def of(cls, learner: Learner, scores: np.ndarray, labels: np.ndarray) -> Tally:
-        """The tally of one batch."""
-        return cls(len(labels), learner.metric(scores, labels).sum(), learner.losses(scores, labels).sum())
-
-    @property
-    def accuracy(self) -> float | None:
-        """The mean of the learner's metric; None without examples."""
-        return float(self.metric / self.n) if self.n else None
-
-    @property
-    def mean_loss(self) -> float | None:
-        """The mean loss; None without examples."""
-        return float(self.loss / self.n) if self.n else None
-
-
-TALLY_SIZE = len(Tally._fields)
 
+@dataclass(frozen=True)
+class ShardReport:
+    """One shard's part in one round.
 
-class LocalResult(NamedTuple):
-    """A shard's tallies of its last epoch, taken before each step, and of its validation tail afterwards."""
+    ``trained`` covers its last epoch, scored before each step, and ``validated`` its tail afterwards. ``steps``
+    are those that its optimizer has taken so far.
+    """
 
-    slot: int
+    shard: int
+    n: int
+    steps: int
     trained: Tally
     validated: Tally
     delta_l2: float
+    weight: float
 
+    def as_row(self) -> dict:
+        """The main figures by name."""
+        trained = {"n_trained": self.trained.n, "acc": self.trained.accuracy, "loss": self.trained.loss}
+        validated = {"val_accuracy": self.validated.accuracy, "val_loss": self.validated.loss}
+        return {"shard": self.shard, "n": self.n, **trained, **validated, "delta_l2": self.delta_l2, "weight": self.weight}
 
-@dataclass(frozen=True)
-class ShardReport:
-    """One shard's part in one round."""
 
-    shard: int
-    n: int
-    n_trained: int
-    acc: float
-    loss: float
-    val_accuracy: float | None
-    val_loss: float | None
-    delta_l2: float
-    weight: float
+class Trainer(ABC):
+    """Trains all shards of a placement, one round at a time.
 
+    Attributes:
+        optimizers: The ``slot`` and ``OPTIMIZER_COLUMNS`` of every shard whose optimizer goes on in the next round.
+    """
 
-class Trainer(Protocol):
-    """Trains all shards of a placement, one round at a time."""
+    def __init__(
+        self, learner: Learner, placement: Placement, settings: TrainingSettings, optimizers: DataFrame | None = None
+    ) -> None:
+        self.optimizers = optimizers
+        self._tallier = Tallier(learner, settings.metrics)
+        self._placement = placement
+        self._settings = settings
 
-    n_rounds: int
+    @property
+    def n_rounds(self) -> int:
+        """How many rounds the whole run has."""
+        return self._settings.n_rounds
 
+    @abstractmethod
     def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
         """The merged delta to subtract from the shared weights, and a report per shard that trained."""
 
+    def _merge(self, progress: DataFrame, n_weights: int) -> tuple[np.ndarray, list[ShardReport]]:
+        """End a round with the table of the shards' progress."""
+        if not self._settings.averages:
+            self.optimizers = progress.select("slot", *OPTIMIZER_COLUMNS)
+        n_shards, has_trained = len(self._placement.shards), F.get("trained", 0) > 0
+        if n_shards * n_weights <= COLLECT_VALUES:
+            table = progress.where(has_trained).select(*_REPORTED, "delta").toArrow().sort_by("slot")
+            reports = self._reports(table)
+            return sum(report.weight * delta for report, delta in zip(reports, to_matrix(table["delta"]))), reports
+        progress = materialize(progress).where(has_trained)
+        table = progress.select(*_REPORTED).toArrow().sort_by("slot")
+        reports, factors = self._reports(table), np.zeros(n_shards)
+        factors[table["slot"]] = [report.weight for report in reports]
+        weighted = progress.withColumn("weight", F.get(F.lit(factors), "slot"))
+        scaled = F.transform("delta", lambda value: value * F.col("weight"))
+        vectors = weighted.select(F.lit(0).alias("slot"), scaled.alias("vector"))
+        return assemble(summed_blocks(vectors, n_shards, n_weights).toArrow(), n_weights), reports
+
+    def _reports(self, progress: pa.Table) -> list[ShardReport]:
+        rows, read = progress.select(_REPORTED).to_pylist(), self._tallier.read
+        shards = [self._placement.shards[row["slot"]] for row in rows]
+        sizes = [self._placement.sizes[shard] for shard in shards]
+        weights = merge_weights([read(row["trained"]).accuracy for row in rows], sizes, self._settings).tolist()
+        return [
+            ShardReport(shard, size, row["steps"], read(row["trained"]), read(row["validated"]), row["delta_l2"], weight)
+            for row, shard, size, weight in zip(rows, shards, sizes, weights)
+        ]
+
 
 @contextmanager
 def broadcast_weights(spark: SparkSession, weights: np.ndarray) -> Iterator[Broadcast]:
@@ -114,43 +137,23 @@ def _shares(amounts: Sequence[float]) -> np.ndarray:
     return amounts / amounts.sum() if amounts.any() else np.full(len(amounts), 1 / len(amounts))
 
 
-def weigh(results: Sequence[LocalResult], placement: Placement, settings: TrainingSettings) -> list[ShardReport]:
-    """The reports of a round's results, in their order and each with its merge weight."""
-    shards = [placement.shards[result.slot] for result in results]
-    sizes = [placement.sizes[shard] for shard in shards]
-    weights = merge_weights([result.trained.accuracy for result in results], sizes, settings)
-    return [
-        ShardReport(
-            shard=shard,
-            n=size,
-            n_trained=int(result.trained.n),
-            acc=result.trained.accuracy,
-            loss=result.trained.mean_loss,
-            val_accuracy=result.validated.accuracy,
-            val_loss=result.validated.mean_loss,
-            delta_l2=result.delta_l2,
-            weight=float(weight),
-        )
-        for result, shard, size, weight in zip(results, shards, sizes, weights)
-    ]
-
-
-def sum_vectors(vectors: DataFrame, max_rows: int, length: int) -> dict[int, np.ndarray]:
-    """Add up at most ``max_rows`` rows of ``key`` and ``vector``, and return the sum of each key.
-
-    If they are too many to collect, they are cut into blocks that the executors add up side by side, with
-    partial sums before the shuffle. Only the finished sums are collected then.
+def summed_blocks(vectors: DataFrame, rows_per_slot: int, length: int) -> DataFrame:
+    """Reduce rows of ``slot`` and ``vector`` until those of one slot fit in one place, for ``assemble`` to finish.
+
+    Vectors that are too many or too long are cut into blocks that the executors add up side by side, with partial
+    sums before the shuffle.
     """
-    if max_rows * length <= COLLECT_VALUES:
-        blocks = vectors.select("key", F.lit(0).alias("start"), "vector")
-    else:
-        starts = F.explode(F.sequence(F.lit(0), F.lit(length - 1), F.lit(BLOCK_VALUES)))
-        block = array_to_vector(F.slice("vector", F.col("start") + 1, BLOCK_VALUES))
-        blocks = vectors.withColumn("start", starts).select("key", "start", block.alias("block"))
-        blocks = blocks.groupBy("key", "start").agg(vector_to_array(Summarizer.sum(F.col("block"))).alias("vector"))
-    table = blocks.toArrow()
-    keys = table["key"].to_pylist()
-    sums = {key: np.zeros(length) for key in sorted(set(keys))}
-    for key, start, vector in zip(keys, table["start"].to_pylist(), table["vector"]):
-        sums[key][start : start + len(vector)] += vector.values.to_numpy()
-    return sums
+    if rows_per_slot * length <= COLLECT_VALUES:
+        return vectors.select("slot", F.lit(0).alias("start"), "vector")
+    starts = F.explode(F.sequence(F.lit(0), F.lit(length - 1), F.lit(BLOCK_VALUES)))
+    block = array_to_vector(F.slice("vector", F.col("start") + 1, BLOCK_VALUES))
+    blocks = vectors.withColumn("start", starts).select("slot", "start", block.alias("block"))
+    return blocks.groupBy("slot", "start").agg(vector_to_array(Summarizer.sum(F.col("block"))).alias("vector"))
+
+
+def assemble(blocks: pa.Table, length: int) -> np.ndarray:
+    """The sum of one slot's ``summed_blocks``."""
+    total = np.zeros(length)
+    for start, vector in zip(blocks["start"].to_pylist(), blocks["vector"]):
+        total[start : start + len(vector)] += vector.values.to_numpy()
+    return total

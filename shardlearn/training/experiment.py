@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import ExitStack, closing
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
@@ -22,6 +23,7 @@ from shardlearn.training.legs import LegPlacement
 from shardlearn.training.placement import Placement, ShardedExamples
 from shardlearn.training.schedules import Round, rounds_in_step, rounds_without_waiting
 from shardlearn.training.settings import HOGWILD, TrainingSettings
+from shardlearn.training.tallies import Tallier, Tally
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,9 @@ class Run:
         settings: What it was trained with.
         history: Per round from 0: ``round_no``, ``n_trained``, ``n_test``, ``test_loss`` and ``test_accuracy``.
         shards: Per non-empty shard: ``shard``, its size ``n`` and whether it ``trains``.
-        shard_rounds: Per round and trained shard: ``round_no`` and the fields of ``ShardReport``.
+        shard_rounds: Per round and trained shard: ``round_no`` and the row of its ``ShardReport``.
+        metrics: Per ``round_no``, non-empty ``part`` and ``metric`` of the settings: the mean ``value`` over the
+            part's ``n`` examples in all shards. The parts are ``train``, ``validation`` and ``test``.
     """
 
     model: Model
@@ -45,6 +49,7 @@ class Run:
     history: list[dict]
     shards: list[dict]
     shard_rounds: list[dict]
+    metrics: list[dict]
 
 
 class Experiment:
@@ -84,13 +89,15 @@ class Experiment:
         kind = BatchPlacement if settings.steps_are_jobs else LegPlacement
         return kind(ShardedExamples(self._train, settings, self._head.learner.n_features))
 
-    def rounds(self, placement: Placement, settings: TrainingSettings, done: int = 0) -> Iterator[Round]:
-        """Train round by round, taking the starting model for the result of the first ``done`` rounds."""
-        if done and not settings.averages:
-            raise ValueError("Only a synchronous run can be continued: other modes keep state between rounds")
-        if settings.mode == HOGWILD:
-            return rounds_without_waiting(self._head, placement, settings)
-        return rounds_in_step(self._head, placement, settings, done)
+    def rounds(
+        self, placement: Placement, settings: TrainingSettings, done: int = 0, optimizers: DataFrame | None = None
+    ) -> Iterator[Round]:
+        """Train round by round, taking the starting model and ``optimizers`` for those after ``done`` rounds."""
+        if settings.mode != HOGWILD:
+            return rounds_in_step(self._head, placement, settings, done, optimizers)
+        if done:
+            raise ValueError("A hogwild run cannot be continued: its shards never stand at the same round")
+        return rounds_without_waiting(self._head, placement, settings)
 
     def untrained(self) -> Round:
         """Round 0."""
@@ -101,31 +108,45 @@ class Experiment:
         head = Model(self._head.learner, finished.weights)
         return head if self._frozen is None else stack(self._frozen, head)
 
-    def new_curve(self) -> LearningCurve:
+    def new_curve(self, settings: TrainingSettings) -> LearningCurve:
         """An empty learning curve on the test examples."""
-        return LearningCurve(self._head.learner, self._test)
+        return LearningCurve(Tallier(self._head.learner, settings.metrics, testing=True), self._test)
 
     def training_loss(self, model: Model) -> float | None:
         """The mean loss of a trained model over all training examples, as the optimizer sees it."""
         head = split_frozen(model)[1]
-        return evaluate_versions(self._train, head.learner, [head.weights], head.learner.losses)[0].mean_loss
+        return evaluate_versions(self._train, Tallier(head.learner), [head.weights])[0].loss
 
     def _fit(self, placement: Placement, settings: TrainingSettings, observe: Observer | None) -> Run:
-        curve, shard_rounds = self.new_curve(), []
+        curve, shard_rounds, metrics = self.new_curve(settings), [], []
         with closing(self.rounds(placement, settings)) as rounds:
             for finished in chain([self.untrained()], rounds):
                 model = self.model_after(finished)
                 curve.add({**history_row(finished), **(observe(model) if observe else {})}, finished.weights)
-                shard_rounds += [{"round_no": finished.round_no, **asdict(report)} for report in finished.reports]
+                shard_rounds += [{"round_no": finished.round_no, **report.as_row()} for report in finished.reports]
+                metrics += _metric_rows(finished.round_no, "train", [each.trained for each in finished.reports])
+                metrics += _metric_rows(finished.round_no, "validation", [each.validated for each in finished.reports])
                 log.info("Finished round %d with %d updates", finished.round_no, len(finished.reports))
+        for row, tally in curve.tested():
+            metrics += _metric_rows(row["round_no"], "test", [tally])
         training = set(placement.shards)
         shards = [{"shard": shard, "n": n, "trains": shard in training} for shard, n in placement.sizes.items()]
-        return Run(model, settings, curve.rows(), shards, shard_rounds)
+        return Run(model, settings, curve.rows(), shards, shard_rounds, metrics)
 
 
 def history_row(finished: Round) -> dict:
     """A round's number, and how many examples were trained on in its last epoch."""
-    return {"round_no": finished.round_no, "n_trained": sum(report.n_trained for report in finished.reports)}
+    return {"round_no": finished.round_no, "n_trained": sum(report.trained.n for report in finished.reports)}
+
+
+def _metric_rows(round_no: int, part: str, tallies: list[Tally]) -> list[dict]:
+    n, totals = sum(tally.n for tally in tallies), Counter()
+    for tally in tallies:
+        totals.update({name: tally.n * mean for name, mean in tally.metrics.items()})
+    return [
+        {"round_no": round_no, "part": part, "metric": name, "n": n, "value": total / n}
+        for name, total in totals.items()
+    ]
 
 
 def _packed(examples: DataFrame, n_features: int, backbone: Backbone | None) -> DataFrame:

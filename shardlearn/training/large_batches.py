@@ -3,102 +3,147 @@
 A batch's gradient is a sum over its examples, so each task adds up the examples that it happens to hold,
 whichever shards they belong to. A shard of any size, or one that holds most of the data, slows no task down.
 Each task sends a model-sized sum per shard, so input splits are gathered into no more tasks than can run at once.
+The sums meet their shard's optimizer on the executors: a round broadcasts one model and collects one.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardlearn.functions.arrow import to_lists, unpack_rows
-from shardlearn.models.learner import Learner, Model, check_weight_bytes, row_chunks
+from shardlearn.functions.arrow import to_lists, to_matrix, unpack_rows
+from shardlearn.models.learner import Model, row_chunks
 from shardlearn.operators.scoring import pack_features
-from shardlearn.runtime import parallelism
-from shardlearn.training import exchange
-from shardlearn.training.batches import TAIL, BatchPlacement
-from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally, broadcast_weights
-from shardlearn.training.settings import TrainingSettings
+from shardlearn.runtime import materialize, parallelism
+from shardlearn.training.batches import TAIL
+from shardlearn.training.exchange import (
+    COLLECT_VALUES,
+    ShardReport,
+    Trainer,
+    assemble,
+    broadcast_weights,
+    summed_blocks,
+)
+from shardlearn.training.progress import OPTIMIZER_COLUMNS, PROGRESS, Progress
+from shardlearn.training.tallies import Tallier
+
+_PARTIAL_SUMS = "slot int, vector array<double>"
+
+
+class _StepsAsJobs(Trainer):
+    @property
+    def n_rounds(self) -> int:
+        by_batch = self._settings.exchanges_every_batch
+        return self._settings.epochs * self._placement.n_batches if by_batch else super().n_rounds
+
+    def _schedule(self, round_no: int) -> Iterator[tuple[int, DataFrame]]:
+        """The number and the rows of each batch of a round, and lastly those of any validation tails."""
+        epochs, batches = self._settings.epochs_of(round_no), range(self._placement.n_batches)
+        if self._settings.exchanges_every_batch:
+            epochs_done, batch = divmod(round_no - 1, len(batches))
+            epochs, batches = [epochs_done + 1], [batch]
+        for epoch in epochs:
+            validates = self._settings.held_out_share and epoch == epochs[-1]
+            with self._placement.batches(epoch) as rows_of:
+                for batch in [*batches, TAIL] if validates else batches:
+                    yield batch, rows_of(batch)
 
-_PARTIAL_SUMS = "key int, vector array<double>"
+    def _sums_in_place(self, rows: DataFrame, shared: Broadcast, batch: int) -> DataFrame:
+        """The partial sums of shards that all stand at the shared weights, so that no example has to move."""
+        tallier, precision = self._tallier, self._settings.precision
+        return rows.coalesce(parallelism(rows.sparkSession)).mapInArrow(
+            lambda parts: _partial_sums(parts, tallier, shared.value.astype(precision), batch != TAIL), _PARTIAL_SUMS
+        )
 
 
-class LargeBatchTrainer:
-    """A ``Trainer`` that keeps every shard's weights and optimizer itself, so it suits a moderate shard count."""
+class LargeBatchTrainer(_StepsAsJobs):
+    """Trains a ``BatchPlacement`` of any number of shards, whose weights and optimizers stay in a table."""
 
-    def __init__(self, learner: Learner, placement: BatchPlacement, settings: TrainingSettings) -> None:
-        by_batch = settings.exchanges_every_batch
-        self.n_rounds = settings.epochs * placement.n_batches if by_batch else settings.n_rounds
-        self._learner = learner
-        self._placement = placement
-        self._settings = settings
-        self._optimizers: dict[int, np.ndarray] = {}
-        self._steps: dict[int, int] = {}
+    def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
+        progress = self.optimizers
+        with broadcast_weights(self._placement.spark, weights) as shared:
+            for n_done, (batch, rows) in enumerate(self._schedule(round_no)):
+                if n_done:
+                    sums = self._sums_by_shard(rows, shared, batch, progress)
+                else:
+                    sums = self._sums_in_place(rows, shared, batch)
+                progress = materialize(self._apply(sums, shared, batch, progress, len(weights)))
+            return self._merge(progress, len(weights))
+
+    def _sums_by_shard(self, rows: DataFrame, shared: Broadcast, batch: int, progress: DataFrame) -> DataFrame:
+        """The partial sums of shards that have moved apart: each piece of a batch meets its shard's delta."""
+        tallier, precision = self._tallier, self._settings.precision
+
+        def piece_sums(piece: pa.Table, own: pa.Table) -> pa.Table:
+            weights = (shared.value.astype(precision) - to_matrix(own["delta"])[0]).astype(precision)
+            sums = _partial_sums(filter(len, piece.to_batches()), tallier, weights, batch != TAIL)
+            return pa.Table.from_batches(sums, pa.schema({"slot": pa.int32(), "vector": pa.list_(pa.float64())}))
+
+        n_pieces = F.get(F.lit(self._placement.pieces(batch)), "slot")
+        pieces = rows.withColumn("piece", F.pmod(F.xxhash64("row_id"), n_pieces)).groupBy("slot", "piece")
+        deltas = progress.select("slot", "delta", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece"))
+        return pieces.cogroup(deltas.groupBy("slot", "piece")).applyInArrow(piece_sums, _PARTIAL_SUMS)
+
+    def _apply(
+        self, sums: DataFrame, shared: Broadcast, batch: int, progress: DataFrame | None, n_weights: int
+    ) -> DataFrame:
+        tallier, settings, placement = self._tallier, self._settings, self._placement
+        length = tallier.size + (0 if batch == TAIL else n_weights)
+
+        def advance(blocks: pa.Table, handed: pa.Table | None) -> pa.Table:
+            own = Progress.take_over(handed, shared.value, tallier, settings)
+            if blocks:
+                _take_in(own, assemble(blocks, length), batch)
+            return own.hand_over((blocks or handed)["slot"][0].as_py())
+
+        rows_per_slot = max(parallelism(placement.spark), placement.pieces(batch).max())
+        shards = placement.by_slot(summed_blocks(sums, rows_per_slot, length)).groupBy("slot")
+        if progress is None:
+            return shards.applyInArrow(lambda blocks: advance(blocks, None), PROGRESS)
+        return shards.cogroup(placement.by_slot(progress).groupBy("slot")).applyInArrow(advance, PROGRESS)
+
+
+class PooledTrainer(_StepsAsJobs):
+    """Trains a ``BatchPlacement`` of one shard. Its one optimizer stays on the driver, which saves a job per step."""
+
+    _lasting: pa.Table | None = None
 
     def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
-        settings, n_shards = self._settings, len(self._placement.shards)
-        check_weight_bytes(n_shards * weights.nbytes)
-        local = np.tile(weights, (n_shards, 1))
-        if settings.averages or not self._optimizers:
-            self._optimizers = {slot: settings.optimizer.initial_state(weights) for slot in range(n_shards)}
-            self._steps = dict.fromkeys(range(n_shards), 0)
-        trained, validated = np.zeros((2, n_shards, TALLY_SIZE))
-        epochs, batches = self._schedule(round_no)
-        for epoch in epochs:
-            with self._placement.batches(epoch) as rows_of:
-                trained = sum(self._step(rows_of(batch), local) for batch in batches)
-                if settings.held_out_share and epoch == epochs[-1]:
-                    for slot, tally in self._sums(rows_of(TAIL), local, with_gradient=False).items():
-                        validated[slot] = tally
-        deltas = weights - local
-        results = [
-            LocalResult(slot, Tally(*trained[slot]), Tally(*validated[slot]), float(np.linalg.norm(deltas[slot])))
-            for slot in np.flatnonzero(trained[:, 0]).tolist()
-        ]
-        reports = exchange.weigh(results, self._placement, settings)
-        return sum(report.weight * deltas[result.slot] for report, result in zip(reports, results)), reports
-
-    def _schedule(self, round_no: int) -> tuple[range, range]:
-        """The epochs of a round, and the batches that it takes of each."""
-        n_batches = self._placement.n_batches
-        if not self._settings.exchanges_every_batch:
-            return self._settings.epochs_of(round_no), range(n_batches)
-        epochs_done, batch = divmod(round_no - 1, n_batches)
-        return range(epochs_done + 1, epochs_done + 2), range(batch, batch + 1)
-
-    def _step(self, rows: DataFrame, local: np.ndarray) -> np.ndarray:
-        """Let every shard that has rows in a batch take one step, and return the tallies of all shards."""
-        tallies = np.zeros((len(local), TALLY_SIZE))
-        for slot, sums in self._sums(rows, local, with_gradient=True).items():
-            tallies[slot], gradient = sums[:TALLY_SIZE], sums[TALLY_SIZE:] / sums[0]
-            self._steps[slot] += 1
-            self._settings.optimizer.step(local[slot], gradient, self._optimizers[slot], self._steps[slot])
-        return tallies
-
-    def _sums(self, rows: DataFrame, local: np.ndarray, with_gradient: bool) -> dict[int, np.ndarray]:
-        learner, tasks = self._learner, parallelism(rows.sparkSession)
-        with broadcast_weights(rows.sparkSession, local.astype(self._settings.precision)) as shared:
-            partial = rows.coalesce(tasks).mapInArrow(
-                lambda batches: _partial_sums(batches, learner, shared.value, with_gradient), _PARTIAL_SUMS
-            )
-            length = TALLY_SIZE + (local.shape[1] if with_gradient else 0)
-            return exchange.sum_vectors(partial, tasks * len(local), length)
+        spark = self._placement.spark
+        if self._lasting is None and self.optimizers is not None:
+            self._lasting = self.optimizers.toArrow()
+        progress = Progress.take_over(self._lasting, weights, self._tallier, self._settings)
+        for batch, rows in self._schedule(round_no):
+            length = self._tallier.size + (0 if batch == TAIL else len(weights))
+            with broadcast_weights(spark, progress.weights) as shared:
+                blocks = summed_blocks(self._sums_in_place(rows, shared, batch), parallelism(spark), length)
+                _take_in(progress, assemble(blocks.toArrow(), length), batch)
+        row = progress.hand_over(slot=0)
+        if not self._settings.averages:
+            self._lasting = row.select(["slot", *OPTIMIZER_COLUMNS])
+            self.optimizers = spark.createDataFrame(self._lasting)
+        reports = self._reports(row)
+        return reports[0].weight * to_matrix(row["delta"])[0], reports
 
 
 def shard_gradients(sharded: DataFrame, model: Model) -> DataFrame:
     """Each shard's size ``n``, accuracy ``acc`` and the ``gradient`` of its mean loss, by weight ``index``."""
+    tallier = Tallier(model.learner)
     packed = pack_features(sharded, model.learner.n_features).coalesce(parallelism(sharded.sparkSession))
     partial = packed.select(F.col("shard").alias("slot"), "label", "features").mapInArrow(
-        lambda batches: _partial_sums(batches, model.learner, model.weights[None], True), _PARTIAL_SUMS
+        lambda parts: _partial_sums(parts, tallier, model.weights, True), _PARTIAL_SUMS
     )
     values = partial.select(
-        F.col("key").alias("shard"),
-        *[F.get("vector", place).alias(name) for place, name in enumerate(Tally._fields)],
-        F.slice("vector", TALLY_SIZE + 1, len(model.weights)).alias("gradient"),
+        F.col("slot").alias("shard"),
+        F.get("vector", 0).alias("n"),
+        F.get("vector", 1).alias("metric"),
+        F.slice("vector", tallier.size + 1, len(model.weights)).alias("gradient"),
     ).select("shard", "n", "metric", F.posexplode("gradient").alias("index", "value"))
     return values.groupBy("shard", "index").agg(
         F.sum("n").cast("bigint").alias("n"),
@@ -107,27 +152,45 @@ def shard_gradients(sharded: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _take_in(progress: Progress, sums: np.ndarray, batch: int) -> None:
+    tally, gradient = np.split(sums, [len(progress.trained)])
+    if batch == TAIL:
+        progress.validated = tally
+    else:
+        progress.trained = progress.trained + tally if batch else tally
+        progress.step((gradient / tally[0]).astype(progress.weights.dtype))
+
+
 def _partial_sums(
-    batches: Iterator[pa.RecordBatch], learner: Learner, weights: np.ndarray, with_gradient: bool
+    parts: Iterable[pa.RecordBatch], tallier: Tallier, weights: np.ndarray, with_gradient: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Per slot, a task's tally followed by its summed gradient. ``weights`` has a row per slot, or one for all."""
-    sums = defaultdict(lambda: np.zeros(TALLY_SIZE + (weights.shape[1] if with_gradient else 0)))
-    for slot, features, labels in _chunks_by_slot(batches, learner.n_features):
-        own, features = weights[slot if len(weights) > 1 else 0], features.astype(weights.dtype, copy=False)
+    """Per slot, a task's tally followed by its summed gradient."""
+    learner = tallier.learner
+    sums = defaultdict(lambda: np.zeros(tallier.size + (len(weights) if with_gradient else 0)))
+    for slot, features, labels in _chunks_by_slot(parts, learner.n_features):
+        features = features.astype(weights.dtype, copy=False)
         if with_gradient:
-            gradient, scores = learner.gradient(own, features, labels)
-            sums[slot][TALLY_SIZE:] += gradient * len(labels)
+            gradient, scores = learner.gradient(weights, features, labels)
+            sums[slot][tallier.size :] += gradient * len(labels)
         else:
-            scores = learner.scores(own, features)
-        sums[slot][:TALLY_SIZE] += Tally.of(learner, scores, labels)
-    for slot, vector in sums.items():
-        yield pa.record_batch({"key": pa.array([slot], pa.int32()), "vector": to_lists(vector[None])})
+            scores = learner.scores(weights, features)
+        sums[slot][: tallier.size] += tallier.sums(scores, labels)
+        # A task that meets very many shards sends their sums early instead of holding them all.
+        if (len(sums) - 1) * len(weights) > COLLECT_VALUES:
+            yield from _sent(sums)
+    yield from _sent(sums)
+
+
+def _sent(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while sums:
+        slot, vector = sums.popitem()
+        yield pa.record_batch({"slot": pa.array([slot], pa.int32()), "vector": to_lists(vector[None])})
 
 
-def _chunks_by_slot(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        slots, labels = batch["slot"].to_numpy(), batch["label"].to_numpy()
-        features = unpack_rows(batch["features"], width)
+def _chunks_by_slot(parts: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for part in parts:
+        slots, labels = part["slot"].to_numpy(), part["label"].to_numpy()
+        features = unpack_rows(part["features"], width)
         for slot in np.unique(slots).tolist():
             own_features, own_labels = features[slots == slot], labels[slots == slot]
             for chunk in row_chunks(own_features):

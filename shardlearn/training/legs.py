@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.hashing import seeded_digest
 from shardlearn.operators import sharding
-from shardlearn.runtime import cached, staged
+from shardlearn.runtime import cached, materialize, staged
 from shardlearn.training.placement import Placement
 
 _COLUMNS = ["slot", "row_id", "held_out", "position", "label", "features"]
 
 
 class LegPlacement(Placement):
-    """A leg is a whole number of batches, within the ``values_per_task`` of the settings."""
+    """A leg keeps to the ``values_per_task`` of the settings: exactly, or on average if epochs are reshuffled."""
 
     @property
-    def n_legs(self) -> int:
-        """How many legs the largest shard has."""
-        return math.ceil(self.largest / self._leg_rows)
+    def fits_one_leg(self) -> bool:
+        """Whether every shard fits a task."""
+        return self.largest <= self._leg_rows
 
     @contextmanager
     def legs(self, epoch: int) -> Iterator[list[DataFrame]]:
@@ -32,41 +32,48 @@ class LegPlacement(Placement):
 
         Sorting a shard's leg by ``held_out`` and ``position`` gives the order in which to use its examples.
         """
-        if self.n_legs == 1:
+        digest = seeded_digest(epoch, "row_id", self._settings.seed)
+        if self.fits_one_leg:
+            # With one leg a new order moves no example to another task, so it is just a new sort key.
             leg = self._keep(self._in_one_leg)
-            if self._settings.reshuffle:
-                # With one leg a new order moves no example to another task, so it is just a new sort key.
-                leg = leg.withColumn("position", seeded_digest(epoch, "row_id", self._settings.seed))
-            yield [leg]
+            yield [leg.withColumn("position", digest) if self._settings.reshuffle else leg]
         elif self._settings.reshuffle:
-            with self._in_legs(epoch) as legs:
+            rows = self._keep(lambda: nullcontext(materialize(self._ranked())))
+            with self._in_digest_ranges(rows.withColumn("position", digest)) as legs:
                 yield legs
         else:
-            yield self._keep(self._in_legs)
+            yield self._keep(self._in_lasting_legs)
 
     @property
     def _leg_rows(self) -> int:
         batch_size = self._settings.batch_size
         return max(1, self._settings.values_per_task // (self._examples.n_features * batch_size)) * batch_size
 
+    def _ranked(self) -> DataFrame:
+        return self.slotted(self._examples.ranked()).select(*_COLUMNS)
+
     def _in_one_leg(self) -> AbstractContextManager[DataFrame]:
         """Every shard has been counted and fits a task, so a window can rank it."""
         order = Window.partitionBy("slot").orderBy(*sharding.example_order(self._settings.shuffle, self._settings.seed))
-        sizes = F.lit(np.array([self.sizes[shard] for shard in self.shards]))
-        places = {"position": F.row_number().over(order) - 1, "group_size": F.get(sizes, "slot")}
-        rows = self._by_slot(self._slotted(self._examples.rows)).withColumns(places)
-        return cached(rows.withColumn("held_out", sharding.in_tail(self._settings.held_out_share)).select(*_COLUMNS))
+        rows = self.by_slot(self.slotted(self._examples.rows)).withColumn("position", F.row_number().over(order) - 1)
+        held_out = F.col("position") >= F.get(F.lit(self.training_sizes), "slot")
+        return cached(rows.withColumn("held_out", held_out).select(*_COLUMNS))
+
+    @contextmanager
+    def _in_lasting_legs(self) -> Iterator[list[DataFrame]]:
+        rows = self._ranked().withColumn("leg", sharding.batch_number(self._leg_rows)).repartition("leg", "slot")
+        with self._staged_legs(rows, math.ceil(self.largest / self._leg_rows)) as legs, ExitStack() as caches:
+            yield [caches.enter_context(cached(leg.sortWithinPartitions("slot"))) for leg in legs]
+
+    def _in_digest_ranges(self, rows: DataFrame) -> AbstractContextManager[list[DataFrame]]:
+        """Digests are uniform, so equal ranges of them cut an epoch's order into even legs without ranking it."""
+        for_training, for_tail = (-(-sizes // self._leg_rows) for sizes in (self.training_sizes, self.tail_sizes))
+        n_training, n_tail = F.get(F.lit(for_training), "slot"), F.get(F.lit(for_tail), "slot")
+        fraction = F.conv(F.substring("position", 1, 8), 16, 10).cast("double") / 16**8
+        leg = F.when(F.col("held_out"), n_training + fraction * n_tail).otherwise(fraction * n_training)
+        return self._staged_legs(rows.withColumn("leg", F.floor(leg)), max(for_training + for_tail))
 
     @contextmanager
-    def _in_legs(self, reshuffled_for: int | None = None) -> Iterator[list[DataFrame]]:
-        rows = self._slotted(self._examples.ranked(reshuffled_for))
-        rows = rows.select(*_COLUMNS, sharding.batch_number(self._leg_rows).alias("leg"))
-        with staged(rows.repartition("leg", "slot"), "leg") as stored, ExitStack() as caches:
-            legs = [self._by_slot(stored.where(f"leg = {leg}").drop("leg")) for leg in range(self.n_legs)]
-            if reshuffled_for is None:
-                legs = [caches.enter_context(cached(leg.sortWithinPartitions("slot"))) for leg in legs]
-            yield legs
-
-    def _by_slot(self, rows: DataFrame) -> DataFrame:
-        # Hashing the slots would put several of them into one partition and leave others empty.
-        return rows.repartitionById(len(self.shards), "slot")
+    def _staged_legs(self, rows: DataFrame, n_legs: int) -> Iterator[list[DataFrame]]:
+        with staged(rows, "leg") as stored:
+            yield [self.by_slot(stored.where(f"leg = {leg}").drop("leg")) for leg in range(n_legs)]

@@ -45,19 +45,23 @@ class ShardedExamples:
         if idle := sorted(shard for shard, size in self.sizes.items() if not _trains(size, settings)):
             log.warning("Shards %s are too small to train and sit out", idle)
 
-    def ranked(self, reshuffled_for: int | None = None) -> DataFrame:
-        """The rows with ``position`` and ``held_out``, in their first order or in that of an epoch.
+    def ranked(self) -> DataFrame:
+        """The rows with their ``position`` in their first order, and whether they are ``held_out``.
 
         Only keys go through the distributed sort; the features are joined to them afterwards.
         """
         with self._lock:
-            places = self._places
-            if reshuffled_for is None:
-                return self._examples.join(places, "row_id")
-            # Every epoch joins the features again, and must not compute them again.
-            self._examples = materialize(self._examples)
-        order = ["held_out", seeded_digest(reshuffled_for, "row_id", self.settings.seed)]
-        return self._examples.join(number_rows(places.drop("position"), order, within=["shard"]), "row_id")
+            return self._examples.join(self._places, "row_id")
+
+    def ranked_by_epoch(self) -> DataFrame:
+        """Like ``ranked``, but with ``positions``: one for each epoch's order, all from a single sort."""
+        with self._lock:
+            places = self._places.drop("position")
+        visits = places.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(self.settings.epochs))))
+        order = ["held_out", seeded_digest(F.col("epoch"), "row_id", self.settings.seed)]
+        positions = F.sort_array(F.collect_list(F.struct("epoch", "position")))["position"]
+        ranked = number_rows(visits, order, within=["shard", "epoch"]).groupBy(*places.columns)
+        return self._examples.join(ranked.agg(positions.alias("positions")), "row_id")
 
     @cached_property
     def _places(self) -> DataFrame:
@@ -80,6 +84,8 @@ class Placement:
         sizes: The number of examples of each of its shards.
         shards: The shards that train. A shard's index in this list is its ``slot``.
         largest: The size of the largest of them.
+        training_sizes: How many examples of each slot come before its validation tail.
+        tail_sizes: How many lie in it.
     """
 
     def __init__(self, examples: ShardedExamples, only: Sequence[int] | None = None) -> None:
@@ -87,6 +93,9 @@ class Placement:
         self.sizes = {shard: examples.sizes[shard] for shard in sorted(only or examples.sizes)}
         self.shards = [shard for shard, size in self.sizes.items() if _trains(size, examples.settings)]
         self.largest = max((self.sizes[shard] for shard in self.shards), default=0)
+        sizes, share = [self.sizes[shard] for shard in self.shards], examples.settings.held_out_share
+        self.training_sizes = np.array([sharding.training_size(size, share) for size in sizes], np.int64)
+        self.tail_sizes = np.array(sizes, np.int64) - self.training_sizes
         self._examples = examples
         self._settings = examples.settings
         self._lock = threading.Lock()
@@ -103,6 +112,20 @@ class Placement:
         """A placement of some of the shards, with caches of its own."""
         return type(self)(self._examples, shards)
 
+    def slotted(self, rows: DataFrame) -> DataFrame:
+        """The rows of the shards that train, with their ``slot`` instead of their ``shard``."""
+        slots = np.full(max(self.shards) + 1, -1, np.int32)
+        slots[self.shards] = range(len(self.shards))
+        return rows.withColumn("slot", F.get(F.lit(slots), "shard")).where(F.col("slot") >= 0).drop("shard")
+
+    def unslotted(self, rows: DataFrame) -> DataFrame:
+        """The reverse of ``slotted``."""
+        return rows.withColumn("shard", F.get(F.lit(np.array(self.shards, np.int32)), "slot")).drop("slot")
+
+    def by_slot(self, rows: DataFrame) -> DataFrame:
+        """A partition per slot. Hashing the slots would put several into one partition and leave others empty."""
+        return rows.repartitionById(len(self.shards), "slot")
+
     def _keep[T](self, lay_out: Callable[[], AbstractContextManager[T]]) -> T:
         """Lay the examples out on first use, and keep that layout for all epochs and for all runs that share it."""
         with self._lock:
@@ -110,12 +133,6 @@ class Placement:
                 self._kept = self._resources.enter_context(lay_out())
             return self._kept
 
-    def _slotted(self, rows: DataFrame) -> DataFrame:
-        """The rows of the shards that train, with their ``slot``."""
-        slots = np.full(max(self.shards) + 1, -1, np.int32)
-        slots[self.shards] = range(len(self.shards))
-        return rows.withColumn("slot", F.get(F.lit(slots), "shard")).where(F.col("slot") >= 0)
-
 
 def _trains(size: int, settings: TrainingSettings) -> bool:
     too_small = settings.skip_small_shards and size <= (settings.batch_size or 0)

@@ -2,93 +2,94 @@
 
 from __future__ import annotations
 
-import queue
-import threading
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from shardlearn.models.learner import Learner, Model
+from shardlearn.runtime import parallelism
 from shardlearn.training.exchange import ShardReport, Trainer
-from shardlearn.training.large_batches import LargeBatchTrainer
+from shardlearn.training.large_batches import LargeBatchTrainer, PooledTrainer
 from shardlearn.training.placement import Placement
-from shardlearn.training.settings import TrainingSettings
+from shardlearn.training.settings import HOGWILD, TrainingSettings
 from shardlearn.training.small_batches import SmallBatchTrainer
 
-MAX_LANES = 16
-
 
 class Round(NamedTuple):
-    """The shared weights after a round, and the reports of the updates that led there."""
+    """The shared weights after a round, the reports of the updates that led there, and any lasting optimizers."""
 
     round_no: int
     weights: np.ndarray
     reports: list[ShardReport]
+    optimizers: DataFrame | None = None
 
 
-def rounds_in_step(model: Model, placement: Placement, settings: TrainingSettings, done: int = 0) -> Iterator[Round]:
+def rounds_in_step(
+    model: Model, placement: Placement, settings: TrainingSettings, done: int = 0, optimizers: DataFrame | None = None
+) -> Iterator[Round]:
     """The rounds after the first ``done``. All shards start each of them from the same weights."""
-    trainer = _trainer(model.learner, placement, settings)
+    trainer = _trainer(model.learner, placement, settings, optimizers)
     weights, reports = model.weights, []
     for round_no in range(done + 1, trainer.n_rounds + 1):
         if placement.shards:
             delta, reports = trainer.run_round(weights, round_no)
             weights = weights - delta
-        yield Round(round_no, weights, reports)
+        yield Round(round_no, weights, reports, trainer.optimizers)
 
 
 def rounds_without_waiting(model: Model, placement: Placement, settings: TrainingSettings) -> Iterator[Round]:
     """Hogwild training (Niu et al., 2011), whose result depends on timing.
 
-    Shards are dealt to at most ``MAX_LANES`` lanes. Each lane submits its own Spark jobs from its own thread:
-    it reads the shared weights as they are, trains and subtracts its change, with no lock and no barrier. A
-    round ends whenever another epoch's worth of updates has come in, from whichever lanes.
+    Every shard runs Spark jobs of its own. As soon as a core is free, it reads the shared weights as they are,
+    trains and subtracts its change, with no lock and no barrier. A round ends whenever another epoch's worth of
+    updates has come in, from whichever shards.
     """
     if not placement.shards:
         yield from rounds_in_step(model, placement, settings)
         return
     shared = model.weights.copy()
-    arrivals: queue.SimpleQueue[list[ShardReport] | Future] = queue.SimpleQueue()
-    stopped = threading.Event()
-
-    def run_lane(trainer: Trainer) -> None:
-        for round_no in range(1, trainer.n_rounds + 1):
-            if stopped.is_set():
-                return
-            delta, reports = trainer.run_round(shared.copy(), round_no)
-            np.subtract(shared, delta, out=shared)
-            arrivals.put(reports)
-
-    n_lanes = min(MAX_LANES, len(placement.shards))
-    with ExitStack() as resources:
-        lanes = [resources.enter_context(placement.only(placement.shards[lane::n_lanes])) for lane in range(n_lanes)]
-        trainers = [_trainer(model.learner, lane, settings) for lane in lanes]
-        pool = resources.enter_context(ThreadPoolExecutor(n_lanes))
-        resources.callback(stopped.set)
+
+    def update(trainer: Trainer, round_no: int) -> list[ShardReport]:
+        delta, reports = trainer.run_round(shared.copy(), round_no)
+        np.subtract(shared, delta, out=shared)
+        return reports
+
+    def arrivals(trainers: list[Trainer], pool: ThreadPoolExecutor) -> Iterator[list[ShardReport]]:
+        running = {}
+
+        def submit(trainer: Trainer, round_no: int) -> None:
+            running[pool.submit(inheritable_thread_target(placement.spark)(update), trainer, round_no)] = trainer, round_no
+
         for trainer in trainers:
-            pool.submit(inheritable_thread_target(placement.spark)(run_lane), trainer).add_done_callback(arrivals.put)
+            submit(trainer, 1)
+        while running:
+            for arrived in wait(running, return_when=FIRST_COMPLETED).done:
+                reports, (trainer, round_no) = arrived.result(), running.pop(arrived)
+                if round_no < trainer.n_rounds:
+                    submit(trainer, round_no + 1)
+                yield reports
 
-        updates = _updates(arrivals)
+    with ExitStack() as resources:
+        alone = [resources.enter_context(placement.only([shard])) for shard in placement.shards]
+        trainers = [_trainer(model.learner, shard, settings) for shard in alone]
+        pool = ThreadPoolExecutor(parallelism(placement.spark))
+        resources.callback(pool.shutdown, cancel_futures=True)
+        updates = arrivals(trainers, pool)
         shares = np.array_split(range(sum(trainer.n_rounds for trainer in trainers)), settings.n_rounds)
         for round_no, share in enumerate(shares, start=1):
             reports = [report for _ in share for report in next(updates)]
             yield Round(round_no, shared.copy(), reports)
 
 
-def _updates(arrivals: queue.SimpleQueue) -> Iterator[list[ShardReport]]:
-    """The lanes' reports as they come in. A lane that has ended arrives as its future, which raises if it failed."""
-    while True:
-        arrival = arrivals.get()
-        if isinstance(arrival, Future):
-            arrival.result()
-        else:
-            yield arrival
-
-
-def _trainer(learner: Learner, placement: Placement, settings: TrainingSettings) -> Trainer:
-    kind = LargeBatchTrainer if settings.steps_are_jobs else SmallBatchTrainer
-    return kind(learner, placement, settings)
+def _trainer(
+    learner: Learner, placement: Placement, settings: TrainingSettings, optimizers: DataFrame | None = None
+) -> Trainer:
+    if not settings.steps_are_jobs:
+        return SmallBatchTrainer(learner, placement, settings, optimizers)
+    has_one_optimizer = len(placement.shards) == 1 and settings.mode != HOGWILD
+    return (PooledTrainer if has_one_optimizer else LargeBatchTrainer)(learner, placement, settings, optimizers)

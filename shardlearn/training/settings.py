@@ -9,6 +9,7 @@ from numbers import Real
 from typing import Any
 
 from shardlearn.functions.hashing import DEFAULT_SEED
+from shardlearn.models.metrics import Accuracy, Metric
 from shardlearn.models.optimizers import Adam, Optimizer
 from shardlearn.operators.sharding import LAYOUTS
 
@@ -47,7 +48,9 @@ class TrainingSettings:
         shuffle: Order each shard at random, not by ``row_id``, before its tail is held out.
         reshuffle: Give the training examples a new random order in every epoch.
         skip_small_shards: Let shards of at most one batch sit out.
+        data_parallel: Let all executors share every step, even where batches are small enough for one task.
         optimizer: The rule that every shard applies to its gradients.
+        metrics: What to report on the training, validation and test examples after every round.
         precision: The arithmetic of the local steps. Merging and testing are always in double precision.
         values_per_task: The most feature values that one task trains on; 128 MiB of them by default. It trades
             memory against the number of Spark jobs and does not affect the result.
@@ -69,7 +72,9 @@ class TrainingSettings:
     shuffle: bool = False
     reshuffle: bool = False
     skip_small_shards: bool = True
+    data_parallel: bool = False
     optimizer: Optimizer = field(default_factory=Adam)
+    metrics: tuple[Metric, ...] = (Accuracy(),)
     precision: str = "float64"
     values_per_task: int = 1 << 24
     seed: int = DEFAULT_SEED
@@ -93,6 +98,8 @@ class TrainingSettings:
             raise ValueError(f"merge_rate must be above 0 and at most 1, not {self.merge_rate}")
         if not isinstance(self.optimizer, Optimizer):
             raise TypeError(f"optimizer must be an Optimizer, not {self.optimizer!r}")
+        if len({metric.name for metric in self.metrics}) < len(self.metrics):
+            raise ValueError(f"metrics must have different names, unlike {self.metrics}")
 
     @property
     def averages(self) -> bool:
@@ -117,14 +124,15 @@ class TrainingSettings:
     @property
     def steps_are_jobs(self) -> bool:
         """Whether all executors share the work of each step, rather than one task taking many steps."""
-        return self.exchanges_every_batch or self.batch_size is None or self.batch_size >= LARGE_BATCH
+        has_large_batches = self.batch_size is None or self.batch_size >= LARGE_BATCH
+        return self.data_parallel or self.exchanges_every_batch or has_large_batches
 
     @property
     def placement_key(self) -> tuple:
         """Equal for two settings whose runs can share one copy of the sharded examples."""
         dealing = (self.layout, self.n_shards, self.num_workers, self.shuffle, self.reshuffle, self.seed)
         cutting = (self.batch_size, self.held_out_share, self.skip_small_shards, self.steps_are_jobs)
-        return (*dealing, *cutting, self.values_per_task)
+        return (*dealing, *cutting, self.values_per_task, self.epochs if self.reshuffle else None)
 
     def epochs_of(self, round_no: int) -> range:
         """The epochs of a round; both count from 1."""

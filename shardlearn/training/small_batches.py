@@ -15,162 +15,100 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shardlearn.functions.arrow import to_lists, to_matrix, unpack_rows
-from shardlearn.models.learner import Learner, row_chunks
+from shardlearn.functions.arrow import unpack_rows
+from shardlearn.models.learner import row_chunks
 from shardlearn.runtime import materialize
-from shardlearn.training import exchange
-from shardlearn.training.exchange import TALLY_SIZE, LocalResult, ShardReport, Tally, broadcast_weights
-from shardlearn.training.legs import LegPlacement
+from shardlearn.training.exchange import ShardReport, Trainer, broadcast_weights
+from shardlearn.training.progress import PROGRESS, Progress
 from shardlearn.training.settings import TrainingSettings
+from shardlearn.training.tallies import Tallier
 
-_VECTOR = pa.list_(pa.float64())
-_STATE = pa.schema(
-    {
-        "slot": pa.int32(),
-        "steps": pa.int64(),
-        "delta_l2": pa.float64(),
-        "trained": _VECTOR,
-        "validated": _VECTOR,
-        "delta": _VECTOR,
-        "optimizer": _VECTOR,
-    }
-)
-_RESULT_COLUMNS = ["slot", "trained", "validated", "delta_l2"]
-
-
-class SmallBatchTrainer:
-    """A ``Trainer`` that needs one Spark job per round, as long as the shards fit a task each."""
-
-    def __init__(self, learner: Learner, placement: LegPlacement, settings: TrainingSettings) -> None:
-        self.n_rounds = settings.n_rounds
-        self._learner = learner
-        self._placement = placement
-        self._settings = settings
-        self._state: DataFrame | None = None
+
+class SmallBatchTrainer(Trainer):
+    """Trains a ``LegPlacement``, in one Spark job per round as long as the shards fit a task each."""
 
     def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
-        settings = self._settings
+        settings, fits_one_leg = self._settings, self._placement.fits_one_leg
         epochs, passes = settings.epochs_of(round_no), 1
-        if self._placement.n_legs == 1 and not settings.reshuffle:
+        if fits_one_leg and not settings.reshuffle:
             epochs, passes = epochs[:1], len(epochs)
-        state = None if settings.averages else self._state
+        progress = self.optimizers
         with broadcast_weights(self._placement.spark, weights) as shared:
             for epoch in epochs:
                 with self._placement.legs(epoch) as legs:
                     for number, leg in enumerate(legs):
                         task = _LegTask(
-                            self._learner,
+                            self._tallier,
                             settings,
+                            self._placement.training_sizes,
                             passes,
-                            opens_round=number == 0 and epoch == epochs[0],
                             opens_epoch=number == 0,
                             in_last_epoch=epoch == epochs[-1],
-                            hands_on=not (settings.averages and len(legs) == 1 and epoch == epochs[-1]),
+                            hands_on=not (settings.averages and fits_one_leg and epoch == epochs[-1]),
                         )
-                        state = self._run(task, shared, leg, state)
-            self._state = state
-            return self._merge(state, len(weights))
-
-    def _run(self, task: _LegTask, shared: Broadcast, leg: DataFrame, state: DataFrame | None) -> DataFrame:
-        shards, schema = leg.groupBy("slot"), from_arrow_schema(_STATE)
-        if state is None:
-            result = shards.applyInArrow(lambda rows: task.run(shared.value, rows, None), schema)
+                        progress = self._run(task, shared, leg, progress)
+            return self._merge(progress, len(weights))
+
+    def _run(self, task: _LegTask, shared: Broadcast, leg: DataFrame, progress: DataFrame | None) -> DataFrame:
+        shards = leg.groupBy("slot")
+        if progress is None:
+            result = shards.applyInArrow(lambda rows: task.run(shared.value, rows, None), PROGRESS)
         else:
-            handed = state.repartitionById(len(self._placement.shards), "slot").groupBy("slot")
-            result = shards.cogroup(handed).applyInArrow(lambda rows, own: task.run(shared.value, rows, own), schema)
+            handed = self._placement.by_slot(progress).groupBy("slot")
+            result = shards.cogroup(handed).applyInArrow(lambda rows, own: task.run(shared.value, rows, own), PROGRESS)
         return materialize(result) if task.hands_on else result
 
-    def _merge(self, state: DataFrame, n_weights: int) -> tuple[np.ndarray, list[ShardReport]]:
-        n_shards = len(self._placement.shards)
-        if n_shards * n_weights <= exchange.COLLECT_VALUES:
-            table = state.select(*_RESULT_COLUMNS, "delta").toArrow().sort_by("slot")
-            reports = self._reports(table)
-            return sum(report.weight * delta for report, delta in zip(reports, to_matrix(table["delta"]))), reports
-        state = materialize(state)
-        reports = self._reports(state.select(*_RESULT_COLUMNS).toArrow().sort_by("slot"))
-        weighted = state.withColumn("weight", F.get(F.lit(np.array([report.weight for report in reports])), "slot"))
-        scaled = F.transform("delta", lambda value: value * F.col("weight"))
-        vectors = weighted.select(F.lit(0).alias("key"), scaled.alias("vector"))
-        return exchange.sum_vectors(vectors, n_shards, n_weights)[0], reports
-
-    def _reports(self, table: pa.Table) -> list[ShardReport]:
-        results = [
-            LocalResult(row["slot"], Tally(*row["trained"]), Tally(*row["validated"]), row["delta_l2"])
-            for row in table.select(_RESULT_COLUMNS).to_pylist()
-        ]
-        return exchange.weigh(results, self._placement, self._settings)
-
-
-@dataclass
-class _Progress:
-    """Where a shard stands."""
-
-    weights: np.ndarray
-    optimizer: np.ndarray
-    steps: int
-    trained: np.ndarray
-    validated: np.ndarray
-
 
 @dataclass(frozen=True)
 class _LegTask:
     """One shard's work on one leg, and where in the round that leg lies."""
 
-    learner: Learner
+    tallier: Tallier
     settings: TrainingSettings
+    training_sizes: np.ndarray
     passes: int
-    opens_round: bool
     opens_epoch: bool
     in_last_epoch: bool
     hands_on: bool
 
     def run(self, shared: np.ndarray, rows: pa.Table, handed: pa.Table | None) -> pa.Table:
-        if rows.num_rows == 0:
-            return handed
-        start = shared.astype(self.settings.precision)
-        progress = self._take_over(start, handed)
-        order = pc.sort_indices(rows, [("held_out", "ascending"), ("position", "ascending")]).to_numpy()
-        features = unpack_rows(rows["features"], self.learner.n_features)[order].astype(start.dtype, copy=False)
-        labels = rows["label"].to_numpy()[order]
-        tail = rows.num_rows - pc.sum(rows["held_out"]).as_py()
+        slot = (rows or handed)["slot"][0].as_py()
+        progress = Progress.take_over(handed, shared, self.tallier, self.settings)
+        features, labels, tail = self._in_order(rows)
         for _ in range(self.passes):
-            self._train(progress, features[:tail], labels[:tail])
+            if self.opens_epoch:
+                progress.trained[:] = 0
+            self._train(progress, features[:tail], labels[:tail], self.training_sizes[slot])
         if self.in_last_epoch:
             self._validate(progress, features[tail:], labels[tail:])
-        return self._hand_over(rows["slot"][0].as_py(), start, progress)
+        return progress.hand_over(slot, with_optimizer=self.hands_on)
 
-    def _train(self, progress: _Progress, features: np.ndarray, labels: np.ndarray) -> None:
-        if self.opens_epoch:
-            progress.trained[:] = 0
-        batch_size = self.settings.batch_size
-        for first in range(0, len(labels), batch_size):
+    def _in_order(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
+        """The features and labels of a leg, and where those of the validation tail begin."""
+        width = self.tallier.learner.n_features
+        order = pc.sort_indices(rows, [("held_out", "ascending"), ("position", "ascending")]).to_numpy()
+        features = unpack_rows(rows["features"], width)[order] if rows else np.zeros((0, width))
+        tail = len(rows) - pc.sum(rows["held_out"], min_count=0).as_py()
+        return features.astype(self.settings.precision, copy=False), rows["label"].to_numpy()[order], tail
+
+    def _train(self, progress: Progress, features: np.ndarray, labels: np.ndarray, training_size: int) -> None:
+        if progress.waiting.size:
+            waiting = progress.waiting.reshape(-1, 1 + features.shape[1])
+            labels = np.concatenate([waiting[:, 0].astype(labels.dtype), labels])
+            features = np.concatenate([waiting[:, 1:].astype(features.dtype), features])
+        # Only the last batch of an epoch may be short. Any other remainder waits for the next leg.
+        batch_size, usable = self.settings.batch_size, len(labels)
+        if progress.trained[0] + usable < training_size:
+            usable -= usable % batch_size
+        progress.waiting = np.column_stack([labels[usable:], features[usable:]])
+        for first in range(0, usable, batch_size):
             batch = slice(first, first + batch_size)
-            gradient, scores = self.learner.gradient(progress.weights, features[batch], labels[batch])
-            progress.trained += Tally.of(self.learner, scores, labels[batch])
-            progress.steps += 1
-            self.settings.optimizer.step(progress.weights, gradient, progress.optimizer, progress.steps)
+            gradient, scores = self.tallier.learner.gradient(progress.weights, features[batch], labels[batch])
+            progress.trained += self.tallier.sums(scores, labels[batch])
+            progress.step(gradient)
 
-    def _validate(self, progress: _Progress, features: np.ndarray, labels: np.ndarray) -> None:
+    def _validate(self, progress: Progress, features: np.ndarray, labels: np.ndarray) -> None:
         for chunk in row_chunks(features):
-            scores = self.learner.scores(progress.weights, features[chunk])
-            progress.validated += Tally.of(self.learner, scores, labels[chunk])
-
-    def _take_over(self, start: np.ndarray, handed: pa.Table | None) -> _Progress:
-        def vector(name: str, dtype: np.dtype = start.dtype) -> np.ndarray:
-            return to_matrix(handed[name])[0].astype(dtype)
-
-        optimizer = self.settings.optimizer.initial_state(start) if handed is None else vector("optimizer")
-        steps = 0 if handed is None else handed["steps"][0].as_py()
-        if self.opens_round:
-            return _Progress(start.copy(), optimizer, steps, np.zeros(TALLY_SIZE), np.zeros(TALLY_SIZE))
-        tallies = vector("trained", np.float64), vector("validated", np.float64)
-        return _Progress((start - vector("delta", np.float64)).astype(start.dtype), optimizer, steps, *tallies)
-
-    def _hand_over(self, slot: int, start: np.ndarray, progress: _Progress) -> pa.Table:
-        delta = start.astype(np.float64) - progress.weights
-        vectors = [progress.trained, progress.validated, delta, progress.optimizer if self.hands_on else np.zeros(0)]
-        lists = [to_lists(vector.astype(np.float64, copy=False)[None]) for vector in vectors]
-        return pa.table([[slot], [progress.steps], [np.linalg.norm(delta)], *lists], schema=_STATE)
+            scores = self.tallier.learner.scores(progress.weights, features[chunk])
+            progress.validated += self.tallier.sums(scores, labels[chunk])
