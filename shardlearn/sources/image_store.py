@@ -60,12 +60,13 @@ def read_loose_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder: ``path`` relative to it, ``modified_at`` and ``content``.
 
     Spark's own reader skips empty files and names that begin with a dot or an underscore. Tasks therefore list the
-    tree as well, and read whatever it left out, except the marker of a commit.
+    tree as well, and read whatever it left out, except the marker of a commit and its checksum file.
     """
     ship_package(spark)
     root = files.full_path(spark, folder)
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    everything = _list_tree(spark, root).where(~F.col("path").startswith(files.subpath(root, MARKER)))
+    is_marker, is_checksum = (F.col("path").startswith(files.subpath(root, name)) for name in (MARKER, f".{MARKER}"))
+    everything = _list_tree(spark, root).where(~is_marker & ~is_checksum)
     skipped = everything.join(listed.select("path"), "path", "left_anti").mapInArrow(_read_files, _LOOSE_FILES)
     found = listed.select("path", F.col("modificationTime").alias("modified_at"), "content").union(materialize(skipped))
     return found.withColumn("path", F.substr("path", F.lit(len(files.subpath(root, "")) + 1)))
