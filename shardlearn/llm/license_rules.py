@@ -47,7 +47,8 @@ def _version(number: str) -> str:
 
 def _gnu(title: str, abbreviation: str, number: str | None = None) -> str:
     name = rf"(?:gnu )?(?:{title} public license(?: {abbreviation})?|{abbreviation})"
-    return name + (f"(?: as published by the free software foundation)?(?: either)?{_version(number)}" if number else "")
+    published = "(?: as published by the free software foundation)?"
+    return f"{name}{published}(?: either)?{_version(number)}" if number else name
 
 
 def _creative_commons(*terms: str) -> str:

@@ -78,7 +78,8 @@ def _identifiers(normal: Column, sentences: Mapping[str, str]) -> Column:
         return normal.rlike(rf"\b(?:{pattern})\b")
 
     def granted(name: Column) -> Column:
-        return F.coalesce(*[F.when(name.rlike(f"^(?:{_bare(pattern)})$"), f"grants_{spdx}") for spdx, _, pattern in NAMED])
+        cases = [F.when(name.rlike(f"^(?:{_bare(pattern)})$"), f"grants_{spdx}") for spdx, _, pattern in NAMED]
+        return F.coalesce(*cases)
 
     names = F.regexp_extract_all(normal, F.lit(rf"\b(?:{'|'.join(pattern for _, _, pattern in NAMED)})\b"), 0)
     grants = F.when(has(GRANT) & ~has(DENIAL), F.array_distinct(F.transform(names, granted)))

@@ -58,7 +58,8 @@ def test_shards_are_probed_alike_in_place_and_by_shuffle(spark, monkeypatch, bro
 
 def test_odd_rows_and_restoring_them(spark):
     short = "é" * 39
-    rows = [(i, f"{prose(i, 9)}\n \t{FOOTER}\r\n{short}\n") for i in range(5)] + [(i, RARE) for i in (10, 11, 12, 13, 13)]
+    rows = [(i, f"{prose(i, 9)}\n \t{FOOTER}\r\n{short}\n") for i in range(5)]
+    rows += [(i, RARE) for i in (10, 11, 12, 13, 13)]
     rows += [(20, None), (21, ""), (None, FOOTER), (22, FOOTER.upper()), (23, FOOTER.lower())]
     rows += [(24, f"{FOOTER}\nown\n" * 20_000), (25, f"{FOOTER}\n{FOOTER}")]
     table = documents(spark, rows)

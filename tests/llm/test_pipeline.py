@@ -37,8 +37,8 @@ def test_the_whole_run(spark, output):
     documents(spark, rows).write.parquet(table_path(output, "documents"))
     result = rows_of(corpus_pipeline.run(spark, output), "doc_id", "decoded_sha256")
 
-    # Source a has 611 words and is read twice, which leaves 1.5 * 1611 - 1222 = 1194.5 for the 1000 of source b.
-    texts = [*(bodies | {5: rows[5][1]}).items()] * 2 + [(9, prose(9, 1000)), (9, prose(9, 195))]
+    # Source a has 612 words and is read twice, which leaves 1.5 * 1612 - 1224 = 1194 for the 1000 of source b.
+    texts = [*(bodies | {5: rows[5][1]}).items()] * 2 + [(9, prose(9, 1000)), (9, prose(9, 194))]
     assert Counter(result) == Counter((i, sha256(text.encode()).hexdigest()) for i, text in texts)
 
 

@@ -57,7 +57,8 @@ def test_each_rule_rejects_alone_and_a_tie_passes(spark):
 
     texts = [twice(0, 50), twice(0, 49), twice(20, 60), twice(20, 59), twice(100, 900), twice(101, 900)]
     table = documents(spark, enumerate(texts))
-    verdicts = rows_of(with_quality(table), "doc_id", "quality.base_failed", "quality.longest_repeat", "quality.covered")
+    judged = with_quality(table)
+    verdicts = rows_of(judged, "doc_id", "quality.base_failed", "quality.longest_repeat", "quality.covered")
     assert [row[1] for row in verdicts] == [False, True, False, False, False, False]
     assert verdicts[2][2:] == (20, [(0, 20), (80, 100)])
     kept = keep_good_documents(table)
