@@ -66,11 +66,20 @@ def test_a_half_filled_store_is_completed_once(spark, web, output):
     assert files == dict(untouched)
 
     written = set(Path(store.folder).rglob("*"))
-    assert build() == [("a", "stored"), ("b", "fetched"), ("c", "fetched")]
+    assert build() == [("a", "stored"), ("b", "stored"), ("c", "stored")]
     assert set(Path(store.folder).rglob("*")) == written
     assert web.requests() == [url("b"), url("c")]
 
 
+def test_an_image_damaged_between_two_builds_is_fetched(spark, web, output):
+    index, store = index_of(spark, [("a", url("a"), 1)]), ImageStore(spark, curation.store_folder(output))
+    for content, origin in ((PHOTO_BYTES, "stored"), (PHOTO_BYTES[:-20], "fetched")):
+        store.append(frame(spark, [("train/1/a.jpg", content)], "path string, content binary"))
+        kept = curation.build_train_set(index, web.fetcher, output, Quotas(1, 1), target=SMALL)
+        assert rows_of(kept, "id", "origin") == [("a", origin)]
+    assert decode_all(spark, [store.read().first().content])[0].shape == (4, 6, 3)
+
+
 def test_the_two_sets_are_disjoint_and_no_training_photo_is_fetched_again(spark, web, output):
     index = index_of(spark, [(f"p{n}", url(n, "good" if n % 4 else "page"), n % 3) for n in range(24)])
     train = curation.build_train_set(index, web.fetcher, output, Quotas(3, 3), n_classes=2, target=SMALL)
@@ -103,8 +112,13 @@ class Reply(io.BytesIO):
 def test_http_requests_escape_what_a_server_would_refuse(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda address, timeout: Reply(address.encode()))
     assert http_get("https://photos.example/ü %28x%29.jpg") == (200, b"https://photos.example/%C3%BC%20%28x%29.jpg")
-    with pytest.raises(TimeoutError):
-        http_get("https://photos.example/endless", max_bytes=5)
+
+
+def test_a_large_body_arrives_whole_and_the_caller_sets_the_timeout(monkeypatch):
+    body, timeouts = bytes(300 << 20), []
+    monkeypatch.setattr(urllib.request, "urlopen", lambda address, timeout: timeouts.append(timeout) or Reply(body))
+    answer = http_get(url("a"), timeout=600)
+    assert (answer.status, len(answer.body), timeouts) == (200, len(body), [600])
 
 
 def test_an_http_refusal_is_an_answer(monkeypatch):

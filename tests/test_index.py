@@ -24,6 +24,7 @@ LINES = {
     ',"",': (None, None, None, "ok"),
     "None, padded ,9223372036854775807": ("None", " padded ", 2**63 - 1, "ok"),
     'a,"' + '""' * 30_000 + '",1': ("a", '"' * 30_000, 1, "ok"),
+    'a,http://a.example/"b".jpg,3': ("a", 'http://a.example/"b".jpg', 3, "ok"),
     "a,u,9223372036854775808": (*REJECTED, "bad_class"),
     "a,u, 7": (*REJECTED, "bad_class"),
     "a,u,7.0": (*REJECTED, "bad_class"),

@@ -9,9 +9,10 @@ from shardlearn.models import learner
 from shardlearn.models.layers import Conv, Dense, Flatten, MaxPool, Relu
 from shardlearn.models.learner import Learner, Model
 from shardlearn.models.least_squares import LeastSquares
-from shardlearn.models.network import Network, as_backbone, set_trainable, split_frozen, stack
+from shardlearn.models.network import Network, as_backbone, dense_head, set_trainable, split_frozen, stack
+from shardlearn.models.onnx_export import as_onnx_backbone
 from shardlearn.models.optimizers import Adam
-from shardlearn.models.vgg import vgg16_classifier
+from shardlearn.queries.inputs import stored_backbone
 from shardlearn.sources import model_store
 from shardlearn.sources.model_store import SavedModel, load_model, save_model
 from shardlearn.training.settings import TrainingSettings
@@ -92,14 +93,20 @@ def test_weights_too_large_for_a_task_are_refused(monkeypatch):
         random_model()
 
 
-def test_the_full_size_classifier_has_the_published_size():
-    channels = [3, 64, 64, 128, 128, 256, 256, 256, *[512] * 6]
-    pretrained = [np.zeros(shape) for i, o in zip(channels, channels[1:]) for shape in ((3, 3, i, o), (o,))]
-    model = vgg16_classifier(pretrained, n_classes=1066)
+def test_the_full_size_classifier_has_the_published_size(spark, small_tables):
+    backbone = set_trainable(stored_backbone(spark, small_tables), ["conv12", "conv13"])
+    model = stack(backbone, dense_head(7 * 7 * 512, (256, 256), n_classes=1066, seed=0))
     assert len(model.weights) == 21_477_226
     assert len(split_frozen(model)[1].weights) == 11_482_154
-    with pytest.raises(ValueError, match="shapes"):
-        vgg16_classifier(pretrained[:-1], n_classes=2)
+
+
+def test_an_exported_graph_of_several_layers_gives_the_same_features():
+    pytest.importorskip("onnxruntime")
+    model, (features, _) = random_model(Network((4, 6, 2), CONVOLUTIONAL.layers[:6])), random_batch(48)
+    exported, plain = (backbone(model)(features).reshape(6, -1) for backbone in (as_onnx_backbone, as_backbone))
+    np.testing.assert_allclose(exported, plain, atol=1e-5)
+    with pytest.raises(ValueError, match="exported"):
+        as_onnx_backbone(random_model())
 
 
 def test_the_last_save_is_loaded_exactly(spark, monkeypatch, output):
