@@ -89,7 +89,8 @@ def train_pooled(arguments: Namespace) -> None:
     """Train the baseline, one optimizer over all examples, and save it to OUTPUT/model."""
     tensors = _tensors(arguments)
     choices = {name: getattr(arguments, name) for name in ("epochs", "batch_size", "rate", "steps_per_epoch")}
-    _train(arguments, tensors, replace(training.prepare_pooled(tensors, arguments.output, **choices), seed=arguments.seed))
+    settings = training.prepare_pooled(tensors, arguments.output, **choices)
+    _train(arguments, tensors, replace(settings, seed=arguments.seed))
 
 
 def train_exports(arguments: Namespace) -> None:

@@ -18,6 +18,7 @@ from shardlearn.sources.versioned import MARKER, VersionedTable, new_commit
 
 _SCHEMA = "path string, landmark_id bigint, id string, content binary, split string, class_range bigint"
 _LOOSE_FILES = "path string, modified_at timestamp, content binary"
+_FOLDER_ENTRIES = "path string, modified_at timestamp, is_file boolean"
 _CLASS_RANGE_BITS = 10
 
 
@@ -105,7 +106,7 @@ def _list_tree(spark: SparkSession, root: str) -> DataFrame:
     levels, folders = [], spark.range(1).select(F.lit(root).alias("path"))
     while not folders.isEmpty():
         dealt = folders.repartition(parallelism(spark), "path")
-        levels.append(materialize(dealt.mapInArrow(_list_folders, "path string, modified_at timestamp, is_file boolean")))
+        levels.append(materialize(dealt.mapInArrow(_list_folders, _FOLDER_ENTRIES)))
         folders = levels[-1].where("NOT is_file")
     return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
 
@@ -114,11 +115,12 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
         system, own_path = files.in_task(folder)
         if entries := system.get_file_info(FileSelector(own_path)):
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"path": files.subpath(folder, entry.base_name), "modified_at": entry.mtime, "is_file": entry.is_file}
-                    for entry in entries
-                ]
+            yield pa.record_batch(
+                {
+                    "path": [files.subpath(folder, entry.base_name) for entry in entries],
+                    "modified_at": [entry.mtime for entry in entries],
+                    "is_file": [entry.is_file for entry in entries],
+                }
             )
 
 

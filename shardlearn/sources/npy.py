@@ -89,7 +89,8 @@ def read_slices(
         for file in _each(batches):
             (n_rows, *slice_shape), start = file["shape"], file["start"]
             count, width = min(file["rows_per_read"], n_rows - start), math.prod(slice_shape)
-            yield _slices(file, start, _read_values(file, start * width, count * width).reshape(count, width), precision)
+            stored = _read_values(file, start * width, count * width)
+            yield _slices(file, start, stored.reshape(count, width), precision)
 
     def join_columns(tiles: pa.Table) -> pa.Table:
         file = tiles.slice(0, 1).to_pylist()[0]
@@ -184,7 +185,8 @@ def _header(file: dict, values_per_read: int) -> dict:
 def _read_values(file: dict, first: int, count: int) -> np.ndarray:
     dtype = np.dtype(file["dtype"])
     with _open(file) as stream:
-        return np.frombuffer(stream.read_at(count * dtype.itemsize, file["data_offset"] + first * dtype.itemsize), dtype)
+        stored = stream.read_at(count * dtype.itemsize, file["data_offset"] + first * dtype.itemsize)
+    return np.frombuffer(stored, dtype)
 
 
 def _slices(file: dict, start: int, tensor: np.ndarray, precision: type[np.floating]) -> pa.RecordBatch:

@@ -33,7 +33,8 @@ class BatchPlacement(Placement):
         """Into how many pieces to cut each slot's part of a batch, so that they fill all cores and fit a task."""
         sizes = self.tail_sizes if batch == TAIL else self.training_sizes - batch * self._batch_size
         sizes = sizes.clip(1, None if batch == TAIL else self._batch_size)
-        per_task = min(sizes.sum() / parallelism(self.spark), self._settings.values_per_task / self._examples.n_features)
+        fitting = self._settings.values_per_task / self._examples.n_features
+        per_task = min(sizes.sum() / parallelism(self.spark), fitting)
         return np.ceil(sizes / max(1, per_task)).astype(np.int64)
 
     @contextmanager
@@ -62,7 +63,8 @@ class BatchPlacement(Placement):
     def _numbered(self) -> DataFrame:
         """The rows with their batch in every order that they are used in, as ``b0``, ``b1`` and so on."""
         if self._settings.reshuffle:
-            rows, positions = self._examples.ranked_by_epoch(), [f"positions[{i}]" for i in range(self._settings.epochs)]
+            rows = self._examples.ranked_by_epoch()
+            positions = [f"positions[{i}]" for i in range(self._settings.epochs)]
         else:
             rows, positions = self._examples.ranked(), ["position"]
         numbers = [f"IF(held_out, {TAIL}, {place} DIV {self._batch_size}) AS b{i}" for i, place in enumerate(positions)]

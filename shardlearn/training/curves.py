@@ -35,7 +35,9 @@ def evaluate_versions(examples: DataFrame, tallier: Tallier, versions: Sequence[
     tasks, length = parallelism(spark), len(versions) * tallier.size
     with broadcast_weights(spark, np.stack(versions)) as shared:
         rows = examples.select("label", "features").coalesce(tasks)
-        partial = rows.mapInArrow(lambda batches: partial_tallies(batches, shared.value), "slot long, vector array<double>")
+        partial = rows.mapInArrow(
+            lambda batches: partial_tallies(batches, shared.value), "slot long, vector array<double>"
+        )
         totals = assemble(summed_blocks(partial, tasks, length).toArrow(), length)
     return [tallier.read(sums) for sums in totals.reshape(len(versions), -1)]
 

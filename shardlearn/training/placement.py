@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shardlearn.functions.hashing import seeded_digest
 from shardlearn.operators import sharding
 from shardlearn.operators.skew import number_rows
-from shardlearn.runtime import materialize
 from shardlearn.training.settings import TrainingSettings
 
 log = logging.getLogger(__name__)

@@ -14,7 +14,8 @@ from shardlearn.training.tallies import Tallier
 
 _VECTORS = ("trained", "validated", "delta", "optimizer", "waiting")
 _ROW = pa.schema(
-    {"slot": pa.int32(), "steps": pa.int64(), "delta_l2": pa.float64()} | dict.fromkeys(_VECTORS, pa.list_(pa.float64()))
+    {"slot": pa.int32(), "steps": pa.int64(), "delta_l2": pa.float64()}
+    | dict.fromkeys(_VECTORS, pa.list_(pa.float64()))
 )
 PROGRESS = from_arrow_schema(_ROW)
 # All that lasts from one round to the next.
@@ -42,7 +43,7 @@ class Progress:
     def take_over(
         cls, handed: pa.Table | None, shared: np.ndarray, tallier: Tallier, settings: TrainingSettings
     ) -> Progress:
-        """Go on from a whole row; or open a round, with the optimizer in a row of ``OPTIMIZER_COLUMNS`` or a new one."""
+        """Go on from a whole row, or open a round with the optimizer of ``OPTIMIZER_COLUMNS`` or with a new one."""
         start = shared.astype(settings.precision)
 
         def vector(name: str) -> np.ndarray:

@@ -63,7 +63,8 @@ def rounds_without_waiting(model: Model, placement: Placement, settings: Trainin
         running = {}
 
         def submit(trainer: Trainer, round_no: int) -> None:
-            running[pool.submit(inheritable_thread_target(placement.spark)(update), trainer, round_no)] = trainer, round_no
+            job = pool.submit(inheritable_thread_target(placement.spark)(update), trainer, round_no)
+            running[job] = trainer, round_no
 
         for trainer in trainers:
             submit(trainer, 1)
