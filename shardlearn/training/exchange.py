@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,12 +14,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shardlearn.functions.arrow import to_matrix
 from shardlearn.models.learner import Learner, check_weight_bytes
-from shardlearn.runtime import materialize, ship_package
+from shardlearn.runtime import materialize, parallelism, ship_package
 from shardlearn.training.placement import Placement
-from shardlearn.training.progress import OPTIMIZER_COLUMNS
+from shardlearn.training.progress import OPTIMIZER_COLUMNS, PROGRESS
 from shardlearn.training.settings import TrainingSettings
 from shardlearn.training.tallies import Tallier, Tally
 
@@ -28,6 +29,7 @@ COLLECT_VALUES = 1 << 23
 BLOCK_VALUES = 1 << 16
 
 _REPORTED = ["slot", "steps", "trained", "validated", "delta_l2"]
+DELTA_BLOCKS = StructType([*(PROGRESS[name] for name in _REPORTED), PROGRESS["delta"]]).add("start", "integer")
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ class ShardReport:
         """The main figures by name."""
         trained = {"n_trained": self.trained.n, "acc": self.trained.accuracy, "loss": self.trained.loss}
         validated = {"val_accuracy": self.validated.accuracy, "val_loss": self.validated.loss}
-        return {"shard": self.shard, "n": self.n, **trained, **validated, "delta_l2": self.delta_l2, "weight": self.weight}
+        merged = {"delta_l2": self.delta_l2, "weight": self.weight}
+        return {"shard": self.shard, "n": self.n, **trained, **validated, **merged}
 
 
 class Trainer(ABC):
@@ -77,23 +80,31 @@ class Trainer(ABC):
     def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
         """The merged delta to subtract from the shared weights, and a report per shard that trained."""
 
+    def _collects_deltas(self, n_weights: int) -> bool:
+        return len(self._placement.shards) * n_weights <= COLLECT_VALUES
+
     def _merge(self, progress: DataFrame, n_weights: int) -> tuple[np.ndarray, list[ShardReport]]:
-        """End a round with the table of the shards' progress."""
+        """End a round with the table of the shards' progress, or with its ``DELTA_BLOCKS`` if nothing else lasts."""
         if not self._settings.averages:
             self.optimizers = progress.select("slot", *OPTIMIZER_COLUMNS)
-        n_shards, has_trained = len(self._placement.shards), F.get("trained", 0) > 0
-        if n_shards * n_weights <= COLLECT_VALUES:
-            table = progress.where(has_trained).select(*_REPORTED, "delta").toArrow().sort_by("slot")
+        progress = progress.where(F.get("trained", 0) > 0)
+        if self._collects_deltas(n_weights):
+            table = progress.select(*_REPORTED, "delta").toArrow().sort_by("slot")
             reports = self._reports(table)
             return sum(report.weight * delta for report, delta in zip(reports, to_matrix(table["delta"]))), reports
-        progress = materialize(progress).where(has_trained)
-        table = progress.select(*_REPORTED).toArrow().sort_by("slot")
-        reports, factors = self._reports(table), np.zeros(n_shards)
+        if "start" not in progress.columns:
+            cut, whole = block_cutter(), progress.select(*_REPORTED, "delta")
+            progress = whole.mapInArrow(lambda rows: (block for row in rows for block in cut(row)), DELTA_BLOCKS)
+        return self._merge_blocks(materialize(progress), n_weights)
+
+    def _merge_blocks(self, blocks: DataFrame, n_weights: int) -> tuple[np.ndarray, list[ShardReport]]:
+        table = blocks.where("start = 0").select(*_REPORTED).toArrow().sort_by("slot")
+        reports, factors = self._reports(table), np.zeros(len(self._placement.shards))
         factors[table["slot"]] = [report.weight for report in reports]
-        weighted = progress.withColumn("weight", F.get(F.lit(factors), "slot"))
-        scaled = F.transform("delta", lambda value: value * F.col("weight"))
-        vectors = weighted.select(F.lit(0).alias("slot"), scaled.alias("vector"))
-        return assemble(summed_blocks(vectors, n_shards, n_weights).toArrow(), n_weights), reports
+        weighted_sum = Summarizer.sum(array_to_vector("delta"), F.get(F.lit(factors), "slot"))
+        # A partition holds one shard, so partial sums before the shuffle would only keep its whole delta in memory.
+        by_start = blocks.repartition(parallelism(self._placement.spark), "start").groupBy("start")
+        return assemble(by_start.agg(vector_to_array(weighted_sum).alias("vector")).toArrow(), n_weights), reports
 
     def _reports(self, progress: pa.Table) -> list[ShardReport]:
         rows, read = progress.select(_REPORTED).to_pylist(), self._tallier.read
@@ -101,11 +112,25 @@ class Trainer(ABC):
         sizes = [self._placement.sizes[shard] for shard in shards]
         weights = merge_weights([read(row["trained"]).accuracy for row in rows], sizes, self._settings).tolist()
         return [
-            ShardReport(shard, size, row["steps"], read(row["trained"]), read(row["validated"]), row["delta_l2"], weight)
-            for row, shard, size, weight in zip(rows, shards, sizes, weights)
+            ShardReport(shard, n, row["steps"], read(row["trained"]), read(row["validated"]), row["delta_l2"], weight)
+            for row, shard, n, weight in zip(rows, shards, sizes, weights)
         ]
 
 
+def block_cutter() -> Callable[[pa.Table | pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """A function for tasks that turns rows of progress into ``DELTA_BLOCKS``, so that no row is as large as a model."""
+    size = BLOCK_VALUES
+
+    def cut(progress: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row, delta in enumerate(progress["delta"]):
+            bounds = np.append(np.arange(0, len(delta), size), len(delta)).astype(np.int32)
+            reported = pa.table(progress.select(_REPORTED)).take(np.full(len(bounds) - 1, row))
+            blocks = reported.append_column("delta", pa.ListArray.from_arrays(bounds, delta.values))
+            yield from blocks.append_column("start", pa.array(bounds[:-1])).to_batches(1)
+
+    return cut
+
+
 @contextmanager
 def broadcast_weights(spark: SparkSession, weights: np.ndarray) -> Iterator[Broadcast]:
     """Lend model weights to the executors for the jobs inside the block.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from shardlearn.functions.arrow import unpack_rows
 from shardlearn.models.learner import row_chunks
 from shardlearn.runtime import materialize
-from shardlearn.training.exchange import ShardReport, Trainer, broadcast_weights
+from shardlearn.training.exchange import DELTA_BLOCKS, ShardReport, Trainer, block_cutter, broadcast_weights
 from shardlearn.training.progress import PROGRESS, Progress
 from shardlearn.training.settings import TrainingSettings
 from shardlearn.training.tallies import Tallier
@@ -47,16 +47,23 @@ class SmallBatchTrainer(Trainer):
                             in_last_epoch=epoch == epochs[-1],
                             hands_on=not (settings.averages and fits_one_leg and epoch == epochs[-1]),
                         )
-                        progress = self._run(task, shared, leg, progress)
+                        progress = self._run(task, shared, leg, progress, len(weights))
             return self._merge(progress, len(weights))
 
-    def _run(self, task: _LegTask, shared: Broadcast, leg: DataFrame, progress: DataFrame | None) -> DataFrame:
-        shards = leg.groupBy("slot")
+    def _run(
+        self, task: _LegTask, shared: Broadcast, leg: DataFrame, progress: DataFrame | None, n_weights: int
+    ) -> DataFrame:
+        stays_whole, cut = task.hands_on or self._collects_deltas(n_weights), block_cutter()
+
+        def run(rows: pa.Table, own: pa.Table | None) -> pa.Table:
+            row = task.run(shared.value, rows, own)
+            return row if stays_whole else pa.Table.from_batches(cut(row))
+
+        shards, schema = leg.groupBy("slot"), PROGRESS if stays_whole else DELTA_BLOCKS
         if progress is None:
-            result = shards.applyInArrow(lambda rows: task.run(shared.value, rows, None), PROGRESS)
+            result = shards.applyInArrow(lambda rows: run(rows, None), schema)
         else:
-            handed = self._placement.by_slot(progress).groupBy("slot")
-            result = shards.cogroup(handed).applyInArrow(lambda rows, own: task.run(shared.value, rows, own), PROGRESS)
+            result = shards.cogroup(self._placement.by_slot(progress).groupBy("slot")).applyInArrow(run, schema)
         return materialize(result) if task.hands_on else result
 
 

@@ -1,9 +1,12 @@
 """Federated training on one machine, written plainly and without any library code, to compare results with."""
 
 import hashlib
+import io
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.support import stored_rows
 
@@ -33,6 +36,20 @@ def load_examples(data_dir, split):
     return Examples(ids[keep], pixels[keep], np.array([labels[row_id] for row_id in ids[keep]]))
 
 
+def load_exports(data_dir):
+    """The labelled slices of all complete pairs of NPY files, by folder and position."""
+    arrays, pictures, labels = {}, [], []
+    for row in stored_rows(data_dir, "tensor_files"):
+        with suppress(EOFError, ValueError):
+            arrays[row["path"]] = np.load(io.BytesIO(row["content"]))
+    for folder in sorted({path.rpartition("/")[0] for path in arrays}):
+        for x, y in zip(arrays.get(f"{folder}/x.npy", ()), arrays.get(f"{folder}/y.npy", ())):
+            if 1 in y:
+                pictures.append(x / 255 if x.dtype == np.uint8 else x.astype(float))
+                labels.append(y.tolist().index(1))
+    return Examples(np.arange(len(labels)), np.array(pictures), np.array(labels))
+
+
 def load_weights(data_dir, model):
     rows = sorted(stored_rows(data_dir, "model_weights"), key=lambda row: row["tensor"])
     return {row["name"]: np.reshape(row["weights"], row["shape"]) for row in rows if row["model"] == model}
@@ -175,3 +192,44 @@ def stepwise(weights, shards, batch_size, epochs=1, rate=1e-4):
         weights = combine(weights, results, np.ones(len(results)))
         steps.append((weights, sum(len(batch) for batch, _ in batches)))
     return steps
+
+
+def pooled(weights, examples, epochs, batch_size, rate=1e-4):
+    """The weights from epoch 0 on, with one lasting optimizer and a new order in every epoch."""
+    optimizer, versions = Adam(rate), [weights]
+    for epoch in range(1, epochs + 1):
+        ordered = examples.take(digest_order(examples, epoch))
+        versions.append(train_epoch(versions[-1], optimizer, ordered, batch_size)[0])
+    return versions
+
+
+def scored_epoch(weights, optimizer, examples, batch_size):
+    """The weights after one pass, and the probabilities that each example got just before its step."""
+    predicted = []
+    for start in range(0, len(examples), batch_size):
+        batch = examples.take(slice(start, start + batch_size))
+        predicted.append(probabilities(weights, batch.pixels))
+        weights = optimizer.step(weights, gradients(weights, batch)[0])
+    return weights, np.concatenate(predicted)
+
+
+def metrics(predicted, labels):
+    """The means of the built-in metrics, by name."""
+    ranking = np.argsort(-predicted, axis=1, kind="stable")
+    return {
+        "loss": -np.log(predicted[np.arange(len(labels)), labels].clip(1e-7, 1 - 1e-7)).mean(),
+        "accuracy": (ranking[:, 0] == labels).mean(),
+        "top5_accuracy": (ranking[:, :5] == labels[:, None]).any(axis=1).mean(),
+        "mse": ((predicted - np.eye(predicted.shape[1])[labels]) ** 2).mean(),
+    }
+
+
+def backbone_features(data_dir, pixels):
+    """What the five blocks of the full-size network make of square pictures."""
+    table = pq.read_table(f"{data_dir}/backbone_weights.parquet")
+    tensors = zip(table["name"].to_pylist(), table["shape"].to_pylist(), table["weights"])
+    weights = {name: values.values.to_numpy().reshape(shape) for name, shape, values in tensors}
+    for block in ((1, 2), (3, 4), (5, 6, 7), (8, 9, 10), (11, 12, 13)):
+        names, side = [f"conv{n}/{role}" for n in block for role in ("kernel", "bias")], pixels.shape[1] // 2
+        pixels = features({name: weights[name] for name in names}, pixels).reshape(len(pixels), side, side, -1)
+    return pixels.reshape(len(pixels), -1)

@@ -14,7 +14,7 @@ from shardlearn.functions.paths import with_path_parts
 from shardlearn.operators.resizing import ImageTarget
 from shardlearn.operators.store_checks import audit
 from shardlearn.plans.stores import resize_store, verify_store, write_tensors
-from shardlearn.queries import scoring, stores
+from shardlearn.queries import scoring, stores, training
 from shardlearn.sources.image_store import ImageStore, read_store, write_loose_files
 from shardlearn.sources.tables import table_path
 from shardlearn.sources.tensors import TensorFolder
@@ -86,6 +86,24 @@ def test_one_class_is_read_from_one_folder(spark, small_store, output):
     assert re.search(r"PartitionFilters: \[[^]]*class_range", physical_plan(one_class))
 
 
+def test_every_scan_of_an_often_appended_store_skips_other_classes(spark, output):
+    store = ImageStore(spark, output)
+    for content in (RED, GREEN, RED, BLUE):
+        store.append(frame(spark, [("train/5000/b.jpg", content), ("train/1/a.jpg", content)], FILES))
+    one_class = store.read_class("train", 5000)
+    filters = re.findall(r"PartitionFilters: \[([^]]*)", physical_plan(one_class))
+    assert filters and all("split" in condition for condition in filters)
+    assert rows_of(one_class, "id", "content") == [("b", BLUE)]
+
+
+def test_empty_and_hidden_files_of_a_tree_are_reported(spark, tmp_path):
+    tree = {"train/1/a.jpg": RED, "train/1/empty.jpg": b"", "train/.cache/b.jpg": GREEN, "_notes": b"to do"}
+    for path, content in tree.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    assert dict(rows_of(read_store(spark, str(tmp_path)))) == tree
+
+
 def test_loose_files_survive_a_round_trip(spark, small_store, tmp_path):
     root = write_loose_files(small_store, str(tmp_path / "loose files"))
     assert (Path(urlparse(root).path) / "train" / "5000" / "007.jpg").read_bytes() == GREEN
@@ -177,9 +195,20 @@ def test_write_store_by_class(spark, small_tables, contents):
 
 
 def test_extract_pretrained_features(spark, small_tables, images):
-    weights, expected = brute_force.load_weights(small_tables, "saved"), []
-    for path in filter(parts, images):
-        halved = brute_force.features(weights, pixels.nearest(images[path], 224, 224)[None] / 255)
-        maps = halved.reshape(7, 16, 7, 16, -1).max(axis=(1, 3)).reshape(-1)
-        expected.append((path, len(maps), maps.sum(), maps @ np.arange(1, len(maps) + 1), maps.max()))
-    assert_same_rows(scoring.extract_pretrained_features(spark, small_tables), expected, tolerance=1e-3)
+    results = rows_of(scoring.extract_pretrained_features(spark, small_tables))
+    assert [row[:2] for row in results] == [(path, 7 * 7 * 512) for path in sorted(images)]
+    # Plain NumPy needs about a second per picture, so only the first and the last are worked out.
+    for path, _, *summary in (results[0], results[-1]):
+        picture = pixels.nearest(images[path], 224, 224).astype(np.float32) / 255
+        (maps,) = brute_force.backbone_features(small_tables, picture[None])
+        assert summary == pytest.approx([maps.sum(), maps @ np.arange(1, len(maps) + 1), maps.max()], rel=1e-3)
+
+
+def test_recognize_stored_photos(spark, small_tables, images):
+    photos = {path: parts(path) for path in images if parts(path)}
+    trained = [landmark_id for split, landmark_id, _ in photos.values() if split == "train"]
+    tested = {path: landmark_id for path, (split, landmark_id, _) in photos.items() if split == "test"}
+    expected = [(path, known, len(set(trained)), len(trained)) for path, known in tested.items() if known in trained]
+    results = rows_of(training.recognize_stored_photos(spark, small_tables))
+    assert [row[:4] for row in results] == sorted(expected)
+    assert all(predicted in trained and 1 / len(set(trained)) <= chance <= 1 for *_, predicted, chance in results)

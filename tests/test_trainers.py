@@ -74,10 +74,11 @@ def test_one_task_a_relay_and_a_job_per_step_agree(monkeypatch, examples, change
     in_one_task = Experiment(MODEL, examples).fit(settings)
     monkeypatch.setattr(exchange, "COLLECT_VALUES", 0)
     monkeypatch.setattr(exchange, "BLOCK_VALUES", 10)
+    in_blocks = Experiment(MODEL, examples).fit(settings)
     in_legs = Experiment(MODEL, examples).fit(replace(settings, values_per_task=3 * 32))
     monkeypatch.setattr(settings_module, "LARGE_BATCH", 16)
     step_by_step = Experiment(MODEL, examples).fit(replace(settings, values_per_task=1))
-    for run in (in_one_task, in_legs, step_by_step):
+    for run in (in_one_task, in_blocks, in_legs, step_by_step):
         assert_weights(run.model, expected)
         assert run.shard_rounds == [pytest.approx(report) for report in in_one_task.shard_rounds]
 
@@ -158,7 +159,7 @@ def test_a_merge_rate_keeps_like_shards_from_overshooting(examples, mode):
     assert history[-1]["test_loss"] < history[0]["test_loss"] / 2
 
 
-def test_a_failing_lane_ends_a_hogwild_run(examples):
+def test_a_failing_shard_ends_a_hogwild_run(examples):
     class Broken(Optimizer):
         def step(self, weights, gradient, state, step_no):
             raise ArithmeticError("the optimizer broke")
@@ -202,10 +203,32 @@ def test_unsound_settings_are_refused(changes):
         TrainingSettings(**changes)
 
 
-def test_pooled_batches_grow_only_for_large_inputs():
-    small, large = pooled.pooled_settings(10_000), pooled.pooled_settings(10**9)
-    assert (small.batch_size, small.optimizer, small.steps_are_jobs) == (256, Adam(), False)
-    assert (large.batch_size, large.optimizer, large.steps_are_jobs) == (10**9 // 2, Adam(pooled.MAX_RATE), True)
+def test_pooled_batches_follow_one_rule_at_every_size_unless_the_caller_chooses():
+    by_size = [pooled.pooled_settings(n) for n in (1000, 10_000, 10**9)]
+    assert [settings.batch_size for settings in by_size] == [256, 2500, 10**9 // 4]
+    assert all(settings.steps_are_jobs and settings.reshuffle for settings in by_size)
+    assert by_size[0].optimizer == Adam()
+    assert pooled.pooled_settings(10_000, steps_per_epoch=10).batch_size == 1000
+    chosen = pooled.pooled_settings(10**9, batch_size=64, rate=0.3)
+    assert (chosen.batch_size, chosen.optimizer) == (64, Adam(0.3))
+
+
+def test_a_stopped_pooled_run_gets_its_optimizer_back(spark, tensors, output):
+    training.start_resumable(spark, MODEL, pooled.pooled_settings(len(DATA), 3, batch_size=50, rate=0.01), output)
+    training.resume(tensors, output, stop_after_round=1)
+    history = training.resume(tensors, output)
+    assert [(row["attempt"], row["n_steps"]) for row in history] == [(1, 0), (1, 3), (2, 6), (2, 9)]
+    in_file_order = brute.Examples(np.arange(len(DATA)), DATA.pixels, LABELS)
+    expected = brute.pooled(START, in_file_order, epochs=3, batch_size=50, rate=0.01)[-1]
+    assert_weights(load_model(spark, training.model_folder(output)).model, expected)
+
+
+def test_a_stopped_asynchronous_run_gets_every_shards_optimizer_back(spark, tensors, output):
+    training.start_resumable(spark, MODEL, replace(BASE, mode="asynchronous", epochs=3), output)
+    training.resume(tensors, output, stop_after_round=1)
+    assert [row["attempt"] for row in training.resume(tensors, output)] == [1, 1, 2, 2]
+    expected = brute.federated(START, SHARDS, rounds=3, batch_size=8, summed=True, rate=0.01)[-1]
+    assert_weights(load_model(spark, training.model_folder(output)).model, expected)
 
 
 def test_a_job_delivers_its_model_and_reports(spark, tensors, output):
