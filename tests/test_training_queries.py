@@ -1,6 +1,7 @@
 """The training queries give the curves of a plain single-machine implementation, or learn well enough."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -44,11 +45,59 @@ def side_by_side(runs, held_out):
     ]
 
 
-def test_federated_fit(check, models, train, held_out):
-    shards = brute.label_shards(train)
+def test_federated_fit(spark, medium_tables):
+    shards = brute.label_shards(brute.load_examples(medium_tables, "train"))
+    assert min(map(len, shards)) > 128
+    versions = brute.federated(brute.load_weights(medium_tables, "start"), shards, blend=(1, 0), shuffle=True)
+    n, held_out = trained_per_round(shards, 128), brute.load_examples(medium_tables, "test")
+    expected = [(r, n if r else 0, *brute.evaluate(w, held_out)) for r, w in enumerate(versions)]
+    assert_same_rows(training.federated_fit(spark, medium_tables), expected, TOLERANCE)
+
+
+def test_multi_metric_fit(check, models, train, held_out):
+    shards, expected = [shard for shard in brute.label_shards(train) if len(shard) > 128], []
     versions = brute.federated(models["start"], shards, blend=(1, 0), shuffle=True)
-    n = trained_per_round(shards, 128)
-    check(training.federated_fit, [(r, n if r else 0, *brute.evaluate(w, held_out)) for r, w in enumerate(versions)])
+    for round_no, (start, merged) in enumerate(pairwise(versions), start=1):
+        tested = brute.probabilities(merged, held_out.pixels), held_out.labels
+        parts = {"train": [], "validation": [], "test": [tested]}
+        for shard in shards:
+            head, tail = brute.head_and_tail(shard.take(brute.digest_order(shard, "shuffle")))
+            head = head.take(brute.digest_order(head, round_no))
+            weights, predicted = brute.scored_epoch(start, brute.Adam(), head, 128)
+            parts["train"].append((predicted, head.labels))
+            parts["validation"].append((brute.probabilities(weights, tail.pixels), tail.labels))
+        for part, scored in parts.items():
+            predicted, labels = map(np.concatenate, zip(*scored))
+            means = brute.metrics(predicted, labels)
+            expected += [(round_no, part, name, len(labels), mean) for name, mean in means.items()]
+    check(training.multi_metric_fit, expected)
+
+
+def test_fit_from_tensor_files(spark, medium_tables):
+    shards = brute.label_shards(brute.load_exports(medium_tables))
+    versions = brute.federated(brute.load_weights(medium_tables, "start"), shards, batch_size=32, blend=(1, 0))
+    n, held_out = trained_per_round(shards, 32), brute.load_examples(medium_tables, "test")
+    assert n > 0
+    expected = [(r, n if r else 0, *brute.evaluate(w, held_out)) for r, w in enumerate(versions)]
+    assert_same_rows(training.fit_from_tensor_files(spark, medium_tables), expected, TOLERANCE)
+
+
+def test_resume_async_fit(check, models, train, held_out):
+    shards = brute.label_shards(train)
+    versions = brute.federated(models["linear"], shards, batch_size=32, summed=True)
+    n = trained_per_round(shards, 32)
+    expected = [(e, 1 if e <= 10 else 2, n if e else 0, *brute.evaluate(w, held_out)) for e, w in enumerate(versions)]
+    check(training.resume_async_fit, expected)
+
+
+def test_resume_pooled_fit(check, models, train, held_out):
+    batch_size = max(256, math.ceil(len(train) / 4))
+    steps = math.ceil(len(train) / batch_size)
+    expected = [
+        (e, 1 if e <= 25 else 2, len(train) if e else 0, batch_size, e * steps, *brute.evaluate(w, held_out))
+        for e, w in enumerate(brute.pooled(models["start"], train, 50, batch_size))
+    ]
+    check(training.resume_pooled_fit, expected)
 
 
 def test_async_epoch_fit(check, models, train, held_out):
@@ -200,12 +249,13 @@ def test_shard_learning_curves(spark, small_tables, models, train):
         reports = []
         for number, shard in shards.items():
             head, tail = brute.head_and_tail(shard)
-            weights, accuracy = brute.train_epoch(start, brute.Adam(), head, 128)
+            weights, predicted = brute.scored_epoch(start, brute.Adam(), head, 128)
+            trained = [brute.metrics(predicted, head.labels)[name] for name in ("accuracy", "loss")]
             val_loss, val_accuracy = brute.evaluate(weights, tail, margin=0)
             change = brute.norm(start[name] - weights[name] for name in start)
-            reports.append((round_no, number, len(shard), len(head), accuracy, val_accuracy, val_loss, change))
+            reports.append((round_no, number, len(shard), len(head), *trained, val_accuracy, val_loss, change))
         expected += [(*report, share) for report, share in zip(reports, brute.shares([each[4] for each in reports]))]
-    assert_same_rows(training.shard_learning_curves(spark, small_tables).drop("loss"), expected, TOLERANCE)
+    assert_same_rows(training.shard_learning_curves(spark, small_tables), expected, TOLERANCE)
 
 
 def test_even_shards_learn(spark, medium_tables):
@@ -216,10 +266,21 @@ def test_even_shards_learn(spark, medium_tables):
     assert curve[20].test_loss < 0.8 * curve[0].test_loss
 
 
+def test_rebalanced_shards_are_even_and_learn(spark, medium_tables):
+    curve = training.rebalanced_fit(spark, medium_tables).collect()
+    n = len(brute.load_examples(medium_tables, "train"))
+    for row in curve:
+        assert row.n_examples == n
+        assert [row.min_shard_size, row.max_shard_size] == pytest.approx([n / 4] * 2, abs=1 + 2.5 * math.sqrt(n))
+    assert curve[20].test_accuracy >= 0.5
+    assert curve[20].test_loss < 0.8 * curve[0].test_loss
+
+
 def test_pooled_baseline_uses_every_example_and_learns(spark, medium_tables):
     curve = training.pooled_fit(spark, medium_tables).collect()
-    assert [row.n_trained for row in curve] == [0] + [len(brute.load_examples(medium_tables, "train"))] * 50
-    assert {row.batch_size for row in curve} == {256}
+    n = len(brute.load_examples(medium_tables, "train"))
+    assert [row.n_trained for row in curve] == [0] + [n] * 50
+    assert {row.batch_size for row in curve} == {math.ceil(n / 4)}
     assert curve[50].test_accuracy >= 0.7
     assert curve[50].test_loss < 1.2
 
