@@ -17,7 +17,7 @@ from shardlearn.llm.toxic_grammar import ROLE_WORDS, Role, clause_grammar
 from shardlearn.llm.toxic_lexicon import STARTING_LEXICON, terms_of
 from shardlearn.llm.transducers import Readings
 
-# A text is scored by its worst clauses, so that length alone does not add up to toxicity.
+# A text is scored by its worst distinct clauses, so that neither length nor repetition adds up to toxicity.
 WORST_CLAUSES = 3
 
 # No word is surer than this, so that negation and quotation can always outweigh it.
@@ -44,7 +44,7 @@ def with_toxicity(
 
     def score_texts(texts: pa.BinaryArray) -> Columns:
         matches = [list(scorer.matched_clauses(text.as_py().decode(errors="replace"))) for text in texts]
-        worst = [heapq.nlargest(WORST_CLAUSES, clauses) for clauses in matches]
+        worst = [heapq.nlargest(WORST_CLAUSES, set(clauses)) for clauses in matches]
         return {
             "score": [1.0 - math.prod(1 - chance for chance, _ in clauses) for clauses in worst],
             "n_clauses": [len(clauses) for clauses in matches],

@@ -70,6 +70,12 @@ def test_odd_rows(spark):
     assert scored[0][1:] == scored[5][1:] == (pytest.approx(score("you idiot")), 1, "you idiot")
 
 
+def test_repeating_a_doubtful_clause_is_no_further_evidence(spark):
+    table = documents(spark, enumerate(["Take out the trash.", "Take out the trash. " * 9]))
+    (once,), (often,) = rows_of(with_toxicity(table), "toxicity.score")
+    assert 0 < once == often < TOXIC_FROM
+
+
 def test_stems_are_learned_and_bystanders_are_not(spark):
     toxic = [f"zorbl{ending}" for ending in "abcdefghijklmnopé"] + ["zorblax by", "zorbly by", "once", "once", None]
     clean = ["the clown again", "a clown", "a day"]
