@@ -136,6 +136,25 @@ def with_decoded(
     return encoded.withColumn(output, decode(ids_col, offsets_col or F.lit(0)))
 
 
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``doc_id``, ``ids`` and the bytes ``decoded`` from them, as ``encode`` and ``with_decoded`` give them.
+
+    Both steps run in one pass, so a task needs one Python worker and one vocabulary instead of two.
+    """
+    shared = _share(documents.sparkSession, vocabulary)
+
+    def there_and_back(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows in slices(batch["text"]):
+            encoded = _encode_texts(batch["text"][rows], shared.value)
+            decoded = _decode_lists(encoded["ids"], encoded["offsets"], shared.value)
+            yield {"doc_id": batch["doc_id"][rows], "ids": encoded["ids"], "decoded": decoded}
+
+    texts = id_and_bytes(documents, id_col, text_col)
+    return map_batches(texts, there_and_back, "doc_id bigint, ids array<int>, decoded binary")
+
+
 def _share(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
     if vocabulary.tokens.nbytes > BROADCAST_BYTES:
         raise ValueError(f"Every task needs the whole vocabulary, so it may take at most {BROADCAST_BYTES} bytes")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardlearn.llm.bpe import Vocabulary, encode, with_decoded
+from shardlearn.llm.bpe import Vocabulary, round_trip
 from shardlearn.llm.embedding_dedup import embedding_groups
 from shardlearn.llm.licenses import with_licenses
 from shardlearn.llm.line_dedup import LineIndex
@@ -115,7 +115,7 @@ def token_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     """Encode and decode documents with the vocabulary in a folder, by default the local one in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     vocabulary = Vocabulary.read(documents.sparkSession, subpath(folder, VOCABULARY_FILE))
-    return with_decoded(encode(documents, vocabulary), vocabulary).select(
+    return round_trip(documents, vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

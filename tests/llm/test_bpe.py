@@ -12,7 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shardlearn.llm.bpe import Vocabulary, encode, with_decoded
+from shardlearn.llm.bpe import Vocabulary, encode, round_trip, with_decoded
 from shardlearn.llm.pretokenize import piece_starts
 from shardlearn.llm.queries import VOCABULARY_FILE, bpe_round_trip
 from shardlearn.llm.texts import flat_bytes
@@ -51,6 +51,7 @@ def test_odd_rows(spark, tokens, expected_ids):
     result = rows_of(with_decoded(encode(documents(spark, rows), vocabulary), vocabulary))
     expected = [(doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert [(doc_id, ids, decoded) for doc_id, ids, _, decoded in result] == in_order(expected)
+    assert rows_of(round_trip(documents(spark, rows), vocabulary)) == in_order(expected)
     for _, ids, offsets, decoded in result:
         assert all(decoded.startswith(tokens[i], offset) for i, offset in zip(ids, offsets, strict=True))
 
@@ -64,6 +65,7 @@ def test_decoding_checks_offsets_where_there_are_any(spark, tokens):
 
 def test_an_empty_table(spark, tokens):
     assert with_decoded(encode(documents(spark, []), Vocabulary(tokens)), Vocabulary(tokens)).collect() == []
+    assert round_trip(documents(spark, []), Vocabulary(tokens)).collect() == []
 
 
 def test_the_report(spark, small_tables, expected_ids):
@@ -75,3 +77,4 @@ def test_the_report(spark, small_tables, expected_ids):
     report = bpe_round_trip(spark, small_tables)
     assert rows_of(report) == sorted(expected)
     assert "Exchange" not in physical_plan(report)
+    assert physical_plan(report).count("Arrow") == 1
