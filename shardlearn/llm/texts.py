@@ -18,7 +18,7 @@ BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _SLICE_BYTES = 1 << 20
 
 Columns = Mapping[str, object]
