@@ -7,6 +7,7 @@ import math
 import re
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
@@ -19,9 +20,11 @@ from shardlearn.llm.transducers import Readings
 
 # A text is scored by its worst distinct clauses, so that neither length nor repetition adds up to toxicity.
 WORST_CLAUSES = 3
+# Beyond this length, a text is long enough to hold a rare word by accident.
+LONG_TEXT_CHARS = 4000
 
-# No word is surer than this, so that negation and quotation can always outweigh it.
-_MAX_CERTAINTY = 0.9
+# No word is surer than 9 to 1, so that negation and quotation can always outweigh it.
+_MAX_LOG_ODDS = math.log(9)
 _CLAUSE_END = re.compile(r"[.!?;\n]+")
 _TOKEN = re.compile(r'[^\W\d_]+|["“”«»,:]')
 _CONTRACTIONS = {"’": "'", "won't": "will not", "n't": " not", "'ll": " will"}
@@ -33,14 +36,18 @@ def with_toxicity(
     lexicon: Mapping[str, float] = STARTING_LEXICON,
     text_col: str = "text",
     output: str = "toxicity",
+    long_text_chars: int = LONG_TEXT_CHARS,
 ) -> DataFrame:
     """Add a struct of ``score``, from 0 to 1, ``n_clauses`` matched and the ``worst_clause``, in lower case.
 
     The score is the chance that at least one of the three worst clauses is toxic. A text of any length is searched
     whole. One without a match, such as a null or empty one, scores 0 and has no worst clause. Only the text is read,
     so repeated rows score alike. The struct replaces any column of the same name.
+
+    Harmless uses of a word grow with the length of a text. So in a text of n times ``long_text_chars``, the odds of
+    a learned term are divided by n. The insults of the starting lexicon count the same at every length.
     """
-    scorer = ClauseScorer(lexicon)
+    scorer = ClauseScorer(lexicon, long_text_chars)
 
     def score_texts(texts: pa.BinaryArray) -> Columns:
         matches = [list(scorer.matched_clauses(text.as_py().decode(errors="replace"))) for text in texts]
@@ -58,22 +65,23 @@ def with_toxicity(
 class ClauseScorer:
     """Runs the grammar over the clauses of a text, with the words of a lexicon as its insults."""
 
-    def __init__(self, lexicon: Mapping[str, float]) -> None:
-        chances = {term: min(chance, _MAX_CERTAINTY) for term, chance in lexicon.items() if chance > 0}
-        self._log_odds = {term: math.log(chance / (1 - chance)) for term, chance in chances.items()}
+    def __init__(self, lexicon: Mapping[str, float], long_text_chars: int = LONG_TEXT_CHARS) -> None:
+        self._long_text_chars = long_text_chars
+        self._log_odds = {term: _log_odds(chance) for term, chance in lexicon.items() if chance > 0}
         self._roles = {word: ((role, 0.0),) for role, words in ROLE_WORDS.items() for word in words.split()}
         self._triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in [*chances, *ROLE_WORDS[Role.VIOLENCE].split()]:
+        for term in [*self._log_odds, *ROLE_WORDS[Role.VIOLENCE].split()]:
             self._triggers.add_word(term.removesuffix("-"))
         self._triggers.make_automaton()
 
     def matched_clauses(self, text: str) -> Iterator[tuple[float, str]]:
         """The chance that each accepted clause is toxic, and the clause."""
+        readings = partial(self._readings, discount=math.log(max(1, len(text) / self._long_text_chars)))
         for clause in self._triggered_clauses(text.lower()):
             spelled_out = clause
             for short, full in _CONTRACTIONS.items():
                 spelled_out = spelled_out.replace(short, full)
-            log_odds = clause_grammar().best_weight(map(self._readings, _TOKEN.findall(spelled_out)))
+            log_odds = clause_grammar().best_weight(map(readings, _TOKEN.findall(spelled_out)))
             if log_odds is not None:
                 yield 1 / (1 + math.exp(-log_odds)), clause.strip()
 
@@ -86,7 +94,14 @@ class ClauseScorer:
         cuts = [0, *[end.end() for end in _CLAUSE_END.finditer(text)], len(text)]
         return [text[cuts[i - 1] : cuts[i]] for i in sorted({bisect_right(cuts, hit) for hit in hits})]
 
-    def _readings(self, token: str) -> Readings:
+    def _readings(self, token: str, discount: float) -> Readings:
         harmless = self._roles.get(token, _PLAIN_WORD)
-        weights = [self._log_odds[term] for term in terms_of(token) if term in self._log_odds]
-        return (*harmless, (Role.INSULT, max(weights))) if weights else harmless
+        terms = [term for term in terms_of(token) if term in self._log_odds]
+        if not terms:
+            return harmless
+        weight = max(self._log_odds[term] - (0 if term in STARTING_LEXICON else discount) for term in terms)
+        return (*harmless, (Role.INSULT, min(weight, _MAX_LOG_ODDS)))
+
+
+def _log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance)) if chance < 1 else math.inf

@@ -76,6 +76,16 @@ def test_repeating_a_doubtful_clause_is_no_further_evidence(spark):
     assert 0 < once == often < TOXIC_FROM
 
 
+def test_only_doubtful_learned_terms_fade_in_a_long_text():
+    scorer = ClauseScorer(STARTING_LEXICON | {"zorbl": 0.5, "quazz": 1.0}, long_text_chars=100)
+
+    def chances(length):
+        return [chance for chance, _ in scorer.matched_clauses("Zorbl. Quazz. Idiot.".ljust(length))]
+
+    assert chances(20) == chances(100) == pytest.approx([0.5, 0.9, 0.6])
+    assert chances(400) == pytest.approx([0.2, 0.9, 0.6])
+
+
 def test_stems_are_learned_and_bystanders_are_not(spark):
     toxic = [f"zorbl{ending}" for ending in "abcdefghijklmnopé"] + ["zorblax by", "zorbly by", "once", "once", None]
     clean = ["the clown again", "a clown", "a day"]
