@@ -6,7 +6,7 @@ import heapq
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import ahocorasick
@@ -44,8 +44,10 @@ def with_toxicity(
     whole. One without a match, such as a null or empty one, scores 0 and has no worst clause. Only the text is read,
     so repeated rows score alike. The struct replaces any column of the same name.
 
-    Harmless uses of a word grow with the length of a text. So in a text of n times ``long_text_chars``, the odds of
-    a learned term are divided by n. The insults of the starting lexicon count the same at every length.
+    Harmless uses of a word grow with the length of a text, so learned terms count for less where they are sparse:
+    if a text has n times ``long_text_chars`` for each distinct clause that rests on one, their odds are divided by
+    n. Three such clauses within ``long_text_chars`` are no accident, and then all count in full, however long the
+    text is. So do the insults of the starting lexicon.
     """
     scorer = ClauseScorer(lexicon, long_text_chars)
 
@@ -76,23 +78,42 @@ class ClauseScorer:
 
     def matched_clauses(self, text: str) -> Iterator[tuple[float, str]]:
         """The chance that each accepted clause is toxic, and the clause."""
-        readings = partial(self._readings, discount=math.log(max(1, len(text) / self._long_text_chars)))
-        for clause in self._triggered_clauses(text.lower()):
-            spelled_out = clause
-            for short, full in _CONTRACTIONS.items():
-                spelled_out = spelled_out.replace(short, full)
-            log_odds = clause_grammar().best_weight(map(readings, _TOKEN.findall(spelled_out)))
-            if log_odds is not None:
-                yield 1 / (1 + math.exp(-log_odds)), clause.strip()
-
-    def _triggered_clauses(self, text: str) -> list[str]:
+        triggered = self._triggered_clauses(text.lower())
+        chances = {clause: self._chance(clause) for clause in {clause for _, clause in triggered}}
+        matched = [(start, clause) for start, clause in triggered if chances[clause] is not None]
+        n_passages = len(text) / self._long_text_chars
+        if n_passages > 1:
+            accepted = {clause for _, clause in matched}
+            doubtful = {clause for clause in accepted if self._chance(clause, n_passages) < chances[clause]}
+            sightings = [(start, clause) for start, clause in matched if clause in doubtful]
+            if len(doubtful) < n_passages and not self._has_dense_passage(sightings):
+                chances |= {clause: self._chance(clause, n_passages / len(doubtful)) for clause in doubtful}
+        return ((chances[clause], clause) for _, clause in matched)
+
+    def _chance(self, clause: str, dilution: float = 1.0) -> float | None:
+        for short, full in _CONTRACTIONS.items():
+            clause = clause.replace(short, full)
+        readings = partial(self._readings, discount=math.log(dilution))
+        log_odds = clause_grammar().best_weight(map(readings, _TOKEN.findall(clause)))
+        return None if log_odds is None else 1 / (1 + math.exp(-log_odds))
+
+    def _has_dense_passage(self, sightings: Sequence[tuple[int, str]]) -> bool:
+        nearby = {}
+        for start, clause in sightings:
+            nearby = {other: at for other, at in nearby.items() if start - at < self._long_text_chars} | {clause: start}
+            if len(nearby) >= WORST_CLAUSES:
+                return True
+        return False
+
+    def _triggered_clauses(self, text: str) -> list[tuple[int, str]]:
         # The grammar accepts no clause without an insult or a verb of violence, so the others need no parsing.
         starts = (last + 1 - length for last, length in self._triggers.iter(text))
         hits = [start for start in starts if not text[start - 1 : start].isalpha()]
         if not hits:
             return []
         cuts = [0, *[end.end() for end in _CLAUSE_END.finditer(text)], len(text)]
-        return [text[cuts[i - 1] : cuts[i]] for i in sorted({bisect_right(cuts, hit) for hit in hits})]
+        numbers = sorted({bisect_right(cuts, hit) for hit in hits})
+        return [(cuts[i - 1], text[cuts[i - 1] : cuts[i]].strip()) for i in numbers]
 
     def _readings(self, token: str, discount: float) -> Readings:
         harmless = self._roles.get(token, _PLAIN_WORD)

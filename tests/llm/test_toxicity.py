@@ -86,6 +86,20 @@ def test_only_doubtful_learned_terms_fade_in_a_long_text():
     assert chances(400) == pytest.approx([0.2, 0.9, 0.6])
 
 
+def test_learned_insults_count_in_a_long_text_unless_they_are_stray(spark):
+    # The insult and the texts are made up for the test.
+    insults = [f"Zorbl {number}. " for number in range(200)]
+    filler = "A calm day. " * 42
+    short, throughout = filler.join(insults[:3]), filler.join(insults)
+    one_passage, stray = short + filler * 200, (filler * 100).join(insults[:3])
+    assert min(map(len, [throughout, one_passage, stray])) > 100_000
+    table = documents(spark, enumerate([short, throughout, one_passage, short * 100, stray]))
+    scored = rows_of(with_toxicity(table, STARTING_LEXICON | {"zorbl": 0.25}), "doc_id", "toxicity.score")
+    *toxic, harmless = [chance for _, chance in scored]
+    assert toxic == pytest.approx([1 - 0.75**3] * 4)
+    assert 0 < harmless < TOXIC_FROM
+
+
 def test_stems_are_learned_and_bystanders_are_not(spark):
     toxic = [f"zorbl{ending}" for ending in "abcdefghijklmnopé"] + ["zorblax by", "zorbly by", "once", "once", None]
     clean = ["the clown again", "a clown", "a day"]
