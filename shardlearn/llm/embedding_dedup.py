@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by sorted projection passes (after Charikar, 2002).
 
 Each pass orders the distinct vectors by a concatenation of random hyperplane hashes and compares every vector with
-a bounded window of its neighbours. Verified pairs are united across passes into components. Since a large group
-overflows any window, the links inside each component are then counted exactly, without listing them.
+a bounded window of its neighbours. Verified pairs are united across passes into components. Where more vectors
+share a key prefix than a window holds, that run is also compared exactly, so the recall does not depend on how the
+vectors are spread. The links inside each component are then counted exactly, without listing them.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql.types import FloatType
 from shardlearn.functions.hashing import DEFAULT_SEED
 from shardlearn.llm.arrays import bounds_of, sums_between
 from shardlearn.llm.components import connected_components
-from shardlearn.llm.cosines import projection_keys, union_pairs, unit_vectors, window_pairs
+from shardlearn.llm.cosines import KEY_BITS, projection_keys, union_pairs, unit_vectors, window_pairs
 from shardlearn.llm.texts import Columns, cut_bytes, map_batches
 from shardlearn.operators.skew import lookup, measured, number_rows
 from shardlearn.runtime import materialize, materialize_and_release
 
 _PASSES_PER_WAVE = 8
 _WINDOWS_PER_BLOCK = 16
+_MIN_ROWS_PER_WAVE = 1 << 18
 _ROUNDING_MARGIN = 1e-9
+_RUN = ["pass_no", "dims", "prefix"]
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class ProjectionSearch:
     """Vectors link at a cosine of at least ``threshold``, and each is compared with the next ``window`` in a pass.
 
     ``recall`` is the intended chance of finding a lone pair right at the threshold; closer pairs fare better.
-    ``tile`` is about how many vectors the exact count compares with as many others at a time.
+    ``tile`` is about how many vectors are compared exactly with as many others at a time.
     """
 
     threshold: float = 0.95
@@ -49,10 +52,13 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("The threshold and the recall must lie strictly between 0 and 1")
 
+    def prefix_bits(self, n_vectors: int) -> int:
+        """How long a shared key prefix gets two vectors compared. Evenly spread runs fill at most half a window."""
+        return 1 + math.ceil(math.log2(max(1, n_vectors / self.window)))
+
     def n_passes(self, n_vectors: int) -> int:
-        """As many passes as keep the recall, given how long a shared prefix puts two vectors into one window."""
-        prefix_bits = 1 + math.log2(max(1, n_vectors / self.window))
-        chance_per_pass = (1 - math.acos(self.threshold) / math.pi) ** prefix_bits
+        """As many passes as keep the recall, given the chance that a pair at the threshold shares a prefix."""
+        chance_per_pass = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(n_vectors)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-chance_per_pass))
 
 
@@ -77,10 +83,14 @@ def embedding_groups(
     vectors = usable.select(F.col("vec_id").alias("node"), "dims", "vector")
     distinct = materialize(vectors.join(copies.drop("digest").hint("merge"), "node").dropDuplicates(["node"]))
 
-    passes = range(search.n_passes(distinct.count()))
+    n_vectors = distinct.count()
+    passes = range(search.n_passes(n_vectors))
     waves = [passes[first : first + _PASSES_PER_WAVE] for first in passes[::_PASSES_PER_WAVE]]
     links = reduce(DataFrame.union, [materialize_and_release(_window_links(distinct, wave, search)) for wave in waves])
-    members = materialize(distinct.join(measured(connected_components(links)), "node"))
+    components = measured(connected_components(links))
+    if bridges := _crowded_links(distinct, n_vectors, components, search):
+        components = measured(connected_components(reduce(DataFrame.union, bridges, components.toDF("a", "b"))))
+    members = materialize(distinct.join(components, "node"))
     groups = (
         copies.join(measured(_count_links(members, search)), "node", "left")
         .select("digest", F.coalesce("component", "node").alias("component"), F.coalesce("n_close", "copies") - 1)
@@ -113,7 +123,7 @@ def _usable_vectors(embeddings: DataFrame, id_col: str, vector_col: str) -> Data
     return packed.withColumn("digest", F.unhex(F.sha2("vector", 256)))
 
 
-def _window_links(distinct: DataFrame, passes: range, search: ProjectionSearch) -> DataFrame:
+def _keys(distinct: DataFrame, passes: range, search: ProjectionSearch) -> DataFrame:
     def hash_vectors(batch: pa.RecordBatch) -> Iterator[Columns]:
         for dims, rows in _by_length(batch):
             units = unit_vectors(rows["vector"], dims)
@@ -121,13 +131,17 @@ def _window_links(distinct: DataFrame, passes: range, search: ProjectionSearch)
                 keys = projection_keys(units, pass_no, search.seed)
                 yield {"pass_no": np.full(len(rows), pass_no), "dims": rows["dims"], "key": keys, "node": rows["node"]}
 
+    return map_batches(distinct, hash_vectors, "pass_no int, dims int, key bigint, node bigint")
+
+
+def _window_links(distinct: DataFrame, passes: range, search: ProjectionSearch) -> DataFrame:
     def link_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         units, nodes = unit_vectors(block["vector"], block["dims"][0].as_py()), block["node"].to_numpy()
         roots = nodes[union_pairs(len(nodes), *window_pairs(units, search.window, search.threshold))]
         return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
-    keys = materialize(map_batches(distinct, hash_vectors, "pass_no int, dims int, key bigint, node bigint"))
+    keys = materialize(_keys(distinct, passes, search))
     ranked = number_rows(keys, ["key", "node"], within=["pass_no", "dims"])
     # The first window of a block also goes to the block before it, so no pair is lost at a cut.
     block_size = _WINDOWS_PER_BLOCK * search.window
@@ -137,6 +151,66 @@ def _window_links(distinct: DataFrame, passes: range, search: ProjectionSearch)
     return filled.groupBy("pass_no", "dims", "block").applyInArrow(link_block, "a bigint, b bigint")
 
 
+def _crowded_links(
+    distinct: DataFrame, n_vectors: int, components: DataFrame, search: ProjectionSearch
+) -> list[DataFrame]:
+    """Tables, none of them empty, of the links between components that meet in a run too long for a window.
+
+    All tiles of such a run are compared pairwise, except those that lie wholly in the same component. The work grows
+    with the square of a run, so it is done in waves that each move about as many vectors as a wave of passes.
+    """
+
+    def link_tiles(tiles: pa.Table) -> pa.Table:
+        rows, columns, close = _compare_tiles(tiles, search.threshold)
+        names, owners = np.unique(tiles["component"].to_numpy(), return_inverse=True)
+        left, right = np.nonzero(close)
+        roots = names[union_pairs(len(names), owners[rows[left]], owners[columns[right]])]
+        return pa.table({"a": names[names != roots], "b": roots[names != roots]})
+
+    prefix = F.shiftrightunsigned("key", KEY_BITS - search.prefix_bits(n_vectors))
+    keys = _keys(distinct, range(search.n_passes(n_vectors)), search).withColumn("prefix", prefix).drop("key")
+    runs = materialize(keys.groupBy(*_RUN).count().where(F.col("count") > search.window).select(*_RUN))
+    if runs.isEmpty():
+        return []
+    crowded = lookup(keys, runs, _RUN, salt_by="node").join(components, "node", "left")
+    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")))
+    ranked = number_rows(crowded, ["component", "node"], within=_RUN)
+    tiled = ranked.select(*_RUN, "node", "component", (F.col("position") / search.tile).cast("bigint").alias("tile"))
+    pairs = materialize(_tile_pairs(tiled))
+
+    n_moved = pairs.agg(F.sum("size")).first()[0] or 0
+    n_waves = math.ceil(n_moved / max(_PASSES_PER_WAVE * n_vectors, _MIN_ROWS_PER_WAVE))
+    pair, vectors, found = [*_RUN, "lower", "upper"], distinct.select("node", "vector").hint("merge"), []
+    for wave in range(n_waves):
+        due = measured(pairs.where(F.pmod(F.xxhash64(*pair), F.lit(n_waves)) == wave).drop("size"))
+        filled = tiled.join(due, [*_RUN, "tile"]).join(vectors, "node")
+        found.append(materialize_and_release(filled.groupBy(*pair).applyInArrow(link_tiles, "a bigint, b bigint")))
+    return [links for links in found if not links.isEmpty()]
+
+
+def _tile_pairs(tiled: DataFrame) -> DataFrame:
+    """Each ``tile`` and its ``size``, once for every pair of a ``lower`` and an ``upper`` tile that needs it."""
+    tiles = tiled.groupBy(*_RUN, "tile").agg(
+        F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")
+    )
+    tiles, sized = materialize(tiles), F.struct("tile", "size")
+    pairs = tiles.select(*_RUN, sized.alias("a"), "first").join(tiles.select(*_RUN, sized.alias("b"), "last"), _RUN)
+    # A run is in the order of its components, so equal ends mean that nothing else lies between them.
+    return pairs.where((F.col("a.tile") <= F.col("b.tile")) & (F.col("first") != F.col("last"))).select(
+        *_RUN,
+        F.col("a.tile").alias("lower"),
+        F.col("b.tile").alias("upper"),
+        F.inline(F.array_distinct(F.array("a", "b"))),
+    )
+
+
+def _compare_tiles(tiles: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The indexes of the ``lower`` and of the ``upper`` tile, and which of their pairs reach the threshold."""
+    units, tile = unit_vectors(tiles["vector"], tiles["dims"][0].as_py()), tiles["tile"].to_numpy()
+    rows, columns = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("lower", "upper"))
+    return rows, columns, units[rows] @ units[columns].T >= threshold
+
+
 def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """``node``, ``component`` and ``n_close``: the vectors of the component within the threshold, itself included.
 
@@ -145,10 +219,9 @@ def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """
 
     def count_in_tiles(tiles: pa.Table) -> pa.Table:
-        units, tile = unit_vectors(tiles["vector"], tiles["dims"][0].as_py()), tiles["tile"].to_numpy()
-        rows, columns = (np.flatnonzero(tile == tiles[side][0].as_py()) for side in ("lower", "upper"))
-        close = (units[rows] @ units[columns].T >= search.threshold) | (rows[:, np.newaxis] == columns)
-        copies, n_close = tiles["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        rows, columns, close = _compare_tiles(tiles, search.threshold)
+        close |= rows[:, np.newaxis] == columns
+        copies, n_close = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
         n_close[rows], n_close[columns] = close @ copies[columns], close.T @ copies[rows]
         return pa.table({"node": tiles["node"], "component": tiles["component"], "n_close": n_close})
 

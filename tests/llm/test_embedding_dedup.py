@@ -39,6 +39,20 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     assert np.mean(found[:2000]) >= 0.99 and not any(found[2000:])
 
 
+def test_lone_pairs_are_found_in_a_crowd_that_overflows_the_window(spark):
+    draw = np.random.default_rng(3)
+    planes = np.linalg.qr(draw.normal(size=(600, 63, 2)))[0]
+    # The shared first axis gives any two vectors a cosine of about 0.85, and the rest brings partners to 0.955.
+    rests = np.vstack([planes[:, :, 0], 0.7 * planes[:, :, 0] + np.sqrt(1 - 0.7**2) * planes[:, :, 1]])
+    crowd = np.column_stack([np.full(len(rests), np.sqrt(0.85)), np.sqrt(0.15) * rests])
+    near_copies = crowd[0] + 0.001 * draw.normal(size=(300, 64))
+    vectors = draw.permutation(np.vstack([crowd, near_copies, draw.normal(size=(300, 64))])).astype(np.float32)
+    result = embedding_groups(table_of(spark, enumerate(vectors.tolist())), ProjectionSearch(window=4, tile=100))
+    found, expected = ({row for row in rows if not row[3]} for rows in (rows_of(result), by_all_pairs(vectors)))
+    assert found <= expected
+    assert len(expected - found) <= 0.005 * len(planes)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     others = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1.0, 0.0, 0.0]), (23, [-1.0, 0.0])]
