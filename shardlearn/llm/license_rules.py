@@ -11,7 +11,8 @@ from typing import NamedTuple
 # From the most restrictive to the least.
 CATEGORIES = ("noncommercial", "no_derivatives", "proprietary", "copyleft", "permissive", "public_domain")
 
-# Every known sentence holds one of these, in lower case and before normalisation.
+# Every known sentence and every phrase of GRANT holds one of these, in lower case and before normalisation. None
+# spans two words, since line breaks, comment marks or further words may lie between them.
 CUES = (
     "licen",
     "right",
@@ -23,12 +24,12 @@ CUES = (
     "liable",
     "public",
     "creative",
-    "cc0",
-    "cc by",
-    "cc-by",
+    "cc",
     "gpl",
-    "sed under",
-    "ble under",
+    "under",
+    "subject",
+    "governed",
+    "covered",
 )
 
 

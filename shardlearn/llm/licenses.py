@@ -26,6 +26,8 @@ _SENTENCE_END = (
     r"[.!?](?<!\b[vV]\.)[\"')]*\s|:(?=\r?\n)|"
     r"\n(?=[^\p{L}\p{N}\n]*+(?:\n|©|Copyright\b|Licen[sc]ed\b|Permission\b|Released\b|SPDX-|This\b))"
 )
+# An opening such as "(c) 2020" gets its cue only when it is normalised.
+_COPYRIGHT_MARK = r"^[^\p{L}\p{N}+]*+[cC][^\p{L}\p{N}+]++[0-9]"
 
 
 def with_licenses(
@@ -50,7 +52,7 @@ def with_licenses(
     def identify(sentence: Column) -> Column:
         has_cue = _let(F.lower(sentence), lambda lowered: reduce(operator.or_, map(lowered.contains, cues)))
         known = _let(_normalise(sentence), lambda normal: _identifiers(normal, sentences))
-        return F.coalesce(F.when(has_cue, known), F.lit(_UNKNOWN))
+        return F.coalesce(F.when(has_cue | sentence.rlike(_COPYRIGHT_MARK), known), F.lit(_UNKNOWN))
 
     def describe(sequence: Column) -> Column:
         known = F.regexp_extract_all(sequence, F.lit(f"[^ {_UNKNOWN}]+"), 0)

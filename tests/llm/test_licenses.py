@@ -52,6 +52,19 @@ def test_notices_and_odd_rows(spark):
     assert [row[1:] for row in found] == [EXPECTED[MIT]] * 2 + list(EXPECTED.values())
 
 
+def test_cues_skip_no_sentence_that_the_rules_know(spark):
+    verbs = "Licensed Released Distributed Available Published Provided Offered Shared".split() + ["Modify it"]
+    phrases = [f"{verb}{gap}under" for verb in verbs for gap in (" ", "\n * ", " to you ")]
+    phrases += ["Subject to the terms of", "Governed by", "Covered by"]
+    names = {"Apache 2.0": "Apache-2.0", "MPL 2.0": "MPL-2.0", "ODbL": "ODbL-1.0", "ISC": "ISC", "GFDL": "GFDL"}
+    grants = {f"{phrase} {name}.": [spdx] for phrase in phrases for name, spdx in names.items()}
+    grants |= {"CC_BY_SA 4.0": ["CC-BY-SA-4.0"], "CC\nBY 3.0": ["CC-BY-3.0"], "CC0": ["CC0-1.0"]}
+    table = documents(spark, enumerate([*grants, "(c) 2020 Example", " * (C) 1999 Example", *EXPECTED]))
+    filtered = rows_of(with_licenses(table).select("doc_id", "licensing.*"))
+    assert filtered == rows_of(with_licenses(table, cues=[""]).select("doc_id", "licensing.*"))
+    assert [row[1] for row in filtered[: len(grants)]] == list(grants.values())
+
+
 def test_an_empty_table(spark):
     assert with_licenses(documents(spark, [])).collect() == []
 
