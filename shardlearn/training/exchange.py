@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,13 @@ class ShardReport:
         return {"shard": self.shard, "n": self.n, **trained, **validated, **merged}
 
 
+class LentWeights(Protocol):
+    """Weights that a task can fetch, such as a broadcast."""
+
+    @property
+    def value(self) -> np.ndarray: ...
+
+
 class Trainer(ABC):
     """Trains all shards of a placement, one round at a time.
 
@@ -117,6 +125,25 @@ class Trainer(ABC):
         ]
 
 
+class TableTrainer(Trainer):
+    """A trainer whose shards leave their changes in a table."""
+
+    def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
+        with broadcast_weights(self._placement.spark, weights) as shared:
+            return self._merge(self._train(shared, len(weights), round_no), len(weights))
+
+    def run_unmerged(self, shared: LentWeights, n_weights: int, round_no: int) -> tuple[DataFrame, list[ShardReport]]:
+        """The stored ``delta`` and the report of each shard that trained. This is for runs that do not average."""
+        progress = materialize(self._train(shared, n_weights, round_no))
+        self.optimizers = progress.select("slot", *OPTIMIZER_COLUMNS)
+        trained = progress.where(F.get("trained", 0) > 0)
+        return trained.select("delta"), self._reports(trained.select(*_REPORTED).toArrow().sort_by("slot"))
+
+    @abstractmethod
+    def _train(self, shared: LentWeights, n_weights: int, round_no: int) -> DataFrame:
+        """The table that a round ends with, as ``_merge`` takes it."""
+
+
 def block_cutter() -> Callable[[pa.Table | pa.RecordBatch], Iterator[pa.RecordBatch]]:
     """A function for tasks that turns rows of progress into ``DELTA_BLOCKS``, so that no row is as large as a model."""
     size = BLOCK_VALUES

@@ -13,7 +13,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,9 @@ from shardlearn.runtime import materialize, parallelism
 from shardlearn.training.batches import TAIL
 from shardlearn.training.exchange import (
     COLLECT_VALUES,
+    LentWeights,
     ShardReport,
+    TableTrainer,
     Trainer,
     assemble,
     broadcast_weights,
@@ -54,7 +55,7 @@ class _StepsAsJobs(Trainer):
                 for batch in [*batches, TAIL] if validates else batches:
                     yield batch, rows_of(batch)
 
-    def _sums_in_place(self, rows: DataFrame, shared: Broadcast, batch: int) -> DataFrame:
+    def _sums_in_place(self, rows: DataFrame, shared: LentWeights, batch: int) -> DataFrame:
         """The partial sums of shards that all stand at the shared weights, so that no example has to move."""
         tallier, precision = self._tallier, self._settings.precision
         return rows.coalesce(parallelism(rows.sparkSession)).mapInArrow(
@@ -62,21 +63,20 @@ class _StepsAsJobs(Trainer):
         )
 
 
-class LargeBatchTrainer(_StepsAsJobs):
+class LargeBatchTrainer(_StepsAsJobs, TableTrainer):
     """Trains a ``BatchPlacement`` of any number of shards, whose weights and optimizers stay in a table."""
 
-    def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
+    def _train(self, shared: LentWeights, n_weights: int, round_no: int) -> DataFrame:
         progress = self.optimizers
-        with broadcast_weights(self._placement.spark, weights) as shared:
-            for n_done, (batch, rows) in enumerate(self._schedule(round_no)):
-                if n_done:
-                    sums = self._sums_by_shard(rows, shared, batch, progress)
-                else:
-                    sums = self._sums_in_place(rows, shared, batch)
-                progress = materialize(self._apply(sums, shared, batch, progress, len(weights)))
-            return self._merge(progress, len(weights))
-
-    def _sums_by_shard(self, rows: DataFrame, shared: Broadcast, batch: int, progress: DataFrame) -> DataFrame:
+        for n_done, (batch, rows) in enumerate(self._schedule(round_no)):
+            if n_done:
+                sums = self._sums_by_shard(rows, shared, batch, progress)
+            else:
+                sums = self._sums_in_place(rows, shared, batch)
+            progress = materialize(self._apply(sums, shared, batch, progress, n_weights))
+        return progress
+
+    def _sums_by_shard(self, rows: DataFrame, shared: LentWeights, batch: int, progress: DataFrame) -> DataFrame:
         """The partial sums of shards that have moved apart: each piece of a batch meets its shard's delta."""
         tallier, precision = self._tallier, self._settings.precision
 
@@ -91,7 +91,7 @@ class LargeBatchTrainer(_StepsAsJobs):
         return pieces.cogroup(deltas.groupBy("slot", "piece")).applyInArrow(piece_sums, _PARTIAL_SUMS)
 
     def _apply(
-        self, sums: DataFrame, shared: Broadcast, batch: int, progress: DataFrame | None, n_weights: int
+        self, sums: DataFrame, shared: LentWeights, batch: int, progress: DataFrame | None, n_weights: int
     ) -> DataFrame:
         tallier, settings, placement = self._tallier, self._settings, self._placement
         length = tallier.size + (0 if batch == TAIL else n_weights)

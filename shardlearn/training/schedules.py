@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from shardlearn.models.learner import Learner, Model
 from shardlearn.runtime import parallelism
-from shardlearn.training.exchange import ShardReport, Trainer
+from shardlearn.training.exchange import ShardReport, TableTrainer, Trainer
 from shardlearn.training.large_batches import LargeBatchTrainer, PooledTrainer
 from shardlearn.training.placement import Placement
 from shardlearn.training.settings import HOGWILD, TrainingSettings
+from shardlearn.training.shared_weights import SharedWeights
 from shardlearn.training.small_batches import SmallBatchTrainer
 
 
@@ -47,22 +48,24 @@ def rounds_without_waiting(model: Model, placement: Placement, settings: Trainin
 
     Every shard runs Spark jobs of its own. As soon as a core is free, it reads the shared weights as they are,
     trains and subtracts its change, with no lock and no barrier. A round ends whenever another epoch's worth of
-    updates has come in, from whichever shards.
+    updates has come in, from whichever shards. Weights and changes stay in the shared folder, and only one model per
+    round is collected.
     """
     if not placement.shards:
         yield from rounds_in_step(model, placement, settings)
         return
-    shared = model.weights.copy()
+    shared = SharedWeights(placement.spark, model.weights)
 
-    def update(trainer: Trainer, round_no: int) -> list[ShardReport]:
-        delta, reports = trainer.run_round(shared.copy(), round_no)
-        np.subtract(shared, delta, out=shared)
+    def update(trainer: TableTrainer, round_no: int) -> list[ShardReport]:
+        with shared.lend() as weights:
+            deltas, reports = trainer.run_unmerged(weights, len(model.weights), round_no)
+        shared.subtract(deltas, settings.merge_rate)
         return reports
 
-    def arrivals(trainers: list[Trainer], pool: ThreadPoolExecutor) -> Iterator[list[ShardReport]]:
+    def arrivals(trainers: list[TableTrainer], pool: ThreadPoolExecutor) -> Iterator[list[ShardReport]]:
         running = {}
 
-        def submit(trainer: Trainer, round_no: int) -> None:
+        def submit(trainer: TableTrainer, round_no: int) -> None:
             job = pool.submit(inheritable_thread_target(placement.spark)(update), trainer, round_no)
             running[job] = trainer, round_no
 
@@ -84,7 +87,7 @@ def rounds_without_waiting(model: Model, placement: Placement, settings: Trainin
         shares = np.array_split(range(sum(trainer.n_rounds for trainer in trainers)), settings.n_rounds)
         for round_no, share in enumerate(shares, start=1):
             reports = [report for _ in share for report in next(updates)]
-            yield Round(round_no, shared.copy(), reports)
+            yield Round(round_no, shared.collect(), reports)
 
 
 def _trainer(

@@ -13,45 +13,43 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from shardlearn.functions.arrow import unpack_rows
 from shardlearn.models.learner import row_chunks
 from shardlearn.runtime import materialize
-from shardlearn.training.exchange import DELTA_BLOCKS, ShardReport, Trainer, block_cutter, broadcast_weights
+from shardlearn.training.exchange import DELTA_BLOCKS, LentWeights, TableTrainer, block_cutter
 from shardlearn.training.progress import PROGRESS, Progress
 from shardlearn.training.settings import TrainingSettings
 from shardlearn.training.tallies import Tallier
 
 
-class SmallBatchTrainer(Trainer):
+class SmallBatchTrainer(TableTrainer):
     """Trains a ``LegPlacement``, in one Spark job per round as long as the shards fit a task each."""
 
-    def run_round(self, weights: np.ndarray, round_no: int) -> tuple[np.ndarray, list[ShardReport]]:
+    def _train(self, shared: LentWeights, n_weights: int, round_no: int) -> DataFrame:
         settings, fits_one_leg = self._settings, self._placement.fits_one_leg
         epochs, passes = settings.epochs_of(round_no), 1
         if fits_one_leg and not settings.reshuffle:
             epochs, passes = epochs[:1], len(epochs)
         progress = self.optimizers
-        with broadcast_weights(self._placement.spark, weights) as shared:
-            for epoch in epochs:
-                with self._placement.legs(epoch) as legs:
-                    for number, leg in enumerate(legs):
-                        task = _LegTask(
-                            self._tallier,
-                            settings,
-                            self._placement.training_sizes,
-                            passes,
-                            opens_epoch=number == 0,
-                            in_last_epoch=epoch == epochs[-1],
-                            hands_on=not (settings.averages and fits_one_leg and epoch == epochs[-1]),
-                        )
-                        progress = self._run(task, shared, leg, progress, len(weights))
-            return self._merge(progress, len(weights))
+        for epoch in epochs:
+            with self._placement.legs(epoch) as legs:
+                for number, leg in enumerate(legs):
+                    task = _LegTask(
+                        self._tallier,
+                        settings,
+                        self._placement.training_sizes,
+                        passes,
+                        opens_epoch=number == 0,
+                        in_last_epoch=epoch == epochs[-1],
+                        hands_on=not (settings.averages and fits_one_leg and epoch == epochs[-1]),
+                    )
+                    progress = self._run(task, shared, leg, progress, n_weights)
+        return progress
 
     def _run(
-        self, task: _LegTask, shared: Broadcast, leg: DataFrame, progress: DataFrame | None, n_weights: int
+        self, task: _LegTask, shared: LentWeights, leg: DataFrame, progress: DataFrame | None, n_weights: int
     ) -> DataFrame:
         stays_whole, cut = task.hands_on or self._collects_deltas(n_weights), block_cutter()
 

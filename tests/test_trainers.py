@@ -20,7 +20,7 @@ from shardlearn.plans import training
 from shardlearn.sources.model_store import load_model
 from shardlearn.sources.tensors import TensorFolder
 from shardlearn.sources.versioned import commits, read_published
-from shardlearn.training import curves, exchange, pooled
+from shardlearn.training import curves, exchange, pooled, shared_weights
 from shardlearn.training import settings as settings_module
 from shardlearn.training.estimator import ShardedClassifier
 from shardlearn.training.experiment import Experiment
@@ -159,6 +159,24 @@ def test_a_merge_rate_keeps_like_shards_from_overshooting(examples, mode):
     assert history[-1]["test_loss"] < history[0]["test_loss"] / 2
 
 
+@pytest.mark.parametrize("values_per_sum", [exchange.COLLECT_VALUES, 1])
+def test_hogwild_applies_every_change_once_and_collects_one_model_per_round(monkeypatch, examples, values_per_sum):
+    class Countdown(Optimizer):
+        def step(self, weights, gradient, state, step_no):
+            weights -= 1
+
+    collected, to_arrow = [], type(examples).toArrow
+    monkeypatch.setattr(type(examples), "toArrow", lambda rows: collected.extend(rows.columns) or to_arrow(rows))
+    monkeypatch.setattr(shared_weights, "BLOCK_VALUES", 16)
+    monkeypatch.setattr(shared_weights, "COLLECT_VALUES", values_per_sum)
+    settings = replace(BASE, mode="hogwild", epochs=3, optimizer=Countdown(), merge_rate=0.5)
+    run = Experiment(MODEL, examples).fit(settings)
+    n_steps = sum(-(-report["n_trained"] // settings.batch_size) for report in run.shard_rounds)
+    assert n_steps == 45
+    assert run.model.weights == pytest.approx(MODEL.weights - 0.5 * n_steps)
+    assert "delta" not in collected and collected.count("vector") == settings.epochs
+
+
 def test_a_failing_shard_ends_a_hogwild_run(examples):
     class Broken(Optimizer):
         def step(self, weights, gradient, state, step_no):
