@@ -33,7 +33,7 @@ from shardlearn.sources.tables import N_LABELS, PICTURE_SHAPE, read_table
 from shardlearn.sources.tensors import TensorFolder
 from shardlearn.training.experiment import Experiment, Observer, Run
 from shardlearn.training.large_batches import shard_gradients
-from shardlearn.training.pooled import pooled_settings
+from shardlearn.training.pooled import BASE_BATCH, pooled_settings
 from shardlearn.training.settings import ASYNCHRONOUS, HOGWILD, TrainingSettings
 
 BY_ACCURACY = TrainingSettings(weightages=(1, 0))
@@ -115,8 +115,13 @@ def resume_async_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_pooled_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the pooled baseline after 25 of its 50 epochs, and finish it from the save. Adam keeps its usual rate."""
-    settings = pooled_settings(TensorFolder(spark, data_dir).labels(TRAIN).count(), rate=Adam.rate)
+    """Stop the pooled baseline after 25 of its 50 epochs, and finish it from the save.
+
+    Adam keeps its usual rate, so nothing would make up for fewer steps, and batches hold 256 examples at every size.
+    Steps that small are not worth a Spark job each: they are taken inside tasks, one bounded leg after another.
+    """
+    n_examples = TensorFolder(spark, data_dir).labels(TRAIN).count()
+    settings = replace(pooled_settings(n_examples, batch_size=BASE_BATCH, rate=Adam.rate), data_parallel=False)
     history = _stop_and_resume(spark, data_dir, "start", settings)
     rows = [row | {"epoch": row["round_no"], "batch_size": settings.batch_size} for row in history]
     schema = f"epoch int, attempt int, n_trained bigint, batch_size bigint, n_steps bigint, {TEST_METRICS}"

@@ -91,7 +91,8 @@ def test_resume_async_fit(check, models, train, held_out):
 
 
 def test_resume_pooled_fit(check, models, train, held_out):
-    batch_size = max(256, math.ceil(len(train) / 4))
+    batch_size = 256
+    assert len(train) > 4 * batch_size
     steps = math.ceil(len(train) / batch_size)
     expected = [
         (e, 1 if e <= 25 else 2, len(train) if e else 0, batch_size, e * steps, *brute.evaluate(w, held_out))
