@@ -5,13 +5,13 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shardlearn.models.network import dense_head
+from shardlearn.models.network import dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
 from shardlearn.sources import files
 from shardlearn.training import legs, small_batches
 from shardlearn.training.experiment import Experiment
 from shardlearn.training.settings import TrainingSettings
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 MODEL = dense_head(n_features=3, hidden=[5], n_classes=2, seed=0)
 WHOLE = TrainingSettings(epochs=2, batch_size=8, n_shards=2, optimizer=Adam(0.01))
@@ -49,3 +49,14 @@ def test_short_stints_and_a_folder_that_only_spark_opens_change_no_weight(monkey
     assert not files.opens_in_python("unknown://store/shared")
     monkeypatch.setattr(files, "opens_in_python", lambda _: False)
     np.testing.assert_allclose(weights(IN_LEGS), expected, atol=1e-12)
+
+
+@pytest.mark.parametrize(("width", "applied_last"), [(6, True), (1, False)])
+def test_examples_are_shuffled_in_their_narrower_form(monkeypatch, examples, width, applied_last):
+    model = set_trainable(dense_head(3, [width], 2, seed=0), ["dense1"], trainable=False)
+    settings = replace(WHOLE, epochs=1, layout="contiguous")
+    stored = calls_of(monkeypatch, legs, "staged_folder")
+    run = Experiment(model, examples).fit(replace(settings, values_per_task=width * 24))
+    after_last_shuffle = physical_plan(stored[0][0]).partition("Exchange")[0]
+    assert ("ArrowEvalPython" in after_last_shuffle) == applied_last
+    np.testing.assert_allclose(run.model.weights, Experiment(model, examples).fit(settings).model.weights, atol=1e-12)
