@@ -60,3 +60,10 @@ def test_examples_are_shuffled_in_their_narrower_form(monkeypatch, examples, wid
     after_last_shuffle = physical_plan(stored[0][0]).partition("Exchange")[0]
     assert ("ArrowEvalPython" in after_last_shuffle) == applied_last
     np.testing.assert_allclose(run.model.weights, Experiment(model, examples).fit(settings).model.weights, atol=1e-12)
+
+
+def test_single_precision_runs_keep_four_bytes_per_feature(examples):
+    model, settings = set_trainable(MODEL, ["dense1"], trainable=False), replace(WHOLE, precision="float32")
+    with Experiment(model, examples).place(settings) as placed, placed.legs(epoch=1) as (leg,):
+        assert {len(row.features) for row in leg.collect()} == {4 * 5}
+    assert settings.placement_key != WHOLE.placement_key
