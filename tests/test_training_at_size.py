@@ -1,6 +1,7 @@
 """Large shards are trained without moving or holding more of their examples than the job needs."""
 
 from dataclasses import replace
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ import pytest
 from shardlearn.models.network import dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
 from shardlearn.sources import files
-from shardlearn.training import legs, small_batches
+from shardlearn.training import legs, placement, small_batches
 from shardlearn.training.experiment import Experiment
 from shardlearn.training.settings import TrainingSettings
-from tests.support import frame, physical_plan
+from tests.support import frame, physical_plan, rows_of
 
 MODEL = dense_head(n_features=3, hidden=[5], n_classes=2, seed=0)
 WHOLE = TrainingSettings(epochs=2, batch_size=8, n_shards=2, optimizer=Adam(0.01))
@@ -67,3 +68,17 @@ def test_single_precision_runs_keep_four_bytes_per_feature(examples):
     with Experiment(model, examples).place(settings) as placed, placed.legs(epoch=1) as (leg,):
         assert {len(row.features) for row in leg.collect()} == {4 * 5}
     assert settings.placement_key != WHOLE.placement_key
+
+
+def test_a_few_large_batches_are_cut_exactly_without_ranking_every_epoch(monkeypatch, examples):
+    rankings = calls_of(monkeypatch, placement, "number_rows")
+    settings = replace(WHOLE, batch_size=18, validation_split=0.0, reshuffle=True, data_parallel=True)
+    with Experiment(MODEL, examples).place(settings) as placed:
+        for epoch in (1, 2):
+            order = sorted(range(len(LABELS)), key=lambda row_id: md5(f"1234:{epoch}:{row_id}".encode()).digest())
+            shards = [[row_id for row_id in order if LABELS[row_id] == label] for label in (0, 1)]
+            with placed.batches(epoch) as batch_rows:
+                for batch in range(placed.n_batches):
+                    expected = [(row_id,) for shard in shards for row_id in shard[18 * batch : 18 * (batch + 1)]]
+                    assert rows_of(batch_rows(batch), "row_id") == sorted(expected)
+    assert rankings == []
