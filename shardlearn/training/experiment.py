@@ -72,8 +72,6 @@ class Experiment:
 
     def fit(self, settings: TrainingSettings, observe: Observer | None = None) -> Run:
         """Train and test. ``observe`` may turn each round's model into further fields of its history row."""
-        if settings.mode == HOGWILD:
-            self._train = materialize(self._train)
         with self.place(settings) as placement:
             return self._fit(placement, settings, observe)
 

@@ -17,6 +17,7 @@ from shardlearn.operators import sharding
 from shardlearn.runtime import cached, staged_folder
 from shardlearn.sources import files
 from shardlearn.training.placement import Placement
+from shardlearn.training.settings import LARGE_BATCH
 
 # How many legs a task reads, one after another, before its progress is checkpointed.
 LEGS_PER_STINT = 16
@@ -75,8 +76,9 @@ class LegPlacement(Placement):
 
     @property
     def _leg_rows(self) -> int:
-        batch_size = self._settings.batch_size
-        return max(1, self._settings.values_per_task // (self._examples.n_features * batch_size)) * batch_size
+        batch_size, fitting = self._settings.batch_size, self._settings.values_per_task // self._examples.n_features
+        # A large batch is summed in parts, so it may span legs.
+        return max(1, fitting) if batch_size >= LARGE_BATCH else max(1, fitting // batch_size) * batch_size
 
     def _digest(self, epoch: int) -> Column:
         return seeded_digest(epoch, "row_id", self._settings.seed)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shardlearn.functions.hashing import seeded_digest
 from shardlearn.operators import sharding
 from shardlearn.operators.skew import number_rows
-from shardlearn.training.settings import TrainingSettings
+from shardlearn.runtime import materialize
+from shardlearn.training.settings import HOGWILD, TrainingSettings
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +48,10 @@ class ShardedExamples:
             raise ValueError(f"{self.sizes[None]} examples have no shard, because their key is null")
         if idle := sorted(shard for shard, size in self.sizes.items() if not _trains(size, settings)):
             log.warning("Shards %s are too small to train and sit out", idle)
+        if settings.mode == HOGWILD:
+            # Each shard lays out its own examples, and would otherwise repeat the joins over all of them.
+            self._ranked = materialize(self._ranked)
+            self.rows = pack(self._ranked.drop("position", "held_out"))
 
     def ranked(self) -> DataFrame:
         """The rows, not yet packed, with their ``position`` in their first order, and whether they are ``held_out``.
@@ -54,7 +59,7 @@ class ShardedExamples:
         Only keys go through the distributed sort; the features are joined to them afterwards.
         """
         with self._lock:
-            return self._examples.join(self._places, "row_id")
+            return self._ranked
 
     def ranked_by_epoch(self) -> DataFrame:
         """Like ``ranked``, but with ``positions``: one for each epoch's order, all from a single sort."""
@@ -66,6 +71,10 @@ class ShardedExamples:
         ranked = number_rows(visits, order, within=["shard", "epoch"]).groupBy(*places.columns)
         return self._examples.join(ranked.agg(positions.alias("positions")), "row_id")
 
+    @cached_property
+    def _ranked(self) -> DataFrame:
+        return self._examples.join(self._places, "row_id")
+
     @cached_property
     def _places(self) -> DataFrame:
         order = sharding.example_order(self.settings.shuffle, self.settings.seed)

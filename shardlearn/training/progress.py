@@ -27,7 +27,7 @@ class Progress:
     """One shard's row, inside a task. It stores the shard's weights as their ``delta`` from the shared ones.
 
     ``trained`` and ``validated`` are sums of a ``Tallier``. ``waiting`` holds the examples of an unfinished batch,
-    each as its label followed by its features.
+    each as its label followed by its features; of a large batch it holds their summed gradient instead.
     """
 
     settings: TrainingSettings

@@ -123,8 +123,11 @@ class TrainingSettings:
 
     @property
     def steps_are_jobs(self) -> bool:
-        """Whether all executors share the work of each step, rather than one task taking many steps."""
-        has_large_batches = self.batch_size is None or self.batch_size >= LARGE_BATCH
+        """Whether all executors share the work of each step, rather than one task taking many steps.
+
+        Hogwild shards cannot share a job, so a job per step would flood the driver with one for each of them.
+        """
+        has_large_batches = self.batch_size is None or (self.batch_size >= LARGE_BATCH and self.mode != HOGWILD)
         return self.data_parallel or self.exchanges_every_batch or has_large_batches
 
     @property

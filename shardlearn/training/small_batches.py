@@ -21,7 +21,7 @@ from shardlearn.runtime import materialize
 from shardlearn.training.exchange import DELTA_BLOCKS, LentWeights, TableTrainer, block_cutter
 from shardlearn.training.legs import read_legs
 from shardlearn.training.progress import PROGRESS, Progress
-from shardlearn.training.settings import TrainingSettings
+from shardlearn.training.settings import LARGE_BATCH, TrainingSettings
 from shardlearn.training.tallies import Tallier
 
 
@@ -82,13 +82,14 @@ class _LegTask:
     def run(self, shared: np.ndarray, rows: pa.Table, handed: pa.Table | None) -> pa.Table:
         slot = (rows or handed)["slot"][0].as_py()
         progress = Progress.take_over(handed, shared, self.tallier, self.settings)
+        train = self._train_in_parts if self.settings.batch_size >= LARGE_BATCH else self._train
         if self.opens_epoch:
             progress.trained[:] = 0
         for features, labels, tail in map(self._in_order, read_legs(rows)):
             for passes_done in range(self.passes):
                 if passes_done:
                     progress.trained[:] = 0
-                self._train(progress, features[:tail], labels[:tail], self.training_sizes[slot])
+                train(progress, features[:tail], labels[:tail], self.training_sizes[slot])
             if self.in_last_epoch:
                 self._validate(progress, features[tail:], labels[tail:])
             # Frees this leg before the next one is read.
@@ -119,6 +120,23 @@ class _LegTask:
             progress.trained += self.tallier.sums(scores, labels[batch])
             progress.step(gradient)
 
+    def _train_in_parts(self, progress: Progress, features: np.ndarray, labels: np.ndarray, training_size: int) -> None:
+        """Add up the gradient of each batch chunk by chunk, so that memory does not grow with the batch."""
+        batch_size = self.settings.batch_size
+        ends = range(batch_size - int(progress.trained[0]) % batch_size, len(labels), batch_size)
+        for own_features, own_labels in zip(np.split(features, ends), np.split(labels, ends)):
+            for chunk in row_chunks(own_features):
+                part, part_labels = own_features[chunk], own_labels[chunk]
+                gradient, scores = self.tallier.learner.gradient(progress.weights, part, part_labels)
+                progress.trained += self.tallier.sums(scores, part_labels)
+                if not progress.waiting.size:
+                    progress.waiting = np.zeros(len(gradient))
+                progress.waiting += gradient * len(part)
+            in_batch = (int(progress.trained[0]) - 1) % batch_size + 1
+            if progress.waiting.size and (in_batch == batch_size or progress.trained[0] == training_size):
+                progress.step((progress.waiting / in_batch).astype(progress.weights.dtype))
+                progress.waiting = np.zeros(0)
+
     def _validate(self, progress: Progress, features: np.ndarray, labels: np.ndarray) -> None:
         for chunk in row_chunks(features):
             scores = self.tallier.learner.scores(progress.weights, features[chunk])

@@ -82,3 +82,15 @@ def test_a_few_large_batches_are_cut_exactly_without_ranking_every_epoch(monkeyp
                     expected = [(row_id,) for shard in shards for row_id in shard[18 * batch : 18 * (batch + 1)]]
                     assert rows_of(batch_rows(batch), "row_id") == sorted(expected)
     assert rankings == []
+
+
+def test_hogwild_takes_large_steps_inside_tasks_even_across_legs(monkeypatch, spark):
+    rows = spark.range(10_000).selectExpr("id AS row_id", "id % 2 AS label", "array(sin(id), id % 2, 1) AS features")
+    settings = replace(WHOLE, mode="hogwild", epochs=1, n_shards=1, batch_size=4096, values_per_task=3 * 3000)
+    monkeypatch.setattr(legs, "LEGS_PER_STINT", 2)
+    jobs = calls_of(monkeypatch, small_batches.SmallBatchTrainer, "_run")
+    in_tasks = Experiment(MODEL, rows).fit(settings)
+    assert len(jobs) == 2
+    as_jobs = Experiment(MODEL, rows).fit(replace(settings, mode="asynchronous"))
+    np.testing.assert_allclose(in_tasks.model.weights, as_jobs.model.weights, atol=1e-10)
+    assert in_tasks.shard_rounds == [pytest.approx(report) for report in as_jobs.shard_rounds]
