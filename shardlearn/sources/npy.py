@@ -7,7 +7,7 @@ ranges of rows that tasks read independently, so it may be larger than any machi
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from tokenize import TokenError
 
 import numpy as np
@@ -62,7 +62,7 @@ def read_headers(tensor_files: DataFrame, values_per_read: int = VALUES_PER_READ
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_header(file, values_per_read) for file in batch.to_pylist()], _HEADERS)
+            yield pa.RecordBatch.from_pylist([_header(file, values_per_read) for file in _each([batch])], _HEADERS)
 
     return tensor_files.mapInArrow(describe, from_arrow_schema(_HEADERS))
 
@@ -142,8 +142,9 @@ def _steps(length: Column, step: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), length - 1, step))
 
 
-def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, so that the contents of a whole batch of files are never copied at once."""
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
 def _open(file: dict) -> pa.NativeFile:

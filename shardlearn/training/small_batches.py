@@ -24,6 +24,8 @@ from shardlearn.training.progress import PROGRESS, Progress
 from shardlearn.training.settings import LARGE_BATCH, TrainingSettings
 from shardlearn.training.tallies import Tallier
 
+_VALUES_PER_COPY = 1 << 18
+
 
 class SmallBatchTrainer(TableTrainer):
     """Trains a ``LegPlacement``, in one Spark job per round as long as the shards fit a stint each."""
@@ -100,9 +102,15 @@ class _LegTask:
         """The features and labels of a leg, and where those of the validation tail begin."""
         width = self.tallier.learner.n_features
         order = pc.sort_indices(rows, [("held_out", "ascending"), ("position", "ascending")]).to_numpy()
-        features = unpack_rows(rows["features"], width)[order]
+        # Each part goes straight to its place, so the leg is copied only once.
+        features, places, done = np.empty((len(rows), width), self.settings.precision), np.empty_like(order), 0
+        places[order] = np.arange(len(rows))
+        for part in rows.to_batches(max(1, _VALUES_PER_COPY // width)):
+            if len(part):
+                features[places[done : done + len(part)]] = unpack_rows(part["features"], width)
+                done += len(part)
         tail = len(rows) - pc.sum(rows["held_out"], min_count=0).as_py()
-        return features.astype(self.settings.precision, copy=False), rows["label"].to_numpy()[order], tail
+        return features, rows["label"].to_numpy()[order], tail
 
     def _train(self, progress: Progress, features: np.ndarray, labels: np.ndarray, training_size: int) -> None:
         if progress.waiting.size:

@@ -1,17 +1,21 @@
 """Large shards are trained without moving or holding more of their examples than the job needs."""
 
+import tracemalloc
 from dataclasses import replace
 from hashlib import md5
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shardlearn.functions.arrow import pack_rows
 from shardlearn.models.network import dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
-from shardlearn.sources import files
+from shardlearn.sources import files, npy
 from shardlearn.training import legs, placement, small_batches
 from shardlearn.training.experiment import Experiment
 from shardlearn.training.settings import TrainingSettings
+from shardlearn.training.tallies import Tallier
 from tests.support import frame, physical_plan, rows_of
 
 MODEL = dense_head(n_features=3, hidden=[5], n_classes=2, seed=0)
@@ -94,3 +98,27 @@ def test_hogwild_takes_large_steps_inside_tasks_even_across_legs(monkeypatch, sp
     as_jobs = Experiment(MODEL, rows).fit(replace(settings, mode="asynchronous"))
     np.testing.assert_allclose(in_tasks.model.weights, as_jobs.model.weights, atol=1e-10)
     assert in_tasks.shard_rounds == [pytest.approx(report) for report in as_jobs.shard_rounds]
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_leg_is_put_in_order_with_one_copy():
+    features, n = np.random.default_rng(0).random((20_000, 100)), 20_000
+    keys = {"held_out": np.zeros(n, bool), "position": -np.arange(n), "label": np.zeros(n, int)}
+    leg, tallier = pa.table(keys | {"features": pack_rows(features)}), Tallier(dense_head(100, [], 2, seed=0).learner)
+    task = small_batches._LegTask(tallier, replace(WHOLE, precision="float32"), np.array([n]), 1, True, True, False)
+    (ordered, _, _), peak = peak_bytes(lambda: task._in_order(leg))
+    np.testing.assert_array_equal(ordered, features[::-1].astype(np.float32))
+    assert peak < 1.5 * ordered.nbytes
+
+
+def test_tensor_files_are_copied_one_at_a_time():
+    batch = pa.record_batch({"content": [bytes(100_000)] * 100})
+    total, peak = peak_bytes(lambda: sum(len(file["content"]) for file in npy._each([batch])))
+    assert total == 100 * 100_000 and peak < total / 10
