@@ -122,3 +122,12 @@ def test_tensor_files_are_copied_one_at_a_time():
     batch = pa.record_batch({"content": [bytes(100_000)] * 100})
     total, peak = peak_bytes(lambda: sum(len(file["content"]) for file in npy._each([batch])))
     assert total == 100 * 100_000 and peak < total / 10
+
+
+def test_adam_steps_every_strip_and_keeps_no_subnormal_moment():
+    gradient = np.random.default_rng(0).choice([-1.0, 0.0, 1.0], 50_000)
+    weights, state = np.zeros(50_000), np.full(100_000, 1e-320)
+    Adam(0.1).step(weights, gradient.copy(), state, step_no=100)
+    rate = 0.1 * np.sqrt(1 - 0.999**100) / (1 - 0.9**100)
+    np.testing.assert_allclose(weights, -rate * 0.1 * gradient / (np.sqrt(0.001) + 1e-8), atol=1e-15)
+    np.testing.assert_array_equal(state, np.concatenate([gradient, gradient**2]))
