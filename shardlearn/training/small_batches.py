@@ -25,6 +25,8 @@ from shardlearn.training.settings import LARGE_BATCH, TrainingSettings
 from shardlearn.training.tallies import Tallier
 
 _VALUES_PER_COPY = 1 << 18
+# Tallying a small batch costs about as much as tallying this many examples at once.
+_ROWS_PER_TALLY = 1024
 
 
 class SmallBatchTrainer(TableTrainer):
@@ -122,11 +124,15 @@ class _LegTask:
         if progress.trained[0] + usable < training_size:
             usable -= usable % batch_size
         progress.waiting = np.column_stack([labels[usable:], features[usable:]])
-        for first in range(0, usable, batch_size):
-            batch = slice(first, first + batch_size)
-            gradient, scores = self.tallier.learner.gradient(progress.weights, features[batch], labels[batch])
-            progress.trained += self.tallier.sums(scores, labels[batch])
-            progress.step(gradient)
+        stretch = max(1, _ROWS_PER_TALLY // batch_size) * batch_size
+        for start in range(0, usable, stretch):
+            end, scored = min(start + stretch, usable), []
+            for first in range(start, end, batch_size):
+                batch = slice(first, first + batch_size)
+                gradient, scores = self.tallier.learner.gradient(progress.weights, features[batch], labels[batch])
+                scored.append(scores)
+                progress.step(gradient)
+            progress.trained += self.tallier.sums(np.concatenate(scored), labels[start:end])
 
     def _train_in_parts(self, progress: Progress, features: np.ndarray, labels: np.ndarray, training_size: int) -> None:
         """Add up the gradient of each batch chunk by chunk, so that memory does not grow with the batch."""

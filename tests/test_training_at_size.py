@@ -131,3 +131,12 @@ def test_adam_steps_every_strip_and_keeps_no_subnormal_moment():
     rate = 0.1 * np.sqrt(1 - 0.999**100) / (1 - 0.9**100)
     np.testing.assert_allclose(weights, -rate * 0.1 * gradient / (np.sqrt(0.001) + 1e-8), atol=1e-15)
     np.testing.assert_array_equal(state, np.concatenate([gradient, gradient**2]))
+
+
+def test_small_batches_are_tallied_together(monkeypatch):
+    n = len(LABELS)
+    keys = {"slot": np.zeros(n, int), "held_out": np.zeros(n, bool), "position": np.arange(n), "label": LABELS}
+    task = small_batches._LegTask(Tallier(MODEL.learner), WHOLE, np.array([n]), 1, True, True, False)
+    tallies = calls_of(monkeypatch, Tallier, "sums")
+    (row,) = task.run(MODEL.weights, pa.table(keys | {"features": pack_rows(FEATURES)}), None).to_pylist()
+    assert (row["steps"], row["trained"][0], len(tallies)) == (12, n, 1)
