@@ -12,6 +12,8 @@ from shardlearn.runtime import materialize, parallelism
 
 BROADCAST_BYTES = 32 << 20
 SALTED_KEYS = 1000
+# The size of a Bloom filter in words of 64 bits, a row each.
+FILTER_WORDS = 1 << 20
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -89,17 +91,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: str, h
     return _salted_join(rows, table, list(on), salt_by, how)
 
 
-def prefilter(large: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def prefilter(large: DataFrame, wanted: DataFrame, on: Sequence[str], or_bloom: bool = False) -> DataFrame:
     """Thin out a large table ahead of its join with ``wanted``, so that rows without a match are not shuffled.
 
-    Every matching row stays. If the hashes of the wanted keys are too many to broadcast, all rows do.
+    Every matching row stays. If the hashes of the wanted keys are too many to broadcast, all rows do; or, with
+    ``or_bloom``, those that pass a Bloom filter of a fixed size.
     """
     hashes = materialize(wanted.select(F.xxhash64(*on).alias("_wanted")))
     if not _is_small(hashes):
-        return large
+        return _bloom_filtered(large, F.xxhash64(*on), hashes) if or_bloom else large
     return large.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
+def _bloom_filtered(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> DataFrame:
+    """A hash picks one word of the filter, and two bits in it."""
+
+    def word(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 12) % FILTER_WORDS
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+        low, high = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return low.bitwiseOR(high)
+
+    wanted = F.col("_wanted")
+    words = materialize(hashes.groupBy(word(wanted).alias("_word")).agg(F.bit_or(bits(wanted)).alias("_bits")))
+    is_set = F.col("_bits").bitwiseAND(bits(row_hash)) == bits(row_hash)
+    return rows.join(F.broadcast(words), (word(row_hash) == F.col("_word")) & is_set, "left_semi")
+
+
 def _is_small(table: DataFrame) -> bool:
     row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(8))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES

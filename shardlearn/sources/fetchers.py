@@ -135,7 +135,7 @@ class RecordedFetcher(Fetcher):
         self.responses = responses.select("url", "status", "body")
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        return urls.select("url").join(prefilter(self.responses, urls, ["url"]), "url", "left")
+        return urls.select("url").join(prefilter(self.responses, urls, ["url"], or_bloom=True), "url", "left")
 
     def fetch_until_enough(self, stretch: DataFrame) -> DataFrame:
         """A running count over narrow rows finds where each class stops. Only then are the bodies read."""

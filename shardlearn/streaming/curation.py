@@ -69,15 +69,17 @@ def _fetch_batch(fetcher: Fetcher, output: str, lines: DataFrame, batch_id: int)
     if manifest.has_batch(batch_id):
         return
     links = lines.groupBy(*PHOTO, "url").agg(F.count("*").alias("new_lines"), F.min("line_no").alias("line_no"))
-    earlier = prefilter(manifest.read(), lines, PHOTO).select(*PHOTO, "n_lines", "stored")
+    earlier = prefilter(manifest.read(), lines, PHOTO, or_bloom=True).select(*PHOTO, "n_lines", "stored")
     links = materialize(links.join(earlier, PHOTO, "left").fillna({"n_lines": 0, "stored": False}))
     links = links.withColumn("path", image_path(TRAIN))
 
     if not store.has_batch(batch_id):
         to_try = links.where(has_url() & ~F.col("stored"))
-        working = download(to_try, fetcher).where(F.col("outcome") == OK).select("url", "body")
-        by_photo = lookup(to_try, working, ["url"], salt_by="line_no").groupBy("path")
-        store.append(by_photo.agg(F.min_by("body", "line_no").alias("content")), batch_id)
+        working = materialize(download(to_try, fetcher).where(F.col("outcome") == OK).select("url", "body"))
+        # Each photo's first working link is chosen on narrow rows, so that no body goes through the grouping.
+        by_photo = lookup(to_try, working.select("url"), ["url"], salt_by="line_no").groupBy("path")
+        chosen = materialize(by_photo.agg(F.min_by("url", "line_no").alias("url")))
+        store.append(lookup(chosen, working, ["url"], salt_by="path").withColumnRenamed("body", "content"), batch_id)
 
     # The manifest follows what the store has committed, so a stop between the two writes cannot set them apart.
     added = store.read_batch(batch_id).select("path", F.lit(True).alias("added"))

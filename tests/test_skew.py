@@ -80,3 +80,11 @@ def test_prefilter_keeps_every_match(spark, monkeypatch, lopsided):
     assert rows_of(skew.prefilter(lopsided, wanted, ["key"])) == rows_of(lopsided.where("key IN (3, 5)"))
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     assert skew.prefilter(lopsided, wanted, ["key"]) is lopsided
+
+
+def test_a_bloom_filter_stands_in_for_too_many_keys(monkeypatch, lopsided):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "FILTER_WORDS", 128)
+    wanted = lopsided.where("key IS NULL")
+    kept = set(rows_of(skew.prefilter(lopsided, wanted, ["id", "key"], or_bloom=True)))
+    assert kept >= set(rows_of(wanted)) and len(kept) < 1000
