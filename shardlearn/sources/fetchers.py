@@ -141,8 +141,11 @@ class RecordedFetcher(Fetcher):
         """A running count over narrow rows finds where each class stops. Only then are the bodies read."""
         is_open = F.col("settled").isNull()
         promising = (F.col("status") == 200) & looks_intact(F.col("body"))
-        previews = prefilter(self.responses, stretch.where(is_open), ["url"]).withColumn("promising", promising)
-        answered = lookup(stretch, previews.drop("body"), ["url"], salt_by="id", how="left").withColumns(
+        # The stretch is read up to three times, and may be a small part of a long queue.
+        stretch = materialize(stretch)
+        responses = prefilter(self.responses, stretch.where(is_open), ["url"], or_bloom=True)
+        previews = responses.withColumn("promising", promising).drop("body")
+        answered = lookup(stretch, previews, ["url"], salt_by="id", how="left").withColumns(
             {"status": F.when(is_open, F.col("status")), "promising": (is_open & F.col("promising")).eqNullSafe(True)}
         )
         earlier = Window.partitionBy("landmark_id").orderBy("attempt_order").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,8 +4,9 @@ import random
 from itertools import zip_longest
 
 import pytest
+from pyspark.sql import functions as F
 
-from shardlearn.operators import backfill
+from shardlearn.operators import backfill, skew
 from shardlearn.sources.fetchers import RecordedFetcher
 from tests.support import frame, rows_of
 from tests.web import ANSWERS, Web
@@ -95,3 +96,14 @@ def test_settled_photos_are_not_requested_and_shortfalls_are_counted(spark, web,
     assert web.requests() == [rows[2][2], rows[4][2], rows[5][2]]
     classes = frame(spark, [(1, 2), (2, 3), (3, 4)], "landmark_id bigint, quota int")
     assert rows_of(backfill.shortfalls(classes, attempts), "landmark_id", "lacking") == [(1, 0), (2, 2), (3, 4)]
+
+
+def test_a_stretch_too_large_to_broadcast_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rows, computed = queue_rows(1, 2, ["good", "page", "good", "good"]), spark.sparkContext.accumulator(0)
+    recording = [(url, *ANSWERS[url.rpartition("/")[2]]) for _, _, url, *_ in rows]
+    fetcher = RecordedFetcher(frame(spark, recording, "url string, status int, body binary"))
+    counted = F.udf(lambda url: computed.add(1) or url)("url")
+    stretch = frame(spark, rows, QUEUE).withColumns({"url": counted, "lacking": F.lit(2), "is_held": F.lit(False)})
+    assert rows_of(fetcher.fetch_until_enough(stretch), "id") == [("p1",), ("p2",), ("p3",)]
+    assert computed.value == len(rows)
