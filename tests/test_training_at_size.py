@@ -3,17 +3,20 @@
 import tracemalloc
 from dataclasses import replace
 from hashlib import md5
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shardlearn.functions.arrow import pack_rows
+from shardlearn.models.layers import MaxPool
 from shardlearn.models.network import dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
 from shardlearn.sources import files, npy
 from shardlearn.training import legs, placement, small_batches
 from shardlearn.training.experiment import Experiment
+from shardlearn.training.feature_files import read_features, stored_features
 from shardlearn.training.settings import TrainingSettings
 from shardlearn.training.tallies import Tallier
 from tests.support import frame, physical_plan, rows_of
@@ -140,3 +143,30 @@ def test_small_batches_are_tallied_together(monkeypatch):
     tallies = calls_of(monkeypatch, Tallier, "sums")
     (row,) = task.run(MODEL.weights, pa.table(keys | {"features": pack_rows(FEATURES)}), None).to_pylist()
     assert (row["steps"], row["trained"][0], len(tallies)) == (12, n, 1)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_reshuffled_epoch_writes_no_features_to_a_mounted_folder(monkeypatch, examples, mounted):
+    expected = Experiment(MODEL, examples).fit(replace(WHOLE, reshuffle=True))
+    monkeypatch.setattr(files, "is_mounted", lambda _: mounted)
+    stored = calls_of(monkeypatch, legs, "staged_folder")
+    run = Experiment(MODEL, examples).fit(replace(IN_LEGS, reshuffle=True))
+    assert {"features" in rows.columns for rows, *_ in stored} == {not mounted}
+    np.testing.assert_allclose(run.model.weights, expected.model.weights, atol=1e-12)
+    assert run.shard_rounds == [pytest.approx(report) for report in expected.shard_rounds]
+
+
+def test_stored_features_come_back_in_any_order_and_are_removed_afterwards(spark):
+    features = np.random.default_rng(0).random((25_000, 2))
+    rows = spark.createDataFrame(pa.table({"row_id": range(len(features)), "features": pack_rows(features)}))
+    with stored_features(rows.repartitionById(3, (rows.row_id % 2).cast("int")), width=2) as (keys, folder):
+        wanted = keys.toArrow().take(np.random.default_rng(1).permutation(len(features)))
+        found = read_features(folder, wanted["address"].to_numpy())
+    np.testing.assert_array_equal(found, features[wanted["row_id"].to_numpy()])
+    assert not Path(files.in_task(folder)[1]).exists()
+
+
+def test_equal_maxima_of_a_square_share_its_slope():
+    picture = np.array([[1.0, 3, 5, 0], [3, 2, 0, 4]]).reshape(1, 2, 4, 1)
+    slope = MaxPool().backward([], picture, np.array([8.0, 6]).reshape(1, 1, 2, 1))
+    assert slope.reshape(2, 4).tolist() == [[0, 4, 6, 0], [4, 0, 0, 0]]
