@@ -11,7 +11,7 @@ import pytest
 
 from shardlearn.functions.arrow import pack_rows
 from shardlearn.models.layers import MaxPool
-from shardlearn.models.network import dense_head, set_trainable
+from shardlearn.models.network import Network, dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
 from shardlearn.sources import files, npy
 from shardlearn.training import legs, placement, small_batches
@@ -170,3 +170,34 @@ def test_equal_maxima_of_a_square_share_its_slope():
     picture = np.array([[1.0, 3, 5, 0], [3, 2, 0, 4]]).reshape(1, 2, 4, 1)
     slope = MaxPool().backward([], picture, np.array([8.0, 6]).reshape(1, 1, 2, 1))
     assert slope.reshape(2, 4).tolist() == [[0, 4, 6, 0], [4, 0, 0, 0]]
+
+
+def test_steps_share_one_gradient_that_follows_the_weights():
+    model = set_trainable(dense_head(3, [5, 4], 2, seed=0), ["dense2"], trainable=False)
+    weights = model.weights.copy()
+    gradient_of = model.learner.gradient_at(weights)
+    first, _ = gradient_of(FEATURES[:8], LABELS[:8])
+    weights -= first
+    first.fill(np.nan)
+    second, _ = gradient_of(FEATURES[8:13], LABELS[8:13])
+    assert second is first
+    np.testing.assert_array_equal(second, model.learner.gradient(weights, FEATURES[8:13], LABELS[8:13])[0])
+
+
+def test_steps_use_the_gradient_of_a_subclass():
+    class Decaying(Network):
+        def gradient(self, weights, features, labels):
+            gradient, scores = super().gradient(weights, features, labels)
+            return gradient + weights, scores
+
+    found, _ = Decaying((3,), MODEL.learner.layers).gradient_at(MODEL.weights)(FEATURES, LABELS)
+    np.testing.assert_array_equal(found, MODEL.learner.gradient(MODEL.weights, FEATURES, LABELS)[0] + MODEL.weights)
+
+
+@pytest.mark.parametrize("shift", [-1000, -250, 250, 1000])
+def test_a_common_shift_of_the_logits_changes_no_gradient(shift):
+    shifted = MODEL.weights.copy()
+    MODEL.learner.tensors(shifted)["out/bias"] += shift
+    results = (MODEL.learner.gradient(weights, FEATURES, LABELS) for weights in (shifted, MODEL.weights))
+    for found, expected in zip(*results):
+        np.testing.assert_allclose(found, expected, atol=1e-12)
