@@ -14,7 +14,7 @@ from shardlearn.models.layers import MaxPool
 from shardlearn.models.network import Network, dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
 from shardlearn.sources import files, npy
-from shardlearn.training import legs, placement, small_batches
+from shardlearn.training import batches, legs, placement, small_batches
 from shardlearn.training.experiment import Experiment
 from shardlearn.training.feature_files import read_features, stored_features
 from shardlearn.training.settings import TrainingSettings
@@ -201,3 +201,20 @@ def test_a_common_shift_of_the_logits_changes_no_gradient(shift):
     results = (MODEL.learner.gradient(weights, FEATURES, LABELS) for weights in (shifted, MODEL.weights))
     for found, expected in zip(*results):
         np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_large_batches_are_shuffled_before_frozen_layers_widen_them(monkeypatch, examples):
+    model = set_trainable(MODEL, ["dense1"], trainable=False)
+    settings = replace(WHOLE, epochs=1, batch_size=18, validation_split=0.0, reshuffle=True, data_parallel=True)
+    plans, cached = [], batches.cached
+    monkeypatch.setattr(batches, "cached", lambda rows: plans.append(physical_plan(rows.select("*"))) or cached(rows))
+    with Experiment(model, examples).place(settings) as placed, placed.batches(epoch=1):
+        assert "ArrowEvalPython" in plans[0].partition("Exchange")[0]
+
+
+def test_comparing_layouts_leaves_no_copy_of_the_examples(monkeypatch, spark, examples):
+    checkpoints = calls_of(monkeypatch, type(examples), "checkpoint")
+    writes = calls_of(monkeypatch, type(examples.write), "parquet")
+    Experiment(MODEL, examples).compare({count: replace(WHOLE, epochs=1, n_shards=count) for count in (1, 2)})
+    assert checkpoints == []
+    assert [files.exists(spark, folder) for _, folder in writes] == [False]
