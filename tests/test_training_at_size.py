@@ -13,6 +13,7 @@ from shardlearn.functions.arrow import pack_rows
 from shardlearn.models.layers import MaxPool
 from shardlearn.models.network import Network, dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
+from shardlearn.operators import sharding
 from shardlearn.sources import files, npy
 from shardlearn.training import batches, legs, placement, small_batches
 from shardlearn.training.experiment import Experiment
@@ -218,3 +219,17 @@ def test_comparing_layouts_leaves_no_copy_of_the_examples(monkeypatch, spark, ex
     Experiment(MODEL, examples).compare({count: replace(WHOLE, epochs=1, n_shards=count) for count in (1, 2)})
     assert checkpoints == []
     assert [files.exists(spark, folder) for _, folder in writes] == [False]
+
+
+@pytest.mark.parametrize(
+    ("layout", "shuffle", "n_sorts"), [("shuffled", True, 1), ("unequal", False, 1), ("contiguous", True, 2)]
+)
+def test_shards_cut_from_the_training_order_are_sorted_once(monkeypatch, examples, layout, shuffle, n_sorts):
+    sharded = sharding.assign_shards(examples, layout, 3)
+    expected = sharding.hold_out_tails(sharded, WHOLE.validation_split, sharding.example_order(shuffle))
+    sorts = calls_of(monkeypatch, sharding, "number_rows")
+    settings = replace(WHOLE, layout=layout, n_shards=3, shuffle=shuffle)
+    ranked = placement.ShardedExamples(examples, settings, 3, lambda rows: rows).ranked()
+    columns = ["row_id", "shard", "position", "held_out"]
+    assert rows_of(ranked, *columns) == rows_of(expected, *columns)
+    assert len(sorts) == n_sorts
