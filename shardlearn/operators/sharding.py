@@ -101,6 +101,24 @@ def batch_number(batch_size: int) -> Column:
     return F.expr(f"position DIV {int(batch_size)}")
 
 
+def run_number(key: Column, firsts: Sequence, start: Column | int = 0, end: Column | None = None) -> Column:
+    """The run that a key falls into, by bisection of the ascending keys that the runs begin with.
+
+    Only the ``firsts`` from the index ``start`` to before ``end`` are searched, and only those need to ascend.
+    """
+    steps = F.lit([1 << bit for bit in reversed(range(len(firsts).bit_length()))])
+    bounds, end = F.lit(list(firsts)), len(firsts) if end is None else end
+
+    def search(own: Column) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            return F.when((found + step < end) & (F.get(bounds, found + step) <= own), found + step).otherwise(found)
+
+        return F.aggregate(steps, F.lit(start).cast("int"), advance)
+
+    # As an element of an array, the key is computed once and not in every step.
+    return F.get(F.transform(F.array(key), search), 0)
+
+
 def cut_batches(sharded: DataFrame, batch_size: int) -> DataFrame:
     """The consecutive batches of every shard that is larger than one batch; the last one may be short."""
     numbered = number_rows(sharded.select("row_id", "shard"), ["row_id"], within=["shard"])

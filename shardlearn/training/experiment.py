@@ -85,6 +85,8 @@ class Experiment:
         train, pack = self._train, self._pack
         with ExitStack() as resources:
             if len(layouts) > 1:
+                if self._frozen is None:
+                    train, pack = pack(train), _already_packed
                 needed = train.select([name for name in train.columns if name.lower() in _PLACED_COLUMNS])
                 train = resources.enter_context(staged(needed, **wide_row_options(self._n_inputs)))
             placed = run_together(self.spark, [partial(self._place, train, pack, each) for each in layouts.values()])

@@ -94,9 +94,6 @@ class LegPlacement(Placement):
     def _digest(self, epoch: int) -> Column:
         return seeded_digest(epoch, "row_id", self._settings.seed)
 
-    def _ranked(self) -> DataFrame:
-        return self.slotted(self._examples.ranked()).select(*_COLUMNS)
-
     def _in_one_leg(self) -> AbstractContextManager[DataFrame]:
         """Every shard has been counted and fits a task, so a window can rank it."""
         order = Window.partitionBy("slot").orderBy(*sharding.example_order(self._settings.shuffle, self._settings.seed))
@@ -109,11 +106,27 @@ class LegPlacement(Placement):
         return self._in_digest_ranges(lasting.rows, epoch) if self._settings.reshuffle else nullcontext(lasting)
 
     def _dealt_to_legs(self) -> DataFrame:
-        """The packed examples with their ``leg``, in a partition for each leg of each shard."""
+        """The packed examples with their ``leg``, in a partition for each leg of each shard.
+
+        An example finds its leg by its sort key, so the features are shuffled once and never joined to their ranks.
+        """
+        (key,) = sharding.example_order(self._settings.shuffle, self._settings.seed)
+        of_legs, of_tails = self._first_keys(key)
         n_legs = -(-(self.training_sizes + self.tail_sizes) // self._leg_rows)
-        task = (F.get(F.lit(n_legs.cumsum() - n_legs), "slot") + F.col("leg")).cast("int")
-        rows = self._ranked().withColumn("leg", sharding.batch_number(self._leg_rows))
-        return self._examples.pack(rows.repartitionById(int(n_legs.sum()), task))
+        start, end = (F.get(F.lit(tasks), "slot") for tasks in (n_legs.cumsum() - n_legs, n_legs.cumsum()))
+        rows = self.slotted(self._examples.dealt()).where(F.col("row_id").isNotNull())
+        rows = rows.withColumn("task", sharding.run_number(key, of_legs, start, end))
+        dealt = rows.repartitionById(len(of_legs), "task").withColumns({"leg": F.col("task") - start, "position": key})
+        held_out = F.coalesce(F.col("position") >= F.get(F.lit(of_tails), "slot"), F.lit(False))
+        return self._examples.pack(dealt.withColumn("held_out", held_out).select(*_COLUMNS, "leg"))
+
+    def _first_keys(self, key: Column) -> tuple[list, list]:
+        """The sort keys that the legs begin with, slot after slot, and those of the validation tails, if any."""
+        opens_tail = F.col("position") == F.get(F.lit(self.training_sizes), "slot")
+        firsts = self.slotted(self._examples.places()).where((F.col("position") % self._leg_rows == 0) | opens_tail)
+        keys = {(slot, place): value for slot, place, value in firsts.select("slot", "position", key).collect()}
+        of_legs = [keys[slot, place] for slot, place in sorted(keys) if place % self._leg_rows == 0]
+        return of_legs, [keys.get(tail) for tail in enumerate(self.training_sizes.tolist())]
 
     def _in_lasting_legs(self) -> AbstractContextManager[_StoredLegs]:
         in_order = self._dealt_to_legs().sortWithinPartitions("leg", "slot", "position")

@@ -59,6 +59,11 @@ class ShardedExamples:
         """The rows, not yet packed."""
         return self._dealt
 
+    def places(self) -> DataFrame:
+        """Like ``ranked``, but without labels and features."""
+        with self._lock:
+            return self._places
+
     def ranked(self) -> DataFrame:
         """The rows, not yet packed, with their ``position`` in their first order, and whether they are ``held_out``.
 

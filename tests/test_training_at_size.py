@@ -1,6 +1,7 @@
 """Large shards are trained without moving or holding more of their examples than the job needs."""
 
 import tracemalloc
+from bisect import bisect_right
 from dataclasses import replace
 from hashlib import md5
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import pack_rows
 from shardlearn.models.layers import MaxPool
@@ -233,3 +235,23 @@ def test_shards_cut_from_the_training_order_are_sorted_once(monkeypatch, example
     columns = ["row_id", "shard", "position", "held_out"]
     assert rows_of(ranked, *columns) == rows_of(expected, *columns)
     assert len(sorts) == n_sorts
+
+
+def test_a_key_finds_its_run_among_the_given_ones_only(spark):
+    firsts, keys = [5, 2**40, -3, 0, 1, 4, 9, 2], spark.range(-3, 12)
+    found = keys.withColumn("run", sharding.run_number(keys.id, firsts, 2, F.lit(7)))
+    assert rows_of(found) == [(key, bisect_right(firsts, key, 2, 7) - 1) for key in range(-3, 12)]
+
+
+def assert_legs_need_no_join(monkeypatch, examples, **changes):
+    expected = Experiment(MODEL, examples).fit(replace(WHOLE, epochs=1, **changes))
+    stored = calls_of(monkeypatch, legs, "staged_folder")
+    run = Experiment(MODEL, examples).fit(replace(IN_LEGS, epochs=1, **changes))
+    assert "Join" not in physical_plan(stored[0][0])
+    np.testing.assert_allclose(run.model.weights, expected.model.weights, atol=1e-12)
+    assert run.shard_rounds == [pytest.approx(report) for report in expected.shard_rounds]
+
+
+@pytest.mark.parametrize("changes", [{"validation_split": 0.0}, {"validation_split": 0.5, "shuffle": True}])
+def test_examples_reach_their_legs_without_a_join(monkeypatch, examples, changes):
+    assert_legs_need_no_join(monkeypatch, examples, **changes)
