@@ -9,6 +9,7 @@ at a time, and hands its state to the next as a checkpointed DataFrame, so a los
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from shardlearn.functions.arrow import unpack_rows
 from shardlearn.models.learner import row_chunks
 from shardlearn.runtime import materialize
 from shardlearn.training.exchange import DELTA_BLOCKS, LentWeights, TableTrainer, block_cutter
-from shardlearn.training.legs import read_legs
+from shardlearn.training.legs import LEG_ORDER, read_legs
 from shardlearn.training.progress import PROGRESS, Progress
 from shardlearn.training.settings import LARGE_BATCH, TrainingSettings
 from shardlearn.training.tallies import Tallier
@@ -87,23 +88,30 @@ class _LegTask:
         slot = (rows or handed)["slot"][0].as_py()
         progress = Progress.take_over(handed, shared, self.tallier, self.settings)
         train = self._train_in_parts if self.settings.batch_size >= LARGE_BATCH else self._train
-        if self.opens_epoch:
-            progress.trained[:] = 0
-        for features, labels, tail in map(self._in_order, read_legs(rows)):
-            for passes_done in range(self.passes):
-                if passes_done:
-                    progress.trained[:] = 0
+        for pass_no in range(1, self.passes + 1):
+            if self.opens_epoch:
+                progress.trained[:] = 0
+            for features, labels, tail in chain.from_iterable(map(self._pieces, read_legs(rows))):
                 train(progress, features[:tail], labels[:tail], self.training_sizes[slot])
-            if self.in_last_epoch:
-                self._validate(progress, features[tail:], labels[tail:])
-            # Frees this leg before the next one is read.
-            del features
+                if self.in_last_epoch and pass_no == self.passes:
+                    self._validate(progress, features[tail:], labels[tail:])
+                # Frees this leg before the next one is read.
+                del features
         return progress.hand_over(slot, with_optimizer=self.hands_on)
 
+    def _pieces(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """Like ``_in_order``, but a leg that is in order already comes in pieces and is never copied whole."""
+        if not _is_in_order(rows):
+            yield self._in_order(rows)
+            return
+        for part in filter(len, rows.to_batches(LARGE_BATCH)):
+            features = unpack_rows(part["features"], self.tallier.learner.n_features).astype(self.settings.precision)
+            yield features, np.array(part["label"]), part["held_out"].false_count
+
     def _in_order(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
         """The features and labels of a leg, and where those of the validation tail begin."""
         width = self.tallier.learner.n_features
-        order = pc.sort_indices(rows, [("held_out", "ascending"), ("position", "ascending")]).to_numpy()
+        order = pc.sort_indices(rows, LEG_ORDER).to_numpy()
         # Each part goes straight to its place, so the leg is copied only once.
         features, places, done = np.empty((len(rows), width), self.settings.precision), np.empty_like(order), 0
         places[order] = np.arange(len(rows))
@@ -156,3 +164,10 @@ class _LegTask:
         for chunk in row_chunks(features):
             scores = self.tallier.learner.scores(progress.weights, features[chunk])
             progress.validated += self.tallier.sums(scores, labels[chunk])
+
+
+def _is_in_order(leg: pa.Table) -> bool:
+    before, after = leg[:-1], leg[1:]
+    ascends = pc.less_equal(before["position"], after["position"])
+    follows = pc.if_else(pc.equal(before["held_out"], after["held_out"]), ascends, after["held_out"])
+    return bool(pc.all(follows, skip_nulls=False, min_count=0).as_py())

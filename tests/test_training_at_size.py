@@ -255,3 +255,15 @@ def assert_legs_need_no_join(monkeypatch, examples, **changes):
 @pytest.mark.parametrize("changes", [{"validation_split": 0.0}, {"validation_split": 0.5, "shuffle": True}])
 def test_examples_reach_their_legs_without_a_join(monkeypatch, examples, changes):
     assert_legs_need_no_join(monkeypatch, examples, **changes)
+
+
+def test_a_leg_that_is_in_order_is_trained_without_a_whole_copy():
+    features, n, model = np.random.default_rng(0).random((40_000, 50)), 40_000, dense_head(50, [], 2, seed=0)
+    keys = {"slot": np.zeros(n, int), "held_out": np.arange(n) >= 36_050, "position": np.arange(n) % 36_050}
+    leg = pa.table(keys | {"label": np.arange(n) % 2, "features": pack_rows(features)})
+    settings = replace(WHOLE, batch_size=100)
+    task = small_batches._LegTask(Tallier(model.learner), settings, np.array([36_050]), 1, True, True, False)
+    (expected,) = task.run(model.weights, leg.sort_by("position"), None).to_pylist()
+    (found,), peak = peak_bytes(lambda: task.run(model.weights, leg, None).to_pylist())
+    assert found == {name: pytest.approx(value, abs=1e-9) for name, value in expected.items()}
+    assert peak < features.nbytes / 2
