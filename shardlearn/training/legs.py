@@ -47,6 +47,12 @@ class LegPlacement(Placement):
         """Whether every shard fits a task."""
         return self.largest <= self._leg_rows
 
+    @property
+    def fits_one_stint(self) -> bool:
+        """Whether one task is sure to get all legs of a shard."""
+        has_few_legs = self.largest <= LEGS_PER_STINT * self._leg_rows and not self._settings.reshuffle
+        return self.fits_one_leg or (has_few_legs and files.opens_in_python(self._shared_folder))
+
     @contextmanager
     def legs(self, epoch: int) -> Iterator[list[DataFrame]]:
         """The first legs of all shards, then their second ones and so on, each with a partition per ``slot``.
@@ -69,13 +75,12 @@ class LegPlacement(Placement):
         Python cannot open the shared folder, the stints are the ``legs`` themselves. Where that folder is mounted,
         reshuffled legs hold only the addresses of their features.
         """
-        shared = files.full_path(self.spark, shared_folder(self.spark))
-        if self.fits_one_leg or not files.opens_in_python(shared):
+        if self.fits_one_leg or not files.opens_in_python(self._shared_folder):
             with self.legs(epoch) as legs:
                 yield legs
             return
         slots = self.by_slot(self.spark.range(0, len(self.shards), 1, 1).select(F.col("id").cast("int").alias("slot")))
-        if self._settings.reshuffle and files.is_mounted(shared):
+        if self._settings.reshuffle and files.is_mounted(self._shared_folder):
             keys, folder = self._keep(self._in_feature_files, "addresses")
             storing, slots = self._in_digest_ranges(keys, epoch), slots.withColumn("feature_folder", F.lit(folder))
         else:
@@ -85,6 +90,10 @@ class LegPlacement(Placement):
             firsts = range(0, stored.n_legs, LEGS_PER_STINT)
             yield [slots.withColumn("folders", F.lit(folders[first : first + LEGS_PER_STINT])) for first in firsts]
 
+    @property
+    def _shared_folder(self) -> str:
+        return files.full_path(self.spark, shared_folder(self.spark))
+
     @property
     def _leg_rows(self) -> int:
         batch_size, fitting = self._settings.batch_size, self._settings.values_per_task // self._examples.n_features

@@ -34,9 +34,9 @@ class SmallBatchTrainer(TableTrainer):
     """Trains a ``LegPlacement``, in one Spark job per round as long as the shards fit a stint each."""
 
     def _train(self, shared: LentWeights, n_weights: int, round_no: int) -> DataFrame:
-        settings, fits_one_leg = self._settings, self._placement.fits_one_leg
+        settings, fits_one_stint = self._settings, self._placement.fits_one_stint
         epochs, passes = settings.epochs_of(round_no), 1
-        if fits_one_leg and not settings.reshuffle:
+        if fits_one_stint and not settings.reshuffle:
             epochs, passes = epochs[:1], len(epochs)
         progress = self.optimizers
         for epoch in epochs:

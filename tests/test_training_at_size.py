@@ -267,3 +267,14 @@ def test_a_leg_that_is_in_order_is_trained_without_a_whole_copy():
     (found,), peak = peak_bytes(lambda: task.run(model.weights, leg, None).to_pylist())
     assert found == {name: pytest.approx(value, abs=1e-9) for name, value in expected.items()}
     assert peak < features.nbytes / 2
+
+
+@pytest.mark.parametrize(("legs_per_stint", "n_jobs"), [(3, 1), (2, 4)])
+def test_the_epochs_of_a_round_share_a_job_if_they_fit_a_stint(monkeypatch, examples, legs_per_stint, n_jobs):
+    expected = Experiment(MODEL, examples).fit(replace(WHOLE, epochs_per_round=2))
+    monkeypatch.setattr(legs, "LEGS_PER_STINT", legs_per_stint)
+    jobs = calls_of(monkeypatch, small_batches.SmallBatchTrainer, "_run")
+    run = Experiment(MODEL, examples).fit(replace(IN_LEGS, epochs_per_round=2))
+    assert len(jobs) == n_jobs
+    np.testing.assert_allclose(run.model.weights, expected.model.weights, atol=1e-12)
+    assert run.shard_rounds == [pytest.approx(report) for report in expected.shard_rounds]
