@@ -56,8 +56,15 @@ class ShardedExamples:
         self.rows = pack(self._dealt)
 
     def dealt(self) -> DataFrame:
-        """The rows, not yet packed."""
-        return self._dealt
+        """The rows, not yet packed. Where shards are runs of an order, a row finds its own by its sort key."""
+        if self._runs is None or self.settings.mode == HOGWILD or not self.sizes:
+            return self._dealt
+        (key,) = sharding.example_order(self.settings.layout == "shuffled", self.settings.seed)
+        shards = sorted(self.sizes)
+        starts = np.cumsum([0, *(self.sizes[shard] for shard in shards[:-1])]).tolist()
+        firsts = dict(self._runs.where(F.col("position").isin(starts)).select("shard", key).collect())
+        run = sharding.run_number(key, [firsts[shard] for shard in shards])
+        return self._examples.where(F.col("row_id").isNotNull()).withColumn("shard", F.get(F.lit(shards), run))
 
     def places(self) -> DataFrame:
         """Like ``ranked``, but without labels and features."""

@@ -278,3 +278,8 @@ def test_the_epochs_of_a_round_share_a_job_if_they_fit_a_stint(monkeypatch, exam
     assert len(jobs) == n_jobs
     np.testing.assert_allclose(run.model.weights, expected.model.weights, atol=1e-12)
     assert run.shard_rounds == [pytest.approx(report) for report in expected.shard_rounds]
+
+
+@pytest.mark.parametrize("layout", ["unequal", "shuffled"])
+def test_examples_reach_consecutive_shards_without_a_join(monkeypatch, examples, layout):
+    assert_legs_need_no_join(monkeypatch, examples, layout=layout, n_shards=8 if layout == "unequal" else 3)
