@@ -155,7 +155,8 @@ class LegPlacement(Placement):
 
     @contextmanager
     def _store(self, rows: DataFrame, n_legs: int) -> Iterator[_StoredLegs]:
-        with staged_folder(rows, "leg", "slot") as folder:
+        # A shard unpacks its legs again in every epoch, and LZ4 takes about half of Snappy's time for that.
+        with staged_folder(rows, "leg", "slot", compression="lz4_raw") as folder:
             yield _StoredLegs(folder, self.spark.read.schema(rows.schema).parquet(folder), n_legs)
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -283,3 +284,9 @@ def test_the_epochs_of_a_round_share_a_job_if_they_fit_a_stint(monkeypatch, exam
 @pytest.mark.parametrize("layout", ["unequal", "shuffled"])
 def test_examples_reach_consecutive_shards_without_a_join(monkeypatch, examples, layout):
     assert_legs_need_no_join(monkeypatch, examples, layout=layout, n_shards=8 if layout == "unequal" else 3)
+
+
+def test_legs_are_stored_with_a_codec_that_is_quick_to_read(examples):
+    with Experiment(MODEL, examples).place(IN_LEGS) as placed, placed.stints(epoch=1) as (stint,):
+        stored = Path(files.in_task(stint.first().folders[0])[1]).glob("*/*.parquet")
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored} == {"LZ4"}
