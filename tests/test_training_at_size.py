@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import pack_rows
+from shardlearn.models.dense_descent import DenseDescent
 from shardlearn.models.layers import MaxPool
+from shardlearn.models.learner import Learner
 from shardlearn.models.network import Network, dense_head, set_trainable
 from shardlearn.models.optimizers import Adam
 from shardlearn.operators import sharding
@@ -290,3 +292,40 @@ def test_legs_are_stored_with_a_codec_that_is_quick_to_read(examples):
     with Experiment(MODEL, examples).place(IN_LEGS) as placed, placed.stints(epoch=1) as (stint,):
         stored = Path(files.in_task(stint.first().folders[0])[1]).glob("*/*.parquet")
         assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored} == {"LZ4"}
+
+
+def descended(descent, model):
+    weights = model.weights.copy()
+    descend = descent(model.learner, weights, 8, lambda gradient: np.subtract(weights, 0.1 * gradient, weights))
+    scores = [descend(FEATURES[rows], LABELS[rows]).copy() for rows in (slice(5), slice(5, 69), slice(69, None))]
+    return descend, np.concatenate([weights, *scores], axis=None)
+
+
+@pytest.mark.parametrize("hidden", [[], [5], [5, 4]])
+@pytest.mark.parametrize("shift", [0, -1000, -730, 250, 1000])
+def test_dense_layers_step_in_place_as_they_would_one_by_one(hidden, shift):
+    model = dense_head(3, hidden, 2, seed=0)
+    model.learner.tensors(model.weights)["out/bias"] += shift
+    descend, found = descended(Network.descent, model)
+    assert isinstance(descend, DenseDescent)
+    np.testing.assert_allclose(found, descended(Learner.descent, model)[1], rtol=0, atol=1e-11)
+
+
+def test_a_frozen_dense_layer_is_left_alone_by_many_steps():
+    model = set_trainable(dense_head(3, [5, 4], 2, seed=0), ["dense2"], trainable=False)
+    np.testing.assert_array_equal(descended(Network.descent, model)[1], descended(Learner.descent, model)[1])
+
+
+@pytest.mark.parametrize(("cores", "n_ahead"), [(4, 1), (3, 0)])
+def test_idle_cores_order_the_next_epoch_and_leave_nothing_behind(
+    monkeypatch, tmp_path, spark, examples, cores, n_ahead
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    monkeypatch.setattr("shardlearn.runtime.shared_folder", lambda _: str(tmp_path))
+    orders = calls_of(monkeypatch, legs.LegPlacement, "_in_digest_ranges")
+    with Experiment(MODEL, examples).place(replace(IN_LEGS, epochs=3, reshuffle=True)) as placed:
+        for epoch in (1, 2):
+            with placed.stints(epoch):
+                assert [call[-1] for call in orders] == list(range(1, epoch + n_ahead + 1))
+                assert list(tmp_path.glob("staged*"))
+    assert list(tmp_path.glob("staged*")) == []
