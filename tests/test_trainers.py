@@ -1,6 +1,7 @@
 """The ways of running a round that large data needs give the results of the simple ones."""
 
 import logging
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -277,6 +278,27 @@ def test_resuming_ignores_a_half_written_save_and_repeats_no_round(spark, tensor
     assert commits(spark, training.model_folder(output)) == saves
 
 
+def test_a_round_is_saved_while_the_next_one_trains_even_if_that_fails(monkeypatch, spark, tensors, output):
+    training.start_resumable(spark, MODEL, BASE, output)
+    second_begun, run_round, save_model = threading.Event(), exchange.TableTrainer.run_round, training.save_model
+
+    def fail_in_second(trainer, weights, round_no):
+        if round_no == 2:
+            second_begun.set()
+            raise ArithmeticError("the round broke")
+        return run_round(trainer, weights, round_no)
+
+    def save_late(session, folder, saved):
+        assert saved.history[-1]["round_no"] == 0 or second_begun.wait(30)
+        save_model(session, folder, saved)
+
+    monkeypatch.setattr(exchange.TableTrainer, "run_round", fail_in_second)
+    monkeypatch.setattr(training, "save_model", save_late)
+    with pytest.raises(ArithmeticError, match="the round broke"):
+        training.resume(tensors, output)
+    assert [row["round_no"] for row in load_model(spark, training.model_folder(output)).history] == [0, 1]
+
+
 def test_the_estimator_works_in_a_saved_pipeline(examples, output):
     dataset = examples.select("row_id", F.col("label").cast("double"), array_to_vector("features").alias("vector"))
     settings = replace(BASE, layout="shuffled", epochs=30, epochs_per_round=15, optimizer=Adam(0.03))
