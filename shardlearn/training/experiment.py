@@ -60,6 +60,7 @@ class Experiment:
 
     The model's leading frozen layers are applied to each example once per layout, not in every epoch, and only the
     weights after them are exchanged. They are applied before examples are dealt to shards only if that saves bytes.
+    A short run on large shards applies them in every epoch after all, if their outputs would take far more storage.
     """
 
     def __init__(self, model: Model, train: DataFrame, test: DataFrame | None = None) -> None:
@@ -128,8 +129,9 @@ class Experiment:
 
     def _place(self, train: DataFrame, pack: Callable[..., DataFrame], settings: TrainingSettings) -> Placement:
         kind = BatchPlacement if settings.steps_are_jobs else LegPlacement
+        frozen = None if pack is _already_packed else self._frozen
         pack = partial(pack, single_precision=settings.precision == "float32")
-        return kind(ShardedExamples(train, settings, self._head.learner.n_features, pack))
+        return kind(ShardedExamples(train, settings, self._head.learner.n_features, pack, frozen))
 
     def _fit(self, placement: Placement, settings: TrainingSettings, observe: Observer | None) -> Run:
         curve, shard_rounds, metrics = self.new_curve(settings), [], []

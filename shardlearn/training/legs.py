@@ -9,6 +9,7 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileType
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from shardlearn.functions.arrow import pack_rows
 from shardlearn.functions.hashing import seeded_digest
+from shardlearn.models.learner import Model
 from shardlearn.operators import sharding
+from shardlearn.operators.scoring import pack_features
 from shardlearn.runtime import cached, shared_folder, staged_folder
 from shardlearn.sources import files
 from shardlearn.training.feature_files import read_features, stored_features
@@ -27,6 +30,8 @@ from shardlearn.training.settings import HOGWILD, LARGE_BATCH
 
 # How many legs a task reads, one after another, before its progress is checkpointed.
 LEGS_PER_STINT = 16
+# Up to this many epochs, frozen layers that widen the examples are applied again rather than their outputs stored.
+FEW_EPOCHS = 8
 LEG_ORDER = [("held_out", "ascending"), ("position", "ascending")]
 
 _COLUMNS = ["slot", "row_id", "held_out", "position", "label", "features"]
@@ -91,6 +96,15 @@ class LegPlacement(Placement):
         has_few_legs = self.largest <= LEGS_PER_STINT * self._leg_rows and not self._settings.reshuffle
         return self.fits_one_leg or (has_few_legs and files.opens_in_python(self._shared_folder))
 
+    @property
+    def unapplied_layers(self) -> Model | None:
+        """The frozen layers that a task still has to apply, because the legs hold their much smaller inputs."""
+        frozen, settings = self._examples.frozen, self._settings
+        if frozen is None or self.fits_one_leg or settings.reshuffle or settings.epochs > FEW_EPOCHS:
+            return None
+        input_bytes = frozen.learner.n_features * np.dtype("float32").itemsize
+        return frozen if self._examples.n_features * np.dtype(settings.precision).itemsize > 2 * input_bytes else None
+
     @contextmanager
     def legs(self, epoch: int) -> Iterator[list[DataFrame]]:
         """The first legs of all shards, then their second ones and so on, each with a partition per ``slot``.
@@ -165,7 +179,8 @@ class LegPlacement(Placement):
         rows = rows.withColumn("task", sharding.run_number(key, of_legs, start, end))
         dealt = rows.repartitionById(len(of_legs), "task").withColumns({"leg": F.col("task") - start, "position": key})
         held_out = F.coalesce(F.col("position") >= F.get(F.lit(of_tails), "slot"), F.lit(False))
-        return self._examples.pack(dealt.withColumn("held_out", held_out).select(*_COLUMNS, "leg"))
+        dealt, frozen = dealt.withColumn("held_out", held_out).select(*_COLUMNS, "leg"), self.unapplied_layers
+        return self._examples.pack(dealt) if frozen is None else pack_features(dealt, frozen.learner.n_features)
 
     def _first_keys(self, key: Column) -> tuple[list, list]:
         """The sort keys that the legs begin with, slot after slot, and those of the validation tails, if any."""

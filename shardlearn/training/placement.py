@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardlearn.functions.hashing import seeded_digest
+from shardlearn.models.learner import Model
 from shardlearn.operators import sharding
 from shardlearn.operators.skew import number_rows
 from shardlearn.runtime import materialize
@@ -27,14 +28,21 @@ class ShardedExamples:
 
     Attributes:
         pack: Turns ``features`` into the bytes that tasks read. Those may be wider, so it comes after the joins.
+        frozen: The frozen layers that ``pack`` applies, if any.
         rows: The packed examples with their ``shard``.
         sizes: The number of examples of every non-empty shard.
     """
 
     def __init__(
-        self, examples: DataFrame, settings: TrainingSettings, n_features: int, pack: Callable[[DataFrame], DataFrame]
+        self,
+        examples: DataFrame,
+        settings: TrainingSettings,
+        n_features: int,
+        pack: Callable[[DataFrame], DataFrame],
+        frozen: Model | None = None,
     ) -> None:
         self.pack = pack
+        self.frozen = frozen
         self.settings = settings
         self.n_features = n_features
         self._lock = threading.Lock()

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shardlearn.functions.arrow import unpack_rows
-from shardlearn.models.learner import Descent, row_chunks
+from shardlearn.models.learner import Descent, Model, row_chunks
 from shardlearn.runtime import materialize
 from shardlearn.training.exchange import DELTA_BLOCKS, LentWeights, TableTrainer, block_cutter
 from shardlearn.training.legs import LEG_ORDER, read_legs
@@ -30,6 +30,8 @@ from shardlearn.training.tallies import Tallier
 _VALUES_PER_COPY = 1 << 18
 # Tallying a small batch costs about as much as tallying this many examples at once.
 _ROWS_PER_TALLY = 1024
+# Few enough for the activations of small frozen layers to stay in the processor's cache.
+_ROWS_PER_FROZEN_PASS = 128
 
 
 class SmallBatchTrainer(TableTrainer):
@@ -52,6 +54,7 @@ class SmallBatchTrainer(TableTrainer):
                         opens_epoch=number == 0,
                         in_last_epoch=epoch == epochs[-1],
                         hands_on=not (settings.averages and stint is stints[-1] and epoch == epochs[-1]),
+                        frozen=self._placement.unapplied_layers,
                     )
                     progress = self._run(task, shared, stint, progress, n_weights)
         return progress
@@ -85,6 +88,7 @@ class _LegTask:
     opens_epoch: bool
     in_last_epoch: bool
     hands_on: bool
+    frozen: Model | None = None
 
     def run(self, shared: np.ndarray, rows: pa.Table, handed: pa.Table | None) -> pa.Table:
         slot = (rows or handed)["slot"][0].as_py()
@@ -109,7 +113,7 @@ class _LegTask:
             yield self._in_order(rows)
             return
         for part in filter(len, rows.to_batches(LARGE_BATCH)):
-            features = unpack_rows(part["features"], self.tallier.learner.n_features).astype(self.settings.precision)
+            features = self._features(part).astype(self.settings.precision)
             yield features, np.array(part["label"]), part["held_out"].false_count
 
     def _in_order(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
@@ -121,11 +125,20 @@ class _LegTask:
         places[order] = np.arange(len(rows))
         for part in rows.to_batches(max(1, _VALUES_PER_COPY // width)):
             if len(part):
-                features[places[done : done + len(part)]] = unpack_rows(part["features"], width)
+                features[places[done : done + len(part)]] = self._features(part)
                 done += len(part)
         tail = len(rows) - pc.sum(rows["held_out"], min_count=0).as_py()
         return features, rows["label"].to_numpy()[order], tail
 
+    def _features(self, part: pa.RecordBatch) -> np.ndarray:
+        if self.frozen is None:
+            return unpack_rows(part["features"], self.tallier.learner.n_features)
+        layers, weights = self.frozen.learner, self.frozen.weights
+        inputs = unpack_rows(part["features"], layers.n_features)
+        chunks = np.split(inputs, range(_ROWS_PER_FROZEN_PASS, len(inputs), _ROWS_PER_FROZEN_PASS))
+        outputs = [layers.outputs(weights, chunk.astype(np.float64)).reshape(len(chunk), -1) for chunk in chunks]
+        return np.concatenate(outputs)
+
     def _train(
         self, descend: Descent, progress: Progress, features: np.ndarray, labels: np.ndarray, training_size: int
     ) -> None:

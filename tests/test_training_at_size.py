@@ -329,3 +329,13 @@ def test_idle_cores_order_the_next_epoch_and_leave_nothing_behind(
                 assert [call[-1] for call in orders] == list(range(1, epoch + n_ahead + 1))
                 assert list(tmp_path.glob("staged*"))
     assert list(tmp_path.glob("staged*")) == []
+
+
+@pytest.mark.parametrize(("few_epochs", "row_bytes"), [(2, 3 * 4), (1, 5 * 8)])
+def test_a_short_run_stores_the_inputs_of_widening_frozen_layers(monkeypatch, examples, few_epochs, row_bytes):
+    monkeypatch.setattr(legs, "FEW_EPOCHS", few_epochs)
+    experiment = Experiment(set_trainable(MODEL, ["dense1"], trainable=False), examples)
+    with experiment.place(IN_LEGS) as placed, placed.legs(epoch=1) as stored:
+        assert {len(row.features) for row in stored[0].collect()} == {row_bytes}
+        *_, last = experiment.rounds(placed, IN_LEGS)
+    np.testing.assert_allclose(experiment.model_after(last).weights, experiment.fit(WHOLE).model.weights, atol=1e-12)
