@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+Stepper = Callable[[np.ndarray, int], None]
+
 # The moments of an idle weight decay into subnormal numbers, on which processors are many times slower.
 _NEGLIGIBLE = 1e-30
 _FLUSH_INTERVAL = 100
@@ -26,6 +29,10 @@ class Optimizer(ABC):
     def step(self, weights: np.ndarray, gradient: np.ndarray, state: np.ndarray, step_no: int) -> None:
         """Change the weights and the state in place. Steps count from 1, and the gradient may be overwritten."""
 
+    def stepper(self, weights: np.ndarray, state: np.ndarray) -> Stepper:
+        """``step`` for many gradients and step numbers, on weights and a state that stay where they are."""
+        return lambda gradient, step_no: self.step(weights, gradient, state, step_no)
+
 
 @dataclass(frozen=True)
 class GradientDescent(Optimizer):
@@ -50,28 +57,38 @@ class Adam(Optimizer):
         return np.zeros(2 * len(weights), weights.dtype)
 
     def step(self, weights: np.ndarray, gradient: np.ndarray, state: np.ndarray, step_no: int) -> None:
+        self._stepper(weights, state)(gradient, step_no)
+
+    def stepper(self, weights: np.ndarray, state: np.ndarray) -> Stepper:
+        is_overridden = type(self).step is not Adam.step
+        return super().stepper(weights, state) if is_overridden else self._stepper(weights, state)
+
+    def _stepper(self, weights: np.ndarray, state: np.ndarray) -> Stepper:
         # The state holds both moments without their factors 1 - beta, which saves two passes over the weights.
-        first, second = state[: len(weights)], state[len(weights) :]
+        firsts, seconds = state[: len(weights)], state[len(weights) :]
         size = _STRIP_BYTES // weights.itemsize
-        for start in range(0, len(weights), size):
-            strip = slice(start, start + size)
-            self._step_strip(weights[strip], gradient[strip], first[strip], second[strip], step_no)
-
-    def _step_strip(
-        self, weights: np.ndarray, gradient: np.ndarray, first: np.ndarray, second: np.ndarray, step_no: int
-    ) -> None:
-        first *= self.beta1
-        first += gradient
-        second *= self.beta2
-        second += np.square(gradient, out=gradient)
-        if step_no % _FLUSH_INTERVAL == 0:
-            first[np.abs(first) < _NEGLIGIBLE] = 0
-            second[second < np.finfo(second.dtype).smallest_normal] = 0
-
+        spans = [slice(start, start + size) for start in range(0, len(weights), size)]
+        strips = [(span, weights[span], firsts[span], seconds[span]) for span in spans]
+        beta1, beta2 = np.array(self.beta1, state.dtype), np.array(self.beta2, state.dtype)
         second_scale = math.sqrt(1 - self.beta2)
-        correction = math.sqrt(1 - self.beta2**step_no) / (1 - self.beta1**step_no)
-        change = np.sqrt(second, out=gradient)
-        change += self.epsilon / second_scale
-        np.divide(first, change, out=change)
-        change *= self.rate * correction * (1 - self.beta1) / second_scale
-        weights -= change
+        epsilon = self.epsilon / second_scale
+
+        def step(gradient: np.ndarray, step_no: int) -> None:
+            correction = math.sqrt(1 - self.beta2**step_no) / (1 - self.beta1**step_no)
+            rate = self.rate * correction * (1 - self.beta1) / second_scale
+            for span, own, first, second in strips:
+                change = gradient[span]
+                first *= beta1
+                first += change
+                second *= beta2
+                second += np.square(change, change)
+                if step_no % _FLUSH_INTERVAL == 0:
+                    first[np.abs(first) < _NEGLIGIBLE] = 0
+                    second[second < np.finfo(second.dtype).smallest_normal] = 0
+                np.sqrt(second, change)
+                change += epsilon
+                np.divide(first, change, change)
+                change *= rate
+                own -= change
+
+        return step

@@ -39,6 +39,9 @@ class Progress:
     validated: np.ndarray
     waiting: np.ndarray
 
+    def __post_init__(self) -> None:
+        self._stepper = self.settings.optimizer.stepper(self.weights, self.optimizer)
+
     @classmethod
     def take_over(
         cls, handed: pa.Table | None, shared: np.ndarray, tallier: Tallier, settings: TrainingSettings
@@ -59,7 +62,7 @@ class Progress:
     def step(self, gradient: np.ndarray) -> None:
         """Let the optimizer take one step."""
         self.steps += 1
-        self.settings.optimizer.step(self.weights, gradient, self.optimizer, self.steps)
+        self._stepper(gradient, self.steps)
 
     def hand_over(self, slot: int, with_optimizer: bool = True) -> pa.Table:
         """The row for the next job."""

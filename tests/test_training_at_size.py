@@ -339,3 +339,24 @@ def test_a_short_run_stores_the_inputs_of_widening_frozen_layers(monkeypatch, ex
         assert {len(row.features) for row in stored[0].collect()} == {row_bytes}
         *_, last = experiment.rounds(placed, IN_LEGS)
     np.testing.assert_allclose(experiment.model_after(last).weights, experiment.fit(WHOLE).model.weights, atol=1e-12)
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_a_prepared_adam_takes_the_same_steps(precision):
+    adam, prepared, single = Adam(0.1), *np.zeros((2, 3 * 40_000), precision)
+    step = adam.stepper(*np.split(prepared, [40_000]))
+    for step_no, gradient in enumerate(np.random.default_rng(0).normal(size=(3, 40_000)).astype(precision), start=99):
+        step(gradient.copy(), step_no)
+        adam.step(single[:40_000], gradient, single[40_000:], step_no)
+    np.testing.assert_array_equal(prepared, single)
+
+
+def test_a_prepared_adam_uses_the_step_of_a_subclass():
+    class Clipping(Adam):
+        def step(self, weights, gradient, state, step_no):
+            super().step(weights, gradient, state, step_no)
+            weights.clip(-0.01, 0.01, weights)
+
+    weights = np.zeros(2)
+    Clipping(0.1).stepper(weights, np.zeros(4))(np.array([1.0, -1.0]), 1)
+    assert weights.tolist() == [-0.01, 0.01]
