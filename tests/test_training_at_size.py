@@ -360,3 +360,15 @@ def test_a_prepared_adam_uses_the_step_of_a_subclass():
     weights = np.zeros(2)
     Clipping(0.1).stepper(weights, np.zeros(4))(np.array([1.0, -1.0]), 1)
     assert weights.tolist() == [-0.01, 0.01]
+
+
+@pytest.mark.parametrize(("in_order", "n_files", "streams"), [(True, 1, True), (False, 1, False), (True, 2, False)])
+def test_only_a_leg_in_one_ordered_file_is_read_piece_by_piece(tmp_path, in_order, n_files, streams):
+    folder, n = tmp_path / "leg=0" / "slot=0", 20_000
+    folder.mkdir(parents=True)
+    for number in range(n_files):
+        pq.write_table(pa.table({"position": np.arange(n)}), folder / f"{number}.parquet")
+    stint = pa.table({"slot": [0], "in_order": [in_order], "folders": [[f"file:{folder.parent}"]]})
+    pieces = list(legs.read_legs(stint))
+    assert pa.concat_tables(pieces)["position"].to_pylist() == n_files * list(range(n))
+    assert max(map(len, pieces)) == (4096 if streams else n_files * n)
