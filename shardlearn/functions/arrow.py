@@ -38,6 +38,9 @@ def unpack_rows(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The reverse of ``pack_rows`` for at least one row; the precision follows from the length of a row."""
     rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     row_bytes = rows[0].as_buffer().size
-    fixed = rows.cast(pa.binary(row_bytes))
-    values = np.frombuffer(fixed.buffers()[1], f"f{row_bytes // width}", len(rows) * width, fixed.offset * row_bytes)
+    offsets = np.frombuffer(rows.buffers()[1], np.int64 if pa.types.is_large_binary(rows.type) else np.int32)
+    offsets = offsets[rows.offset : rows.offset + len(rows) + 1]
+    if np.any(np.diff(offsets) != row_bytes):
+        raise ValueError("Expected rows of one length, without nulls")
+    values = np.frombuffer(rows.buffers()[2], f"f{row_bytes // width}", len(rows) * width, offsets[0])
     return values.reshape(len(rows), width)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 from shardlearn.models.learner import Learner
-from shardlearn.models.metrics import Metric
+from shardlearn.models.metrics import Accuracy, Metric
 
 
 class Tally(NamedTuple):
@@ -40,8 +40,12 @@ class Tallier:
     def sums(self, scores: np.ndarray, labels: np.ndarray) -> list[float]:
         """The vector of one batch."""
         losses = self.learner.test_losses if self.testing else self.learner.losses
-        named = [metric.values(self.learner, scores, labels).sum() for metric in self.metrics]
-        return [len(labels), self.learner.metric(scores, labels).sum(), losses(scores, labels).sum(), *named]
+        hits = self.learner.metric(scores, labels).sum()
+        named = [
+            hits if type(metric) is Accuracy else metric.values(self.learner, scores, labels).sum()
+            for metric in self.metrics
+        ]
+        return [len(labels), hits, losses(scores, labels).sum(), *named]
 
     def read(self, sums: Sequence[float] | None) -> Tally:
         """The means in a vector; None stands for that of no examples."""

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shardlearn.functions.arrow import pack_rows
+from shardlearn.functions.arrow import pack_rows, unpack_rows
 from shardlearn.models.dense_descent import DenseDescent
 from shardlearn.models.layers import MaxPool
 from shardlearn.models.learner import Learner
@@ -372,3 +372,20 @@ def test_only_a_leg_in_one_ordered_file_is_read_piece_by_piece(tmp_path, in_orde
     pieces = list(legs.read_legs(stint))
     assert pa.concat_tables(pieces)["position"].to_pylist() == n_files * list(range(n))
     assert max(map(len, pieces)) == (4096 if streams else n_files * n)
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_packed_rows_are_unpacked_without_a_copy(kind):
+    packed = pack_rows(FEATURES).cast(kind)
+    found = unpack_rows(packed[5:20], 3)
+    np.testing.assert_array_equal(found, FEATURES[5:20])
+    assert np.shares_memory(found, np.frombuffer(packed.buffers()[2], np.uint8))
+    with pytest.raises(ValueError, match="one length"):
+        unpack_rows(pa.array([bytes(12), bytes(24)], kind), 3)
+
+
+def test_a_tally_looks_for_the_predictions_once(monkeypatch):
+    scores, searches = MODEL.learner.scores(MODEL.weights, FEATURES), calls_of(monkeypatch, Learner, "metric")
+    _, hits, _, named = Tallier(MODEL.learner, WHOLE.metrics).sums(scores, LABELS)
+    assert hits == named == np.sum(scores.argmax(axis=1) == LABELS)
+    assert len(searches) == 1
