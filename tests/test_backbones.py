@@ -1,6 +1,7 @@
 """Deep frozen networks: their results, their cost, and how pictures reach them."""
 
 import pickle
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from shardlearn.models.layers import Conv, Flatten, MaxPool, Relu
 from shardlearn.models.learner import Model
 from shardlearn.models.network import Network, as_backbone
-from shardlearn.models.winograd import as_tiled_backbone
+from shardlearn.models.winograd import TiledBackbone, as_tiled_backbone
 from shardlearn.operators.scoring import extract_image_features
+from shardlearn.plans import recognition
 from shardlearn.runtime import spread_evenly
+from shardlearn.training.settings import TrainingSettings
 
 FIRST = (Conv("first", (3, 3, 3, 64)), Relu())
 SECOND = (Conv("second", (3, 3, 64, 128)), Relu())
@@ -54,6 +57,17 @@ def test_tiles_need_under_a_third_of_the_multiplications(monkeypatch):
     assert 0 < sum(counts) < 2 * 28 * 28 * 9 * 64 * 128 / 3
 
 
+def test_recognition_passes_its_photos_through_tiles(monkeypatch, output):
+    model, pictures = model_and_pictures((8, 8), (*FIRST, *SECOND, MaxPool(), Flatten()), 2)
+    extraction = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(recognition, "image_features", extraction)
+    with pytest.raises(InterruptedError):
+        recognition.recognize_photos(Mock(), model, TrainingSettings(), output)
+    _, backbone, _ = extraction.call_args.args
+    assert isinstance(backbone, TiledBackbone)
+    np.testing.assert_allclose(backbone(pictures).reshape(2, -1), as_backbone(model)(pictures), atol=1e-5)
+
+
 def test_a_used_backbone_travels_without_its_buffers():
     model, pictures = model_and_pictures((8, 8), (*FIRST, *SECOND), 2)
     backbone = as_tiled_backbone(model)
